@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 _NOISE_FLOOR = 1e-9
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The dot product, summed from the first element to the last; null if either is null."""
-    return _total(F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double")))
+def dot(left: str, right: str, rank: int) -> Column:
+    """The dot product of two columns, summed in element order; null if either is null.
+
+    Written out term by term it is compiled, unlike a fold over the arrays.
+    """
+    return F.expr(" + ".join(["0D", *(f"double({left}[{i}]) * {right}[{i}]" for i in range(rank))]))
 
 
 def squared_distance(left: Column, right: Column) -> Column:
     """The squared Euclidean distance."""
-    return _total(F.zip_with(left, right, lambda a, b: F.pow(a.cast("double") - b, 2)))
+    squares = F.zip_with(left, right, lambda a, b: F.pow(a.cast("double") - b, 2))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
 def is_nonzero(vector: Column) -> Column:
@@ -34,7 +38,3 @@ def unit(vector: Column) -> Column:
 def denoise(value: Column) -> Column:
     """Report as 0 what is only the floating-point residue of a solver."""
     return F.when(F.abs(value) < _NOISE_FLOOR, 0.0).otherwise(value)
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -2,8 +2,9 @@
 
 Moving one parent at a time would join the whole comment table once per step, a thousand times
 for the longest chain. Instead the table of single steps is joined to itself to give spans of 2,
-4, 8, ... comments (pointer doubling; Wyllie, 1979). Only comments at least that deep have a span,
-and most chains are short, so the tables shrink fast. Any distance is a sum of such spans.
+4, 8, ... comments (pointer doubling; Wyllie, 1979). Spans are kept only for comments that can be
+reached from below. Most comments have no reply and most chains are short, so each table is a
+fraction of the one before.
 
 A *link* table has one row per comment: ``name``, ``parent_id`` and any further columns. Parents
 may be null or missing, and may form loops.
@@ -11,16 +12,20 @@ may be null or missing, and may form loops.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.skew import Salting, hot_key_rows, lookup_join
+from threadmill.functions.numbers import add_totals
+from threadmill.operators.skew import Salting, lookup_join
 from threadmill.sources.scratch import Snapshot, materialize, snapshot
 
+BROADCAST_SPANS_SETTING = "spark.threadmill.maxBroadcastSpans"
+_DEFAULT_BROADCAST_SPANS = 200_000
 # Shorter paths cannot have multiplied the seeds enough to be worth thinning out.
 _PRUNE_FROM_LENGTH = 8
+_SPAN_COLUMNS = ("name", "top_name", "parent_id", "depth")
 
 
 def reply_links(comments: DataFrame, **extra: Column) -> DataFrame:
@@ -34,55 +39,81 @@ def reply_links(comments: DataFrame, **extra: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Spans:
-    """All chains of ``length`` comments, from ``name`` up to ``top_name``, with its parent."""
+    """Stretches of ``depth`` comments from ``name`` up to ``top_name``, with the latter's parent."""
 
     rows: DataFrame
     n_rows: int
-    length: int
 
     @classmethod
     def single(cls, links: Snapshot, carry: Sequence[str] = ()) -> "_Spans":
-        rows = links.rows.select("name", F.col("name").alias("top_name"), "parent_id", *carry)
-        return cls(rows.withColumn("depth", F.lit(1).cast("long")), links.n_rows, 1)
+        columns = ["name", "name AS top_name", "parent_id", "1L AS depth", *carry]
+        return cls(links.rows.selectExpr(*columns), links.n_rows)
 
-    @property
-    def is_large(self) -> bool:
-        """Small spans are broadcast by Spark, and then no join key can overload a task."""
-        return self.n_rows > hot_key_rows(self.rows.sparkSession)
+    @cached_property
+    def is_small(self) -> bool:
+        limit = self.rows.sparkSession.conf.get(BROADCAST_SPANS_SETTING, None)
+        return self.n_rows <= int(limit or _DEFAULT_BROADCAST_SPANS)
+
+    @cached_property
+    def salting(self) -> Salting:
+        return Salting.measure(self.rows, "parent_id")
 
-    @property
     def by_start(self) -> DataFrame:
-        """The spans keyed by ``parent_id``, ready to be joined onto the chains they continue."""
-        return self.rows.select(
-            F.col("name").alias("parent_id"), F.struct("top_name", "parent_id").alias("_span")
+        """The spans keyed by ``parent_id``, ready to be joined onto the rows they continue."""
+        keyed = self.rows.selectExpr("name AS parent_id", "struct(top_name, parent_id, depth) AS _up")
+        return F.broadcast(keyed) if self.is_small else keyed
+
+    def reached(self) -> DataFrame:
+        """The spans that start where another one ends."""
+        targets = self.rows.selectExpr("parent_id AS name")
+        targets = F.broadcast(targets) if self.is_small else targets.distinct()
+        return self.rows.join(targets, "name", "left_semi")
+
+    def continued(self, rows: DataFrame, above: "_Spans", how: str) -> DataFrame:
+        """Some of these spans, each lengthened by the span of ``above`` that starts at its parent."""
+        return self.salting.join(rows, above.by_start(), how).selectExpr(
+            "name",
+            "if(_up IS NULL, top_name, _up.top_name) AS top_name",
+            "if(_up IS NULL, parent_id, _up.parent_id) AS parent_id",
+            "if(_up IS NULL, depth, depth + _up.depth) AS depth",
+            *[column for column in self.rows.columns if column not in _SPAN_COLUMNS],
         )
 
-    def extend(self, chains: DataFrame, how: str) -> DataFrame:
-        """Lengthen each chain by the span that starts at its parent, where there is one."""
-        if self.is_large:
-            joined = lookup_join(chains, self.by_start, "parent_id", how=how)
-        else:
-            joined = chains.join(self.by_start, "parent_id", how)
-        longer = {
-            "top_name": F.col("_span.top_name"),
-            "parent_id": F.col("_span.parent_id"),
-            "depth": F.col("depth") + self.length,
-        }
-        found = F.isnotnull("_span")
-        return joined.withColumns(
-            {name: F.when(found, value).otherwise(F.col(name)) for name, value in longer.items()}
-        ).select(*chains.columns)
-
-    def doubled(self) -> "_Spans":
-        stored = snapshot(self.extend(self.rows, "inner"))
-        return _Spans(stored.rows, stored.n_rows, 2 * self.length)
-
-    def doubled_and_rest(self) -> tuple["_Spans", DataFrame]:
-        """Like :meth:`doubled`, and also the spans whose chain is too short to be doubled."""
-        is_doubled = F.col("depth") > self.length
-        stored = snapshot(self.extend(self.rows, "left"), n_doubled=F.count_if(is_doubled))
-        longer = _Spans(stored.rows.where(is_doubled), stored.measures["n_doubled"], 2 * self.length)
-        return longer, stored.rows.where(~is_doubled)
+    def doubled(self, rows: DataFrame, how: str = "inner") -> "_Spans":
+        stored = snapshot(self.continued(rows, self, how))
+        return _Spans(stored.rows, stored.n_rows)
+
+
+class ReplyForest:
+    """Where every chain of a link table ends. ``carry`` names link columns to keep."""
+
+    def __init__(self, links: Snapshot, carry: Sequence[str] = ()):
+        self._levels = [_Spans.single(links, carry)]
+        spans = _Spans.single(links)
+        while True:
+            longer = spans.doubled(spans.reached(), "left")
+            # A tree always loses its lowest span, so if nothing is lost only loops are left.
+            if longer.n_rows in (0, spans.n_rows):
+                break
+            self._levels.append(spans := longer)
+        self._loops = longer
+
+    def on_loops(self) -> DataFrame:
+        """``(name)`` of the comments that are their own ancestor."""
+        return self._loops.rows.select("name")
+
+    def tops(self) -> DataFrame:
+        """``(name, top_name, top_parent_id, depth, *carry)`` for every comment.
+
+        ``depth`` counts the comments from ``name`` up to the topmost one, both included. The
+        three are null for a comment on or below a loop.
+        """
+        nowhere = ["string(NULL) AS top_name", "string(NULL) AS parent_id", "bigint(NULL) AS depth"]
+        whole = _Spans(self._loops.rows.selectExpr("name", *nowhere), self._loops.n_rows)
+        for spans in reversed(self._levels):
+            whole = _Spans(spans.continued(spans.rows, whole, "left"), spans.n_rows)
+        tops = whole.rows.withColumn("depth", F.col("depth").cast("int"))
+        return tops.withColumnRenamed("parent_id", "top_parent_id")
 
 
 def ancestor_paths(
@@ -98,129 +129,72 @@ def ancestor_paths(
     that enters a loop keeps circling. While many long paths are growing, ``prune`` gets chances
     to drop rows; it may only drop a row if all later steps of that path are unwanted too.
     """
-    paths = seeds.withColumns({"seed": F.col("name"), "step": F.lit(0), "_open": F.lit(True)})
+    labels = [column for column in seeds.columns if column not in _SPAN_COLUMNS]
+    paths = seeds.selectExpr("*", "name AS seed", "0 AS step", "true AS _open")
+    # Steps 0 to length - 1 each yield the step one span higher, which doubles every path. A row
+    # that finds no span will find no longer one either, and is not open any more.
+    is_open = f"coalesce(step + _up.depth <= {max_steps}, false)"
+    here = "struct(name, parent_id, step)"
+    above = "struct(_up.top_name AS name, _up.parent_id, int(step + _up.depth) AS step)"
+    grown = [f"{is_open} AS _open", f"inline(if({is_open}, array({here}, {above}), array({here})))"]
+
     closed = []
     spans = _Spans.single(links)
-    while spans.n_rows and spans.length <= max_steps:
-        if spans.is_large:
+    for level in range(max_steps.bit_length()):
+        if level:
+            spans = spans.doubled(spans.reached() if level == 1 else spans.rows)
+        if not spans.n_rows:
+            break
+        if spans.is_small:
+            joined = paths.join(spans.by_start(), "parent_id", "left")
+        else:
             stored = materialize(paths)
-            closed.append(stored.where(~F.col("_open")))
+            closed.append(stored.where("NOT _open"))
             paths = stored.where("_open")
             salting = Salting.measure(paths, "parent_id")
-            if prune and spans.length >= _PRUNE_FROM_LENGTH:
+            if prune and 2**level >= _PRUNE_FROM_LENGTH:
                 paths = prune(paths)
-            joined = salting.join(paths, spans.by_start, "left")
-        else:
-            joined = paths.join(spans.by_start, "parent_id", "left")
-        paths = _add_shifted_rows(joined, spans.length, max_steps)
-        if 2 * spans.length > max_steps:
-            break
-        spans = spans.doubled()
+            joined = salting.join(paths, spans.by_start(), "left")
+        paths = joined.selectExpr(*labels, "seed", *grown)
     return reduce(DataFrame.unionByName, closed, paths).drop("_open")
 
 
-def _add_shifted_rows(joined: DataFrame, length: int, max_steps: int) -> DataFrame:
-    """Steps 0 to ``length - 1`` each yield the step ``length`` higher, doubling every path.
+def subtree_sums(links: DataFrame, value: str) -> DataFrame:
+    """``(name, n_replies, n_descendants, height, total)`` of stored links that are clear of loops.
 
-    A row that finds no span will find no longer one either, so it is no longer ``_open``.
+    ``total`` adds up a column over the comment and all its descendants, with null as 0. Sums are
+    handed up along the longest spans first. Each distance is one sum of spans, so everything
+    reaches every ancestor exactly once, without the pairs ever being listed.
     """
-    step = F.col("step") + length
-    is_open = F.isnotnull("_span") & (step <= max_steps)
-    here = F.struct("name", "parent_id", "step")
-    above = F.struct(F.col("_span.top_name").alias("name"), "_span.parent_id", step.alias("step"))
-    labels = joined.drop("name", "parent_id", "step", "_open", "_span").columns
-    rows = F.when(is_open, F.array(here, above)).otherwise(F.array(here))
-    return joined.select(*labels, is_open.alias("_open"), F.inline(rows))
-
-
-class ReplyForest:
-    """The reply trees of a link table, indexed to their full depth.
-
-    ``carry`` names link columns that :meth:`tops` returns and :meth:`descendants` can add up.
-    """
-
-    def __init__(self, links: Snapshot, carry: Sequence[str] = ()):
-        self._levels: list[tuple[_Spans, DataFrame]] = []
-        spans = _Spans.single(links, carry)
-        while True:
-            longer, rest = spans.doubled_and_rest()
-            # Every finite chain loses a span when the length doubles, so the others never end.
-            only_loops_left = longer.n_rows == spans.n_rows
-            if not (only_loops_left and self._levels):
-                self._levels.append((spans, rest))
-            spans = longer
-            if only_loops_left or not spans.n_rows:
-                break
-        self._endless = spans
-
-    def tops(self) -> DataFrame:
-        """``(name, depth, top_name, top_parent_id, *carry)`` for comments whose chain ends.
-
-        ``depth`` counts the comments from ``name`` up to ``top_name``, both included.
-        """
-        *shorter, (_, chains) = self._levels
-        for spans, rest in reversed(shorter):
-            chains = materialize(chains) if spans.is_large else chains
-            chains = spans.extend(chains, "left").unionByName(rest)
-        chains = chains.withColumn("depth", F.col("depth").cast("int"))
-        return chains.withColumnRenamed("parent_id", "top_parent_id")
-
-    def endless(self) -> DataFrame:
-        """``(name, *carry)`` of the other comments: those on or below a loop."""
-        return self._endless.rows.drop("top_name", "parent_id", "depth")
-
-    def tops_or_nulls(self) -> DataFrame:
-        """:meth:`tops` for every comment, with nulls for those on or below a loop."""
-        return self.tops().unionByName(self.endless(), allowMissingColumns=True)
-
-    def on_loops(self) -> DataFrame:
-        """``(name)`` of the comments that are their own ancestor.
-
-        However far one climbs from all endless comments, only these keep being reached.
-        """
-        spans = self._endless
-        while spans.n_rows:
-            targets = spans.rows.select(F.col("parent_id").alias("name")).distinct()
-            reached = snapshot(spans.rows.join(targets, "name"))
-            if reached.n_rows == spans.n_rows:
-                break
-            spans = _Spans(reached.rows, reached.n_rows, spans.length).doubled()
-        return spans.rows.select("name")
-
-    def descendants(self, value: str) -> DataFrame:
-        """``(name, n_replies, n_descendants, height, total)`` for every parent.
-
-        ``total`` adds up a carried column over all descendants. Totals are handed up along the
-        longest spans first, and each distance is one sum of spans, so every descendant reaches
-        every ancestor exactly once. The rows of comments on a loop mean nothing.
-        """
-        below = None
-        for spans, _ in reversed(self._levels):
-            parts = spans.rows.select(
-                F.col("parent_id").alias("name"),
-                F.lit(1).cast("long").alias("n_descendants"),
-                F.lit(spans.length).alias("height"),
-                F.col(value).alias("total"),
-            )
-            if below is not None:
-                parts = parts.unionByName(_kept_and_handed_up(below, spans))
-            below = parts.groupBy("name").agg(
-                F.count_if(F.col("height") == 1).alias("n_replies"),
-                F.sum("n_descendants").alias("n_descendants"),
-                F.max("height").alias("height"),
-                F.sum("total").alias("total"),
-            )
-        return below
-
-
-def _kept_and_handed_up(below: DataFrame, spans: _Spans) -> DataFrame:
-    """Each comment's totals so far, once for itself and once for the parent of its span."""
-    here = F.struct("name", "height")
-    above = F.struct(
-        F.col("parent_id").alias("name"), (F.col("height") + spans.length).alias("height")
+    replies = links.groupBy(F.col("parent_id").alias("name")).agg(
+        F.count("*").alias("n"), F.sum(value).alias("total")
+    )
+    parents = snapshot(links.select("name", "parent_id").join(replies, "name"))
+    levels = [_Spans.single(parents, carry=["n", "total"])]
+    # Every finite chain loses a span when the length doubles, so those that remain never end.
+    while (endless := levels[-1].doubled(levels[-1].rows)).n_rows not in (0, levels[-1].n_rows):
+        levels.append(endless)
+
+    sums = [F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("height").alias("height")]
+    parts = parents.rows.selectExpr("name", "n", "total", "1L AS height").limit(0)
+    for spans in reversed(levels):
+        below = parts.groupBy("name").agg(*sums).withColumnRenamed("name", "parent_id")
+        kept_and_handed_up = below.join(spans.by_start(), "parent_id", "left").selectExpr(
+            "stack(2, parent_id, n, total, height, _up.parent_id, n, total, height + _up.depth)"
+        )
+        own = spans.rows.selectExpr("parent_id AS name", "n", "total", "depth + 1 AS height")
+        parts = own.union(kept_and_handed_up).where("name IS NOT NULL")
+    direct = parents.rows.selectExpr("name", "n", "total", "1L AS height", "n AS n_replies")
+    below = (
+        direct.unionByName(parts, allowMissingColumns=True)
+        .groupBy("name")
+        .agg(F.sum("n_replies").alias("n_replies"), *sums)
     )
-    return (
-        below.join(spans.rows.select("name", "parent_id"), "name", "left")
-        .select("n_descendants", "total", F.inline(F.array(here, above)))
-        .where(F.isnotnull("name"))
+    finite = lookup_join(links, endless.by_start(), "parent_id", how="left_anti")
+    return finite.join(below, "name", "left").fillna(0, ["n_replies", "n", "height"]).select(
+        "name",
+        "n_replies",
+        F.col("n").alias("n_descendants"),
+        F.col("height").cast("int"),
+        add_totals(F.col(value), F.col("total")).alias("total"),
     )

@@ -33,9 +33,12 @@ def extend_dictionary(saved: DataFrame, rows: DataFrame, column: str) -> DataFra
 def join_both_sides(
     pairs: DataFrame, authors: DataFrame, communities: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Join stored ``(author, subreddit, ...)`` rows to one table per author and one per community."""
-    by_author = Salting.measure(pairs, "author").join(pairs, authors, how)
-    return Salting.measure(pairs, "subreddit").join(by_author, communities, how)
+    """Join stored pairs to an author table and a community table, each on the column they share."""
+    joined = pairs
+    for side in (authors, communities):
+        (key,) = set(side.columns) & set(pairs.columns)
+        joined = Salting.measure(pairs, key).join(joined, side, how)
+    return joined
 
 
 def encode(ratings: DataFrame, author_ids: DataFrame, community_ids: DataFrame) -> DataFrame:

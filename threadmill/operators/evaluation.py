@@ -22,10 +22,7 @@ IMPLICIT_SETTINGS = AlsSettings(rank=8, iterations=8, regularization=0.1, implic
 
 def with_predictions(pairs: DataFrame, model: FactorModel) -> DataFrame:
     """Stored pairs with the model's ``predicted`` rating, null unless it knows both sides."""
-    authors = model.authors.withColumnRenamed("features", "_author")
-    communities = model.communities.withColumnRenamed("features", "_community")
-    predicted = dot(F.col("_author"), F.col("_community")).alias("predicted")
-    return join_both_sides(pairs, authors, communities, "left").select(*pairs.columns, predicted)
+    return _predict(pairs, model.authors, model.communities, model.rank())
 
 
 def rating_errors(ratings: DataFrame, model: FactorModel) -> DataFrame:
@@ -118,20 +115,23 @@ def compare_settings(posts: DataFrame, cutoff_utc: int, grid: Sequence[AlsSettin
         activity_ratings(posts, is_test=began_late), mean=F.avg(F.when(~is_test, F.col("rating")))
     )
     training = TrainingSet.prepare(pairs.rows.where(~is_test))
+    known = join_both_sides(pairs.rows, training.author_ids, training.community_ids)
+    predictable = materialize(known.drop(*PAIR))
 
     def rmse(error: Column, where: Column) -> Column:
         return F.sqrt(F.avg(F.when(where, F.pow(error, 2))))
 
     def trial(settings: AlsSettings) -> DataFrame:
-        is_testable = is_test & F.isnotnull("predicted")
-        errors = with_predictions(pairs.rows, training.fit(settings)).agg(
+        model = training.fit(settings)
+        scored = _predict(predictable, model.author_factors, model.community_factors, settings.rank)
+        errors = scored.agg(
             F.lit(settings.rank).alias("rank"),
             F.lit(settings.regularization).alias("regularization"),
             F.count_if(~is_test).alias("n_train"),
-            F.count_if(is_testable).alias("n_test"),
-            rmse(F.col("rating") - pairs.measures["mean"], is_testable).alias("baseline_rmse"),
+            F.count_if(is_test).alias("n_test"),
+            rmse(F.col("rating") - pairs.measures["mean"], is_test).alias("baseline_rmse"),
             rmse(_error(), ~is_test).alias("train_rmse"),
-            rmse(_error(), is_testable).alias("test_rmse"),
+            rmse(_error(), is_test).alias("test_rmse"),
         )
         return materialize(errors)
 
@@ -142,5 +142,12 @@ def compare_settings(posts: DataFrame, cutoff_utc: int, grid: Sequence[AlsSettin
     return ranked.select("col.*", (F.col("pos") == 0).alias("is_best")).drop("_first")
 
 
+def _predict(pairs: DataFrame, authors: DataFrame, communities: DataFrame, rank: int) -> DataFrame:
+    authors = authors.withColumnRenamed("features", "_author")
+    communities = communities.withColumnRenamed("features", "_community")
+    predicted = dot("_author", "_community", rank).alias("predicted")
+    return join_both_sides(pairs, authors, communities, "left").select(*pairs.columns, predicted)
+
+
 def _error() -> Column:
     return F.col("predicted") - F.col("rating")

@@ -41,7 +41,7 @@ def rate_by_depth(comments: DataFrame, words: Sequence[str] = DEFAULT_KEYWORDS)
     """The match rate at each depth below a submission; null depth for all other comments."""
     forest = ReplyForest(snapshot(keyword_links(comments, words)), carry=["is_match"])
     depth = F.when(is_submission_name(F.col("top_parent_id")), F.col("depth"))
-    return _match_rates(forest.tops_or_nulls(), depth.alias("depth"))
+    return _match_rates(forest.tops(), depth.alias("depth"))
 
 
 def rate_by_distance(comments: DataFrame, words: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Ranks, running totals and exact quantiles for groups too large to sort in one task."""
+"""Row numbers, running totals and exact quantiles for groups too large to sort in one task.
+
+The sort order is cut into even ranges. Each range is worked on alone, and then shifted by what
+lies in the ranges before it.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.sources.scratch import materialize
@@ -23,16 +27,26 @@ def top_per_group(
     return first.withColumn("position", F.col("position") - 1)
 
 
-def with_rank(rows: DataFrame, order_by: SortOrder, group_by: Sequence[str] = ()) -> DataFrame:
-    """Add ``rank``, from 1 and shared by ties, and the group's row count as ``group_total``."""
-    return _ranged_window(rows, order_by, group_by, F.lit(1), "rank", F.rank().over)
+def with_position(rows: DataFrame, order_by: SortOrder, group_by: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``position`` in its group, from 0, and the group's size as ``group_total``."""
+    in_order = _in_ranges(rows, order_by, group_by).sortWithinPartitions(*group_by, *order_by)
+    ranged = materialize(in_order.withColumn("_serial", F.monotonically_increasing_id()))
+    offsets = _range_offsets(ranged, F.count("*"), F.min("_serial").alias("_first"))
+    position = F.col("_offset") + F.col("_serial") - F.col("_first")
+    return ranged.join(offsets, ["_group", "_range"]).select(
+        *rows.columns, position.alias("position"), "group_total"
+    )
 
 
 def with_running_total(
     rows: DataFrame, weight: Column, order_by: SortOrder, group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the weight's ``running_total`` up to and including each row, and its ``group_total``."""
-    return _ranged_window(rows, order_by, group_by, weight, "running_total", F.sum(weight).over)
+    """Add a weight's ``running_total`` through each row and its ties, and its ``group_total``."""
+    ranged = materialize(_in_ranges(rows, order_by, group_by))
+    within_range = F.sum(weight).over(Window.partitionBy("_range", "_group").orderBy(*order_by))
+    return ranged.join(_range_offsets(ranged, F.sum(weight)), ["_group", "_range"]).select(
+        *rows.columns, (F.col("_offset") + within_range).alias("running_total"), "group_total"
+    )
 
 
 def order_statistics(
@@ -46,49 +60,32 @@ def order_statistics(
     ``places`` maps a column name to a function from the group's size to a place counted from 1.
     Equal values are counted first, so only distinct values are ever sorted.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group_by, value).count()
+
+    def value_at(place: Column) -> Column:
+        return F.min(F.when(F.col("running_total") >= place, F.col(value)))
+
+    counts = rows.where(F.isnotnull(value)).groupBy(*group_by, value).count()
     ranked = with_running_total(counts, F.col("count"), [value], group_by)
-    picks = [
-        F.min(F.when(F.col("running_total") >= place(F.col("group_total")), F.col(value))).alias(
-            name
-        )
-        for name, place in places.items()
-    ]
+    picks = [value_at(place(F.col("group_total"))).alias(name) for name, place in places.items()]
     return ranked.groupBy(*group_by).agg(F.sum("count").alias("n_values"), *picks)
 
 
-def _ranged_window(
-    rows: DataFrame,
-    order_by: SortOrder,
-    group_by: Sequence[str],
-    weight: Column,
-    name: str,
-    within_range: Callable[[WindowSpec], Column],
-) -> DataFrame:
-    """Cut the sort order into even ranges, run a window in each, and add what lies before it."""
-    ranged = materialize(
-        rows.repartitionByRange(*group_by, *order_by).withColumns(
-            {
-                # One non-null value per group, even where the keys are null or there are none.
-                "_group": F.struct(F.lit(0).alias("_all"), *group_by),
-                "_range": F.spark_partition_id(),
-            }
-        )
-    )
-    # These windows see one row per group and range.
+def _in_ranges(rows: DataFrame, order_by: SortOrder, group_by: Sequence[str]) -> DataFrame:
+    """Range bounds are sampled anew on every run, so the result must be stored before reuse."""
+    # One non-null value per group, even where the keys are null or there are none.
+    group = F.struct(F.lit(0).alias("_all"), *group_by)
+    ranged = rows.repartitionByRange(*group_by, *order_by)
+    return ranged.withColumns({"_group": group, "_range": F.spark_partition_id()})
+
+
+def _range_offsets(ranged: DataFrame, total: Column, *more: Column) -> DataFrame:
+    """The windows here see only one row per group and range."""
     group = Window.partitionBy("_group")
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("_group", "_range")
-        .agg(F.sum(weight).alias("total"))
-        .select(
-            "_group",
-            "_range",
-            F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("_offset"),
-            F.sum("total").over(group).alias("group_total"),
-        )
-    )
-    local = within_range(Window.partitionBy("_group", "_range").orderBy(*order_by))
-    return ranged.join(offsets, ["_group", "_range"]).select(
-        *rows.columns, (F.col("_offset") + local).alias(name), "group_total"
+    totals = ranged.groupBy("_group", "_range").agg(total.alias("_total"), *more)
+    return totals.withColumns(
+        {
+            "_offset": F.coalesce(F.sum("_total").over(earlier), F.lit(0)),
+            "group_total": F.sum("_total").over(group),
+        }
     )

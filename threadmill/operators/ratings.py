@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.epoch import utc_year
 from threadmill.functions.numbers import add_totals
 from threadmill.functions.posts import activity_weight, is_comment_name, is_submission_name
-from threadmill.operators.ordering import with_rank
+from threadmill.operators.ordering import with_running_total
 from threadmill.operators.skew import Salting
 from threadmill.sources.scratch import materialize, snapshot
 from threadmill.sources.tables import COMMENTS, SUBMISSIONS
@@ -78,8 +78,10 @@ def yearly_activity(posts: DataFrame) -> DataFrame:
         F.count(author).alias("n_authors"),
         F.count(F.when(F.col("is_new"), author)).alias("n_new_authors"),
     )
-    ranked = with_rank(years, [F.desc("rating")], ["year"])
-    return ranked.select(*years.columns, F.col("rank").cast("int").alias("year_rank"))
+    # Counting upward includes ties, so the rest of the year's communities are strictly ahead.
+    counted = with_running_total(years, F.lit(1), ["rating"], ["year"])
+    rank = F.col("group_total") - F.col("running_total") + 1
+    return counted.select(*years.columns, rank.cast("int").alias("year_rank"))
 
 
 def dense_core(ratings: DataFrame, min_pairs: int = 3) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.labels import report_entry, report_header
-from threadmill.operators.ordering import with_rank
+from threadmill.operators.ordering import with_position
 from threadmill.operators.ratings import memberships
 from threadmill.operators.scoring import best_matches
 from threadmill.operators.skew import lookup_join
@@ -93,11 +93,7 @@ def popular_fallback(requests: DataFrame, model: FactorModel, posts: DataFrame)
         .groupBy("subreddit")
         .agg(F.count_distinct("author").alias("n_authors"))
     )
-    chart = snapshot(
-        with_rank(audiences, [F.desc("n_authors"), "subreddit"]).select(
-            (F.col("rank") - 1).cast("int").alias("position"), *audiences.columns
-        )
-    )
+    chart = snapshot(with_position(audiences, [F.desc("n_authors"), "subreddit"]))
     is_stranger = F.col("status").isin("no_author", "unknown_author", "no_factors")
     last_position = F.least("n", F.lit(chart.n_rows)) - 1
     places = materialize(
@@ -105,4 +101,4 @@ def popular_fallback(requests: DataFrame, model: FactorModel, posts: DataFrame)
         .where(is_stranger & (F.col("n") > 0) & (last_position >= 0))
         .select(*requests.columns, F.explode(F.sequence(F.lit(0), last_position)).alias("position"))
     )
-    return lookup_join(places, chart.rows, "position")
+    return lookup_join(places, chart.rows.drop("group_total"), "position")

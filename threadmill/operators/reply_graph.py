@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from threadmill.functions.keywords import DEFAULT_KEYWORDS, has_keyword
 from threadmill.operators.fetches import latest_fetch
 from threadmill.operators.reply_trees import current_posts, with_parent
-from threadmill.operators.skew import Salting, shuffle_partitions
+from threadmill.operators.skew import Salting, lookup_join
 from threadmill.sources.scratch import materialize, snapshot
 
+_HUB = "hub"
+_ITERATIONS_PER_PLAN = 5
+
 
 def author_pairs(
     comments: DataFrame, submissions: DataFrame, words: Sequence[str] = DEFAULT_KEYWORDS
@@ -56,49 +59,55 @@ def author_influence(comments: DataFrame, iterations: int = 20, damping: float =
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """``(node, weight_in, value)`` for a graph of ``(node, target, weight)`` edges.
+    """``(node, weight_in, value)`` for a graph of ``(node, target, weight)`` edges between strings.
 
-    Nodes without outgoing edges spread their value over all nodes. The edges are partitioned and
-    sorted once; after that an iteration shuffles only node values.
+    A node's value is ``damping`` times what it received along edges, plus an even share of all
+    that did not travel. Fetching that share would take an action in every iteration, so a hub
+    node does the bookkeeping inside the graph: it is sent a copy of everything that travels, and
+    delivers the even shares on the senders' behalf. An iteration is then one shuffle of values,
+    while the edges stay where they are.
     """
     edges = materialize(edges)
-    ends = edges.select("node", F.lit(0).alias("weight_in"), F.col("weight").alias("weight_out"))
+    ends = edges.selectExpr("stack(2, node, 0L, weight, target, weight, 0L) AS (node, w_in, w_out)")
     nodes = snapshot(
-        ends.union(edges.select("target", "weight", F.lit(0)))
-        .groupBy("node")
-        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
-        .withColumn("received", F.lit(0.0))
+        ends.groupBy("node").agg(F.sum("w_in").alias("weight_in"), F.sum("w_out").alias("w_out"))
     )
-    salting = Salting.measure(edges, "node")
-    placed = (
-        salting.spread(edges)
-        .repartition(shuffle_partitions(edges.sparkSession), *salting.join_columns)
-        .sortWithinPartitions(*salting.join_columns)
-        .persist()
+    received = F.col("received")
+
+    def even_share(traveled: Column | float) -> Column:
+        return (1 - damping * F.lit(traveled)) / max(nodes.n_rows, 1)
+
+    sent = F.when(F.col("key") == _HUB, even_share(received)).otherwise(damping * received)
+    target, arrived = F.col("target").alias("key"), F.sum(F.col("share") * sent).alias("received")
+    routes = _routes(edges, nodes.rows)
+    state = edges.sparkSession.range(1).select(F.lit(_HUB).alias("key"), F.lit(0.0).alias("received"))
+    with Salting.measure(routes, "key").pinned(routes) as pinned:
+        for done in range(1, iterations + 1):
+            state = pinned.join(state.hint("merge")).groupBy(target).agg(arrived)
+            if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
+                state = materialize(state)
+    traveled = state.where(F.col("key") == _HUB).agg(F.sum(received)).first()[0] or 0.0
+    value = even_share(traveled) + damping * F.coalesce(received, F.lit(0.0))
+    final = nodes.rows.join(state, _key("node") == F.col("key"), "left")
+    return final.select("node", "weight_in", value.alias("value"))
+
+
+def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Stored ``(key, target, share)``: the edges as shares of their source, and those of the hub."""
+    senders = nodes.where(F.col("w_out") > 0)
+    shares = lookup_join(edges, senders, "node").select(
+        _key("node").alias("key"),
+        _key("target").alias("target"),
+        (F.col("weight") / F.col("w_out")).alias("share"),
     )
+    from_nodes = materialize(shares.union(senders.select(_key("node"), F.lit(_HUB), F.lit(1.0))))
+    from_hub = from_nodes.groupBy(F.lit(_HUB).alias("key"), "target").agg(F.sum("share"))
+    return from_nodes.union(materialize(from_hub.toDF(*from_nodes.columns)))
+
 
-    def value(all_received: float) -> Column:
-        # Values add up to 1, so whatever did not travel along an edge is shared evenly.
-        return (1 - damping * all_received) / max(nodes.n_rows, 1) + damping * F.col("received")
-
-    state, all_received = nodes, 0.0
-    try:
-        for _ in range(iterations if nodes.n_rows else 0):
-            senders = state.rows.where(F.col("weight_out") > 0).select(
-                "node", (value(all_received) / F.col("weight_out")).alias("share")
-            )
-            sent = placed.join(salting.replicate(senders), salting.join_columns).select(
-                F.col("target").alias("node"), (F.col("share") * F.col("weight")).alias("received")
-            )
-            totals = [F.sum(column).alias(column) for column in nodes.rows.columns[1:]]
-            summed = nodes.rows.unionByName(sent, allowMissingColumns=True).groupBy("node")
-            previous, state = state, snapshot(summed.agg(*totals), received=F.sum("received"))
-            all_received = state.measures["received"]
-            if previous is not nodes:
-                previous.folder.discard()
-    finally:
-        placed.unpersist()
-    return state.rows.select("node", "weight_in", value(all_received).alias("value"))
+def _key(node: str) -> Column:
+    """A prefix keeps every real node apart from the hub."""
+    return F.concat(F.lit(":"), node)
 
 
 def _replies_to_others(replies: DataFrame, posts: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.numbers import add_totals
 from threadmill.functions.posts import is_submission_name
-from threadmill.operators.ancestry import ReplyForest, reply_links
+from threadmill.operators.ancestry import ReplyForest, reply_links, subtree_sums
 from threadmill.operators.fetches import latest_fetch
 from threadmill.operators.skew import lookup_join
 from threadmill.sources.scratch import materialize, snapshot
@@ -56,21 +55,14 @@ def root_depths(comments: DataFrame) -> DataFrame:
         .when(is_submission_name(F.col("top_parent_id")), "rooted")
         .otherwise("orphaned")
     )
-    tops = ReplyForest(snapshot(reply_links(comments))).tops_or_nulls()
+    tops = ReplyForest(snapshot(reply_links(comments))).tops()
     return tops.select("name", "depth", "top_name", status.alias("status"))
 
 
 def subtree_totals(comments: DataFrame) -> DataFrame:
     """Size, height and total score of the discussion under each comment that is clear of loops."""
-    links = snapshot(latest_fetch(comments, "parent_id", "score"))
-    forest = ReplyForest(links, carry=["score"])
-    counts = ["n_replies", "n_descendants", "height"]
-    return (
-        links.rows.join(forest.endless(), "name", "left_anti")
-        .join(forest.descendants("score"), "name", "left")
-        .select("name", *counts, add_totals(F.col("score"), F.col("total")).alias("subtree_score"))
-        .fillna(0, counts)
-    )
+    links = materialize(latest_fetch(comments, "parent_id", "score"))
+    return subtree_sums(links, "score").withColumnRenamed("total", "subtree_score")
 
 
 def thread_shapes(comments: DataFrame) -> DataFrame:

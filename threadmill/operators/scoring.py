@@ -1,8 +1,8 @@
 """The highest dot products between two tables of feature vectors.
 
 Pairs never become rows. Tasks multiply blocks of vectors as matrices and emit only the winners.
-A catalog of checked size is broadcast, so the seekers are not shuffled at all. A larger one is
-cut into parts, each part names its own winners, and those are merged.
+A catalog of checked size is broadcast. A larger one is cut into parts, each part names its own
+winners, and those are merged.
 """
 
 import math
@@ -69,7 +69,9 @@ def _match_broadcast(
         # Keeping only items of the catalog bounds every seeker's list by its checked size.
         names = seekers.sparkSession.createDataFrame(catalog.select([item]))
         seekers = _with_excluded(seekers, exclude.join(F.broadcast(names), item), item)
-    return seekers.mapInArrow(lambda batches: _rank(batches, shared.value, item, search), schema)
+    # Scoring a row costs far more than reading it, so file splits would be too coarse.
+    evened = seekers.hint("rebalance")
+    return evened.mapInArrow(lambda batches: _rank(batches, shared.value, item, search), schema)
 
 
 def _match_tiles(

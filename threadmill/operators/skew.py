@@ -5,7 +5,10 @@ nothing downstream reuses the partitioning. Salting has no such conditions.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,41 +16,50 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.numbers import hash_bucket
 
+# The number of rows from which a join key is split over several tasks.
 HOT_KEY_SETTING = "spark.threadmill.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 200_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+# At this size per stored row, a table too small to hold a hot key is not even sampled.
+_LEAST_BYTES_PER_ROW = 8
 # A key that is not among the heaviest thousand holds under 0.1% of the rows.
 _MAX_HOT_KEYS = 1_000
 _SHARDS_PER_PARTITION = 4
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a join key is worth splitting over several tasks."""
-    return int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session uses for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@dataclass(frozen=True)
+class PinnedRows:
+    """Cached rows, and an inner join to them that shuffles only the other side."""
+
+    rows: DataFrame
+    join: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Salting:
     """How to split the hot values of a table's join key. Other values join as usual."""
 
     on: tuple[str, ...]
-    key_hash: Column
-    hot_keys: DataFrame | None
+    hot_keys: DataFrame | None = None
+    key_hash: Column | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, *on: str) -> "Salting":
         """Find hot keys in a sample. It decides only where rows go, never which rows join."""
         spark = rows.sparkSession
+        hot_rows = int(spark.conf.get(HOT_KEY_SETTING, None) or _DEFAULT_HOT_KEY_ROWS)
+        if _planned_bytes(rows) < hot_rows * _LEAST_BYTES_PER_ROW:
+            return cls(on)
         key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
-        threshold = min(_SAMPLED_ROWS_PER_HOT_KEY, hot_key_rows(spark))
+        threshold = min(_SAMPLED_ROWS_PER_HOT_KEY, hot_rows)
         hot = (
             rows.select(key_hash.alias("key"))
-            .sample(threshold / hot_key_rows(spark), seed=0)
+            .sample(threshold / hot_rows, seed=0)
             .groupBy("key")
             .agg(F.count("*").alias("n"))
             .where(F.col("n") > threshold)
@@ -55,40 +67,53 @@ class Salting:
             .take(_MAX_HOT_KEYS)
         )
         if not hot:
-            return cls(on, key_hash, None)
+            return cls(on)
         all_shards = _SHARDS_PER_PARTITION * shuffle_partitions(spark)
         all_rows = sum(row.n for row in hot)
         hot_keys = {
             "_key_hash": [row.key for row in hot],
             "_n_shards": [math.ceil(all_shards * row.n / all_rows) for row in hot],
         }
-        return cls(on, key_hash, spark.createDataFrame(pa.table(hot_keys)))
+        return cls(on, spark.createDataFrame(pa.table(hot_keys)), key_hash)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The same result as ``rows.join(lookup, on, how)``."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how!r} join would repeat the replicated rows")
+        return self._join_spread(self._spread(rows), lookup, how)
+
+    @contextmanager
+    def pinned(self, rows: DataFrame) -> Iterator["PinnedRows"]:
+        """Partition, sort and cache stored rows once, for a loop that joins them again and again."""
+        placed = (
+            self._spread(rows)
+            .repartition(shuffle_partitions(rows.sparkSession), *self._join_columns)
+            .sortWithinPartitions(*self._join_columns)
+            .persist()
+        )
+        try:
+            yield PinnedRows(placed.drop("_shard"), partial(self._join_spread, placed))
+        finally:
+            placed.unpersist()
 
     @property
-    def join_columns(self) -> list[str]:
-        """What :meth:`spread` rows and :meth:`replicate` rows join on."""
+    def _join_columns(self) -> list[str]:
         return [*self.on] if self.hot_keys is None else [*self.on, "_shard"]
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Put each row of the measured table into one shard of its key."""
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Put each row into one shard of its key."""
         if self.hot_keys is None:
             return rows
         shard = hash_bucket(F.col("_n_shards"), *rows.columns).cast("long")
         return self._with_n_shards(rows).select(*rows.columns, shard.alias("_shard"))
 
-    def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Copy each row of the other table into every shard of its key."""
+    def _join_spread(self, spread: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Copy each lookup row into every shard of its key, and join shard to shard."""
         if self.hot_keys is None:
-            return lookup
+            return spread.join(lookup, self._join_columns, how)
         shard = F.explode(F.sequence(F.lit(0), F.col("_n_shards") - 1))
-        return self._with_n_shards(lookup).select(*lookup.columns, shard.alias("_shard"))
-
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """The same result as ``rows.join(lookup, on, how)``."""
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a {how!r} join would repeat the replicated rows")
-        joined = self.spread(rows).join(self.replicate(lookup), self.join_columns, how)
-        return joined.drop("_shard")
+        copies = self._with_n_shards(lookup).select(*lookup.columns, shard.alias("_shard"))
+        return spread.join(copies, self._join_columns, how).drop("_shard")
 
     def _with_n_shards(self, rows: DataFrame) -> DataFrame:
         found = rows.join(F.broadcast(self.hot_keys), self.key_hash == F.col("_key_hash"), "left")
@@ -101,3 +126,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, *on: str, how: str = "inner"
     The key columns of ``rows`` are read once more for the sample, so pass a stored table.
     """
     return Salting.measure(rows, *on).join(rows, lookup, how)
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    """The size that the planner assumes, which for a stored table follows from its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

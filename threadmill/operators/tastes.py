@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from threadmill.concurrency import map_concurrently
 from threadmill.functions.vectors import is_nonzero, squared_distance, unit
-from threadmill.operators.ordering import with_rank
+from threadmill.operators.ordering import with_position
 from threadmill.operators.vector_search import as_matrix
 from threadmill.sources.scratch import Snapshot, materialize, snapshot
 
@@ -26,7 +26,9 @@ _MIN_TASKS = 4
 def directions(authors: DataFrame) -> DataFrame:
     """``(author, direction)`` for the authors whose ``features`` are not all zero."""
     features = F.col("features")
-    return authors.where(is_nonzero(features)).select("author", unit(features).alias("direction"))
+    # What follows costs far more per row than reading it, so file splits would be too coarse.
+    evened = authors.where(is_nonzero(features)).hint("rebalance")
+    return evened.select("author", unit(features).alias("direction"))
 
 
 def taste_segments(authors: DataFrame, k: int = 8, restarts: int = 4) -> DataFrame:
@@ -101,18 +103,18 @@ def similar_authors(
     )
     # The remainder is shared out over all blocks, so that each has more than n authors.
     n_blocks = F.greatest(F.floor(F.col("group_total") / max(block_size, 2 * n + 2)), F.lit(1))
-    block = F.floor((F.col("rank") - 1) / F.col("group_total") * n_blocks)
+    block = F.floor(F.col("position") / F.col("group_total") * n_blocks)
     candidates = (
-        with_rank(lined_up, ["place", "author"], ["curve"])
+        with_position(lined_up, ["place", "author"], ["curve"])
         .select("curve", block.alias("block"), "author", "direction")
-        .groupBy("curve", "block")
+        .groupBy("block", "curve")
         .applyInArrow(
             lambda table: _nearest_in_block(table, n),
-            "author string, neighbor string, similarity double",
+            "author string, found array<struct<similarity: double, neighbor: string>>",
         )
     )
-    # At most n candidates per curve.
-    found = F.sort_array(F.collect_set(F.struct("similarity", "neighbor")), asc=False)
+    # One list of n candidates per curve.
+    found = F.sort_array(F.array_distinct(F.flatten(F.collect_list("found"))), asc=False)
     return (
         candidates.groupBy("author")
         .agg(F.slice(found, 1, n).alias("nearest"))
@@ -141,5 +143,7 @@ def _nearest_in_block(block: pa.Table, n: int) -> pa.Table:
     neighbor = np.argpartition(distances, n, axis=1)[:, :n].ravel()
     # Unlike the matrix product, this gives a pair the very same value in every block.
     similarity = (vectors[author] * vectors[neighbor]).sum(axis=1).clip(-1, 1)
-    columns = [block["author"].take(author), block["author"].take(neighbor), similarity]
-    return pa.table(columns, names=["author", "neighbor", "similarity"])
+    names = block["author"].combine_chunks()
+    matches = pa.StructArray.from_arrays([similarity, names.take(neighbor)], ["similarity", "neighbor"])
+    found = pa.ListArray.from_arrays(n * np.arange(len(vectors) + 1), matches)
+    return pa.table({"author": names, "found": found})

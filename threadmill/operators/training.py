@@ -7,6 +7,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.concurrency import map_concurrently
 from threadmill.functions.numbers import hash_fraction
 from threadmill.operators.dictionaries import build_dictionary, encode, extend_dictionary
 from threadmill.operators.least_squares import background_sums, normal_equations, solve_equations
@@ -56,8 +57,9 @@ class TrainingSet:
             author_ids = build_dictionary(ratings, "author")
         else:
             author_ids = extend_dictionary(saved_ids, ratings, "author").drop("is_new")
-        author_ids = materialize(author_ids)
-        community_ids = materialize(build_dictionary(ratings, "subreddit"))
+        author_ids, community_ids = map_concurrently(
+            ratings.sparkSession, materialize, [author_ids, build_dictionary(ratings, "subreddit")]
+        )
         encoded = encode(ratings, author_ids, community_ids)
         return cls(author_ids, community_ids, snapshot(encoded, max_id=F.max(F.greatest(*_IDS))))
 
@@ -76,13 +78,16 @@ class TrainingSet:
             "author_id", F.coalesce("features", zeros).alias("features")
         )
         by_author, by_community = (Salting.measure(self.triples.rows, key) for key in _IDS)
-        for _ in range(settings.iterations):
-            communities = self._refit("subreddit_id", authors, by_author, settings)
-            authors = self._refit("author_id", communities, by_community, settings)
+        with by_author.pinned(self.triples.rows) as triples:
+            for _ in range(settings.iterations):
+                communities = self._refit("subreddit_id", triples.join(authors), authors, settings)
+                rated = by_community.join(triples.rows, communities)
+                authors = self._refit("author_id", rated, communities, settings)
         return FactorModel(self.author_ids, self.community_ids, authors, communities)
 
-    def _refit(self, key: str, fixed: DataFrame, join: Salting, settings: AlsSettings) -> DataFrame:
-        rated = join.join(self.triples.rows, fixed)
+    def _refit(
+        self, key: str, rated: DataFrame, fixed: DataFrame, settings: AlsSettings
+    ) -> DataFrame:
         equations = normal_equations(rated, key, settings.rank, settings.implicit_alpha)
         if settings.implicit_alpha is not None and self.triples.n_rows:
             background = background_sums(fixed, settings.rank)

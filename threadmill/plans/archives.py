@@ -9,7 +9,7 @@ from threadmill.operators.decoding import decode_lines, lines_of_years
 from threadmill.operators.timing import ranked_hours
 from threadmill.plans.sql_parts import DECODED, HOUR, POSTS, YEAR
 from threadmill.sources.archives import Archive
-from threadmill.sources.dumps import export_dump
+from threadmill.sources.dumps import as_dump_files
 from threadmill.sources.scratch import scratch_path
 from threadmill.sources.tables import ForumTables
 
@@ -37,7 +37,8 @@ WITH {DECODED} SELECT source, line_id, dump_file, created_utc FROM decoded WHERE
 def yearly_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The submission lines of 2006, extracted from dump files into one gzip file."""
     path = scratch_path(spark, "archive")
-    archive_year(spark, export_dump(ForumTables(spark, tables_dir).submission_lines), path)
+    with as_dump_files(ForumTables(spark, tables_dir).submission_lines) as files:
+        archive_year(spark, files, path)
     return Archive(spark, path).read()
 
 

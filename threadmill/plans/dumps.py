@@ -6,15 +6,16 @@ from threadmill.jobs.ingest import ingest_lines, validate_lines
 from threadmill.jobs.merge import StoredComments
 from threadmill.operators.decoding import POST_FIELDS, decode_lines, extract_fields
 from threadmill.plans.sql_parts import DECODED, HOUR, YEAR, latest
-from threadmill.sources.dumps import export_dump, read_dump
-from threadmill.sources.scratch import scratch_path
+from threadmill.sources.dumps import as_dump_files, read_dump
+from threadmill.sources.scratch import materialize, scratch_path
 from threadmill.sources.tables import ForumTables
 
 
 def scan_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The posts in both dumps, read from JSON-lines files."""
-    files = export_dump(ForumTables(spark, tables_dir).lines)
-    return decode_lines(read_dump(spark, files)).where("is_object").select(*POST_FIELDS)
+    with as_dump_files(ForumTables(spark, tables_dir).lines) as files:
+        posts = decode_lines(read_dump(spark, files)).where("is_object")
+        return materialize(posts.select(*POST_FIELDS))
 
 
 SCAN_JSON_LINES_SQL = f"""
@@ -90,7 +91,8 @@ def upsert_refetched_comments(spark: SparkSession, tables_dir: str) -> DataFrame
     stored = StoredComments(spark, scratch_path(spark, "comments"))
     stored.create(tables.comments)
     stored.merge(tables.comment_lines)
-    return stored.read().drop("link_id", "subreddit", "created_utc")
+    columns = ["name", "parent_id", "author", "body", "score", "retrieved_on", "action"]
+    return stored.read().select(*columns)
 
 
 UPSERT_REFETCHED_COMMENTS_SQL = f"""

@@ -18,15 +18,15 @@ from threadmill.plans.sql_parts import (
     WORDS,
     YEAR,
 )
-from threadmill.sources.dumps import export_dump
+from threadmill.sources.dumps import as_dump_files
 from threadmill.sources.scratch import scratch_path, snapshot
 from threadmill.sources.tables import ForumTables
 
 
 def keyword_thread_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The depth histogram of the raw comment dumps, with the study's summary on every row."""
-    files = export_dump(ForumTables(spark, tables_dir).comment_lines)
-    result = write_keyword_depth(spark, files, scratch_path(spark, "depth"))
+    with as_dump_files(ForumTables(spark, tables_dir).comment_lines) as files:
+        result = write_keyword_depth(spark, files, scratch_path(spark, "depth"))
     totals = result.summary.first()
     return result.histogram.withColumns(
         {

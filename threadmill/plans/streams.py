@@ -1,7 +1,10 @@
 """What each stream holds once the tables have been fed through it, with restarts in between."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.operators.dictionaries import stack_kinds
 from threadmill.operators.word_lists import WordLists
@@ -18,7 +21,7 @@ from threadmill.plans.sql_parts import (
     YEAR,
 )
 from threadmill.plans.training import SAVED_MODEL_SETTINGS
-from threadmill.sources.scratch import scratch_path
+from threadmill.sources.scratch import scratch_path, scratch_scope
 from threadmill.sources.tables import ForumTables
 from threadmill.streaming.archive import LiveArchive
 from threadmill.streaming.backfill import backfill
@@ -32,7 +35,7 @@ from threadmill.streaming.totals import LiveHourlyProfile, LiveKeywordCounts, Li
 def stream_hourly_score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly score profile, kept current while raw submission lines arrive."""
     live = LiveHourlyProfile(spark, scratch_path(spark, "stream"))
-    backfill(live.start, _inboxes(ForumTables(spark, tables_dir).submission_lines))
+    _feed(live.start, ForumTables(spark, tables_dir).submission_lines, order_by="line_id")
     return live.read()
 
 
@@ -47,7 +50,7 @@ GROUP BY ALL
 def stream_yearly_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arriving submission lines of 2006 to 2015, each archived exactly once under its year."""
     live = LiveArchive(spark, scratch_path(spark, "stream"))
-    backfill(live.start, _inboxes(ForumTables(spark, tables_dir).submission_lines))
+    _feed(live.start, ForumTables(spark, tables_dir).submission_lines, order_by="line_id")
     return live.read()
 
 
@@ -61,7 +64,7 @@ def stream_rating_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rating table, kept current from comment and submission streams."""
     tables = ForumTables(spark, tables_dir)
     live = LiveRatings(spark, scratch_path(spark, "stream"))
-    backfill(live.start, _inboxes(tables.comments, tables.submissions))
+    _feed(live.start, *_without_text(tables))
     return live.read()
 
 
@@ -76,7 +79,7 @@ FROM posts WHERE author IS NOT NULL AND subreddit IS NOT NULL GROUP BY ALL
 def stream_keyword_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword comments per day and community, with past days corrected by late rows."""
     live = LiveKeywordCounts(spark, scratch_path(spark, "stream"))
-    backfill(live.start, _inboxes(ForumTables(spark, tables_dir).comments))
+    _feed(live.start, ForumTables(spark, tables_dir).comments)
     return live.read()
 
 
@@ -90,7 +93,7 @@ FROM forum_comments WHERE created_utc IS NOT NULL GROUP BY ALL
 def stream_keyword_thread_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword depth histogram, kept current even when replies come before their parents."""
     live = LiveKeywordDepth(spark, scratch_path(spark, "stream"))
-    backfill(live.start, _inboxes(ForumTables(spark, tables_dir).comments))
+    _feed(live.start, ForumTables(spark, tables_dir).comments)
     return live.read()
 
 
@@ -104,7 +107,7 @@ def stream_keyword_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = ForumTables(spark, tables_dir)
     lists = WordLists.prepare(tables.keyword_lists)
     live = KeywordAlerts(spark, scratch_path(spark, "stream"), lists)
-    backfill(live.start, _inboxes(tables.comments))
+    _feed(live.start, tables.comments)
     return live.read()
 
 
@@ -112,7 +115,7 @@ def stream_first_hour_replies(spark: SparkSession, tables_dir: str) -> DataFrame
     """Live comments matched to the live submissions that they followed within an hour."""
     tables = ForumTables(spark, tables_dir)
     live = FirstHourReplies(spark, scratch_path(spark, "stream"))
-    backfill(live.start, _inboxes(tables.comments, tables.submissions))
+    _feed(live.start, *_without_text(tables))
     return live.read()
 
 
@@ -127,7 +130,7 @@ def stream_recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame
     """The outbox: one message from the saved model per distinct answerable request."""
     tables = ForumTables(spark, tables_dir)
     live = RequestOutbox(spark, scratch_path(spark, "stream"), tables.model)
-    backfill(live.start, _inboxes(tables.requests))
+    _feed(live.start, tables.requests, order_by="requested_utc")
     return live.read()
 
 
@@ -142,11 +145,19 @@ def stream_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every factor of the saved model after it has been refitted to the arriving posts."""
     tables = ForumTables(spark, tables_dir)
     live = LiveModel(spark, scratch_path(spark, "stream"), tables.model, SAVED_MODEL_SETTINGS)
-    backfill(live.start, _inboxes(tables.comments, tables.submissions))
+    _feed(live.start, *_without_text(tables))
     factors = F.posexplode("features").alias("dim", "factor")
     both = stack_kinds(live.authors(), live.communities())
     return both.select("kind", "value", factors, "n_ratings")
 
 
-def _inboxes(*tables: DataFrame) -> dict[str, DataFrame]:
-    return {scratch_path(table.sparkSession, "inbox"): table for table in tables}
+def _feed(
+    start: Callable[..., StreamingQuery], *tables: DataFrame, order_by: str = "retrieved_on"
+) -> None:
+    spark = tables[0].sparkSession
+    with scratch_scope(spark):
+        backfill(start, {scratch_path(spark, "inbox"): table for table in tables}, order_by)
+
+
+def _without_text(tables: ForumTables) -> tuple[DataFrame, DataFrame]:
+    return tables.comments.drop("body"), tables.submissions.drop("title", "selftext")

@@ -9,7 +9,7 @@ from threadmill.operators import timing
 from threadmill.operators.score_model import fit_score_model, predict_scores, score_examples
 from threadmill.plans.sql_parts import BEST_HOURS, DECODED, HOUR, POSTS, SCORE_TOTALS, latest
 from threadmill.plans.training import HOLDOUT_UTC
-from threadmill.sources.dumps import export_dump
+from threadmill.sources.dumps import as_dump_files
 from threadmill.sources.results import write_result
 from threadmill.sources.scratch import materialize, scratch_path
 from threadmill.sources.tables import ForumTables
@@ -20,8 +20,8 @@ scored AS (SELECT *, {HOUR} AS hour FROM posts WHERE created_utc IS NOT NULL AND
 
 def hourly_score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean score per UTC hour over both raw dumps, from dump files to a written result."""
-    files = export_dump(ForumTables(spark, tables_dir).lines)
-    return write_hourly_profile(spark, files, scratch_path(spark, "profile")).profile
+    with as_dump_files(ForumTables(spark, tables_dir).lines) as files:
+        return write_hourly_profile(spark, files, scratch_path(spark, "profile")).profile
 
 
 HOURLY_SCORE_PROFILE_SQL = f"""

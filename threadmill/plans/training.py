@@ -12,7 +12,7 @@ from threadmill.operators.ratings import stored_ratings
 from threadmill.operators.tastes import taste_segments
 from threadmill.operators.training import AlsSettings, continue_training, fold_in, train_model
 from threadmill.plans.sql_parts import RANKED, RATINGS, SCORES
-from threadmill.sources.dumps import export_dump
+from threadmill.sources.dumps import as_dump_files
 from threadmill.sources.models import save_model
 from threadmill.sources.scratch import scratch_path
 from threadmill.sources.tables import ForumTables
@@ -30,13 +30,13 @@ TUNING_GRID = [
 def recommend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request answered by a rank-1 model that is trained on the raw dumps and saved."""
     tables = ForumTables(spark, tables_dir)
-    result = write_recommendations(
-        spark,
-        export_dump(tables.comment_lines),
-        export_dump(tables.submission_lines),
-        scratch_path(spark, "recommender"),
-        tables.requests.select("request_id", "author", "n"),
-    )
+    requests = tables.requests.select("request_id", "author", "n")
+    output = scratch_path(spark, "recommender")
+    with (
+        as_dump_files(tables.comment_lines) as comments,
+        as_dump_files(tables.submission_lines) as submissions,
+    ):
+        result = write_recommendations(spark, comments, submissions, output, requests)
     model, factor = result.source.model, F.col("features")[0]
     explained = join_both_sides(
         result.answers,

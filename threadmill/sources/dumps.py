@@ -1,11 +1,12 @@
 """Raw dump files: newline-delimited JSON, plain or compressed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.sources.scratch import scratch_path
+from threadmill.sources.scratch import scratch_folder
 
 LINE_SCHEMA = "line string"
 
@@ -31,8 +32,9 @@ def stream_dump(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True).text(path)
 
 
-def export_dump(lines: DataFrame) -> str:
-    """Write a table of lines, unchanged, as dump files in a scratch folder; return its path."""
-    folder = scratch_path(lines.sparkSession, "dump")
-    lines.select("line").write.text(folder)
-    return folder
+@contextmanager
+def as_dump_files(lines: DataFrame) -> Iterator[str]:
+    """Yield a scratch folder that holds a table's lines, unchanged, as dump files."""
+    with scratch_folder(lines.sparkSession, "dump") as folder:
+        lines.select("line").write.text(folder.path)
+        yield folder.path

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from threadmill.concurrency import map_concurrently
 from threadmill.sources.filesystem import Location
 from threadmill.sources.versions import complete_versions, new_version
 
@@ -28,6 +29,11 @@ class FactorModel:
     author_factors: DataFrame
     community_factors: DataFrame
 
+    def rank(self) -> int:
+        """The length of the vectors, read from one of them; 1 for a model without any."""
+        sample = self.community_factors.first()
+        return len(sample.features) if sample else 1
+
     @property
     def authors(self) -> DataFrame:
         """``(author, features)`` of the known authors: those with both an id and factors."""
@@ -47,8 +53,12 @@ def save_model(model: FactorModel, path: str) -> FactorModel:
     """
     spark = model.author_ids.sparkSession
     with new_version(Location(spark, path)) as folder:
-        for part, schema in _PART_SCHEMAS.items():
-            getattr(model, part).to(StructType.fromDDL(schema)).write.parquet(f"{folder}/{part}")
+
+        def write(part: str) -> None:
+            rows = getattr(model, part).to(StructType.fromDDL(_PART_SCHEMAS[part]))
+            rows.write.parquet(f"{folder}/{part}")
+
+        map_concurrently(spark, write, list(_PART_SCHEMAS))
     return _read_parts(spark, folder)
 
 

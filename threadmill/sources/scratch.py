@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from threadmill.sources.filesystem import TemporaryFolder
 
 _SETTING = "spark.checkpoint.dir"
+# Most of what is stored is unique names, on which a dictionary is wasted effort.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -34,15 +39,20 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A fresh place in the shared folder. Nothing exists there until it is written to."""
+    return TemporaryFolder(spark, _scope.get() or shared_folder(spark), label)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path in the shared folder. Nothing exists there until it is written to."""
-    return _new_folder(spark, label).path
+    """The path of a :func:`scratch_folder`."""
+    return scratch_folder(spark, label).path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Delete on exit all scratch data made inside the block, so write results before then."""
-    with _new_folder(spark, "scope") as folder:
+    with scratch_folder(spark, "scope") as folder:
         token = _scope.set(folder.path)
         try:
             yield
@@ -62,12 +72,12 @@ class Snapshot:
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows now and return the stored copy, in their own session or in ``reader``."""
-    return _store(rows, _new_folder(reader or rows.sparkSession, "table"))
+    return _store(rows, scratch_folder(reader or rows.sparkSession, "table"))
 
 
 def snapshot(rows: DataFrame, **measures: Column) -> Snapshot:
     """Like :func:`materialize`, also counting rows and taking any aggregates in the same pass."""
-    folder = _new_folder(rows.sparkSession, "table")
+    folder = scratch_folder(rows.sparkSession, "table")
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     stored = _store(rows.observe(observation, F.count("*").alias("n_rows"), *named), folder)
@@ -75,10 +85,6 @@ def snapshot(rows: DataFrame, **measures: Column) -> Snapshot:
     return Snapshot(stored, observed.pop("n_rows"), observed, folder)
 
 
-def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
-    return TemporaryFolder(spark, _scope.get() or shared_folder(spark), label)
-
-
 def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    rows.write.parquet(folder.path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

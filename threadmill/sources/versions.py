@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.concurrency import map_concurrently
 from threadmill.sources.filesystem import Location, unique_name
 
 _FULL = "full"
@@ -94,13 +95,16 @@ class TableStore:
         versions = complete_versions(self._root)
         is_full = not versions or len(_since_last_full(versions)) > self._max_changes
         with new_version(self._root, is_full) as path:
-            for name, table in self._tables.items():
-                empty = self._scan(name, [])
+
+            def write(name: str) -> None:
+                empty, key = self._scan(name, []), self._tables[name].key
                 rows = changes.get(name, empty).to(empty.schema)
-                if is_full and table.key and versions:
-                    rows = _replace_rows(self.read(name), rows, table.key)
+                if is_full and key and versions:
+                    rows = _replace_rows(self.read(name), rows, key)
                 rows.write.parquet(f"{path}/{name}")
 
+            map_concurrently(self.spark, write, list(self._tables))
+
     def _scan(self, name: str, versions: Sequence[Version]) -> DataFrame:
         paths = [f"{version.path}/{name}" for version in versions]
         return self.spark.read.schema(self._tables[name].schema).parquet(*paths)

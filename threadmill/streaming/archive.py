@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from threadmill.jobs.archive import ARCHIVE_YEARS
 from threadmill.operators.decoding import date_lines
@@ -43,5 +44,7 @@ class LiveArchive:
         return self._with_status("undated").select("line")
 
     def _with_status(self, status: str) -> DataFrame:
-        reader = self._spark.read.schema("line string, status string, year int")
-        return reader.text(f"{self._folder}/lines").where(F.col("status") == status)
+        lines = self._spark.read.text(f"{self._folder}/lines")
+        # The folder columns are missing until a line has been written.
+        typed = lines.to(StructType.fromDDL("value string, status string, year int"))
+        return typed.withColumnRenamed("value", "line").where(F.col("status") == status)

@@ -3,43 +3,59 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadmill.functions.numbers import hash_bucket
 from threadmill.sources.dumps import stream_dump
 from threadmill.sources.filesystem import Location, TemporaryFolder, unique_name
 from threadmill.sources.tables import stream_table
 
 
 def backfill(
-    start: Callable[..., StreamingQuery], inboxes: Mapping[str, DataFrame], n_batches: int = 3
+    start: Callable[..., StreamingQuery],
+    inboxes: Mapping[str, DataFrame],
+    order_by: str,
+    n_batches: int = 3,
 ) -> None:
     """Deliver every row of each table to its inbox folder, and run a stream after each batch.
 
+    Batches are about equal in size and follow the numeric column ``order_by``. A table with a
+    ``line`` column is delivered as dump files, any other as Parquet.
+
     ``start`` gets one stream per inbox, and returns a query that stops when its input is drained.
-    Each run resumes from the checkpoint of the one before, as it would under a scheduler. A table
-    with a ``line`` column is delivered as dump files, any other as Parquet.
+    Each run resumes from the checkpoint of the one before, as it would under a scheduler.
     """
     with ExitStack() as cleanup:
-        feeds = [cleanup.enter_context(_feed(*inbox, n_batches)) for inbox in inboxes.items()]
+        feeds = [
+            cleanup.enter_context(_feed(inbox, table, _batch_number(table, order_by, n_batches)))
+            for inbox, table in inboxes.items()
+        ]
         for batch in range(n_batches):
             start(*[deliver(batch) for deliver in feeds]).awaitTermination()
 
 
+def _batch_number(table: DataFrame, order_by: str, n_batches: int) -> Column:
+    shares = [batch / n_batches for batch in range(1, n_batches)]
+    bounds = table.approxQuantile(order_by, shares, relativeError=0.01)
+    return sum((F.when(F.col(order_by) > bound, 1).otherwise(0) for bound in bounds), F.lit(0))
+
+
 @contextmanager
-def _feed(inbox: str, table: DataFrame, n_batches: int) -> Iterator[Callable[[int], DataFrame]]:
+def _feed(inbox: str, table: DataFrame, batch: Column) -> Iterator[Callable[[int], DataFrame]]:
     """Split a table into batches of files, and yield a function that delivers one of them."""
     spark, is_dump = table.sparkSession, "line" in table.columns
-    rows = table.select("line" if is_dump else "*", hash_bucket(n_batches, "*").alias("batch"))
+    rows = table.select("line" if is_dump else "*", batch.alias("batch"))
     # The stream does not see a folder whose name starts with an underscore.
     with TemporaryFolder(spark, inbox, "_waiting") as waiting:
         rows.write.partitionBy("batch").save(waiting.path, "text" if is_dump else "parquet")
 
-        def deliver(batch: int) -> DataFrame:
-            files = waiting / f"batch={batch}"
+        def deliver(number: int) -> DataFrame:
+            files = waiting / f"batch={number}"
             if files.exists():
                 files.move_to(Location(spark, inbox) / unique_name("backfill"))
-            return stream_dump(spark, inbox) if is_dump else stream_table(spark, inbox, table.schema)
+            if is_dump:
+                return stream_dump(spark, inbox)
+            return stream_table(spark, inbox, table.schema)
 
         yield deliver

@@ -1,11 +1,11 @@
 """Things that happen once, appended to a table as they are noticed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.functions.epoch import SECONDS_PER_HOUR
-from threadmill.functions.numbers import hash_bucket
+from threadmill.functions.numbers import floor_div, hash_bucket
 from threadmill.operators.word_lists import WordLists
 from threadmill.streaming.sinks import stream_writer
 
@@ -46,28 +46,29 @@ class FirstHourReplies(_LiveEvents):
 
     schema = "link_id string, name string, delay_seconds bigint"
 
-    # Stream joins are not rebalanced at run time, so every thread is split over this many keys.
-    # It is part of the state's layout: a folder must keep the value it was started with.
-    THREAD_SHARDS = 8
+    # Stream joins are not rebalanced at run time, so a thread's comments are split by their hour
+    # and then over this many keys. A folder must keep the value that it was started with.
+    SHARDS_PER_HOUR = 4
 
     def start(
         self, comments: DataFrame, submissions: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Follow both streams. Either side of a pair may arrive first, by any margin."""
-        created = F.col("created_utc")
-        replies = comments.dropna(subset=["link_id", "created_utc"]).select(
-            "link_id", "name", created, hash_bucket(self.THREAD_SHARDS, "name").alias("shard")
-        )
-        starts = submissions.dropna(subset=["created_utc"]).select(
-            F.col("name").alias("link_id"),
-            created.alias("started_utc"),
-            F.explode(F.sequence(F.lit(0), F.lit(self.THREAD_SHARDS - 1))).alias("shard"),
-        )
-        delay = F.try_subtract(created, F.col("started_utc"))
+        created, started = F.col("created_utc"), F.col("started_utc")
+        own_slot = self._first_slot(created) + hash_bucket(self.SHARDS_PER_HOUR, "name")
+        replies = comments.select("link_id", "name", created).dropna().dropDuplicates()
+        # A submission waits in all slots of its own hour and of the next.
+        first_slot = self._first_slot(started)
+        open_slots = F.explode(F.sequence(first_slot, first_slot + 2 * self.SHARDS_PER_HOUR - 1))
+        starts = submissions.select("name", created).toDF("link_id", "started_utc")
+        waiting = starts.dropna().dropDuplicates().withColumn("slot", open_slots)
         pairs = (
-            replies.dropDuplicates()
-            .join(starts.dropDuplicates(), ["link_id", "shard"])
-            .where(delay.between(0, SECONDS_PER_HOUR))
-            .select("link_id", "name", delay.alias("delay_seconds"))
+            replies.withColumn("slot", own_slot)
+            .join(waiting, ["link_id", "slot"])
+            .select("link_id", "name", (created - started).alias("delay_seconds"))
+            .where(F.col("delay_seconds").between(0, SECONDS_PER_HOUR))
         )
         return self._append(pairs.dropDuplicates(), interval)
+
+    def _first_slot(self, epoch: Column) -> Column:
+        return floor_div(epoch, SECONDS_PER_HOUR) * self.SHARDS_PER_HOUR

@@ -56,15 +56,13 @@ class LiveKeywordDepth:
     def _absorb(self, fetches: DataFrame) -> Changes:
         before = self._touched_links(fetches)
         merged = before.select(*fetches.columns).union(fetches)
-        links = snapshot(reply_links(merged, is_match=F.bool_or("is_match")))
+        links = snapshot(
+            reply_links(merged, is_match=F.bool_or("is_match"), answers=F.min("parent_id"))
+        )
         trees, depths = map_concurrently(
             self._store.spark, lambda derive: derive(links), [self._trees, self._depths]
         )
-        after = materialize(
-            links.rows.join(trees, "name", "left")
-            .fillna({"tree": _LOOPS})
-            .join(depths, "name", "left")
-        )
+        after = materialize(trees.join(depths, "name", "left"))
         histogram = (
             self._store.read("histogram")
             .union(before.select("stop_depth", F.lit(-1)))
@@ -86,7 +84,9 @@ class LiveKeywordDepth:
         return materialize(stored.join(trees, "tree", "left_semi"))
 
     def _trees(self, links: Snapshot) -> DataFrame:
-        return ReplyForest(links).tops().select("name", F.col("top_name").alias("tree"))
+        tops = ReplyForest(links, carry=["answers", "is_match"]).tops()
+        tree = F.coalesce("top_name", F.lit(_LOOPS)).alias("tree")
+        return tops.select("name", F.col("answers").alias("parent_id"), "is_match", tree)
 
     def _depths(self, links: Snapshot) -> DataFrame:
         ends = Walks.from_matches(links, max_depth=self._max_depth).ends()
