@@ -69,10 +69,11 @@ def heavy_ratings(posts: DataFrame, share: float = 0.001) -> DataFrame:
         F.call_function("approx_top_k_accumulate", "pair", n_tracked).alias("sketch"),
         F.count("*").alias("n_points"),
     )
-    merged = sketches.agg(
+    # Without input a grouped aggregate has no row, whereas a global one would fail to combine.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", "sketch", n_tracked).alias("sketch"),
         F.sum("n_points").alias("total_rating"),
-    ).where(F.col("total_rating") > 0)
+    )
     heaviest = F.inline(F.call_function("approx_top_k_estimate", "sketch", n_reported))
     return (
         merged.select(heaviest, "total_rating")

@@ -16,7 +16,10 @@ _PREFERRED_SETTINGS = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Whatever the cluster or ``settings`` say wins over our preferences."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    # Recording where each column expression was written slows down building plans severalfold.
+    builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in _PREFERRED_SETTINGS.items():
         if not configured.contains(key):

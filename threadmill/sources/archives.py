@@ -73,15 +73,13 @@ class Archive:
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """The lines of complete folders, with their folder values; other years are not opened."""
         patterns = [self._folder(year=year) for year in (["*"] if years is None else set(years))]
-        paths = [
-            f"{self._root.path}/{folder}"
-            for pattern in patterns
-            for folder in self._root.complete_folders(pattern)
-        ]
-        reader = self._root.spark.read.schema(f"{LINE_SCHEMA}, {self._layout}")
-        if paths:
-            reader = reader.option("basePath", self._root.path)
-        return reader.text(paths).select(*self._levels, "line")
+        folders = [found for pattern in patterns for found in self._root.complete_folders(pattern)]
+        spark, schema = self._root.spark, f"{self._layout}, {LINE_SCHEMA}"
+        if not any(self._root.has(f"{folder}/*.gz") for folder in folders):
+            return spark.createDataFrame([], schema)
+        reader = spark.read.schema(schema).option("basePath", self._root.path)
+        lines = reader.text([f"{self._root.path}/{folder}" for folder in folders])
+        return lines.select(*self._levels, "line")
 
     def _folder(self, **values: object) -> str:
         return "/".join(f"{level}={values.get(level, '*')}" for level in self._levels)

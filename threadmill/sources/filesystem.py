@@ -30,6 +30,10 @@ class Location:
         if self.exists():
             raise FileExistsError(f"{self.path} already exists and will not be overwritten")
 
+    def has(self, pattern: str) -> bool:
+        """Whether any path below this folder matches the pattern."""
+        return bool(self._fs.globStatus((self / pattern)._hadoop_path))
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match the pattern, relative to it and sorted."""
         depth = pattern.count("/") + 1

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {},
-    # Names may differ only in surrounding spaces, and bodies span lines.
+    # Names may be empty or differ only in surrounding spaces, and bodies span lines.
     "csv": {
         "header": "true",
         "escape": '"',
+        "nullValue": "\\N",
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

@@ -5,15 +5,18 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from threadmill.sources.filesystem import Location
 from threadmill.sources.scratch import materialize, scratch_scope
 from threadmill.sources.versions import TableStore
 
 Changes = Mapping[str, DataFrame]
 
+_CHECKPOINT = "checkpoint"
+
 
 def stream_writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     """A writer that checks for input at the interval or, without one, drains it and stops."""
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/{_CHECKPOINT}")
     if interval is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=interval)
@@ -58,5 +61,7 @@ def _commit_batches(
         else:
             raise RuntimeError(f"the checkpoint in {store.path} does not belong to its tables")
 
+    if store.next_version() and not (Location(store.spark, store.path) / _CHECKPOINT).exists():
+        raise RuntimeError(f"{store.path} has tables but has lost their checkpoint")
     writer = stream_writer(stream, store.path, interval)
     return writer.outputMode("update").foreachBatch(commit).start()

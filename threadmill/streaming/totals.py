@@ -65,19 +65,18 @@ class LiveKeywordCounts(_LiveTotals):
         ("day_start", "subreddit"),
     )
 
-    def start(
-        self,
-        comments: DataFrame,
-        interval: str | None = None,
-        words: Sequence[str] = DEFAULT_KEYWORDS,
-    ) -> StreamingQuery:
+    def __init__(self, spark: SparkSession, folder: str, words: Sequence[str] = DEFAULT_KEYWORDS):
+        super().__init__(spark, folder)
+        self._words = words
+
+    def start(self, comments: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of decoded comments."""
         counts = (
             comments.where(F.isnotnull("created_utc"))
             .groupBy(utc_day_start(F.col("created_utc")).alias("day_start"), "subreddit")
             .agg(
                 F.count("*").alias("n_rows"),
-                F.count_if(has_keyword(F.col("body"), words)).alias("n_matches"),
+                F.count_if(has_keyword(F.col("body"), self._words)).alias("n_matches"),
             )
         )
         return self._keep(counts, interval)
