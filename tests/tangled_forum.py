@@ -31,9 +31,11 @@ _FIRST, _SECOND = DEFAULT_KEYWORDS
 _BODIES = [
     *["plain", "nothing here", "a", "two\nlines"] * 5,
     *[None, "", "Q++ and \\o/", "öl VAK\n", "a|z\nplain"],
-    *[f"x{_FIRST.upper()}y", f"{_SECOND}\n", f"{_SECOND}\n\n", f"x\n{_FIRST}", f"x\r\u2028{_SECOND}"],
+    *[f"x{_FIRST.upper()}y", f"{_SECOND}\n", f"{_SECOND}\n\n"],
+    *[f"x\n{_FIRST}", f"x\r {_SECOND}"],
 ]
-_TIMES = [None, 0, -1, *(year_start(y) + d for y in (2006, 2007, 2015, 2016) for d in (-1, 0, 3600))]
+_NEW_YEARS = [year_start(year) for year in (2006, 2007, 2015, 2016)]
+_TIMES = [None, 0, -1, *(start + shift for start in _NEW_YEARS for shift in (-1, 0, 3600))]
 _BROKEN_LINES = ["", " \t", "null", "[]", "42", "{}", '{"name":"t1_', '{"score":1}{"score":2}']
 
 
@@ -128,8 +130,9 @@ def _lines(rng, posts):
 
 
 def _saved_side(rng, names):
-    """Ids and factors: one name lacks factors, one id a name, and some vectors are zero or equal."""
+    """Ids and factors. One name lacks factors and one id a name; some vectors are zero or equal."""
     ids = [2**33 + 5 * index for index in range(len(names) + 1)]
-    pool = [[0.0] * 8, *([rng.randint(-4, 4) / 4 for _ in range(8)] for _ in range(len(names) // 2))]
+    pool = [[0.0] * 8]
+    pool += [[rng.randint(-4, 4) / 4 for _ in range(8)] for _ in range(len(names) // 2)]
     factors = [(id_, pool[index % len(pool)]) for index, id_ in enumerate(ids) if index != 2]
     return list(zip(ids, names)), factors

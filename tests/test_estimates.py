@@ -56,7 +56,8 @@ def test_audience_estimates_at_every_level(spark, tables_dir):
 
 
 def test_large_audiences_merge_without_counting_an_author_twice(spark):
-    pairs = [(f"u{n}", "a") for n in range(30_000)] + [(f"u{n}", "b") for n in range(20_000, 40_000)]
+    pairs = [(f"u{n}", "a") for n in range(30_000)]
+    pairs += [(f"u{n}", "b") for n in range(20_000, 40_000)]
     merged = audience_estimates(audience_sketches(comments(spark, posts_by([*pairs, ("", "c")]))))
     sizes = dict(merged.where("year IS NULL").select("subreddit", "approx_authors").collect())
     assert sizes == pytest.approx({"a": 30_000, "b": 20_000, "c": 1, None: 40_000}, rel=0.03)
@@ -65,7 +66,7 @@ def test_large_audiences_merge_without_counting_an_author_twice(spark):
 def test_quantiles_are_scores_of_nearly_the_right_rank(spark, tables_dir):
     exact = f"""SELECT subreddit, {HOUR}, list(score ORDER BY score) FROM forum_comments
         WHERE subreddit || created_utc || score IS NOT NULL GROUP BY ALL"""
-    groups = {(subreddit, hour): scores for subreddit, hour, scores in run_sql(tables_dir, exact)[1]}
+    groups = {(name, hour): scores for name, hour, scores in run_sql(tables_dir, exact)[1]}
     rows = estimates.approx_hourly_score_quantiles(spark, tables_dir).collect()
     assert {row[:2]: row.n_posts for row in rows} == {key: len(s) for key, s in groups.items()}
     for row in rows:
@@ -114,12 +115,15 @@ def test_overlap_of_audiences_larger_than_their_sketches(spark):
 
 
 def test_approximate_top_ten_is_nearly_the_true_one(spark, tables, tables_dir):
-    authors, communities = (dict(s.collect()) for s in (tables.model.authors, tables.model.communities))
+    authors = dict(tables.model.authors.collect())
+    communities = dict(tables.model.communities.collect())
     matrix = np.array([*communities.values()])
     tenth = {author: np.sort(matrix @ vector)[-10] for author, vector in authors.items()}
     rows = estimates.approx_top_n_by_factors(spark, tables_dir).collect()
-    assert Counter(a for a, _ in {(r.author, r.subreddit) for r in rows}) == dict.fromkeys(authors, 10)
-    assert all(r.score == pytest.approx(np.dot(authors[r.author], communities[r.subreddit])) for r in rows)
+    distinct = {(row.author, row.subreddit) for row in rows}
+    assert Counter(author for author, _ in distinct) == dict.fromkeys(authors, 10)
+    for row in rows:
+        assert row.score == pytest.approx(np.dot(authors[row.author], communities[row.subreddit]))
     assert np.mean([row.score >= tenth[row.author] - 1e-6 for row in rows]) > 0.97
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame
 from threadmill.functions import epoch
-from threadmill.functions.json_text import parse_object, to_integer
+from threadmill.functions.json_text import parse_line, sole_object, to_integer
 from threadmill.functions.keywords import has_keyword
 from threadmill.functions.numbers import floor_div
 from threadmill.functions.posts import activity_weight, post_kind
@@ -20,6 +20,10 @@ def evaluate(spark, data_type, values, expression):
     return dict(table.select(F.col("v"), expression).collect())
 
 
+def parsed_object():
+    return sole_object(parse_line(F.col("v"), ["a"]))
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(-3 * 10**10, 2 * 10**11), min_size=50, max_size=50))
 def test_calendar_parts_are_utc_in_any_session(spark, drawn):
@@ -39,10 +43,12 @@ def test_calendar_parts_are_utc_in_any_session(spark, drawn):
 
 def test_extreme_epochs_do_not_fail_the_job(spark):
     extremes = [LONG_MIN, LONG_MAX, None]
-    assert evaluate(spark, "bigint", extremes, epoch.utc_year(F.col("v"))) == dict.fromkeys(extremes)
+    years = evaluate(spark, "bigint", extremes, epoch.utc_year(F.col("v")))
+    assert years == dict.fromkeys(extremes)
     hours = evaluate(spark, "bigint", extremes, epoch.utc_hour(F.col("v")))
     assert hours == {LONG_MIN: 8, LONG_MAX: 15, None: None}
-    assert evaluate(spark, "bigint", [LONG_MIN], floor_div(F.col("v"), 7)) == {LONG_MIN: LONG_MIN // 7}
+    sevenths = evaluate(spark, "bigint", [LONG_MIN], floor_div(F.col("v"), 7))
+    assert sevenths == {LONG_MIN: LONG_MIN // 7}
 
 
 def test_numbers_are_truncated_toward_zero(spark):
@@ -73,7 +79,7 @@ def test_only_exactly_one_json_object_is_parsed(spark):
     # Deliberately malformed lines, made up for the test.
     lines = ["", " ", "null", "7", '"a"', '[{"a":1}]', '{"a":1', '{"a":"x', "{'a':1}", '{"a":NaN}']
     lines += ['{"a":1,}', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"z":tru}']
-    assert evaluate(spark, "string", lines, parse_object(F.col("v"), ["a"])) == dict.fromkeys(lines)
+    assert evaluate(spark, "string", lines, parsed_object()) == dict.fromkeys(lines)
 
 
 def test_fields_are_top_level_and_read_as_text(spark):
@@ -86,7 +92,8 @@ def test_fields_are_top_level_and_read_as_text(spark):
         '{"a":[true,{"b":"}"}]}': ('[true,{"b":"}"}]',),
         "{}": (None,),
     }
-    assert evaluate(spark, "string", expected, parse_object(F.col("v"), ["a"])) == expected
+    records = evaluate(spark, "string", expected, parsed_object())
+    assert {line: (record.a,) for line, record in records.items()} == expected
 
 
 def test_keyword_rule_in_both_modes(spark):
@@ -103,7 +110,7 @@ def test_keyword_rule_in_both_modes(spark):
         "": (False, False),
         None: (False, False),
     }
-    modes = [has_keyword(F.col("v"), ["alpha", "Omega"], single_line) for single_line in (True, False)]
+    modes = [has_keyword(F.col("v"), ["alpha", "Omega"], mode) for mode in (True, False)]
     assert evaluate(spark, "string", expected, F.struct(*modes)) == expected
 
 

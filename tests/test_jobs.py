@@ -171,7 +171,8 @@ def test_ingest_keeps_undated_posts_and_sets_other_lines_aside(spark, tmp_path):
     lines = stack_sources(line_table(spark, UNDATED), line_table(spark, [IN_2007]))
     result = ingest_lines(lines, f"{tmp_path}/out")
     posts = result.posts.select("source", "line_id", "kind", "year", "hour")
-    assert_rows(posts, [("comments", 2, "other", None, None), ("submissions", 0, "submission", 2007, 0)])
+    expected = [("comments", 2, "other", None, None), ("submissions", 0, "submission", 2007, 0)]
+    assert_rows(posts, expected)
     assert_rows(result.set_aside.select("line_id", "line"), enumerate(UNDATED[:2]))
     assert (tmp_path / "out" / "table=posts" / "year=2007").is_dir()
 

@@ -105,7 +105,8 @@ def test_tops_loops_and_subtrees_equal_plain_climbing(strained_spark):
     forest = ReplyForest(links)
 
     tops = [(name, above[-1], parents[above[-1]], len(above)) for name, above in finite.items()]
-    assert_rows(forest.tops(), tops + [(name, None, None, None) for name in parents - finite.keys()])
+    endless = [(name, None, None, None) for name in parents if name not in finite]
+    assert_rows(forest.tops(), tops + endless)
     returning = [(name,) for name, (above, _) in climbs.items() if parents[above[-1]] == name]
     assert_rows(forest.on_loops(), returning)
 

@@ -18,7 +18,7 @@ SCHEMA = "key string, value int"
 TABLES = {"keyed": Table(SCHEMA, ("key",)), "log": Table(SCHEMA)}
 
 
-def test_scratch_tables_go_to_the_configured_folder_and_a_scope_removes_only_its_own(spark, tmp_path):
+def test_scratch_goes_to_the_configured_folder_and_a_scope_removes_only_its_own(spark, tmp_path):
     (tmp_path / "other").write_text("kept")
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

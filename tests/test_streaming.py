@@ -98,7 +98,7 @@ def test_tables_are_not_continued_from_another_checkpoint(spark, tmp_path, folde
         live.start(stream_dump(spark, f"{tmp_path}/in"))
 
 
-def test_the_archive_survives_a_replayed_batch_and_sets_undated_lines_aside(spark, tmp_path, folder):
+def test_the_archive_survives_a_replay_and_sets_undated_lines_aside(spark, tmp_path, folder):
     live, line = LiveArchive(spark, folder), '{"created_utc": 1136073600, "title": "é"} '
     write_dump(tmp_path / "in" / "1", ["cut off {", '{"created_utc":0}'])
     lines = stream_dump(spark, f"{tmp_path}/in")
@@ -155,7 +155,8 @@ def test_first_hour_pairs_whichever_side_comes_first(spark, folder, comments, su
 
 def test_the_outbox_answers_each_distinct_request_once(spark, tmp_path, folder):
     requests = Inbox(spark, tmp_path, "recommendation_requests")
-    live = RequestOutbox(spark, folder, factor_model(spark, {"ann": [1.0]}, {"a": [1.0], "b": [2.0]}))
+    model = factor_model(spark, {"ann": [1.0]}, {"a": [1.0], "b": [2.0]})
+    live = RequestOutbox(spark, folder, model)
     email = "ann@mail.example"
     first = [(1, "ann", email, 2, 0), (2, "ann", None, 2, 0), (3, "bob", email, 2, 0)]
     for batch in (first, [(4, "ann", email, 2, 0), (5, "ann", email, 1, 0)]):
@@ -173,7 +174,7 @@ def test_the_live_model_equals_refits_from_all_ratings(spark, folder, comments,
     authors, communities = (side.copy() for side in anchors)
     ratings = Counter()
     for posters in ([1, 2, 4], [2, 5]):
-        batch = [post("t1_x", f"u{rng.choice(posters)}", f"c{rng.randint(1, 5)}") for _ in range(12)]
+        batch = [post("t1_", f"u{rng.choice(posters)}", f"c{rng.randint(1, 5)}") for _ in range(12)]
         live.start(comments.deliver(*batch), submissions.stream).awaitTermination()
         ratings.update(brute_force.ratings_of(batch))
         refitted = brute_force.refit(ratings, 0, communities, anchors=anchors[0])

@@ -21,7 +21,9 @@ BOTH_SOLVERS = pytest.mark.parametrize("task_ratings", [1000, 10], ids=["spark",
 @pytest.fixture(scope="module")
 def small_ratings():
     rng = random.Random(4)
-    made = {(f"u{u}", f"c{c}"): rng.randint(1, 6) for u in range(30) for c in rng.sample(range(9), 3)}
+    made = {
+        (f"u{u}", f"c{c}"): rng.randint(1, 6) for u in range(30) for c in rng.sample(range(9), 3)
+    }
     return made | {(f"u{u}", "hot"): 2 for u in range(30)}
 
 
@@ -54,7 +56,8 @@ def test_training_is_repeatable_and_solves_authors_last(training_set, small_rati
 
 @BOTH_SOLVERS
 def test_implicit_feedback_counts_unrated_pairs_too(training_set, small_ratings, task_ratings):
-    model = training_set.fit(AlsSettings(2, 1, regularization=0.1, implicit_alpha=3.0), task_ratings)
+    settings = AlsSettings(rank=2, iterations=1, regularization=0.1, implicit_alpha=3.0)
+    model = training_set.fit(settings, task_ratings)
     names, features = zip(*model.communities.collect())
     matrix = np.array(features)
     for author, vector in model.authors.collect():
@@ -110,7 +113,8 @@ def test_refreshing_continues_from_the_saved_authors(spark, tables, tables_dir,
 
 
 def test_folding_in_fits_only_unknown_authors(spark, tables, tables_dir, ratings):
-    known, communities = dict(tables.model.authors.collect()), dict(tables.model.communities.collect())
+    known = dict(tables.model.authors.collect())
+    communities = dict(tables.model.communities.collect())
     kept = {(a, c): r for (a, c), r in ratings.items() if a not in known and c in communities}
     counts = Counter(author for author, _ in kept)
     expected = [
@@ -138,12 +142,15 @@ def test_implicit_suggestions_beat_random_ones_on_later_posts(spark, tables_dir,
 
 def test_tuning_marks_the_least_test_error(spark, tables_dir, posts, ratings):
     began = {}
-    for post in sorted((p for p in posts if p.created_utc is not None), key=lambda p: p.created_utc):
+    dated = [post for post in posts if post.created_utc is not None]
+    for post in sorted(dated, key=lambda post: post.created_utc):
         began.setdefault((post.author, post.subreddit), post.created_utc)
     train = {pair: r for pair, r in ratings.items() if began.get(pair, 0) < plans.HOLDOUT_UTC}
     authors, communities = map(set, zip(*train))
     test = [
-        r for (a, c), r in ratings.items() if (a, c) not in train and a in authors and c in communities
+        rating
+        for (author, name), rating in ratings.items()
+        if (author, name) not in train and author in authors and name in communities
     ]
     baseline = math.sqrt(np.mean((np.array(test) - np.mean([*train.values()])) ** 2))
 

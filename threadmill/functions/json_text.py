@@ -13,8 +13,8 @@ _PLAIN_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"
 _SCIENTIFIC_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?[eE][+-]?[0-9]+\z"
 
 
-def parse_object(line: Column, fields: Sequence[str]) -> Column:
-    """A struct of the named top-level fields as text; null unless the line is one JSON object.
+def parse_line(line: Column, fields: Sequence[str]) -> Column:
+    """Parse a line for :func:`sole_object`, reading the named top-level fields as text.
 
     ``from_json`` stops at the first closing brace and would accept two records run together.
     So the line is parsed as the first element of an array whose second element is a mark: the
@@ -22,14 +22,13 @@ def parse_object(line: Column, fields: Sequence[str]) -> Column:
     """
     record = StructType([StructField(name, StringType()) for name in (*fields, _END_MARK)])
     wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":""}}]'))
+    return F.from_json(wrapped, ArrayType(record), _STRICT_JSON)
 
-    def sole_record(records: Column) -> Column:
-        is_whole = (F.size(records) == 2) & F.get(records, 1)[_END_MARK].isNotNull()
-        return F.when(is_whole, F.get(records, 0).dropFields(_END_MARK))
 
-    # Passing the parsed value to a lambda evaluates it once, however often it is used.
-    parsed = F.from_json(wrapped, ArrayType(record), _STRICT_JSON)
-    return F.get(F.transform(F.array(parsed), sole_record), 0)
+def sole_object(parsed: Column) -> Column:
+    """The fields of a parsed line as a struct; null unless the line was exactly one JSON object."""
+    is_whole = (F.size(parsed) == 2) & F.get(parsed, 1)[_END_MARK].isNotNull()
+    return F.when(is_whole, F.get(parsed, 0))
 
 
 def to_integer(text: Column) -> Column:

@@ -75,7 +75,8 @@ def validate_lines(lines: DataFrame, output_path: str, strict: bool = False) ->
     """Write the folders ``quarantine`` and ``counts``. With ``strict``, then fail on any fault."""
     Location(lines.sparkSession, output_path).require_absent()
     quarantine = write_result(faulty_lines(lines), f"{output_path}/quarantine")
-    per_file = quarantine.groupBy("source", "dump_file", "reason").agg(F.count("*").alias("n_lines"))
+    n_lines = F.count("*").alias("n_lines")
+    per_file = quarantine.groupBy("source", "dump_file", "reason").agg(n_lines)
     counts = write_result(per_file, f"{output_path}/counts")
     if strict and (fault := quarantine.first()):
         raise FaultyLinesError(

@@ -49,7 +49,7 @@ def write_depth_study(
     single_line: bool = True,
     file_format: str = "parquet",
 ) -> DepthResult:
-    """Write the folders ``histogram`` and ``summary``; the latter has its row even without matches."""
+    """Write the folders ``histogram`` and ``summary``. The summary always has its one row."""
     spark = comments.sparkSession
     Location(spark, output_path).require_absent()
     is_nameless = F.isnull("name")

@@ -46,7 +46,7 @@ class StoredComments:
         self._store.create({"comments": first})
 
     def merge(self, lines: DataFrame) -> None:
-        """Insert new comments and replace those fetched again; among equals the last line wins."""
+        """Insert new comments and replace refetched ones; ties go to the greatest ``line_id``."""
         is_usable = F.isnotnull("name") & F.isnotnull("retrieved_on")
         decoded = decode_lines(lines, self._fields)
         with scratch_scope(self._store.spark):

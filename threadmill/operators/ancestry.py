@@ -39,7 +39,7 @@ def reply_links(comments: DataFrame, **extra: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Spans:
-    """Stretches of ``depth`` comments from ``name`` up to ``top_name``, with the latter's parent."""
+    """Stretches of ``depth`` comments from ``name`` up to ``top_name``, with the top's parent."""
 
     rows: DataFrame
     n_rows: int
@@ -60,7 +60,8 @@ class _Spans:
 
     def by_start(self) -> DataFrame:
         """The spans keyed by ``parent_id``, ready to be joined onto the rows they continue."""
-        keyed = self.rows.selectExpr("name AS parent_id", "struct(top_name, parent_id, depth) AS _up")
+        span = "struct(top_name, parent_id, depth) AS _up"
+        keyed = self.rows.selectExpr("name AS parent_id", span)
         return F.broadcast(keyed) if self.is_small else keyed
 
     def reached(self) -> DataFrame:
@@ -70,7 +71,7 @@ class _Spans:
         return self.rows.join(targets, "name", "left_semi")
 
     def continued(self, rows: DataFrame, above: "_Spans", how: str) -> DataFrame:
-        """Some of these spans, each lengthened by the span of ``above`` that starts at its parent."""
+        """Some of these spans, each lengthened by the span ``above`` that starts at its parent."""
         return self.salting.join(rows, above.by_start(), how).selectExpr(
             "name",
             "if(_up IS NULL, top_name, _up.top_name) AS top_name",

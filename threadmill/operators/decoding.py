@@ -2,11 +2,11 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.epoch import utc_hour, utc_year
-from threadmill.functions.json_text import parse_object, to_integer
+from threadmill.functions.json_text import parse_line, sole_object, to_integer
 from threadmill.functions.numbers import hash_fraction
 from threadmill.functions.posts import post_kind
 from threadmill.sources.tables import COMMENTS
@@ -17,11 +17,10 @@ POST_FIELDS = ("name", "parent_id", "body", "author", "subreddit", "created_utc"
 
 def extract_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``is_object`` and the text of each named top-level field of ``line``."""
-    # A generator keeps the optimizer from copying the parse into every later filter.
-    record = F.explode_outer(F.array(parse_object(F.col("line"), fields)))
-    return lines.withColumn("_record", record).select(
+    parsed = lines.select("*", _computed_once(parse_line(F.col("line"), fields).alias("_parsed")))
+    return parsed.withColumn("_record", sole_object(F.col("_parsed"))).select(
         *lines.columns,
-        F.col("_record").isNotNull().alias("is_object"),
+        F.isnotnull("_record").alias("is_object"),
         *[F.col("_record")[field].alias(field) for field in fields],
     )
 
@@ -32,8 +31,12 @@ def decode_lines(lines: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataF
     No line is dropped: a field that is missing or holds no number is null, and so are all fields
     of a line that is not one JSON object.
     """
-    numbers = {field: to_integer(F.col(field)) for field in fields if field in INTEGER_FIELDS}
-    return extract_fields(lines, fields).withColumns(numbers)
+    texts = extract_fields(lines, fields)
+    numeric = [field for field in fields if field in INTEGER_FIELDS]
+    if not numeric:
+        return texts
+    numbers = _computed_once(*[to_integer(F.col(field)).alias(field) for field in numeric])
+    return texts.select(*texts.drop(*numeric).columns, numbers)
 
 
 def date_lines(lines: DataFrame) -> DataFrame:
@@ -80,3 +83,8 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 def sample_lines(lines: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
     """Keep each line with the given probability, decided by its ``source`` and ``line_id``."""
     return lines.where(hash_fraction(F.lit(seed), "source", "line_id") < fraction)
+
+
+def _computed_once(*columns: Column) -> Column:
+    """Columns behind a one-row generator, which the optimizer cannot copy into later filters."""
+    return F.inline(F.array(F.struct(*columns)))

@@ -47,6 +47,13 @@ def encode(ratings: DataFrame, author_ids: DataFrame, community_ids: DataFrame)
     return encoded.select("author_id", "subreddit_id", "rating")
 
 
+def decode(encoded: DataFrame, author_ids: DataFrame, community_ids: DataFrame) -> DataFrame:
+    """Stored rows with ``author`` and ``subreddit`` in place of their ids."""
+    others = encoded.drop("author_id", "subreddit_id").columns
+    named = join_both_sides(encoded, author_ids, community_ids)
+    return named.select("author", "subreddit", *others)
+
+
 def stack_kinds(authors: DataFrame, communities: DataFrame) -> DataFrame:
     """An author table and a like community table as one, keyed by ``kind`` and ``value``."""
 

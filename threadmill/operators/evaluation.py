@@ -94,7 +94,7 @@ def coverage(model: FactorModel, n: int = 10) -> DataFrame:
 def backtest_implicit(
     posts: DataFrame, cutoff_utc: int, n: int = 10, settings: AlsSettings = IMPLICIT_SETTINGS
 ) -> DataFrame:
-    """New communities suggested from posts before the cutoff, and whether they were joined later."""
+    """New communities suggested from posts before the cutoff, and whether they were then joined."""
     is_past = F.col("created_utc") < cutoff_utc
     past = materialize(activity_ratings(posts.where(is_past)).where(F.col("rating") > 0))
     model = train_model(past, settings)

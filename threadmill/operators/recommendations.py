@@ -19,7 +19,7 @@ from threadmill.sources.scratch import materialize, snapshot
 
 
 def top_communities(model: FactorModel, n: int = 10, approximate: bool = False) -> DataFrame:
-    """``(author, position, subreddit, score)`` for every known author, used communities included."""
+    """``(author, position, subreddit, score)`` for every known author, used communities too."""
     search = CellSearch if approximate else ExactSearch
     return best_matches(model.authors, model.communities, n, search=search)
 

@@ -15,7 +15,7 @@ from threadmill.operators.word_lists import WordLists
 from threadmill.sources.scratch import Snapshot, materialize, snapshot
 
 # A private-use character that stands in for a list entry, be it a word, a phrase or symbols.
-_ENTRY = ""
+_ENTRY = "\ue000"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}\p{{So}}{_ENTRY}]+"
 # Flattening the context counts keeps rare contexts from dominating.
 _CONTEXT_SMOOTHING = 0.75
@@ -63,16 +63,14 @@ def related_words(
 
 def _uses(rows: DataFrame, text: Column, *keep: str) -> DataFrame:
     """Two rows ``(word, context)`` per word of each text, for what precedes and what follows."""
-
-    def neighbor(side: str, offset: int) -> Column:
-        return F.concat_ws("", F.lit(side), F.get("words", F.col("index") + offset))
-
+    size, edge = F.size("words"), F.array(F.lit(""))
+    before = F.slice(F.concat(edge, "words"), 1, size).alias("before")
+    after = F.slice(F.concat("words", edge), 2, size).alias("after")
+    contexts = F.array(F.concat(F.lit("<"), "before"), F.concat(F.lit(">"), "after"))
     return (
         rows.select(*keep, F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"))
-        .select("*", F.posexplode_outer("words").alias("index", "word"))
-        .where(F.isnotnull("word"))
-        .select(*keep, "word", F.explode(F.array(neighbor("<", -1), neighbor(">", 1))))
-        .withColumnRenamed("col", "context")
+        .select(*keep, F.inline(F.arrays_zip(before, F.col("words").alias("word"), after)))
+        .select(*keep, "word", F.explode(contexts).alias("context"))
     )
 
 

@@ -36,7 +36,8 @@ def author_pairs(
             F.count_if(~is_this_way).alias("n_returned"),
         )
 
-    ends = {"low": F.least("author", "parent_author"), "high": F.greatest("author", "parent_author")}
+    pair = ("author", "parent_author")
+    ends = {"low": F.least(*pair), "high": F.greatest(*pair)}
     both_ways = F.array(direction("low", "high", ascends), direction("high", "low", ~ascends))
     return (
         replies.withColumns(ends)
@@ -80,7 +81,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     sent = F.when(F.col("key") == _HUB, even_share(received)).otherwise(damping * received)
     target, arrived = F.col("target").alias("key"), F.sum(F.col("share") * sent).alias("received")
     routes = _routes(edges, nodes.rows)
-    state = edges.sparkSession.range(1).select(F.lit(_HUB).alias("key"), F.lit(0.0).alias("received"))
+    state = edges.sparkSession.range(1).selectExpr(f"'{_HUB}' AS key", "0D AS received")
     with Salting.measure(routes, "key").pinned(routes) as pinned:
         for done in range(1, iterations + 1):
             state = pinned.join(state.hint("merge")).groupBy(target).agg(arrived)
@@ -93,7 +94,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
 
 def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Stored ``(key, target, share)``: the edges as shares of their source, and those of the hub."""
+    """Stored ``(key, target, share)``: the edges as shares of their source, and the hub's own."""
     senders = nodes.where(F.col("w_out") > 0)
     shares = lookup_join(edges, senders, "node").select(
         _key("node").alias("key"),

@@ -39,7 +39,8 @@ def current_posts(
 def answered_comments(comments: DataFrame) -> DataFrame:
     """Each reply to a comment, with that comment's own parent, its author and the delay."""
     current = materialize(latest_fetch(comments, "parent_id", "author", "created_utc"))
-    return with_parent(current.drop("author"), current, "parent_id", "author", "created_utc").select(
+    paired = with_parent(current.drop("author"), current, "parent_id", "author", "created_utc")
+    return paired.select(
         "name",
         "parent_id",
         F.col("parent.parent_id").alias("grandparent_id"),

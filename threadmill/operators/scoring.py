@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 
 from threadmill.functions.numbers import hash_bucket
 from threadmill.operators.ordering import top_per_group
-from threadmill.operators.skew import shuffle_partitions
+from threadmill.operators.skew import lookup_join, shuffle_partitions
 from threadmill.operators.vector_search import ExactSearch, as_matrix
-from threadmill.sources.scratch import snapshot
+from threadmill.sources.scratch import materialize, snapshot
 
 MAX_BROADCAST_ITEMS = 100_000
 TILE_ROWS = 50_000
@@ -47,7 +47,7 @@ def best_matches(
     """
     (item,) = catalog.drop("features").columns
     schema = StructType([*seekers.drop("features").schema.toNullable()])
-    schema.add("position", "integer").add(item, "string").add("score", "double")
+    schema.add("position", "integer").add(catalog.schema.toNullable()[item]).add("score", "double")
     asking = seekers.withColumn("_n", F.lit(n).cast("long")).where(F.col("_n") > 0)
     head = catalog.limit(max_broadcast_items + 1).toArrow()
     if head.num_rows <= max_broadcast_items:
@@ -94,7 +94,9 @@ def _match_tiles(
     left = stored_seekers.rows.withColumns({"_group": group, "_part": each_of(n_parts)})
     right = stored_items.rows.withColumns({"_group": each_of(n_groups), "_part": part})
     if exclude is not None:
-        left = _with_excluded(left, exclude.withColumn("_part", part), item)
+        # Keeping only items of the catalog bounds every list by the size of a part.
+        listed = lookup_join(materialize(exclude), stored_items.rows, item, how="left_semi")
+        left = _with_excluded(left, listed.withColumn("_part", part), item)
     nothing = to_arrow_schema(schema).empty_table()
 
     def rank_tile(tile_seekers: pa.Table, tile_items: pa.Table) -> pa.Table:
@@ -145,9 +147,7 @@ def _winners(batch: pa.RecordBatch, names: pa.Array, index: ExactSearch) -> tupl
     allowed = ~np.isin(seeker * len(names) + item, barred_seeker * len(names) + barred_item)
     seeker, item = seeker[allowed], item[allowed]
     # A matrix product may sum in any order. Summing again in a fixed one keeps ties exact.
-    score = np.zeros(len(seeker))
-    for dimension in range(vectors.shape[1]):
-        score += vectors[seeker, dimension] * index.items[item, dimension]
+    score = sum((vectors[seeker] * index.items[item]).T, np.zeros(len(seeker)))
 
     order = np.lexsort((item, -score, seeker))
     seeker, item, score = seeker[order], item[order], score[order]

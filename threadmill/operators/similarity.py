@@ -18,13 +18,14 @@ SHARD_RATINGS = 1_000_000
 
 # Sums of doubles differ in their last digits, which must not decide a ranking.
 _RANKING_DECIMALS = 9
+_PRODUCT_SCHEMA = "subreddit string, neighbor string, n_shared bigint, dot double"
 
 
 def shared_authors(ratings: DataFrame, block_size: int = BLOCK_COMMUNITIES) -> DataFrame:
     """Statistics of every ordered pair of communities that share an author in stored ratings.
 
     The result has ``subreddit`` and ``neighbor``, their ``n_shared`` authors, the ``dot`` product
-    of their ratings, and each one's ``n_authors`` and ``norm`` in the structs ``own`` and ``other``.
+    of their ratings, and each one's ``n_authors`` and ``norm`` in structs ``own`` and ``other``.
 
     Joining the ratings to themselves would emit a row for each pair of an author's communities.
     This is instead a sparse matrix product, in which a task takes one shard of the authors and
@@ -56,7 +57,7 @@ def shared_authors(ratings: DataFrame, block_size: int = BLOCK_COMMUNITIES) -> D
     products = (
         routed.withColumns(tile)
         .groupBy(*tile)
-        .applyInArrow(_multiply_tile, "subreddit string, neighbor string, n_shared long, dot double")
+        .applyInArrow(_multiply_tile, _PRODUCT_SCHEMA)
         .groupBy("subreddit", "neighbor")
         .agg(F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot"))
     )
@@ -144,7 +145,8 @@ def _multiply_tile(tile: pa.Table) -> pa.Table:
     for own in np.split(np.argsort(community), np.cumsum(np.bincount(community))[:-1]):
         # The rows of all this community's authors, each author's being adjacent.
         counts = degree[author[own]]
-        rows = np.arange(counts.sum()) + np.repeat(author_end[author[own]] - counts.cumsum(), counts)
+        shifts = author_end[author[own]] - counts.cumsum()
+        rows = np.arange(counts.sum()) + np.repeat(shifts, counts)
         n_shared = np.bincount(community[rows], minlength=len(names))
         dot = np.bincount(community[rows], np.repeat(rating[own], counts) * rating[rows])
         this = community[own[0]]

@@ -84,7 +84,7 @@ class Salting:
 
     @contextmanager
     def pinned(self, rows: DataFrame) -> Iterator["PinnedRows"]:
-        """Partition, sort and cache stored rows once, for a loop that joins them again and again."""
+        """Partition, sort and cache stored rows once, for a loop that joins them many times."""
         placed = (
             self._spread(rows)
             .repartition(shuffle_partitions(rows.sparkSession), *self._join_columns)

@@ -144,6 +144,7 @@ def _nearest_in_block(block: pa.Table, n: int) -> pa.Table:
     # Unlike the matrix product, this gives a pair the very same value in every block.
     similarity = (vectors[author] * vectors[neighbor]).sum(axis=1).clip(-1, 1)
     names = block["author"].combine_chunks()
-    matches = pa.StructArray.from_arrays([similarity, names.take(neighbor)], ["similarity", "neighbor"])
+    fields = {"similarity": similarity, "neighbor": names.take(neighbor)}
+    matches = pa.record_batch(fields).to_struct_array()
     found = pa.ListArray.from_arrays(n * np.arange(len(vectors) + 1), matches)
     return pa.table({"author": names, "found": found})

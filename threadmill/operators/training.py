@@ -67,7 +67,8 @@ class TrainingSet:
         """Train from a seeded start: with Spark's ALS if the data suits it, else by aggregates."""
         if self._suits_spark_als(task_ratings):
             return self._fit_spark_als(settings, task_ratings)
-        draws = [hash_fraction(F.lit([settings.seed, k]), "author_id") for k in range(settings.rank)]
+        seeds = [F.lit([settings.seed, dimension]) for dimension in range(settings.rank)]
+        draws = [hash_fraction(seed, "author_id") for seed in seeds]
         start = self.author_ids.select("author_id", F.array(*draws).alias("features"))
         return self.resume(start, settings)
 

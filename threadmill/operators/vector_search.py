@@ -27,7 +27,7 @@ class ExactSearch:
         scores = seekers @ self.items.T
         best = np.sort(np.partition(scores, -wanted.max(), axis=1)[:, -wanted.max() :], axis=1)
         floor = best[np.arange(len(seekers)), -wanted] - self._slack(seekers)
-        return np.nonzero(scores >= floor[:, None])
+        return np.divmod(np.flatnonzero(scores >= floor[:, None]), len(self.items))
 
     def _slack(self, seekers: np.ndarray) -> np.ndarray:
         return _TOLERANCE * self._longest * np.linalg.norm(seekers, axis=1)

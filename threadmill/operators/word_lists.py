@@ -45,7 +45,9 @@ class WordLists:
         if self._inline is not None:
             found = F.filter(self._inline, lambda entry: F.col("_text").contains(entry["word"]))
             return lowered.select(*rows.columns, F.inline(found))
-        pieces = [F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in self._lengths]
+        # A lookahead consumes nothing, so it captures a piece at every position.
+        patterns = [F.lit(f"(?s)(?=(.{{{length}}}))") for length in self._lengths]
+        pieces = [F.regexp_extract_all("_text", pattern) for pattern in patterns]
         word = F.explode(F.array_distinct(F.concat(*pieces))).alias("word")
         candidates = lowered.select(*rows.columns, word)
         return candidates.join(self.entries, "word").select(*rows.columns, "list_name", "word")
@@ -65,11 +67,12 @@ def list_matches(comments: DataFrame, lists: WordLists) -> DataFrame:
         lists.hits(comments.select("name", "retrieved_on", "body"))
         .withColumn("single_line", is_single_line(F.col("body")))
         .groupBy("list_name", "name", "word", "single_line")
-        .agg(F.max("retrieved_on").alias("retrieved_on"))
+        .agg(F.max("retrieved_on").alias("last_hit"))
     )
-    latest = comments.groupBy("name").agg(F.max("retrieved_on").alias("retrieved_on"))
+    latest = comments.groupBy("name").agg(F.max("retrieved_on").alias("last_fetch"))
     return (
-        latest.join(hits, ["name", "retrieved_on"])
+        latest.join(hits, "name")
+        .where(F.col("last_hit") >= F.col("last_fetch"))
         .groupBy("list_name", "name", "single_line")
         .agg(F.count("*").cast("int").alias("n_words"))
         .select("list_name", "name", "n_words", "single_line")

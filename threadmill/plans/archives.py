@@ -72,7 +72,7 @@ hours AS (
     FROM decoded WHERE source = 'submissions' AND score IS NOT NULL AND year BETWEEN 2006 AND 2015
     GROUP BY ALL
 )
-SELECT *, (row_number() OVER (PARTITION BY year ORDER BY avg_score DESC, hour))::INTEGER AS hour_rank
+SELECT *, row_number() OVER (PARTITION BY year ORDER BY avg_score DESC, hour)::INTEGER AS hour_rank
 FROM hours
 """
 

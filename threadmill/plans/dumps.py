@@ -107,5 +107,7 @@ candidates AS (
     FROM decoded WHERE source = 'comments' AND name IS NOT NULL AND retrieved_on IS NOT NULL
 )
 SELECT * EXCLUDE (line_id) FROM candidates
-QUALIFY row_number() OVER (PARTITION BY name ORDER BY retrieved_on DESC, line_id DESC NULLS FIRST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY name ORDER BY retrieved_on DESC, line_id DESC NULLS FIRST
+) = 1
 """

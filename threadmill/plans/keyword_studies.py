@@ -13,7 +13,8 @@ from threadmill.sources.tables import ForumTables
 _FLAGGED = f"flagged AS (SELECT *, {IS_MATCH} AS is_match FROM {latest('forum_comments')})"
 _THREADS = f"""{_FLAGGED},
 members AS (
-    SELECT *, row_number() OVER (PARTITION BY link_id ORDER BY created_utc NULLS LAST, name) AS number
+    SELECT *,
+        row_number() OVER (PARTITION BY link_id ORDER BY created_utc NULLS LAST, name) AS number
     FROM flagged WHERE link_id IS NOT NULL
 ),
 threads AS (

@@ -55,7 +55,8 @@ def merge_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MERGE_ACTIVITY_SQL = f"""
-WITH c AS (SELECT author, subreddit, sum({WEIGHT})::BIGINT AS total FROM forum_comments GROUP BY ALL),
+WITH
+c AS (SELECT author, subreddit, sum({WEIGHT})::BIGINT AS total FROM forum_comments GROUP BY ALL),
 s AS (SELECT author, subreddit, sum({WEIGHT})::BIGINT AS total FROM forum_submissions GROUP BY ALL)
 SELECT coalesce(c.author, s.author) AS author, coalesce(c.subreddit, s.subreddit) AS subreddit,
     c.total AS comment_total, s.total AS submission_total,

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from threadmill.functions.labels import report_entry, report_header
 from threadmill.jobs.recommender import write_reports
 from threadmill.operators import recommendations, similarity
+from threadmill.operators.dictionaries import decode
 from threadmill.operators.ratings import stored_ratings
+from threadmill.operators.scoring import best_matches
 from threadmill.plans.sql_parts import BEST_HOURS, POSTS, RANKED, RATINGS, SCORES
 from threadmill.sources.results import write_result
-from threadmill.sources.scratch import scratch_path
+from threadmill.sources.scratch import materialize, scratch_path
 from threadmill.sources.tables import ForumTables
 
 _NEIGHBORS = f"""{RATINGS},
@@ -37,7 +39,8 @@ def lookup_author(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LOOKUP_AUTHOR_SQL = """
-SELECT request_id, author, author_id FROM recommendation_requests JOIN saved_author_ids USING (author)
+SELECT request_id, author, author_id
+FROM recommendation_requests JOIN saved_author_ids USING (author)
 """
 
 
@@ -62,16 +65,21 @@ LEFT JOIN saved_author_ids USING (author) LEFT JOIN saved_author_factors USING (
 
 
 def decode_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The saved community factors by name instead of id, one row per dimension."""
-    communities = ForumTables(spark, tables_dir).model.communities
-    features = F.col("features").cast("array<double>")
-    return communities.select("subreddit", F.posexplode(features).alias("dim", "factor"))
+    """Each author's top ten, chosen by id alone and then turned back into names."""
+    model = ForumTables(spark, tables_dir).model
+    by_id = materialize(best_matches(model.author_factors, model.community_factors, 10))
+    return decode(by_id, model.author_ids, model.community_ids)
 
 
 DECODE_COMMUNITIES_SQL = """
-SELECT subreddit, generate_subscripts(features, 1)::INTEGER - 1 AS dim,
-    unnest(features)::DOUBLE AS factor
-FROM saved_community_ids JOIN saved_community_factors USING (subreddit_id)
+WITH by_id AS (
+    SELECT author_id, subreddit_id,
+        list_dot_product(a.features::DOUBLE[], c.features::DOUBLE[]) AS score,
+        row_number() OVER (PARTITION BY author_id ORDER BY score DESC, subreddit_id) AS number
+    FROM saved_author_factors AS a, saved_community_factors AS c QUALIFY number <= 10
+)
+SELECT author, subreddit, number::INTEGER - 1 AS position, score
+FROM by_id JOIN saved_author_ids USING (author_id) JOIN saved_community_ids USING (subreddit_id)
 """
 
 

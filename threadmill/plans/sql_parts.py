@@ -36,7 +36,7 @@ SCORE_TOTALS = "sum(score)::BIGINT AS score_sum, count(*) AS n_posts, avg(score)
 DECODED = f"""
 lines AS (
     SELECT *,
-        CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS doc
+        CASE WHEN json_valid(line) THEN if(json_type(line) = 'OBJECT', line, NULL) END AS doc
     FROM (
         SELECT 'comments' AS source, * FROM comment_lines
         UNION ALL SELECT 'submissions', * FROM submission_lines
@@ -80,7 +80,8 @@ paths AS (
 ),
 trail AS (FROM paths QUALIFY step = min(step) OVER (PARTITION BY study, name)),
 walks AS (
-    SELECT study, seed, nullif(count(*), 101)::INTEGER AS stop_depth, arg_max(name, step) AS last_name
+    SELECT study, seed, nullif(count(*), 101)::INTEGER AS stop_depth,
+        arg_max(name, step) AS last_name
     FROM trail GROUP BY ALL
 ),
 histogram AS (
@@ -100,7 +101,8 @@ tops AS (
     SELECT links.name, depth + 1, top_name, root FROM tops JOIN links ON links.parent_id = tops.name
 )"""
 
-WORDS = "words AS (SELECT DISTINCT list_name, lower(word) AS word FROM keyword_lists WHERE word <> '')"
+WORDS = """
+words AS (SELECT DISTINCT list_name, lower(word) AS word FROM keyword_lists WHERE word <> '')"""
 
 SCORES = """
 authors AS (FROM saved_author_ids JOIN saved_author_factors USING (author_id)),

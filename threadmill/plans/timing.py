@@ -15,7 +15,9 @@ from threadmill.sources.scratch import materialize, scratch_path
 from threadmill.sources.tables import ForumTables
 
 _SCORED = f"""{POSTS},
-scored AS (SELECT *, {HOUR} AS hour FROM posts WHERE created_utc IS NOT NULL AND score IS NOT NULL)"""
+scored AS (
+    SELECT *, {HOUR} AS hour FROM posts WHERE created_utc IS NOT NULL AND score IS NOT NULL
+)"""
 
 
 def hourly_score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def train_als(spark: SparkSession, tables_dir: str) -> DataFrame:
         counts = ratings.groupBy(key).agg(F.count("*").alias("n_ratings"))
         return counts.join(factors.select(key, F.col("features")[0].alias("factor")), key)
 
-    return stack_kinds(published(model.authors, "author"), published(model.communities, "subreddit"))
+    authors = published(model.authors, "author")
+    return stack_kinds(authors, published(model.communities, "subreddit"))
 
 
 def save_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:

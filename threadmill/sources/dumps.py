@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from threadmill.sources.scratch import scratch_folder
 
 LINE_SCHEMA = "line string"
+# A backlog is worked off in batches, so that a stop loses only the one under way.
+STREAM_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 256 * 2**30}
 
 Paths = str | Sequence[str]
 
@@ -29,7 +31,7 @@ def read_dump(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def stream_dump(spark: SparkSession, path: str) -> DataFrame:
     """``(line)`` for the files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True).text(path)
+    return spark.readStream.schema(LINE_SCHEMA).options(**STREAM_OPTIONS).text(path)
 
 
 @contextmanager

@@ -3,15 +3,19 @@
 Operators that loop, or that read a costly result twice, store it here as Parquet. That cuts the
 lineage, survives the loss of any executor, and tells the planner the table's true size, which it
 needs to choose between a broadcast and a shuffle.
+
+Scratch data is deleted when its :func:`scratch_scope` ends, or else when the process exits.
 """
 
+import atexit
 import tempfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,7 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_process_folders: dict[str, TemporaryFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A fresh place in the shared folder. Nothing exists there until it is written to."""
-    return TemporaryFolder(spark, _scope.get() or shared_folder(spark), label)
+    return TemporaryFolder(spark, _scope.get() or _process_folder(spark), label)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -85,6 +90,20 @@ def snapshot(rows: DataFrame, **measures: Column) -> Snapshot:
     return Snapshot(stored, observed.pop("n_rows"), observed, folder)
 
 
+def _process_folder(spark: SparkSession) -> str:
+    """The home of scratch data outside any scope, which lazy results may need until exit."""
+    shared = shared_folder(spark)
+    if shared not in _process_folders:
+        folder = _process_folders[shared] = TemporaryFolder(spark, shared, "threadmill")
+        atexit.register(_discard_if_reachable, folder)
+    return _process_folders[shared].path
+
+
+def _discard_if_reachable(folder: TemporaryFolder) -> None:
+    with suppress(OSError, Py4JError):
+        folder.discard()
+
+
 def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

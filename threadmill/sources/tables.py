@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadmill.sources.dumps import STREAM_OPTIONS
 from threadmill.sources.models import FactorModel
 
 COMMENTS = "comments"
@@ -45,7 +46,7 @@ def stack_sources(comments: DataFrame, submissions: DataFrame) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    return spark.readStream.schema(schema).options(**STREAM_OPTIONS).parquet(path)
 
 
 @dataclass(frozen=True)

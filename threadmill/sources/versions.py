@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from threadmill.concurrency import map_concurrently
 from threadmill.sources.filesystem import Location, unique_name
+from threadmill.sources.scratch import materialize, scratch_scope
 
 _FULL = "full"
 _CHANGES = "changes"
@@ -82,7 +83,9 @@ class TableStore:
         base, *later = _since_last_full(versions)
         if not later:
             return self._scan(name, [base])
-        return _replace_rows(self._scan(name, [base]), self._newest_changes(name, later), key)
+        changes = self._scan(name, later)
+        newest = changes if len(later) == 1 else self._newest_changes(name, later)
+        return _without_keys(self._scan(name, [base]), changes, key).unionByName(newest)
 
     def create(self, rows: Mapping[str, DataFrame]) -> None:
         """Make the first commit, and fail if there has been one."""
@@ -94,13 +97,14 @@ class TableStore:
         """Apply new rows, unique by key, to the named tables. Columns they lack become null."""
         versions = complete_versions(self._root)
         is_full = not versions or len(_since_last_full(versions)) > self._max_changes
-        with new_version(self._root, is_full) as path:
+        with scratch_scope(self.spark), new_version(self._root, is_full) as path:
 
             def write(name: str) -> None:
                 empty, key = self._scan(name, []), self._tables[name].key
                 rows = changes.get(name, empty).to(empty.schema)
                 if is_full and key and versions:
-                    rows = _replace_rows(self.read(name), rows, key)
+                    rows = materialize(rows, reader=self.spark)
+                    rows = _without_keys(self.read(name), rows, key).unionByName(rows)
                 rows.write.parquet(f"{path}/{name}")
 
             map_concurrently(self.spark, write, list(self._tables))
@@ -132,7 +136,6 @@ def _since_last_full(versions: Sequence[Version]) -> Sequence[Version]:
     return versions[max(index for index, version in enumerate(versions) if version.is_full) :]
 
 
-def _replace_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def _without_keys(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     same_key = [F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in key]
-    unchanged = rows.alias("old").join(changes.alias("new"), same_key, "left_anti")
-    return unchanged.unionByName(changes)
+    return rows.alias("old").join(changes.alias("new"), same_key, "left_anti")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from threadmill.concurrency import map_concurrently
 from threadmill.functions.keywords import DEFAULT_KEYWORDS, has_keyword
 from threadmill.operators.ancestry import ReplyForest, reply_links
+from threadmill.operators.skew import lookup_join
 from threadmill.operators.walks import MAX_DEPTH, Walks
 from threadmill.sources.scratch import Snapshot, materialize, snapshot
 from threadmill.sources.versions import Table, TableStore
@@ -62,26 +63,29 @@ class LiveKeywordDepth:
         trees, depths = map_concurrently(
             self._store.spark, lambda derive: derive(links), [self._trees, self._depths]
         )
-        after = materialize(trees.join(depths, "name", "left"))
         histogram = (
             self._store.read("histogram")
             .union(before.select("stop_depth", F.lit(-1)))
-            .union(after.select("stop_depth", F.lit(1)))
+            .union(depths.select("stop_depth", F.lit(1)))
             .dropna()
             .groupBy("depth")
             .agg(F.sum("n").alias("n"))
         )
-        return {"links": after, "histogram": histogram}
+        return {"links": trees.join(depths, "name", "left"), "histogram": histogram}
 
     def _touched_links(self, fetches: DataFrame) -> DataFrame:
         """The stored trees that hold a fetched comment, its parent or one of its replies."""
         stored = self._store.read("links")
-        mentioned = fetches.select(F.explode(F.array("name", "parent_id")).alias("name"))
-        holding = stored.join(mentioned.distinct(), "name", "left_semi")
-        fetched = fetches.select(F.col("name").alias("parent_id"))
-        waiting = stored.join(materialize(fetched.distinct()), "parent_id", "left_semi")
+        if not self._store.next_version():
+            return stored
+        mentioned = fetches.select(F.explode(F.array("name", "parent_id")).alias("name")).distinct()
+        holding = stored.join(mentioned, "name", "left_semi")
+        # A stored reply to a comment that was missing until now is the top of its tree.
+        tops = stored.where(F.col("name") == F.col("tree"))
+        fetched = fetches.select(F.col("name").alias("parent_id")).distinct()
+        waiting = lookup_join(tops, fetched, "parent_id", how="left_semi")
         trees = materialize(holding.select("tree").union(waiting.select("tree")).distinct())
-        return materialize(stored.join(trees, "tree", "left_semi"))
+        return materialize(lookup_join(stored, trees, "tree", how="left_semi"))
 
     def _trees(self, links: Snapshot) -> DataFrame:
         tops = ReplyForest(links, carry=["answers", "is_match"]).tops()
@@ -90,4 +94,4 @@ class LiveKeywordDepth:
 
     def _depths(self, links: Snapshot) -> DataFrame:
         ends = Walks.from_matches(links, max_depth=self._max_depth).ends()
-        return ends.select(F.col("seed").alias("name"), "stop_depth")
+        return materialize(ends.select(F.col("seed").alias("name"), "stop_depth"))

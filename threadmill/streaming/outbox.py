@@ -39,7 +39,8 @@ class RequestOutbox:
 
     def _answer(self, requests: DataFrame) -> Changes:
         is_ok = F.col("status") == "ok"
-        status = F.when(~is_ok | F.col("email").contains("@"), F.col("status")).otherwise("bad_email")
+        has_address = F.col("email").contains("@")
+        status = F.when(~is_ok | has_address, F.col("status")).otherwise("bad_email")
         judged = materialize(request_status(requests, self._model).withColumn("status", status))
         asked = judged.where(is_ok).select(*_CONTENT).distinct()
         unanswered = materialize(asked.join(self.read(), _CONTENT, "left_anti"))

@@ -35,7 +35,7 @@ def derive_stream(
     changes_for: Callable[[DataFrame], Changes],
     interval: str | None,
 ) -> StreamingQuery:
-    """Commit what ``changes_for`` derives from each batch, which it may read as often as it likes."""
+    """Commit what ``changes_for`` derives from each batch, which it may read many times."""
 
     def from_stored_copy(batch: DataFrame) -> Changes:
         # The stream's own session has adaptive execution turned off, so read in the caller's.
