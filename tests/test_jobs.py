@@ -103,7 +103,7 @@ def test_the_recommender_trains_once_and_then_reads_no_posts(spark, tmp_path):
 
 def test_a_half_written_model_is_replaced_and_a_whole_one_only_on_request(spark, tmp_path):
     posts = comments(spark, [{"name": "t1_a", "author": "ann", "subreddit": "cats"}])
-    (tmp_path / "000000000000-full-stopped" / "author_ids").mkdir(parents=True)
+    (tmp_path / "v000000000-stopped" / "author_ids").mkdir(parents=True)
     actions = [
         load_or_train(spark, str(tmp_path), lambda: posts, retrain=retrain).action
         for retrain in (False, False, True)

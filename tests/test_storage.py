@@ -47,17 +47,19 @@ def test_results_read_back_as_written_and_are_not_overwritten(spark, tmp_path, f
         write_result(frame(spark, SCHEMA, []), path, file_format)
 
 
-def test_upserts_and_appends_across_compactions(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), TABLES, max_changes=2)
+def test_upserts_and_appends_while_versions_are_taken_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("threadmill.sources.versions._FAN_IN", 2)
+    store = TableStore(spark, str(tmp_path), TABLES)
     assert_rows(store.read("keyed"), [])
     history = []
-    for version, keys in enumerate([["a", "b", None], ["a"], ["a", None], ["c"], [], ["b"]]):
+    for version, keys in enumerate([["a", "b", None], ["a"], ["a", None], ["c"], [], ["b"], ["a"]]):
         rows = [(key, version) for key in keys]
         history += rows
         store.commit(dict.fromkeys(TABLES, frame(spark, SCHEMA, rows)))
         assert_rows(store.read("keyed"), dict(history).items())
     assert_rows(store.read("log"), history)
-    assert len(list(tmp_path.glob("*-full-*"))) == 2
+    in_use = {int(Path(file).parts[-3][1:10]) for file in store.read("log").inputFiles()}
+    assert in_use == {0, 4, 6}
 
 
 def test_a_failed_commit_changes_no_table(spark, tmp_path):

@@ -20,6 +20,7 @@ from threadmill.plans.catalog import QUERIES
 from threadmill.session import build_session
 from threadmill.sources.dumps import read_dump, stream_dump
 from threadmill.sources.filesystem import Location
+from threadmill.sources.models import FactorModel, load_model
 from threadmill.sources.results import RESULT_FORMATS, write_result
 from threadmill.sources.scratch import scratch_scope
 from threadmill.sources.tables import (
@@ -46,6 +47,7 @@ _ARGUMENTS = {
     "submissions": {"help": _DUMP},
     "output": {"help": "folder to write to"},
     "tables": {"help": "folder of forum tables"},
+    "model": {"help": "a model folder written by recommend, or a folder of forum tables"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name shown by the list command"},
     "author": {"nargs": "?", "help": "whom to recommend to"},
     "n": {"nargs": "?", "type": int, "default": 10, "help": "how many communities"},
@@ -213,19 +215,19 @@ def _stream_first_hour(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return FirstHourReplies(spark, args.output).start(*_post_streams(spark, args), args.interval)
 
 
-@_command("stream-model", "comment_inbox", "submission_inbox", "tables", "output", "--interval")
+@_command("stream-model", "comment_inbox", "submission_inbox", "model", "output", "--interval")
 def _stream_model(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the saved model's factors fresh."""
-    saved = ForumTables(spark, args.tables).model
+    saved = _saved_model(spark, args)
     live = LiveModel(spark, args.output, saved, AlsSettings(rank=saved.rank()))
     return live.start(*_post_streams(spark, args), args.interval)
 
 
-@_command("stream-requests", "request_inbox", "tables", "output", "--interval")
+@_command("stream-requests", "request_inbox", "model", "output", "--interval")
 def _stream_requests(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Answer requests from the saved model into an outbox."""
     requests = stream_table(spark, args.request_inbox, SCHEMAS["recommendation_requests"])
-    outbox = RequestOutbox(spark, args.output, ForumTables(spark, args.tables).model)
+    outbox = RequestOutbox(spark, args.output, _saved_model(spark, args))
     return outbox.start(requests, args.interval)
 
 
@@ -233,6 +235,10 @@ def _both_dumps(spark: SparkSession, args: Namespace) -> DataFrame:
     return stack_sources(read_dump(spark, args.comments), read_dump(spark, args.submissions))
 
 
+def _saved_model(spark: SparkSession, args: Namespace) -> FactorModel:
+    return load_model(spark, args.model) or ForumTables(spark, args.model).model
+
+
 def _comment_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream_table(spark, args.comment_inbox, SCHEMAS["forum_comments"])
 

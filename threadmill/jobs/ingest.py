@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.decoding import faulty_lines, typed_posts
+from threadmill.operators.decoding import FETCH_FIELDS, faulty_lines, typed_posts
 from threadmill.sources.filesystem import Location
 from threadmill.sources.results import write_result
 
@@ -28,6 +28,7 @@ POST_COLUMNS = (
     "score",
     "year",
     "hour",
+    *FETCH_FIELDS,
 )
 
 

@@ -13,6 +13,8 @@ from threadmill.sources.tables import COMMENTS
 
 INTEGER_FIELDS = ("created_utc", "score", "retrieved_on")
 POST_FIELDS = ("name", "parent_id", "body", "author", "subreddit", "created_utc", "score")
+# Needed only to group posts into threads and to tell fetches apart.
+FETCH_FIELDS = ("link_id", "retrieved_on")
 
 
 def extract_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -53,7 +55,7 @@ def lines_of_years(lines: DataFrame, years: Collection[int]) -> DataFrame:
 def typed_posts(lines: DataFrame) -> DataFrame:
     """All post fields decoded, plus each post's ``kind`` and UTC ``year`` and ``hour``."""
     created = F.col("created_utc")
-    return decode_lines(lines).withColumns(
+    return decode_lines(lines, (*POST_FIELDS, *FETCH_FIELDS)).withColumns(
         {"kind": post_kind(F.col("name")), "year": utc_year(created), "hour": utc_hour(created)}
     )
 

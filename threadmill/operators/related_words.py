@@ -26,7 +26,7 @@ def related_words(
 ) -> DataFrame:
     """``(list_name, position, word, similarity, n_uses)``: up to ``n`` new words for each list.
 
-    Words that the list already matches, or that occur fewer than ``min_uses`` times, are not
+    Words that the list already covers, or that occur fewer than ``min_uses`` times, are not
     suggested. Equal bodies count once, so that boilerplate does not define a word.
     """
     texts = materialize(comments.select(F.lower("body").alias("body")).dropna().distinct())
@@ -46,13 +46,12 @@ def related_words(
 
     words = _lengths(word_weights, "word")
     profiles = list_weights.select("list_name", "context", F.col("weight").alias("list_weight"))
-    list_lengths = _lengths(list_weights, "list_name").selectExpr("list_name", "length list_length")
-    matched = lists.hits(words.selectExpr("word text"), "text").selectExpr("list_name", "text word")
+    list_lengths = _lengths(list_weights, "list_name").toDF("list_name", "list_uses", "list_length")
     similar = (
         lookup_join(word_weights, profiles, "context")
         .groupBy("list_name", "word")
         .agg(F.sum(F.col("weight") * F.col("list_weight")).alias("dot"))
-        .join(matched, ["list_name", "word"], "left_anti")
+        .join(_already_listed(words, lists), ["list_name", "word"], "left_anti")
         .join(words, "word")
         .join(list_lengths, "list_name")
         .withColumn("similarity", F.round(F.col("dot") / F.col("length") / F.col("list_length"), 9))
@@ -61,6 +60,17 @@ def related_words(
     return best.select("list_name", "position", "word", "similarity", "n_uses")
 
 
+def _words_of(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _already_listed(words: DataFrame, lists: WordLists) -> DataFrame:
+    """``(list_name, word)`` for the words that contain an entry or are a word of one."""
+    within = lists.entries.select("list_name", F.explode(_words_of(F.col("word"))).alias("word"))
+    around = lists.hits(words.select(F.col("word").alias("text")), "text")
+    return within.union(around.select("list_name", "text"))
+
+
 def _uses(rows: DataFrame, text: Column, *keep: str) -> DataFrame:
     """Two rows ``(word, context)`` per word of each text, for what precedes and what follows."""
     size, edge = F.size("words"), F.array(F.lit(""))
@@ -68,7 +78,7 @@ def _uses(rows: DataFrame, text: Column, *keep: str) -> DataFrame:
     after = F.slice(F.concat("words", edge), 2, size).alias("after")
     contexts = F.array(F.concat(F.lit("<"), "before"), F.concat(F.lit(">"), "after"))
     return (
-        rows.select(*keep, F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"))
+        rows.select(*keep, _words_of(text).alias("words"))
         .select(*keep, F.inline(F.arrays_zip(before, F.col("words").alias("word"), after)))
         .select(*keep, "word", F.explode(contexts).alias("context"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.jobs.ingest import ingest_lines, validate_lines
 from threadmill.jobs.merge import StoredComments
-from threadmill.operators.decoding import POST_FIELDS, decode_lines, extract_fields
+from threadmill.operators.decoding import FETCH_FIELDS, POST_FIELDS, decode_lines, extract_fields
 from threadmill.plans.sql_parts import DECODED, HOUR, YEAR, latest
 from threadmill.sources.dumps import as_dump_files, read_dump
 from threadmill.sources.scratch import materialize, scratch_path
@@ -48,7 +48,8 @@ COERCE_INTEGERS_SQL = f"WITH {DECODED} SELECT source, line_id, created_utc, scor
 
 def ingest_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both dumps as one typed table of posts, stored by year."""
-    return ingest_lines(ForumTables(spark, tables_dir).lines, scratch_path(spark, "posts")).posts
+    result = ingest_lines(ForumTables(spark, tables_dir).lines, scratch_path(spark, "posts"))
+    return result.posts.drop(*FETCH_FIELDS)
 
 
 INGEST_DUMP_LINES_SQL = f"""

@@ -64,9 +64,9 @@ def save_model(model: FactorModel, path: str) -> FactorModel:
 
 def load_model(spark: SparkSession, path: str) -> FactorModel | None:
     """The newest version that was finished and still has all its parts, if there is one."""
-    for version in reversed(complete_versions(Location(spark, path))):
-        if set(_PART_SCHEMAS) <= set(Location(spark, version.path).glob("*")):
-            return _read_parts(spark, version.path)
+    for folder in reversed(complete_versions(Location(spark, path)).values()):
+        if set(_PART_SCHEMAS) <= set(Location(spark, folder).glob("*")):
+            return _read_parts(spark, folder)
     return None
 
 

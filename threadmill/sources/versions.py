@@ -16,32 +16,26 @@ from threadmill.concurrency import map_concurrently
 from threadmill.sources.filesystem import Location, unique_name
 from threadmill.sources.scratch import materialize, scratch_scope
 
-_FULL = "full"
-_CHANGES = "changes"
+# A version whose number divides by a power of this holds that many commits, its own being the last.
+# It is part of the stored layout.
+_FAN_IN = 8
 
 
-@dataclass(frozen=True)
-class Version:
-    """One complete folder, holding either whole tables or changes to the version before."""
-
-    number: int
-    is_full: bool
-    path: str
+def complete_versions(root: Location) -> dict[int, str]:
+    """The path of each finished version under a folder, by number, oldest first."""
+    names = root.complete_folders("v[0-9]*-*")
+    return {int(name[1:].partition("-")[0]): f"{root.path}/{name}" for name in names}
 
 
-def complete_versions(root: Location) -> list[Version]:
-    """The finished versions under a folder, oldest first."""
-    versions = []
-    for name in root.complete_folders("[0-9]*-*-*"):
-        number, kind, _ = name.split("-")
-        versions.append(Version(int(number), kind == _FULL, f"{root.path}/{name}"))
-    return versions
+def next_version(root: Location) -> int:
+    """The number that the next version gets, counting from 0."""
+    return max(complete_versions(root), default=-1) + 1
 
 
 @contextmanager
-def new_version(root: Location, is_full: bool = True) -> Iterator[str]:
+def new_version(root: Location) -> Iterator[str]:
     """Yield a path to write to, and publish it only if the block ends without an error."""
-    folder = root / unique_name(f"{_next_number(root):012d}-{_FULL if is_full else _CHANGES}")
+    folder = root / unique_name(f"v{next_version(root):09d}")
     yield folder.path
     folder.mark_complete()
 
@@ -57,85 +51,75 @@ class Table:
 class TableStore:
     """Tables in one folder that are changed together or not at all.
 
-    A commit writes only the changed rows, so its cost does not grow with the tables. After
-    ``max_changes`` such commits the keyed tables are written out whole, which keeps reads short.
+    A commit writes only the changed rows, so its cost does not grow with the tables. Every 8th
+    version also takes in the 7 before it, every 64th the 63 before it, and so on. That keeps both
+    the versions to read and the rewrites of a row logarithmic in the number of commits.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, tables: Mapping[str, Table], max_changes: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table]):
         self.spark = spark
         self.path = path
         self._root = Location(spark, path)
         self._tables = tables
-        self._max_changes = max_changes
 
     def next_version(self) -> int:
-        """The number that the next commit gets, counting from 0."""
-        return _next_number(self._root)
+        """The number of commits so far."""
+        return next_version(self._root)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later commits do not change the returned DataFrame."""
-        versions = complete_versions(self._root)
-        key = self._tables[name].key
-        if not key or not versions:
-            return self._scan(name, versions)
-        base, *later = _since_last_full(versions)
-        if not later:
-            return self._scan(name, [base])
-        changes = self._scan(name, later)
-        newest = changes if len(later) == 1 else self._newest_changes(name, later)
-        return _without_keys(self._scan(name, [base]), changes, key).unionByName(newest)
+        return self._combine(name, self._folders_since(0))
 
     def create(self, rows: Mapping[str, DataFrame]) -> None:
         """Make the first commit, and fail if there has been one."""
         if self.next_version():
-            raise FileExistsError(f"{self._root.path} already holds tables")
+            raise FileExistsError(f"{self.path} already holds tables")
         self.commit(rows)
 
     def commit(self, changes: Mapping[str, DataFrame]) -> None:
         """Apply new rows, unique by key, to the named tables. Columns they lack become null."""
-        versions = complete_versions(self._root)
-        is_full = not versions or len(_since_last_full(versions)) > self._max_changes
-        with scratch_scope(self.spark), new_version(self._root, is_full) as path:
+        taken_in = self._folders_since(_first_commit_in(self.next_version()))
+        with scratch_scope(self.spark), new_version(self._root) as folder:
 
             def write(name: str) -> None:
-                empty, key = self._scan(name, []), self._tables[name].key
+                empty = self._scan(name, [])
                 rows = changes.get(name, empty).to(empty.schema)
-                if is_full and key and versions:
+                if taken_in:
                     rows = materialize(rows, reader=self.spark)
-                    rows = _without_keys(self.read(name), rows, key).unionByName(rows)
-                rows.write.parquet(f"{path}/{name}")
+                    rows = self._outlasting(name, self._combine(name, taken_in), rows).union(rows)
+                rows.write.parquet(f"{folder}/{name}")
 
             map_concurrently(self.spark, write, list(self._tables))
 
-    def _scan(self, name: str, versions: Sequence[Version]) -> DataFrame:
-        paths = [f"{version.path}/{name}" for version in versions]
-        return self.spark.read.schema(self._tables[name].schema).parquet(*paths)
-
-    def _newest_changes(self, name: str, versions: Sequence[Version]) -> DataFrame:
-        numbered = [
-            self._scan(name, [version]).select(
-                F.struct("*").alias("row"), F.lit(version.number).alias("version")
-            )
-            for version in versions
+    def _folders_since(self, first_commit: int) -> list[str]:
+        """The versions that together hold all commits from the given one on, oldest first."""
+        versions = complete_versions(self._root)
+        folders, number = [], max(versions, default=-1)
+        while number >= first_commit:
+            folders.insert(0, versions[number])
+            number = _first_commit_in(number) - 1
+        return folders
+
+    def _combine(self, name: str, folders: Sequence[str]) -> DataFrame:
+        earlier = [
+            self._outlasting(name, self._scan(name, [folder]), self._scan(name, folders[after:]))
+            for after, folder in enumerate(folders[:-1], start=1)
         ]
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .groupBy(*[F.col("row")[column] for column in self._tables[name].key])
-            .agg(F.max_by("row", "version").alias("row"))
-            .select("row.*")
-        )
-
-
-def _next_number(root: Location) -> int:
-    return max((version.number for version in complete_versions(root)), default=-1) + 1
+        return reduce(DataFrame.union, earlier, self._scan(name, folders[-1:]))
 
+    def _outlasting(self, name: str, rows: DataFrame, later: DataFrame) -> DataFrame:
+        """The rows that no later row replaces."""
+        key = self._tables[name].key
+        same_key = [F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in key]
+        return rows.alias("old").join(later.alias("new"), same_key, "left_anti") if key else rows
 
-def _since_last_full(versions: Sequence[Version]) -> Sequence[Version]:
-    return versions[max(index for index, version in enumerate(versions) if version.is_full) :]
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        paths = [f"{folder}/{name}" for folder in folders]
+        return self.spark.read.schema(self._tables[name].schema).parquet(*paths)
 
 
-def _without_keys(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    same_key = [F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in key]
-    return rows.alias("old").join(changes.alias("new"), same_key, "left_anti")
+def _first_commit_in(version: int) -> int:
+    n_commits = 1
+    while version and version % (n_commits * _FAN_IN) == 0:
+        n_commits *= _FAN_IN
+    return version - n_commits + 1
