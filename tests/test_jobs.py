@@ -51,6 +51,7 @@ def stop_at_second_folder(monkeypatch):
         mark_complete(folder)
 
     monkeypatch.setattr(Location, "mark_complete", mark_or_stop)
+    monkeypatch.setattr("threadmill.sources.archives._PUBLISHING_THREADS", 1)
 
 
 def test_hourly_profile_from_folders_globs_and_gzip(spark, tmp_path):

@@ -9,7 +9,7 @@ from tests.helpers import assert_rows, frame
 from tests.tangled_forum import random_parents
 from threadmill.operators.ancestry import ReplyForest, subtree_sums
 from threadmill.operators.reply_graph import page_rank
-from threadmill.operators.walks import Walks
+from threadmill.operators.walks import Walks, histogram, summary
 from threadmill.plans.replies import author_reply_influence
 from threadmill.sources.scratch import snapshot
 
@@ -56,16 +56,16 @@ def test_walks_stop_each_other_unless_they_arrive_together(walks):
 
 
 def test_frontier_histogram_and_summary(walks):
-    frontier = [(0, 9, 9, 9, 0), (1, 6, 5, 14, 3), (2, 2, 2, 16, 4), (3, 0, 0, 16, 2)]
+    frontier = [(0, 9, 9, 9), (1, 6, 5, 14), (2, 2, 2, 16), (3, 0, 0, 16)]
     assert_rows(walks.frontier(), frontier)
-    assert_rows(walks.histogram(), [(1, 3), (2, 4), (3, 2)])
-    assert_rows(walks.summary(), [(9, 0, 17 / 9, 3)])
+    assert_rows(histogram(walks.depth_counts()), [(1, 3), (2, 4), (3, 2)])
+    assert_rows(summary(walks.depth_counts()), [(9, 0, 17 / 9, 3)])
 
 
 def test_truncated_walks_stay_out_of_the_mean(spark):
     walks = Walks.from_matches(links_of(spark, PARENTS, SEEDS), max_depth=2)
-    assert_rows(walks.histogram(), [(1, 3), (2, 4)])
-    assert_rows(walks.summary(), [(9, 2, 11 / 7, 2)])
+    assert_rows(histogram(walks.depth_counts(), max_depth=2), [(1, 3), (2, 4)])
+    assert_rows(summary(walks.depth_counts()), [(9, 2, 11 / 7, 2)])
 
 
 def test_the_default_limit_lies_between_100_and_101(spark):
@@ -76,9 +76,9 @@ def test_the_default_limit_lies_between_100_and_101(spark):
 
 def test_a_study_without_matches(spark):
     walks = Walks.from_matches(links_of(spark, PARENTS))
-    assert_rows(walks.frontier(), [(0, 0, 0, 0, 0)])
-    assert_rows(walks.histogram(), [])
-    assert_rows(walks.summary(), [(0, 0, None, None)])
+    assert_rows(walks.frontier(), [(0, 0, 0, 0)])
+    assert_rows(histogram(walks.depth_counts()), [])
+    assert_rows(summary(walks.depth_counts()), [(0, 0, None, None)])
 
 
 @pytest.mark.parametrize("max_depth", [1, 16, 37])

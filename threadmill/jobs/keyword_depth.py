@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.keywords import DEFAULT_KEYWORDS
 from threadmill.operators.decoding import decode_lines
-from threadmill.operators.walks import MAX_DEPTH, Walks, keyword_links
+from threadmill.operators.walks import MAX_DEPTH, Walks, histogram, keyword_links, summary
 from threadmill.sources.dumps import Paths, read_dump
 from threadmill.sources.filesystem import Location
 from threadmill.sources.results import write_result
-from threadmill.sources.scratch import scratch_scope, snapshot
+from threadmill.sources.scratch import materialize, scratch_scope, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -58,9 +58,9 @@ def write_depth_study(
     links = links.withColumn("is_match", F.col("is_match") & ~is_nameless)
     with scratch_scope(spark):
         stored = snapshot(links, n_skipped=F.sum("n_skipped"))
-        walks = Walks.from_matches(stored, max_depth=max_depth)
-        histogram = write_result(walks.histogram(), f"{output_path}/histogram", file_format)
-        summary = write_result(walks.summary(), f"{output_path}/summary", file_format)
+        counts = materialize(Walks.from_matches(stored, max_depth=max_depth).depth_counts())
+        depths = write_result(histogram(counts, max_depth), f"{output_path}/histogram", file_format)
+        totals = write_result(summary(counts), f"{output_path}/summary", file_format)
     n_skipped = stored.measures["n_skipped"] or 0
     log.info("skipped %d lines that are no comment with a name", n_skipped)
-    return DepthResult(histogram, summary, n_skipped)
+    return DepthResult(depths, totals, n_skipped)

@@ -23,6 +23,7 @@ from threadmill.sources.scratch import Snapshot, materialize, snapshot
 
 BROADCAST_SPANS_SETTING = "spark.threadmill.maxBroadcastSpans"
 _DEFAULT_BROADCAST_SPANS = 200_000
+_SMALL_FILE_ROWS = 40_000
 # Shorter paths cannot have multiplied the seeds enough to be worth thinning out.
 _PRUNE_FROM_LENGTH = 8
 _SPAN_COLUMNS = ("name", "top_name", "parent_id", "depth")
@@ -72,7 +73,8 @@ class _Spans:
 
     def continued(self, rows: DataFrame, above: "_Spans", how: str) -> DataFrame:
         """Some of these spans, each lengthened by the span ``above`` that starts at its parent."""
-        return self.salting.join(rows, above.by_start(), how).selectExpr(
+        salting = Salting(("parent_id",)) if above.is_small else self.salting
+        return salting.join(rows, above.by_start(), how).selectExpr(
             "name",
             "if(_up IS NULL, top_name, _up.top_name) AS top_name",
             "if(_up IS NULL, parent_id, _up.parent_id) AS parent_id",
@@ -81,7 +83,11 @@ class _Spans:
         )
 
     def doubled(self, rows: DataFrame, how: str = "inner") -> "_Spans":
-        stored = snapshot(self.continued(rows, self, how))
+        longer = self.continued(rows, self, how)
+        if self.is_small:
+            # Without a shuffle, the shrinking tables would keep all the files of the first.
+            longer = longer.coalesce(1 + self.n_rows // _SMALL_FILE_ROWS)
+        stored = snapshot(longer)
         return _Spans(stored.rows, stored.n_rows)
 
 

@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from threadmill.functions.numbers import hash_bucket
 from threadmill.operators.ordering import top_per_group
-from threadmill.operators.skew import lookup_join, shuffle_partitions
+from threadmill.operators.skew import lookup_join
 from threadmill.operators.vector_search import ExactSearch, as_matrix
+from threadmill.sizing import core_count
 from threadmill.sources.scratch import materialize, snapshot
 
 MAX_BROADCAST_ITEMS = 100_000
@@ -84,7 +85,7 @@ def _match_tiles(
 ) -> DataFrame:
     stored_seekers, stored_items = snapshot(seekers), snapshot(catalog)
     n_groups = max(1, math.ceil(stored_seekers.n_rows / TILE_ROWS))
-    n_tasks = min(shuffle_partitions(seekers.sparkSession), stored_items.n_rows)
+    n_tasks = min(core_count(seekers.sparkSession), stored_items.n_rows)
     n_parts = max(math.ceil(stored_items.n_rows / TILE_ROWS), math.ceil(n_tasks / n_groups))
 
     def each_of(count: int) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from threadmill.functions.numbers import hash_bucket, hash_fraction
 from threadmill.operators.ordering import top_per_group
 from threadmill.operators.ratings import PAIR, memberships
-from threadmill.operators.skew import lookup_join, shuffle_partitions
+from threadmill.operators.skew import lookup_join
+from threadmill.sizing import core_count
 from threadmill.sources.scratch import materialize, snapshot
 
 BLOCK_COMMUNITIES = 2_048
@@ -41,7 +42,7 @@ def shared_authors(ratings: DataFrame, block_size: int = BLOCK_COMMUNITIES) -> D
     n_blocks = max(1, math.ceil(communities.n_rows / block_size))
     n_shards = max(
         math.ceil((communities.measures["n_ratings"] or 0) / SHARD_RATINGS),
-        math.ceil(shuffle_partitions(ratings.sparkSession) / n_blocks**2),
+        math.ceil(core_count(ratings.sparkSession) / n_blocks**2),
     )
     blocked = ratings.select(*PAIR, "rating", hash_bucket(n_blocks, "subreddit").alias("block"))
     if n_blocks == 1:

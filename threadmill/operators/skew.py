@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.numbers import hash_bucket
+from threadmill.sizing import planned_bytes, shuffle_partitions, task_count
 
 # The number of rows from which a join key is split over several tasks.
 HOT_KEY_SETTING = "spark.threadmill.hotKeyRows"
@@ -27,11 +28,6 @@ _MAX_HOT_KEYS = 1_000
 _SHARDS_PER_PARTITION = 4
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session uses for a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class PinnedRows:
     """Cached rows, and an inner join to them that shuffles only the other side."""
@@ -53,7 +49,7 @@ class Salting:
         """Find hot keys in a sample. It decides only where rows go, never which rows join."""
         spark = rows.sparkSession
         hot_rows = int(spark.conf.get(HOT_KEY_SETTING, None) or _DEFAULT_HOT_KEY_ROWS)
-        if _planned_bytes(rows) < hot_rows * _LEAST_BYTES_PER_ROW:
+        if planned_bytes(rows) < hot_rows * _LEAST_BYTES_PER_ROW:
             return cls(on)
         key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
         threshold = min(_SAMPLED_ROWS_PER_HOT_KEY, hot_rows)
@@ -87,7 +83,7 @@ class Salting:
         """Partition, sort and cache stored rows once, for a loop that joins them many times."""
         placed = (
             self._spread(rows)
-            .repartition(shuffle_partitions(rows.sparkSession), *self._join_columns)
+            .repartition(task_count(rows), *self._join_columns)
             .sortWithinPartitions(*self._join_columns)
             .persist()
         )
@@ -126,8 +122,3 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, *on: str, how: str = "inner"
     The key columns of ``rows`` are read once more for the sample, so pass a stored table.
     """
     return Salting.measure(rows, *on).join(rows, lookup, how)
-
-
-def _planned_bytes(rows: DataFrame) -> int:
-    """The size that the planner assumes, which for a stored table follows from its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

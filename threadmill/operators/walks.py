@@ -103,52 +103,56 @@ class Walks:
         blocked = lookup_join(ends, visited, *self.study, "last_parent_id", how="left")
         return blocked.withColumn("outcome", outcome).drop("last_parent_id", "step")
 
-    def summary(self, *labels: str) -> DataFrame:
-        """``n_matches``, ``n_truncated``, ``avg_depth`` and ``max_depth``, overall or per label."""
-        return (
-            self.ends()
-            .groupBy(*labels)
-            .agg(
-                F.count("*").alias("n_matches"),
-                F.count_if(F.isnull("stop_depth")).alias("n_truncated"),
-                F.avg("stop_depth").alias("avg_depth"),
-                F.max("stop_depth").alias("max_depth"),
-            )
-        )
+    def depth_counts(self, *labels: str) -> DataFrame:
+        """``(*labels, stop_depth, n)``, the input of :func:`histogram` and :func:`summary`."""
+        return self.ends().groupBy(*labels, "stop_depth").agg(F.count("*").alias("n"))
 
     def summary_for(self, groups: DataFrame, label: str) -> DataFrame:
-        """Each row of ``groups`` with the :meth:`summary` of its label, even one without walks."""
-        summary = self.summary(label).withColumnRenamed(label, "_label")
-        joined = groups.join(summary, F.col(label).eqNullSafe(F.col("_label")), "left")
+        """Each row of ``groups`` with the :func:`summary` of its label, even one without walks."""
+        totals = summary(self.depth_counts(label)).withColumnRenamed(label, "_label")
+        joined = groups.join(totals, F.col(label).eqNullSafe(F.col("_label")), "left")
         return joined.drop("_label").fillna(0, ["n_matches", "n_truncated"])
 
     def frontier(self) -> DataFrame:
-        """``(step, n_walks, n_comments, n_visited, n_stopped)`` up to the last step attempted."""
+        """``(step, n_walks, n_comments, n_visited)`` up to the last step that was attempted."""
         per_step = self.trail.groupBy("step").agg(
             F.count("*").alias("n_walks"), F.count_distinct("name").alias("n_comments")
         )
         # One array of at most max_depth + 1 elements, in which a step is its own index.
         steps = per_step.agg(F.array_sort(F.collect_list(F.struct("*"))).alias("steps"))
         last_step = F.least(F.size("steps"), F.lit(self.max_depth))
-        step = F.col("step")
-
-        def count_at(field: str, index: Column) -> Column:
-            return F.coalesce(F.get(f"steps.{field}", index), F.lit(0))
-
-        so_far = F.slice("steps.n_comments", 1, step + 1)
-        n_walks = count_at("n_walks", step)
-        return steps.withColumn("step", F.explode(F.sequence(F.lit(0), last_step))).select(
-            step,
-            n_walks.alias("n_walks"),
-            count_at("n_comments", step).alias("n_comments"),
+        so_far = F.slice("steps.n_comments", 1, F.col("step") + 1)
+        frontier = steps.withColumn("step", F.explode(F.sequence(F.lit(0), last_step))).select(
+            "step",
+            F.get("steps.n_walks", "step").alias("n_walks"),
+            F.get("steps.n_comments", "step").alias("n_comments"),
             F.aggregate(so_far, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_visited"),
-            (count_at("n_walks", F.greatest(step - 1, F.lit(0))) - n_walks).alias("n_stopped"),
         )
+        return frontier.fillna(0)
 
-    def histogram(self) -> DataFrame:
-        """``(depth, n)``: how many walks stopped at each depth, empty depths included."""
-        attempted = self.frontier().where(F.col("step") > 0)
-        return attempted.select(F.col("step").alias("depth"), F.col("n_stopped").alias("n"))
+
+def histogram(depth_counts: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """``(depth, n)`` for every step that was attempted, even if no walk stopped at it."""
+    depth = F.col("stop_depth")
+    # At most max_depth + 1 rows come in.
+    overall = depth_counts.agg(
+        F.max(F.coalesce(depth, F.lit(max_depth))).alias("last"),
+        F.map_from_entries(F.collect_list(F.when(depth > 0, F.struct(depth, "n")))).alias("counts"),
+    )
+    depths = overall.withColumn("depth", F.explode(F.sequence(F.lit(1), "last")))
+    return depths.select("depth", F.try_element_at("counts", "depth").alias("n")).fillna(0)
+
+
+def summary(depth_counts: DataFrame) -> DataFrame:
+    """``n_matches``, ``n_truncated``, ``avg_depth`` and ``max_depth``, overall or per label."""
+    depth, n = F.col("stop_depth"), F.col("n")
+    totals = depth_counts.groupBy(*depth_counts.drop("stop_depth", "n").columns).agg(
+        F.sum(n).alias("n_matches"),
+        F.sum(F.when(depth.isNull(), n)).alias("n_truncated"),
+        (F.sum(depth * n) / F.sum(F.when(depth.isNotNull(), n))).alias("avg_depth"),
+        F.max(depth).alias("max_depth"),
+    )
+    return totals.fillna(0, ["n_matches", "n_truncated"])
 
 
 def depth_by_match_mode(

@@ -82,7 +82,7 @@ UNION_VISITED_SQL = f"WITH RECURSIVE {LINKS}, {WALKS} SELECT DISTINCT name, step
 
 def frontier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After each step: the live walks, the comments they stand on, and all comments visited."""
-    return _walks(spark, tables_dir).frontier().withColumnRenamed("step", "round").drop("n_stopped")
+    return _walks(spark, tables_dir).frontier().withColumnRenamed("step", "round")
 
 
 FRONTIER_COUNTS_SQL = f"""
@@ -96,7 +96,7 @@ WHERE steps.number <= (SELECT coalesce(max(step) + 1, 0) FROM trail) GROUP BY st
 
 def depth_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many walks over the decoded comments stop at each depth."""
-    return _walks(spark, tables_dir).histogram()
+    return walks.histogram(_walks(spark, tables_dir).depth_counts())
 
 
 DEPTH_HISTOGRAM_SQL = f"WITH RECURSIVE {LINKS}, {WALKS} SELECT * FROM histogram"
@@ -104,7 +104,7 @@ DEPTH_HISTOGRAM_SQL = f"WITH RECURSIVE {LINKS}, {WALKS} SELECT * FROM histogram"
 
 def mean_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of keyword comments, and the mean and greatest depth of their walks."""
-    return _walks(spark, tables_dir).summary()
+    return walks.summary(_walks(spark, tables_dir).depth_counts())
 
 
 MEAN_DEPTH_SQL = f"""

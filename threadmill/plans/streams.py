@@ -21,6 +21,7 @@ from threadmill.plans.sql_parts import (
     YEAR,
 )
 from threadmill.plans.training import SAVED_MODEL_SETTINGS
+from threadmill.sizing import shuffling_into, task_count
 from threadmill.sources.scratch import scratch_path, scratch_scope
 from threadmill.sources.tables import ForumTables
 from threadmill.streaming.archive import LiveArchive
@@ -155,8 +156,14 @@ def _feed(
     start: Callable[..., StreamingQuery], *tables: DataFrame, order_by: str = "retrieved_on"
 ) -> None:
     spark = tables[0].sparkSession
+
+    def start_sized(*streams: DataFrame) -> StreamingQuery:
+        # These streams end with the tables, so their state needs no room to grow.
+        with shuffling_into(spark, task_count(*tables)):
+            return start(*streams)
+
     with scratch_scope(spark):
-        backfill(start, {scratch_path(spark, "inbox"): table for table in tables}, order_by)
+        backfill(start_sized, {scratch_path(spark, "inbox"): table for table in tables}, order_by)
 
 
 def _without_text(tables: ForumTables) -> tuple[DataFrame, DataFrame]:

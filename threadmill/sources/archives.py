@@ -1,6 +1,7 @@
 """Archives: dump lines, unchanged, in gzip files under ``column=value`` folders."""
 
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +12,7 @@ from threadmill.sources.filesystem import Location, TemporaryFolder, unique_name
 # Spark's readers skip folders whose names start with an underscore.
 _STAGING = "_staging"
 _UNFINISHED = "_unfinished"
+_PUBLISHING_THREADS = 8
 
 
 class Archive:
@@ -39,17 +41,20 @@ class Archive:
 
     def add(self, lines: DataFrame) -> None:
         """Archive lines in one parallel pass. Folders that are complete stay untouched."""
-        everything = self._folder()
-        complete = set(self._root.complete_folders(everything))
         with self._staging() as staging:
             writer = lines.select(*self._levels, "line").write.partitionBy(*self._levels)
             writer.text(staging.path, compression="gzip")
-            for folder in staging.glob(everything):
-                if folder not in complete:
+
+            def publish(folder: str) -> None:
+                if not self._root.complete_folders(folder):
                     target = self._vacate(folder)
                     (staging / folder).move_to(target)
                     target.mark_complete()
 
+            # Each move is several slow round trips to the file system.
+            with ThreadPoolExecutor(_PUBLISHING_THREADS) as pool:
+                list(pool.map(publish, staging.glob(self._folder())))
+
     def add_single_file(self, lines: DataFrame, file_name: str, **values: object) -> None:
         """Archive lines as the only file of a new folder.
 

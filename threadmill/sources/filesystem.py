@@ -8,18 +8,24 @@ from pyspark.sql import SparkSession
 # Written into a folder last of all; a folder without it was left by a stopped job.
 COMPLETE_MARK = "_COMPLETE"
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class Location:
     """A file or folder behind Hadoop's ``FileSystem``: local, on HDFS or in an object store."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, beside: "Location | None" = None):
         self.spark = spark
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = beside._path_class if beside else getattr(spark._jvm, _PATH_CLASS)
+        self._hadoop_path = self._path_class(path)
+        if beside:
+            self._fs = beside._fs
+        else:
+            self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, child: str) -> "Location":
-        return Location(self.spark, posixpath.join(self.path, child))
+        return Location(self.spark, posixpath.join(self.path, child), beside=self)
 
     def exists(self) -> bool:
         """Whether anything is stored here."""
@@ -61,8 +67,7 @@ class Location:
 
     def concatenate(self, parts: list["Location"]) -> None:
         """Create this file from the bytes of ``parts``, which lie beside it and are used up."""
-        hadoop_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
-        sources = self.spark.sparkContext._gateway.new_array(hadoop_path, len(parts))
+        sources = self.spark.sparkContext._gateway.new_array(self._path_class, len(parts))
         for index, part in enumerate(parts):
             sources[index] = part._hadoop_path
         self._raw_fs().create(self._hadoop_path, False).close()
