@@ -38,7 +38,7 @@ def test_hot_and_null_keys_are_spread_over_tasks(skewed, lookup):
 
 
 def test_pinned_rows_join_like_any_others(skewed, lookup):
-    with Salting.measure(skewed, "key").pinned(skewed) as pinned:
+    with Salting(skewed, "key").pinned() as pinned:
         assert_rows(pinned.join(lookup), skewed.join(lookup, "key").collect())
 
 

@@ -10,7 +10,7 @@ A *link* table has one row per comment: ``name``, ``parent_id`` and any further
 may be null or missing, and may form loops.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.numbers import add_totals
-from threadmill.operators.skew import Salting, lookup_join
+from threadmill.operators.skew import Salting
 from threadmill.sources.scratch import Snapshot, materialize, snapshot
 
 BROADCAST_SPANS_SETTING = "spark.threadmill.maxBroadcastSpans"
@@ -57,7 +57,7 @@ class _Spans:
 
     @cached_property
     def salting(self) -> Salting:
-        return Salting.measure(self.rows, "parent_id")
+        return Salting(self.rows, "parent_id")
 
     def by_start(self) -> DataFrame:
         """The spans keyed by ``parent_id``, ready to be joined onto the rows they continue."""
@@ -65,6 +65,12 @@ class _Spans:
         keyed = self.rows.selectExpr("name AS parent_id", span)
         return F.broadcast(keyed) if self.is_small else keyed
 
+    def join_onto(self, rows: DataFrame, salting: Salting, how: str) -> DataFrame:
+        """Rows with the span ``_up`` that starts at their parent."""
+        if self.is_small:
+            return rows.join(self.by_start(), "parent_id", how)
+        return salting.join(rows, self.by_start(), how)
+
     def reached(self) -> DataFrame:
         """The spans that start where another one ends."""
         targets = self.rows.selectExpr("parent_id AS name")
@@ -73,8 +79,7 @@ class _Spans:
 
     def continued(self, rows: DataFrame, above: "_Spans", how: str) -> DataFrame:
         """Some of these spans, each lengthened by the span ``above`` that starts at its parent."""
-        salting = Salting(("parent_id",)) if above.is_small else self.salting
-        return salting.join(rows, above.by_start(), how).selectExpr(
+        return above.join_onto(rows, self.salting, how).selectExpr(
             "name",
             "if(_up IS NULL, top_name, _up.top_name) AS top_name",
             "if(_up IS NULL, parent_id, _up.parent_id) AS parent_id",
@@ -102,7 +107,8 @@ class ReplyForest:
             # A tree always loses its lowest span, so if nothing is lost only loops are left.
             if longer.n_rows in (0, spans.n_rows):
                 break
-            self._levels.append(spans := longer)
+            spans = longer
+            self._levels.append(spans)
         self._loops = longer
 
     def on_loops(self) -> DataFrame:
@@ -146,26 +152,29 @@ def ancestor_paths(
     grown = [f"{is_open} AS _open", f"inline(if({is_open}, array({here}, {above}), array({here})))"]
 
     closed = []
-    spans = _Spans.single(links)
-    for level in range(max_steps.bit_length()):
-        if level:
-            spans = spans.doubled(spans.reached() if level == 1 else spans.rows)
-        if not spans.n_rows:
-            break
+    for length, spans in _spans_up_to(links, max_steps):
         if spans.is_small:
             joined = paths.join(spans.by_start(), "parent_id", "left")
         else:
             stored = materialize(paths)
             closed.append(stored.where("NOT _open"))
-            paths = stored.where("_open")
-            salting = Salting.measure(paths, "parent_id")
-            if prune and 2**level >= _PRUNE_FROM_LENGTH:
-                paths = prune(paths)
-            joined = salting.join(paths, spans.by_start(), "left")
+            growing = stored.where("_open")
+            wanted = prune(growing) if prune and length >= _PRUNE_FROM_LENGTH else growing
+            joined = spans.join_onto(wanted, Salting(growing, "parent_id"), "left")
         paths = joined.selectExpr(*labels, "seed", *grown)
     return reduce(DataFrame.unionByName, closed, paths).drop("_open")
 
 
+def _spans_up_to(links: Snapshot, max_length: int) -> Iterator[tuple[int, _Spans]]:
+    """Spans of length 1, 2, 4, ... from every comment that has a reply, while there are any."""
+    length, spans = 1, _Spans.single(links)
+    while spans.n_rows and length <= max_length:
+        yield length, spans
+        if 2 * length <= max_length:
+            spans = spans.doubled(spans.reached() if length == 1 else spans.rows)
+        length *= 2
+
+
 def subtree_sums(links: DataFrame, value: str) -> DataFrame:
     """``(name, n_replies, n_descendants, height, total)`` of stored links that are clear of loops.
 
@@ -177,31 +186,52 @@ def subtree_sums(links: DataFrame, value: str) -> DataFrame:
         F.count("*").alias("n"), F.sum(value).alias("total")
     )
     parents = snapshot(links.select("name", "parent_id").join(replies, "name"))
-    levels = [_Spans.single(parents, carry=["n", "total"])]
-    # Every finite chain loses a span when the length doubles, so those that remain never end.
-    while (endless := levels[-1].doubled(levels[-1].rows)).n_rows not in (0, levels[-1].n_rows):
-        levels.append(endless)
+    levels, endless = _all_levels(_Spans.single(parents, carry=["n", "total"]))
 
     sums = [F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("height").alias("height")]
-    parts = parents.rows.selectExpr("name", "n", "total", "1L AS height").limit(0)
+    direct = parents.rows.selectExpr("name", "n", "total", "1L AS height")
+    handed_up = direct.limit(0)
     for spans in reversed(levels):
-        below = parts.groupBy("name").agg(*sums).withColumnRenamed("name", "parent_id")
-        kept_and_handed_up = below.join(spans.by_start(), "parent_id", "left").selectExpr(
-            "stack(2, parent_id, n, total, height, _up.parent_id, n, total, height + _up.depth)"
-        )
-        own = spans.rows.selectExpr("parent_id AS name", "n", "total", "depth + 1 AS height")
-        parts = own.union(kept_and_handed_up).where("name IS NOT NULL")
-    direct = parents.rows.selectExpr("name", "n", "total", "1L AS height", "n AS n_replies")
+        handed_up = _hand_up(handed_up.groupBy("name").agg(*sums), spans)
     below = (
-        direct.unionByName(parts, allowMissingColumns=True)
+        direct.withColumn("n_replies", F.col("n"))
+        .unionByName(handed_up, allowMissingColumns=True)
         .groupBy("name")
         .agg(F.sum("n_replies").alias("n_replies"), *sums)
     )
-    finite = lookup_join(links, endless.by_start(), "parent_id", how="left_anti")
-    return finite.join(below, "name", "left").fillna(0, ["n_replies", "n", "height"]).select(
-        "name",
-        "n_replies",
-        F.col("n").alias("n_descendants"),
-        F.col("height").cast("int"),
-        add_totals(F.col(value), F.col("total")).alias("total"),
+    return (
+        endless.join_onto(links, Salting(links, "parent_id"), "left_anti")
+        .join(below, "name", "left")
+        .fillna(0, ["n_replies", "n", "height"])
+        .select(
+            "name",
+            "n_replies",
+            F.col("n").alias("n_descendants"),
+            F.col("height").cast("int"),
+            add_totals(F.col(value), F.col("total")).alias("total"),
+        )
+    )
+
+
+def _all_levels(spans: _Spans) -> tuple[list[_Spans], _Spans]:
+    """Spans of every length that a finite chain has, and the spans on or below a loop."""
+    levels = [spans]
+    while True:
+        longer = spans.doubled(spans.rows)
+        # Every finite chain loses a span when the length doubles.
+        if longer.n_rows in (0, spans.n_rows):
+            return levels, longer
+        spans = longer
+        levels.append(spans)
+
+
+def _hand_up(received: DataFrame, spans: _Spans) -> DataFrame:
+    """Each comment keeps the sums it received, and sends them and its own one span higher."""
+    own = spans.rows.selectExpr("parent_id AS name", "n", "total", "depth + 1 AS height")
+    kept, sent = "parent_id, n, total, height", "_up.parent_id, n, total, height + _up.depth"
+    passed_on = (
+        received.withColumnRenamed("name", "parent_id")
+        .join(spans.by_start(), "parent_id", "left")
+        .selectExpr(f"stack(2, {kept}, {sent})")
     )
+    return own.union(passed_on).where("name IS NOT NULL")

@@ -37,7 +37,7 @@ def join_both_sides(
     joined = pairs
     for side in (authors, communities):
         (key,) = set(side.columns) & set(pairs.columns)
-        joined = Salting.measure(pairs, key).join(joined, side, how)
+        joined = Salting(pairs, key).join(joined, side, how)
     return joined
 
 

@@ -22,7 +22,7 @@ IMPLICIT_SETTINGS = AlsSettings(rank=8, iterations=8, regularization=0.1, implic
 
 def with_predictions(pairs: DataFrame, model: FactorModel) -> DataFrame:
     """Stored pairs with the model's ``predicted`` rating, null unless it knows both sides."""
-    return _predict(pairs, model.authors, model.communities, model.rank())
+    return _predict(pairs, model.authors, model.stored_communities(), model.rank())
 
 
 def rating_errors(ratings: DataFrame, model: FactorModel) -> DataFrame:
@@ -52,7 +52,7 @@ def rating_errors(ratings: DataFrame, model: FactorModel) -> DataFrame:
 
 def ranking_quality(posts: DataFrame, model: FactorModel, n: int = 10) -> DataFrame:
     """Recall and NDCG of each author's top ``n`` against the known communities they post in."""
-    known = model.communities.select("subreddit")
+    known = model.stored_communities().select("subreddit")
     relevant = lookup_join(materialize(memberships(posts)), known, "subreddit")
     counts = relevant.groupBy("author").agg(F.count("*").alias("n_relevant"))
     listed = best_matches(model.authors.join(counts, "author"), model.communities, n)

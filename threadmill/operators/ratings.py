@@ -11,12 +11,15 @@ from threadmill.functions.numbers import add_totals
 from threadmill.functions.posts import activity_weight, is_comment_name, is_submission_name
 from threadmill.operators.ordering import with_running_total
 from threadmill.operators.skew import Salting
+from threadmill.sizing import is_broadcastable
 from threadmill.sources.scratch import materialize, snapshot
 from threadmill.sources.tables import COMMENTS, SUBMISSIONS
 
 PAIR = ("author", "subreddit")
 RATING_FIELDS = ("name", *PAIR)
 
+_PEELS_PER_REWRITE = 4
+
 
 def is_attributed() -> Column:
     """Whether a row names both its author and its community."""
@@ -87,18 +90,20 @@ def yearly_activity(posts: DataFrame) -> DataFrame:
 def dense_core(ratings: DataFrame, min_pairs: int = 3) -> DataFrame:
     """The most positive ratings in which every author and community has ``min_pairs`` or more.
 
-    Sparse authors and sparse communities are peeled off in turn, until neither side loses a pair.
+    Sparse authors and sparse communities are peeled off in turn, until neither side has any. Late
+    peels remove little, so the pairs are rewritten only now and then.
     """
     core = snapshot(ratings.where(F.col("rating") > 0))
-    saltings = [Salting.measure(core.rows, side) for side in PAIR]
-    n_sound_sides = 0
-    for salting in cycle(saltings):
-        sparse = core.rows.groupBy(*salting.on).count().where(F.col("count") < min_pairs)
-        peeled = snapshot(salting.join(core.rows, sparse, "left_anti"))
-        # Peeling makes its own side sound, but any loss may undermine the other.
-        n_sound_sides = n_sound_sides + 1 if peeled.n_rows == core.n_rows else 1
-        core.folder.discard()
-        core = peeled
-        if n_sound_sides == len(PAIR):
+    remaining, n_peels = core.rows, 0
+    for turn, side in enumerate(cycle(PAIR)):
+        sparse = snapshot(remaining.groupBy(side).count().where(F.col("count") < min_pairs))
+        # The turn before left the other side sound.
+        if turn and not sparse.n_rows:
             break
-    return core.rows.select(*ratings.columns)
+        remaining = Salting(core.rows, side).join(remaining, sparse.rows, "left_anti")
+        n_peels += 1
+        if n_peels == _PEELS_PER_REWRITE or not is_broadcastable(sparse.rows):
+            outdated, core = core, snapshot(remaining)
+            outdated.folder.discard()
+            remaining, n_peels = core.rows, 0
+    return remaining.select(*ratings.columns)

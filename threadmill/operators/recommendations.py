@@ -83,7 +83,7 @@ def posting_plans(requests: DataFrame, model: FactorModel, submissions: DataFram
         "subreddit", "best_hour", F.col("avg_score").alias("hour_avg_score")
     )
     answers = materialize(answer_requests(requests, model))
-    return lookup_join(answers, hours, "subreddit", how="left")
+    return lookup_join(answers, materialize(hours), "subreddit", how="left")
 
 
 def popular_fallback(requests: DataFrame, model: FactorModel, posts: DataFrame) -> DataFrame:

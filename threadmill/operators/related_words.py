@@ -88,7 +88,7 @@ def _weights(counts: DataFrame, key: str, contexts: Snapshot, min_uses: int) ->
     """Stored ``(key, n_uses, context, weight)`` for the contexts that a key has above chance."""
     uses = counts.groupBy(key).agg((F.sum("count") / 2).cast("long").alias("n_uses"))
     frequent = lookup_join(counts, uses.where(F.col("n_uses") >= min_uses), key)
-    joined = Salting.measure(counts, "context").join(frequent, contexts.rows)
+    joined = Salting(counts, "context").join(frequent, contexts.rows)
     by_chance = 2 * F.col("n_uses") * F.col("mass") / contexts.measures["all_mass"]
     weight = F.ln(F.col("count") / by_chance).alias("weight")
     return materialize(joined.select(key, "n_uses", "context", weight).where(F.col("weight") > 0))

@@ -82,7 +82,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     target, arrived = F.col("target").alias("key"), F.sum(F.col("share") * sent).alias("received")
     routes = _routes(edges, nodes.rows)
     state = edges.sparkSession.range(1).selectExpr(f"'{_HUB}' AS key", "0D AS received")
-    with Salting.measure(routes, "key").pinned(routes) as pinned:
+    with Salting(routes, "key").pinned() as pinned:
         for done in range(1, iterations + 1):
             state = pinned.join(state.hint("merge")).groupBy(target).agg(arrived)
             if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:

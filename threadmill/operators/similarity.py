@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from threadmill.functions.numbers import hash_bucket, hash_fraction
 from threadmill.operators.ordering import top_per_group
 from threadmill.operators.ratings import PAIR, memberships
-from threadmill.operators.skew import lookup_join
-from threadmill.sizing import core_count
+from threadmill.operators.skew import Salting, lookup_join
+from threadmill.sizing import core_count, is_broadcastable
 from threadmill.sources.scratch import materialize, snapshot
 
 BLOCK_COMMUNITIES = 2_048
@@ -77,18 +77,19 @@ def nearest_communities(ratings: DataFrame, n: int = 10) -> DataFrame:
 
 def recommend_by_neighbors(ratings: DataFrame, n: int = 10, n_neighbors: int = 20) -> DataFrame:
     """New communities for each author, scored by their similarity to those the author uses."""
-    neighbors = materialize(nearest_communities(ratings, n_neighbors))
-    votes = lookup_join(ratings.where(F.col("rating") > 0), neighbors, "subreddit").select(
-        "author",
-        F.col("neighbor").alias("subreddit"),
-        (F.col("rating") * F.col("similarity")).alias("vote"),
-    )
-    # A community in use joins the votes as a null, and so drops out without another shuffle.
+    nearest = materialize(nearest_communities(ratings, n_neighbors))
+    # Each community also casts a null vote for itself, which rules it out without another join.
+    itself = nearest.where(F.col("position") == 0).select("subreddit", "subreddit", F.lit(None))
+    neighbors = nearest.select("subreddit", "neighbor", "similarity").union(itself)
+    # Shuffling by author first spares the shuffle of the votes, which are many times as large.
+    voters = ratings.repartition("author") if is_broadcastable(neighbors) else ratings
+    vote = F.col("rating") * F.col("similarity")
     scores = (
-        votes.unionByName(ratings.select(*PAIR), allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(F.sum("vote").alias("score"), F.bool_and(F.isnotnull("vote")).alias("is_new"))
-        .where("is_new")
+        Salting(ratings, "subreddit")
+        .join(voters, neighbors)
+        .groupBy("author", F.col("neighbor").alias("subreddit"))
+        .agg(F.sum(vote).alias("score"), F.bool_and(vote.isNotNull()).alias("is_new"))
+        .where(F.col("is_new") & (F.col("score") > 0))
     )
     best_first = [F.round("score", _RANKING_DECIMALS).desc(), "subreddit"]
     best = top_per_group(scores, ["author"], best_first, n)

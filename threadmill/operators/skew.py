@@ -8,23 +8,21 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.numbers import hash_bucket
-from threadmill.sizing import planned_bytes, shuffle_partitions, task_count
+from threadmill.sizing import is_broadcastable, planned_bytes, shuffle_partitions, task_count
 
 # The number of rows from which a join key is split over several tasks.
 HOT_KEY_SETTING = "spark.threadmill.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 200_000
+_DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 # At this size per stored row, a table too small to hold a hot key is not even sampled.
 _LEAST_BYTES_PER_ROW = 8
-# A key that is not among the heaviest thousand holds under 0.1% of the rows.
-_MAX_HOT_KEYS = 1_000
 _SHARDS_PER_PARTITION = 4
 
 
@@ -36,54 +34,31 @@ class PinnedRows:
     join: Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
 class Salting:
-    """How to split the hot values of a table's join key. Other values join as usual."""
+    """Splits the hot values of a stored table's join key; other values join as usual.
 
-    on: tuple[str, ...]
-    hot_keys: DataFrame | None = None
-    key_hash: Column | None = None
+    Hot keys are found in a sample, once, when a join first needs them. The sample decides only
+    where rows go, never which rows join.
+    """
 
-    @classmethod
-    def measure(cls, rows: DataFrame, *on: str) -> "Salting":
-        """Find hot keys in a sample. It decides only where rows go, never which rows join."""
-        spark = rows.sparkSession
-        hot_rows = int(spark.conf.get(HOT_KEY_SETTING, None) or _DEFAULT_HOT_KEY_ROWS)
-        if planned_bytes(rows) < hot_rows * _LEAST_BYTES_PER_ROW:
-            return cls(on)
-        key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
-        threshold = min(_SAMPLED_ROWS_PER_HOT_KEY, hot_rows)
-        hot = (
-            rows.select(key_hash.alias("key"))
-            .sample(threshold / hot_rows, seed=0)
-            .groupBy("key")
-            .agg(F.count("*").alias("n"))
-            .where(F.col("n") > threshold)
-            .orderBy(F.desc("n"))
-            .take(_MAX_HOT_KEYS)
-        )
-        if not hot:
-            return cls(on)
-        all_shards = _SHARDS_PER_PARTITION * shuffle_partitions(spark)
-        all_rows = sum(row.n for row in hot)
-        hot_keys = {
-            "_key_hash": [row.key for row in hot],
-            "_n_shards": [math.ceil(all_shards * row.n / all_rows) for row in hot],
-        }
-        return cls(on, spark.createDataFrame(pa.table(hot_keys)), key_hash)
+    def __init__(self, stored: DataFrame, *on: str):
+        self._stored = stored
+        self._on = list(on)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """The same result as ``rows.join(lookup, on, how)``."""
+        """The result of ``rows.join(lookup, on, how)``, for rows derived from the stored table."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how!r} join would repeat the replicated rows")
+        if is_broadcastable(lookup):
+            return rows.join(lookup, self._on, how)
         return self._join_spread(self._spread(rows), lookup, how)
 
     @contextmanager
-    def pinned(self, rows: DataFrame) -> Iterator["PinnedRows"]:
-        """Partition, sort and cache stored rows once, for a loop that joins them many times."""
+    def pinned(self) -> Iterator[PinnedRows]:
+        """Partition, sort and cache the stored table once, for a loop that joins it many times."""
         placed = (
-            self._spread(rows)
-            .repartition(task_count(rows), *self._join_columns)
+            self._spread(self._stored)
+            .repartition(task_count(self._stored), *self._join_columns)
             .sortWithinPartitions(*self._join_columns)
             .persist()
         )
@@ -92,33 +67,67 @@ class Salting:
         finally:
             placed.unpersist()
 
-    @property
-    def _join_columns(self) -> list[str]:
-        return [*self.on] if self.hot_keys is None else [*self.on, "_shard"]
-
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Put each row into one shard of its key."""
-        if self.hot_keys is None:
+        if self._hot_keys is None:
             return rows
         shard = hash_bucket(F.col("_n_shards"), *rows.columns).cast("long")
         return self._with_n_shards(rows).select(*rows.columns, shard.alias("_shard"))
 
     def _join_spread(self, spread: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Copy each lookup row into every shard of its key, and join shard to shard."""
-        if self.hot_keys is None:
-            return spread.join(lookup, self._join_columns, how)
+        if self._hot_keys is None:
+            return spread.join(lookup, self._on, how)
         shard = F.explode(F.sequence(F.lit(0), F.col("_n_shards") - 1))
         copies = self._with_n_shards(lookup).select(*lookup.columns, shard.alias("_shard"))
         return spread.join(copies, self._join_columns, how).drop("_shard")
 
     def _with_n_shards(self, rows: DataFrame) -> DataFrame:
-        found = rows.join(F.broadcast(self.hot_keys), self.key_hash == F.col("_key_hash"), "left")
+        found = rows.join(F.broadcast(self._hot_keys), self._key_hash == F.col("_hot_key"), "left")
         return found.fillna({"_n_shards": 1})
 
+    @property
+    def _join_columns(self) -> list[str]:
+        return self._on if self._hot_keys is None else [*self._on, "_shard"]
+
+    @cached_property
+    def _key_hash(self) -> Column:
+        """Equal numbers of different types hash differently, so both sides use the stored type."""
+        schema = self._stored.schema
+        return F.xxhash64(*[F.col(name).cast(schema[name].dataType) for name in self._on])
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame | None:
+        """The hash and shard count of each hot key: at most a few rows per shuffle partition."""
+        spark = self._stored.sparkSession
+        hot_rows = int(spark.conf.get(HOT_KEY_SETTING, None) or _DEFAULT_HOT_KEY_ROWS)
+        if planned_bytes(self._stored) < hot_rows * _LEAST_BYTES_PER_ROW:
+            return None
+        threshold = min(_SAMPLED_ROWS_PER_HOT_KEY, hot_rows)
+        all_shards = _SHARDS_PER_PARTITION * shuffle_partitions(spark)
+        # A key that is not among the heaviest all_shards holds less than one shard's worth.
+        hot = (
+            self._stored.select(self._key_hash.alias("key"))
+            .sample(threshold / hot_rows, seed=0)
+            .groupBy("key")
+            .agg(F.count("*").alias("n"))
+            .where(F.col("n") > threshold)
+            .orderBy(F.desc("n"))
+            .take(all_shards)
+        )
+        if not hot:
+            return None
+        all_rows = sum(row.n for row in hot)
+        shards = {
+            "_hot_key": [row.key for row in hot],
+            "_n_shards": [math.ceil(all_shards * row.n / all_rows) for row in hot],
+        }
+        return spark.createDataFrame(pa.table(shards))
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, *on: str, how: str = "inner") -> DataFrame:
     """Join rows, whose keys may be hot, to a table with few rows per key.
 
-    The key columns of ``rows`` are read once more for the sample, so pass a stored table.
+    The key columns of ``rows`` may be read once more for the sample, so pass a stored table.
     """
-    return Salting.measure(rows, *on).join(rows, lookup, how)
+    return Salting(rows, *on).join(rows, lookup, how)

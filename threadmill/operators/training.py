@@ -78,8 +78,8 @@ class TrainingSet:
         authors = self.author_ids.join(author_factors, "author_id", "left").select(
             "author_id", F.coalesce("features", zeros).alias("features")
         )
-        by_author, by_community = (Salting.measure(self.triples.rows, key) for key in _IDS)
-        with by_author.pinned(self.triples.rows) as triples:
+        by_author, by_community = (Salting(self.triples.rows, key) for key in _IDS)
+        with by_author.pinned() as triples:
             for _ in range(settings.iterations):
                 communities = self._refit("subreddit_id", triples.join(authors), authors, settings)
                 rated = by_community.join(triples.rows, communities)
@@ -140,7 +140,7 @@ def continue_training(ratings: DataFrame, saved: FactorModel, settings: AlsSetti
 
 def fold_in(ratings: DataFrame, model: FactorModel, settings: AlsSettings) -> DataFrame:
     """``(author, features, n_ratings)`` for authors the model lacks, fitted to its communities."""
-    newcomers = Salting.measure(ratings, "author").join(ratings, model.authors, "left_anti")
-    rated = Salting.measure(ratings, "subreddit").join(newcomers, model.communities)
+    newcomers = Salting(ratings, "author").join(ratings, model.authors, "left_anti")
+    rated = Salting(ratings, "subreddit").join(newcomers, model.stored_communities())
     equations = normal_equations(rated, "author", settings.rank)
     return solve_equations(equations, settings.rank, settings.regularization).drop("sums")

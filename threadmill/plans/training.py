@@ -41,7 +41,7 @@ def recommend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     explained = join_both_sides(
         result.answers,
         model.authors.select("author", factor.alias("author_factor")),
-        model.communities.select("subreddit", factor.alias("community_factor")),
+        model.stored_communities().select("subreddit", factor.alias("community_factor")),
     )
     answer = ["request_id", "position", "author", "subreddit", "score"]
     return explained.select(*answer, "author_factor", "community_factor")

@@ -1,4 +1,4 @@
-"""Choosing task counts where adaptive execution cannot: for cached tables and stream state."""
+"""Sizes of tables and of the cluster, for the choices that adaptive execution cannot make."""
 
 import math
 import threading
@@ -17,6 +17,11 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast the table by itself, having checked its size."""
+    return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster can run at once."""
     return spark.sparkContext.defaultParallelism

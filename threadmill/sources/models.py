@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from threadmill.concurrency import map_concurrently
 from threadmill.sources.filesystem import Location
+from threadmill.sources.scratch import materialize
 from threadmill.sources.versions import complete_versions, new_version
 
 _PART_SCHEMAS = {
@@ -45,6 +46,10 @@ class FactorModel:
         known = self.community_ids.join(self.community_factors, "subreddit_id")
         return known.select("subreddit", "features")
 
+    def stored_communities(self) -> DataFrame:
+        """:attr:`communities` computed now, so that a join can see whether to broadcast them."""
+        return materialize(self.communities)
+
 
 def save_model(model: FactorModel, path: str) -> FactorModel:
     """Save all four parts as a new version and return the stored copy.
