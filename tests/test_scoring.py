@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.helpers import assert_rows, factor_model, frame, vectors
 from threadmill.operators import scoring
-from threadmill.operators.recommendations import answer_requests, request_status, text_reports
+from threadmill.operators.recommendations import request_lists, request_status, text_reports
 
 BOTH_ROUTES = pytest.mark.parametrize("limit", [1000, 0], ids=["broadcast", "tiled"])
 
@@ -21,6 +21,10 @@ def coarse_vectors(label, count):
 SEEKERS, ITEMS = coarse_vectors("s", 25), coarse_vectors("i", 40)
 
 
+def best_matches(*arguments, **options):
+    return scoring.match_rows(scoring.best_lists(*arguments, **options))
+
+
 @pytest.fixture(autouse=True)
 def small_tiles(monkeypatch):
     monkeypatch.setattr(scoring, "TILE_ROWS", 10)
@@ -31,7 +35,7 @@ def small_tiles(monkeypatch):
 def test_best_matches_with_ties_and_exclusions(spark, limit, n):
     barred = {("s0", item) for item in ITEMS} | {("s1", f"i{k}") for k in range(38)}
     barred |= {("s zero", "i zero"), ("s2", "unknown item"), ("unknown seeker", "i3")}
-    found = scoring.best_matches(
+    found = best_matches(
         vectors(spark, "seeker", SEEKERS),
         vectors(spark, "item", ITEMS),
         n,
@@ -45,7 +49,7 @@ def test_best_matches_with_ties_and_exclusions(spark, limit, n):
 def test_each_seeker_may_want_its_own_number(spark, limit):
     wanted = frame(spark, "seeker string, n int", [("s0", 2), ("s1", 99), ("s2", 0), ("s3", None)])
     seekers = vectors(spark, "seeker", SEEKERS).join(wanted, "seeker")
-    found = scoring.best_matches(
+    found = best_matches(
         seekers, vectors(spark, "item", ITEMS), F.col("n"), max_broadcast_items=limit
     )
     expected = brute_force.best_matches({"s0": SEEKERS["s0"]}, ITEMS, 2)
@@ -57,7 +61,7 @@ def test_each_seeker_may_want_its_own_number(spark, limit):
 @pytest.mark.parametrize(("seekers", "items"), [(SEEKERS, {}), ({}, ITEMS)])
 def test_an_empty_side_gives_no_matches(spark, limit, seekers, items):
     sides = vectors(spark, "seeker", seekers), vectors(spark, "item", items)
-    assert_rows(scoring.best_matches(*sides, 3, max_broadcast_items=limit), [])
+    assert_rows(best_matches(*sides, 3, max_broadcast_items=limit), [])
 
 
 def test_requests_from_lookup_to_report(spark):
@@ -71,9 +75,15 @@ def test_requests_from_lookup_to_report(spark):
         [(1, "ok"), (2, "ok"), (3, "unknown_author"), (4, "no_author"), (5, "bad_n")],
     )
     assert_rows(
-        text_reports(answer_requests(requests, model)).select("request_id", "report"),
+        text_reports(request_lists(requests, model)).select("request_id", "report"),
         [
             (1, "Recommendations for /u/ann:\n0: /r/cats\n1: /r/dogs\n"),
             (2, "Recommendations for /u/zoë:\n0: /r/fish\n1: /r/dogs\n2: /r/cats\n"),
         ],
     )
+
+
+def test_a_model_without_communities_reports_only_the_header(spark):
+    requests = frame(spark, "author string, n int", [("ann", 3)])
+    lists = request_lists(requests, factor_model(spark, {"ann": [1.0]}, {}))
+    assert_rows(text_reports(lists), [("ann", 3, "Recommendations for /u/ann:\n")])

@@ -3,16 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The report layout: a header that names the author, then one numbered line per community.
-_HEADER_FORMAT = "Recommendations for /u/%s:"
-_ENTRY_FORMAT = "%d: /r/%s"
-
 
 def report_header(author: Column) -> Column:
     """The first line of an author's report, without a line end."""
-    return F.format_string(_HEADER_FORMAT, author)
+    return F.concat(F.lit("Recommendations for /u/"), author, F.lit(":"))
 
 
 def report_entry(position: Column, subreddit: Column) -> Column:
-    """The line for one recommended community, without a line end."""
-    return F.format_string(_ENTRY_FORMAT, position, subreddit)
+    """The numbered line for one recommended community, without a line end."""
+    return F.concat(position.cast("string"), F.lit(": /r/"), subreddit)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.decoding import decode_lines
 from threadmill.operators.ratings import RATING_FIELDS, is_attributed, pair_totals
-from threadmill.operators.recommendations import answer_requests, text_reports
+from threadmill.operators.recommendations import request_lists, text_reports
+from threadmill.operators.scoring import match_rows
 from threadmill.operators.training import AlsSettings, train_model
 from threadmill.sources.dumps import Paths, read_dump
 from threadmill.sources.filesystem import Location
 from threadmill.sources.models import FactorModel, load_model, save_model
 from threadmill.sources.results import write_result
-from threadmill.sources.scratch import scratch_scope, snapshot
+from threadmill.sources.scratch import materialize, scratch_scope, snapshot
 from threadmill.sources.versions import new_version
 
 log = logging.getLogger(__name__)
@@ -85,10 +86,11 @@ def write_recommendations(
         return decode_lines(lines, RATING_FIELDS)
 
     source = load_or_train(spark, f"{output_path}/model", read_posts, settings, retrain)
-    with new_version(Location(spark, f"{output_path}/recommendations")) as folder:
-        with scratch_scope(spark):
-            answers = write_result(answer_requests(requests, source.model), f"{folder}/answers")
-        text_reports(answers).select("report").write.text(f"{folder}/reports")
+    runs = Location(spark, f"{output_path}/recommendations")
+    with scratch_scope(spark), new_version(runs) as folder:
+        lists = materialize(request_lists(requests, source.model))
+        answers = write_result(match_rows(lists), f"{folder}/answers")
+        text_reports(lists).select("report").write.text(f"{folder}/reports")
     log.info("wrote the recommendations to %s", folder)
     return RecommendationResult(answers, folder, source)
 
@@ -101,7 +103,7 @@ def write_reports(requests: DataFrame, model: FactorModel, output_path: str) ->
     """
     Location(requests.sparkSession, output_path).require_absent()
     with scratch_scope(requests.sparkSession):
-        reports = text_reports(answer_requests(requests, model))
+        reports = text_reports(request_lists(requests, model))
         stored = write_result(reports, f"{output_path}/by_request", "json")
     stored.select("report").write.text(f"{output_path}/text")
     return stored

@@ -11,8 +11,7 @@ from threadmill.functions.vectors import dot
 from threadmill.operators.dictionaries import join_both_sides
 from threadmill.operators.ratings import PAIR, activity_ratings, memberships
 from threadmill.operators.recommendations import top_communities
-from threadmill.operators.scoring import best_matches
-from threadmill.operators.skew import lookup_join
+from threadmill.operators.scoring import best_lists, match_rows
 from threadmill.operators.training import AlsSettings, TrainingSet, train_model
 from threadmill.sources.models import FactorModel
 from threadmill.sources.scratch import materialize, snapshot
@@ -52,22 +51,21 @@ def rating_errors(ratings: DataFrame, model: FactorModel) -> DataFrame:
 
 def ranking_quality(posts: DataFrame, model: FactorModel, n: int = 10) -> DataFrame:
     """Recall and NDCG of each author's top ``n`` against the known communities they post in."""
-    known = model.stored_communities().select("subreddit")
-    relevant = lookup_join(materialize(memberships(posts)), known, "subreddit")
-    counts = relevant.groupBy("author").agg(F.count("*").alias("n_relevant"))
-    listed = best_matches(model.authors.join(counts, "author"), model.communities, n)
-    judged = listed.join(relevant.withColumn("is_hit", F.lit(True)), list(PAIR), "left")
-
-    def gain(position: Column) -> Column:
-        return 1 / F.log2(position + 2)
-
-    best_positions = F.sequence(F.lit(0), F.least("n_relevant", F.lit(n)) - 1)
-    ideal = F.aggregate(best_positions, F.lit(0.0), lambda total, position: total + gain(position))
-    gained = F.sum(F.when(F.col("is_hit"), gain(F.col("position"))).otherwise(0.0))
-    return judged.groupBy("author", "n_relevant").agg(
-        F.count("is_hit").alias("n_hits"),
-        (F.count("is_hit") / F.col("n_relevant")).alias("recall"),
-        (gained / ideal).alias("ndcg"),
+    communities = model.stored_communities()
+    lists = best_lists(model.authors, communities, n).selectExpr("author", "matches.subreddit top")
+    relevant = join_both_sides(materialize(memberships(posts)), lists, communities.drop("features"))
+
+    def gain(place: Column) -> Column:
+        return F.when(place > 0, 1 / F.log2(place + 1)).otherwise(0.0)
+
+    place, n_relevant = F.array_position("top", F.col("subreddit")), F.count("*")
+    best_places = F.sequence(F.lit(1), F.least(n_relevant, F.lit(n)))
+    ideal = F.aggregate(best_places, F.lit(0.0), lambda total, place: total + gain(place))
+    return relevant.groupBy("author").agg(
+        n_relevant.alias("n_relevant"),
+        F.count_if(place > 0).alias("n_hits"),
+        (F.count_if(place > 0) / n_relevant).alias("recall"),
+        (F.sum(gain(place)) / ideal).alias("ndcg"),
     )
 
 
@@ -98,7 +96,7 @@ def backtest_implicit(
     is_past = F.col("created_utc") < cutoff_utc
     past = materialize(activity_ratings(posts.where(is_past)).where(F.col("rating") > 0))
     model = train_model(past, settings)
-    suggested = best_matches(model.authors, model.communities, n, exclude=past.select(*PAIR))
+    suggested = match_rows(best_lists(model.authors, model.communities, n, past.select(*PAIR)))
     joined = memberships(posts.where(~is_past)).withColumn("joined_later", F.lit(True))
     checked = suggested.join(joined, list(PAIR), "left").fillna({"joined_later": False})
     return checked.select(*suggested.columns, "joined_later")

@@ -4,13 +4,13 @@ A request has an ``author``, the number ``n`` of communities wanted, and whateve
 requests apart. Authors are looked up exactly as typed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.labels import report_entry, report_header
 from threadmill.operators.ordering import with_position
 from threadmill.operators.ratings import memberships
-from threadmill.operators.scoring import best_matches
+from threadmill.operators.scoring import best_lists, match_rows
 from threadmill.operators.skew import lookup_join
 from threadmill.operators.timing import best_hours
 from threadmill.operators.vector_search import CellSearch, ExactSearch
@@ -21,20 +21,21 @@ from threadmill.sources.scratch import materialize, snapshot
 def top_communities(model: FactorModel, n: int = 10, approximate: bool = False) -> DataFrame:
     """``(author, position, subreddit, score)`` for every known author, used communities too."""
     search = CellSearch if approximate else ExactSearch
-    return best_matches(model.authors, model.communities, n, search=search)
+    return match_rows(best_lists(model.authors, model.communities, n, search=search))
 
 
 def unseen_communities(model: FactorModel, posts: DataFrame, n: int = 10) -> DataFrame:
     """Like :func:`top_communities`, among the communities in which the author has no post."""
-    return best_matches(model.authors, model.communities, n, exclude=memberships(posts))
+    return match_rows(best_lists(model.authors, model.communities, n, exclude=memberships(posts)))
 
 
 def likely_members(model: FactorModel, posts: DataFrame, n: int = 20) -> DataFrame:
     """``(subreddit, position, author, score)``: the best authors who have not posted there yet."""
     # Here the authors are the catalog, and they grow with the data.
-    return best_matches(
+    lists = best_lists(
         model.communities, model.authors, n, exclude=memberships(posts), max_broadcast_items=0
     )
+    return match_rows(lists)
 
 
 def with_author_id(requests: DataFrame, model: FactorModel, how: str = "inner") -> DataFrame:
@@ -57,24 +58,22 @@ def request_status(requests: DataFrame, model: FactorModel) -> DataFrame:
     return resolved.select(*requests.columns, "author_id", status.alias("status"))
 
 
-def answer_requests(requests: DataFrame, model: FactorModel) -> DataFrame:
-    """Each answerable request's columns with ``position``, ``subreddit`` and ``score``."""
+def request_lists(requests: DataFrame, model: FactorModel) -> DataFrame:
+    """Each answerable request with its ``matches``: communities and their scores, best first."""
     known = lookup_join(requests, model.authors, "author").select(*requests.columns, "features")
-    return best_matches(known, model.communities, F.col("n"))
+    return best_lists(known, model.communities, F.col("n"))
 
 
-def joined_in_order(answers: DataFrame, text: Column, separator: str, name: str) -> DataFrame:
-    """One row per request of :func:`answer_requests`, with a text per community joined up."""
-    request = answers.drop("position", "subreddit", "score").columns
-    entries = F.sort_array(F.collect_list(F.struct("position", text.alias("text"))))
-    return answers.groupBy(*request).agg(F.array_join(entries["text"], separator).alias(name))
+def answer_requests(requests: DataFrame, model: FactorModel) -> DataFrame:
+    """:func:`request_lists` as one row per ``position``, with ``subreddit`` and ``score``."""
+    return match_rows(request_lists(requests, model))
 
 
-def text_reports(answers: DataFrame) -> DataFrame:
-    """One plain-text ``report`` per answered request; every line ends in a line feed."""
-    entry = report_entry(F.col("position"), F.col("subreddit"))
-    report = F.concat_ws("\n", report_header(F.col("author")), "report", F.lit(""))
-    return joined_in_order(answers, entry, "\n", "report").withColumn("report", report)
+def text_reports(lists: DataFrame) -> DataFrame:
+    """:func:`request_lists` as a plain-text ``report`` each; every line ends in a line feed."""
+    entries = F.transform("matches.subreddit", lambda name, position: report_entry(position, name))
+    report = F.concat_ws("\n", report_header(F.col("author")), entries, F.lit(""))
+    return lists.withColumn("report", report).drop("matches")
 
 
 def posting_plans(requests: DataFrame, model: FactorModel, submissions: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ winners, and those are merged.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,22 +15,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from threadmill.functions.numbers import hash_bucket
 from threadmill.operators.ordering import top_per_group
 from threadmill.operators.skew import lookup_join
 from threadmill.operators.vector_search import ExactSearch, as_matrix
-from threadmill.sizing import core_count
+from threadmill.sizing import core_count, task_count
 from threadmill.sources.scratch import materialize, snapshot
 
 MAX_BROADCAST_ITEMS = 100_000
 TILE_ROWS = 50_000
 
-_INPUT_ONLY = ("features", "_n", "_excluded", "_group", "_part")
 
-
-def best_matches(
+def best_lists(
     seekers: DataFrame,
     catalog: DataFrame,
     n: int | Column,
@@ -43,46 +42,77 @@ def best_matches(
     has a name column and ``features``. ``exclude`` lists distinct pairs of seeker columns and
     item name that are passed over without using up a place.
 
-    The result has the seeker's other columns, ``position`` from 0, the item's name and ``score``.
-    Equal scores are ordered by name.
+    In the result, ``matches`` replaces the features: an array of each item's name and ``score``,
+    best first, with equal scores ordered by name. Seekers who want less than one have no row.
     """
     (item,) = catalog.drop("features").columns
-    schema = StructType([*seekers.drop("features").schema.toNullable()])
-    schema.add("position", "integer").add(catalog.schema.toNullable()[item]).add("score", "double")
+    match = catalog.select(item).schema.toNullable().add("score", "double")
+    schema = seekers.drop("features").schema.toNullable().add("matches", ArrayType(match))
+    ranker = _Ranker(item, search, schema)
     asking = seekers.withColumn("_n", F.lit(n).cast("long")).where(F.col("_n") > 0)
+
     head = catalog.limit(max_broadcast_items + 1).toArrow()
+    if not head.num_rows:
+        return asking.withColumn("matches", F.array()).to(schema)
     if head.num_rows <= max_broadcast_items:
-        return _match_broadcast(asking, head, item, exclude, search, schema)
-    partial = _match_tiles(asking, catalog, item, exclude, search, schema)
-    return top_per_group(partial, seekers.drop("features").columns, [F.desc("score"), item], n)
-
-
-def _match_broadcast(
-    seekers: DataFrame,
-    catalog: pa.Table,
-    item: str,
-    exclude: DataFrame | None,
-    search: type[ExactSearch],
-    schema: StructType,
+        return _rank_against_broadcast(asking, head, exclude, ranker)
+    partial_lists = _rank_in_tiles(asking, catalog, exclude, ranker)
+    return _merge_lists(partial_lists, item, n)
+
+
+def match_rows(lists: DataFrame) -> DataFrame:
+    """One row per match: the seeker's columns, ``position`` from 0, the item and its ``score``."""
+    seeker = lists.drop("matches").columns
+    numbered = lists.select(*seeker, F.posexplode("matches").alias("position", "match"))
+    return numbered.select(*seeker, "position", "match.*")
+
+
+@dataclass(frozen=True)
+class _Ranker:
+    """What a task does with its seekers and its catalog, or part of one."""
+
+    item: str
+    search: type[ExactSearch]
+    schema: StructType
+
+    def rank(self, batches: Iterable[pa.RecordBatch], items: pa.Table) -> Iterator[pa.RecordBatch]:
+        items = items.sort_by(self.item)
+        names, index = items[self.item].combine_chunks(), self.search(as_matrix(items["features"]))
+        for whole in batches:
+            for start in range(0, whole.num_rows, index.batch_rows):
+                batch = whole.slice(start, index.batch_rows)
+                seeker, item, score = _winners(batch, names, index)
+                winners = pa.record_batch({self.item: names.take(item), "score": score})
+                bounds = np.searchsorted(seeker, np.arange(batch.num_rows + 1))
+                matches = pa.ListArray.from_arrays(bounds, winners.to_struct_array())
+                yield batch.append_column("matches", matches).select(self.schema.names)
+
+    def rank_tile(self, seekers: pa.Table, items: pa.Table) -> pa.Table:
+        if not (seekers.num_rows and items.num_rows):
+            return to_arrow_schema(self.schema).empty_table()
+        return pa.Table.from_batches(self.rank(seekers.to_batches(), items))
+
+
+def _rank_against_broadcast(
+    seekers: DataFrame, catalog: pa.Table, exclude: DataFrame | None, ranker: _Ranker
 ) -> DataFrame:
-    shared = seekers.sparkSession.sparkContext.broadcast(catalog)
+    spark, item = seekers.sparkSession, ranker.item
+    # Scoring a row costs far more than reading it, so splits by size would be too coarse.
+    n_tasks = task_count(seekers)
     if exclude is not None:
         # Keeping only items of the catalog bounds every seeker's list by its checked size.
-        names = seekers.sparkSession.createDataFrame(catalog.select([item]))
+        names = spark.createDataFrame(catalog.select([item]))
         seekers = _with_excluded(seekers, exclude.join(F.broadcast(names), item), item)
-    # Scoring a row costs far more than reading it, so file splits would be too coarse.
-    evened = seekers.hint("rebalance")
-    return evened.mapInArrow(lambda batches: _rank(batches, shared.value, item, search), schema)
+    shared = spark.sparkContext.broadcast(catalog)
+    return seekers.repartition(n_tasks).mapInArrow(
+        lambda batches: ranker.rank(batches, shared.value), ranker.schema
+    )
 
 
-def _match_tiles(
-    seekers: DataFrame,
-    catalog: DataFrame,
-    item: str,
-    exclude: DataFrame | None,
-    search: type[ExactSearch],
-    schema: StructType,
+def _rank_in_tiles(
+    seekers: DataFrame, catalog: DataFrame, exclude: DataFrame | None, ranker: _Ranker
 ) -> DataFrame:
+    """One list per seeker and part of the catalog. A task holds one group and one part."""
     stored_seekers, stored_items = snapshot(seekers), snapshot(catalog)
     n_groups = max(1, math.ceil(stored_seekers.n_rows / TILE_ROWS))
     n_tasks = min(core_count(seekers.sparkSession), stored_items.n_rows)
@@ -91,67 +121,48 @@ def _match_tiles(
     def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    group, part = hash_bucket(n_groups, *seekers.columns), hash_bucket(n_parts, item)
+    group, part = hash_bucket(n_groups, *seekers.columns), hash_bucket(n_parts, ranker.item)
     left = stored_seekers.rows.withColumns({"_group": group, "_part": each_of(n_parts)})
     right = stored_items.rows.withColumns({"_group": each_of(n_groups), "_part": part})
     if exclude is not None:
         # Keeping only items of the catalog bounds every list by the size of a part.
-        listed = lookup_join(materialize(exclude), stored_items.rows, item, how="left_semi")
-        left = _with_excluded(left, listed.withColumn("_part", part), item)
-    nothing = to_arrow_schema(schema).empty_table()
+        listed = lookup_join(materialize(exclude), stored_items.rows, ranker.item, how="left_semi")
+        left = _with_excluded(left, listed.withColumn("_part", part), ranker.item)
+    tiles = left.groupBy("_group", "_part").cogroup(right.groupBy("_group", "_part"))
+    return tiles.applyInArrow(lambda asking, items: ranker.rank_tile(asking, items), ranker.schema)
 
-    def rank_tile(tile_seekers: pa.Table, tile_items: pa.Table) -> pa.Table:
-        batches = list(_rank(iter(tile_seekers.to_batches()), tile_items, item, search))
-        return pa.Table.from_batches(batches) if batches else nothing
 
-    tiles = left.groupBy("_group", "_part").cogroup(right.groupBy("_group", "_part"))
-    return tiles.applyInArrow(rank_tile, schema)
+def _merge_lists(partial_lists: DataFrame, item: str, n: int | Column) -> DataFrame:
+    seeker = partial_lists.drop("matches").columns
+    candidates = partial_lists.select(*seeker, F.inline_outer("matches"))
+    best = top_per_group(candidates, seeker, [F.desc("score"), item], n)
+    match = F.struct(item, "score").alias("match")
+    entry = F.when(F.isnotnull("score"), F.struct("position", match))
+    return best.groupBy(*seeker).agg(F.sort_array(F.collect_list(entry))["match"].alias("matches"))
 
 
 def _with_excluded(seekers: DataFrame, exclude: DataFrame, item: str) -> DataFrame:
     key = exclude.drop(item).columns
     lists = exclude.groupBy(*key).agg(F.collect_list(item).alias("_excluded"))
-    return seekers.join(lists, key, "left").select(*seekers.columns, "_excluded")
-
-
-def _rank(
-    batches: Iterator[pa.RecordBatch], catalog: pa.Table, item: str, search: type[ExactSearch]
-) -> Iterator[pa.RecordBatch]:
-    if not catalog.num_rows:
-        return
-    catalog = catalog.sort_by(item)
-    names = catalog[item].combine_chunks()
-    index = search(as_matrix(catalog["features"]))
-    for whole in batches:
-        for start in range(0, whole.num_rows, index.batch_rows):
-            batch = whole.slice(start, index.batch_rows)
-            seeker, position, chosen, score = _winners(batch, names, index)
-            labels = batch.select([name for name in batch.column_names if name not in _INPUT_ONLY])
-            yield pa.RecordBatch.from_arrays(
-                [*labels.take(seeker).columns, position, names.take(chosen), score],
-                [*labels.column_names, "position", item, "score"],
-            )
+    return seekers.join(lists, key, "left")
 
 
 def _winners(batch: pa.RecordBatch, names: pa.Array, index: ExactSearch) -> tuple[np.ndarray, ...]:
-    """Seeker index, position, item index and score of each winning pair."""
+    """Seeker index, item index and score of the winning pairs, by seeker and then best first."""
     vectors, n = as_matrix(batch["features"]), np.asarray(batch["_n"])
-    barred_seeker = barred_item = np.empty(0, dtype=np.int64)
+    n_barred, barred_item = np.zeros_like(n), np.empty(0, dtype=n.dtype)
     if "_excluded" in batch.column_names:
         n_barred = np.asarray(pc.list_value_length(batch["_excluded"]).fill_null(0))
-        found = pc.index_in(pc.list_flatten(batch["_excluded"]), value_set=names)
-        barred_seeker = np.repeat(np.arange(len(n)), n_barred)[np.asarray(found.is_valid())]
-        barred_item = np.asarray(found.drop_null())
-    wanted = np.minimum(n + np.bincount(barred_seeker, minlength=len(n)), len(names))
+        barred_item = np.asarray(pc.index_in(pc.list_flatten(batch["_excluded"]), value_set=names))
+    barred = np.repeat(np.arange(len(n)), n_barred) * len(names) + barred_item
 
-    seeker, item = index.shortlist(vectors, wanted)
-    allowed = ~np.isin(seeker * len(names) + item, barred_seeker * len(names) + barred_item)
+    seeker, item = index.shortlist(vectors, np.minimum(n + n_barred, len(names)))
+    allowed = ~np.isin(seeker * len(names) + item, barred)
     seeker, item = seeker[allowed], item[allowed]
     # A matrix product may sum in any order. Summing again in a fixed one keeps ties exact.
     score = sum((vectors[seeker] * index.items[item]).T, np.zeros(len(seeker)))
 
     order = np.lexsort((item, -score, seeker))
     seeker, item, score = seeker[order], item[order], score[order]
-    position = (np.arange(len(seeker)) - np.searchsorted(seeker, seeker)).astype(np.int32)
-    keep = position < n[seeker]
-    return seeker[keep], position[keep], item[keep], score[keep]
+    keep = np.arange(len(seeker)) - np.searchsorted(seeker, seeker) < n[seeker]
+    return seeker[keep], item[keep], score[keep]

@@ -11,7 +11,7 @@ from threadmill.functions.numbers import hash_bucket, hash_fraction
 from threadmill.operators.ordering import top_per_group
 from threadmill.operators.ratings import PAIR, memberships
 from threadmill.operators.skew import Salting, lookup_join
-from threadmill.sizing import core_count, is_broadcastable
+from threadmill.sizing import core_count, is_broadcastable, shuffle_partitions
 from threadmill.sources.scratch import materialize, snapshot
 
 BLOCK_COMMUNITIES = 2_048
@@ -50,13 +50,15 @@ def shared_authors(ratings: DataFrame, block_size: int = BLOCK_COMMUNITIES) -> D
     else:
         active_blocks = blocked.select("author", F.col("block").alias("partner")).distinct()
         routed = lookup_join(blocked, active_blocks, "author")
-    tile = {
-        "shard": hash_bucket(n_shards, "author"),
-        "low": F.least("block", "partner"),
-        "high": F.greatest("block", "partner"),
-    }
+    shard = hash_bucket(n_shards, "author")
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    # Tiles are few and heavy, so they are dealt out in turn; hashing would pile some up.
+    n_tasks = min(n_shards * n_blocks**2, shuffle_partitions(ratings.sparkSession))
+    task = (shard + hash_bucket(n_tasks, low, high)) % n_tasks
+    tile = {"task": task, "shard": shard, "low": low, "high": high}
     products = (
         routed.withColumns(tile)
+        .repartitionById(n_tasks, "task")
         .groupBy(*tile)
         .applyInArrow(_multiply_tile, _PRODUCT_SCHEMA)
         .groupBy("subreddit", "neighbor")

@@ -8,7 +8,7 @@ from threadmill.jobs.recommender import write_reports
 from threadmill.operators import recommendations, similarity
 from threadmill.operators.dictionaries import decode
 from threadmill.operators.ratings import stored_ratings
-from threadmill.operators.scoring import best_matches
+from threadmill.operators.scoring import best_lists, match_rows
 from threadmill.plans.sql_parts import BEST_HOURS, POSTS, RANKED, RATINGS, SCORES
 from threadmill.sources.results import write_result
 from threadmill.sources.scratch import materialize, scratch_path
@@ -67,7 +67,7 @@ LEFT JOIN saved_author_ids USING (author) LEFT JOIN saved_author_factors USING (
 def decode_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each author's top ten, chosen by id alone and then turned back into names."""
     model = ForumTables(spark, tables_dir).model
-    by_id = materialize(best_matches(model.author_factors, model.community_factors, 10))
+    by_id = materialize(match_rows(best_lists(model.author_factors, model.community_factors, 10)))
     return decode(by_id, model.author_ids, model.community_ids)
 
 

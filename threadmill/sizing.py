@@ -5,6 +5,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -14,7 +15,13 @@ _settings_lock = threading.RLock()
 
 def planned_bytes(rows: DataFrame) -> int:
     """The size that the planner assumes, which for a stored table follows from its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _bytes_of(rows._jdf.queryExecution().optimizedPlan())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are computed from, which joins do not inflate."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_bytes_of(inputs.apply(index)) for index in range(inputs.size()))
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
@@ -35,7 +42,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def task_count(*tables: DataFrame) -> int:
     """The session's shuffle partitions, or fewer if the tables are too small to fill them."""
     spark = tables[0].sparkSession
-    needed = math.ceil(sum(map(planned_bytes, tables)) / _STORED_BYTES_PER_TASK)
+    needed = math.ceil(sum(map(input_bytes, tables)) / _STORED_BYTES_PER_TASK)
     return min(shuffle_partitions(spark), max(needed, core_count(spark)))
 
 
@@ -49,3 +56,7 @@ def shuffling_into(spark: SparkSession, n_partitions: int) -> Iterator[None]:
             yield
         finally:
             spark.conf.set(_SHUFFLE_PARTITIONS, previous)
+
+
+def _bytes_of(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -1,5 +1,9 @@
 """Things that happen once, appended to a table as they are noticed."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +42,7 @@ class KeywordAlerts(_LiveEvents):
     def start(self, comments: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of decoded comments. Only the keys of alerts are kept as state."""
         hits = self._lists.single_line_hits(comments.select("name", "retrieved_on", "body"))
-        return self._append(hits.drop("word").dropDuplicates(["list_name", "name"]), interval)
+        return self._append(_first_seen(hits.drop("word"), "list_name", "name"), interval)
 
 
 class FirstHourReplies(_LiveEvents):
@@ -56,12 +60,12 @@ class FirstHourReplies(_LiveEvents):
         """Follow both streams. Either side of a pair may arrive first, by any margin."""
         created, started = F.col("created_utc"), F.col("started_utc")
         own_slot = self._first_slot(created) + hash_bucket(self.SHARDS_PER_HOUR, "name")
-        replies = comments.select("link_id", "name", created).dropna().dropDuplicates()
+        replies = _first_seen(comments.select("link_id", "name", created).dropna())
         # A submission waits in all slots of its own hour and of the next.
         first_slot = self._first_slot(started)
         open_slots = F.explode(F.sequence(first_slot, first_slot + 2 * self.SHARDS_PER_HOUR - 1))
         starts = submissions.select("name", created).toDF("link_id", "started_utc")
-        waiting = starts.dropna().dropDuplicates().withColumn("slot", open_slots)
+        waiting = _first_seen(starts.dropna()).withColumn("slot", open_slots)
         pairs = (
             replies.withColumn("slot", own_slot)
             .join(waiting, ["link_id", "slot"])
@@ -72,3 +76,20 @@ class FirstHourReplies(_LiveEvents):
 
     def _first_slot(self, epoch: Column) -> Column:
         return floor_div(epoch, SECONDS_PER_HOUR) * self.SHARDS_PER_HOUR
+
+
+def _first_seen(stream: DataFrame, *key: str) -> DataFrame:
+    """One row per key, by default the whole row, over the life of the stream.
+
+    On a stream, ``dropDuplicates`` shuffles every copy of a key to one task. So copies are first
+    thinned out within each Arrow batch, where they are read.
+    """
+    columns = list(key or stream.columns)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(columns, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(columns)

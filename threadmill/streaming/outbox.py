@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadmill.operators.recommendations import answer_requests, joined_in_order, request_status
+from threadmill.operators.recommendations import request_lists, request_status
 from threadmill.sources.models import FactorModel
 from threadmill.sources.scratch import materialize
 from threadmill.sources.tables import SCHEMAS
@@ -44,6 +44,6 @@ class RequestOutbox:
         judged = materialize(request_status(requests, self._model).withColumn("status", status))
         asked = judged.where(is_ok).select(*_CONTENT).distinct()
         unanswered = materialize(asked.join(self.read(), _CONTENT, "left_anti"))
-        answers = answer_requests(unanswered, self._model)
-        messages = joined_in_order(answers, F.col("subreddit"), ",", "communities")
+        names = F.array_join("matches.subreddit", ",").alias("communities")
+        messages = request_lists(unanswered, self._model).select(*_CONTENT, names)
         return {"outbox": messages, "set_aside": judged.where(~is_ok)}
