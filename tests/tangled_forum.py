@@ -125,7 +125,7 @@ def _lines(rng, posts):
             if (value := record.get(field)) is not None:
                 record[field] = rng.choice([*[value, str(value)] * 4, value + 0.5, "n/a", True])
         records.append(record | {"media": {"name": "inner", "score": 3, "created_utc": 5}})
-    files = ["2006-01.jsonl", "2006-02.jsonl", "late [1] 50%.jsonl", "7"]
+    files = ["2006-01.jsonl", "2006-02.jsonl", "late [1] {50%}.jsonl ", "007", ""]
     return [(index, rng.choice(files), as_line(record)) for index, record in enumerate(records)]
 
 

@@ -62,6 +62,12 @@ def test_two_mixed_sizes_are_fitted_exactly(spark):
     assert_rows(fit, [(1, 2, 1, 0.5, 0.0, slope), (2, 4, 3, 0.75, 0.0, slope)])
 
 
+def test_the_fit_converges_on_lopsided_counts(spark):
+    patterns = [*"xxx...", *[".."] * 45, "x...", *["....."] * 5]
+    fit = odds_by_thread_size(threads(spark, *patterns), ["x"]).select("intercept", "slope")
+    assert_rows(fit.distinct(), [(-0.68063718, -3.46740099)], tolerance=1e-8)
+
+
 @pytest.mark.parametrize("patterns", [("x", "."), (".", ".."), (".", "..", ".x", "..x")])
 def test_there_is_no_fit_when_size_separates_the_outcomes(spark, patterns):
     fit = odds_by_thread_size(threads(spark, *patterns), ["x"])

@@ -3,11 +3,11 @@
 A thread is the comments whose latest fetches share a ``link_id``.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadmill.functions.keywords import DEFAULT_KEYWORDS
@@ -17,6 +17,9 @@ from threadmill.operators.ordering import with_running_total
 from threadmill.operators.skew import lookup_join
 from threadmill.sources.scratch import materialize, snapshot
 
+_MAX_NEWTON_STEPS = 200
+_TOLERANCE = 1e-8
+
 
 def thread_firsts(comments: DataFrame, words: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Per thread: ``n_comments``, ``n_matches``, its ``first`` match and ``first_position``.
@@ -130,18 +133,40 @@ def odds_by_thread_size(comments: DataFrame, words: Sequence[str] = DEFAULT_KEYW
     )
 
 
-def _fit_log_odds(sizes: DataFrame) -> tuple[float, float]:
-    """Threads of one size enter as a single weighted row, which leaves the likelihood as it is."""
-    observations = sizes.select(
-        array_to_vector(F.array(F.ln("size"))).alias("features"),
-        (F.col("n_with_match") / F.col("n_threads")).alias("label"),
-        "n_threads",
-    )
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="n_threads", maxIter=100, tol=1e-10
-    )
-    model = regression.fit(observations)
-    return model.intercept, float(model.coefficients[0])
+def _fit_log_odds(sizes: DataFrame) -> list[float]:
+    """Intercept and slope by Newton's method, halving any step that overshoots.
+
+    A few huge threads can send undamped steps, such as those of Spark's binomial regression,
+    astray, and its line-search solver stops at about seven digits.
+    """
+    fit, step, least_loss = np.zeros(2), np.zeros(2), math.inf
+    for _ in range(_MAX_NEWTON_STEPS):
+        loss, gradient, curvature = _log_loss(sizes, *(fit + step).tolist())
+        if loss > least_loss * (1 + _TOLERANCE):
+            step /= 2
+            continue
+        fit, least_loss = fit + step, loss
+        step = np.linalg.solve(curvature, gradient)
+        if np.abs(step).max() < _TOLERANCE:
+            return (fit + step).tolist()
+    raise ArithmeticError("the logistic fit did not converge")
+
+
+def _log_loss(sizes: DataFrame, intercept: float, slope: float) -> Row:
+    """The loss over all threads, its descending gradient and its matrix of second derivatives."""
+    inputs = [F.lit(1.0), F.ln("size")]
+    log_odds = intercept + slope * F.ln("size")
+    shared_loss = F.log1p(F.exp(-F.abs(log_odds)))
+    loss_with = shared_loss + F.greatest(-log_odds, F.lit(0.0))
+    loss_without = shared_loss + F.greatest(log_odds, F.lit(0.0))
+    n_with, n_without = F.col("n_with_match"), F.col("n_threads") - F.col("n_with_match")
+    residual = n_with * F.exp(-loss_without) - n_without * F.exp(-loss_with)
+    variance = F.col("n_threads") * F.exp(-loss_with - loss_without)
+    return sizes.agg(
+        F.sum(n_with * loss_with + n_without * loss_without),
+        F.array(*[F.sum(residual * x) for x in inputs]),
+        F.array(*[F.array(*[F.sum(variance * x * y) for y in inputs]) for x in inputs]),
+    ).first()
 
 
 def _thread_comments(comments: DataFrame, words: Sequence[str], *columns: str) -> DataFrame:

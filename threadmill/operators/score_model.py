@@ -65,7 +65,7 @@ def _add_effect(rows: DataFrame, model: DataFrame, factor: str, stored: DataFram
     effects = model.where(F.col("factor") == factor).drop("factor")
     leveled = rows.select("*", _level(factor))
     if factor == "subreddit":
-        salting = Salting(stored.select(_level(factor)), "level")
+        salting = Salting(stored.select("*", _level(factor)), "level")
         joined = salting.join(leveled, effects, "left")
     else:
         joined = leveled.join(F.broadcast(effects), "level", "left")  # 24 hours or 7 weekdays

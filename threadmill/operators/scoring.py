@@ -98,15 +98,13 @@ def _rank_against_broadcast(
 ) -> DataFrame:
     spark, item = seekers.sparkSession, ranker.item
     # Scoring a row costs far more than reading it, so splits by size would be too coarse.
-    n_tasks = task_count(seekers)
+    seekers = seekers.repartition(task_count(seekers), *seekers.drop("features", "_n").columns)
     if exclude is not None:
         # Keeping only items of the catalog bounds every seeker's list by its checked size.
         names = spark.createDataFrame(catalog.select([item]))
         seekers = _with_excluded(seekers, exclude.join(F.broadcast(names), item), item)
     shared = spark.sparkContext.broadcast(catalog)
-    return seekers.repartition(n_tasks).mapInArrow(
-        lambda batches: ranker.rank(batches, shared.value), ranker.schema
-    )
+    return seekers.mapInArrow(lambda batches: ranker.rank(batches, shared.value), ranker.schema)
 
 
 def _rank_in_tiles(

@@ -71,7 +71,9 @@ class Salting:
         """Put each row into one shard of its key."""
         if self._hot_keys is None:
             return rows
-        shard = hash_bucket(F.col("_n_shards"), *rows.columns).cast("long")
+        # Only stored values decide, so that a retried task sends each row to the same place.
+        stored = [column for column in rows.columns if column in self._stored.columns]
+        shard = hash_bucket(F.col("_n_shards"), *stored).cast("long")
         return self._with_n_shards(rows).select(*rows.columns, shard.alias("_shard"))
 
     def _join_spread(self, spread: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:

@@ -78,7 +78,8 @@ def _best_k_means(points: Snapshot, k: int, restarts: int) -> KMeansModel:
         models = map_concurrently(ordered.sparkSession, fit, range(restarts))
     finally:
         ordered.unpersist()
-    return min(models, key=lambda model: model.summary.trainingCost)
+    # Runs that reach the same segments differ by noise, which must not decide their numbering.
+    return min(models, key=lambda model: np.float32(model.summary.trainingCost))
 
 
 def similar_authors(

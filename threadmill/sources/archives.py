@@ -84,7 +84,8 @@ class Archive:
             return spark.createDataFrame([], schema)
         reader = spark.read.schema(schema).option("basePath", self._root.path)
         lines = reader.text([f"{self._root.path}/{folder}" for folder in folders])
-        return lines.select(*self._levels, "line")
+        # A folder name cannot tell an empty string from null.
+        return lines.select(*self._levels, "line").fillna("", self._levels)
 
     def _folder(self, **values: object) -> str:
         return "/".join(f"{level}={values.get(level, '*')}" for level in self._levels)
