@@ -1,9 +1,10 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_rows, gzip_lines, write_dump
+from tests.helpers import assert_rows, factor_model, gzip_lines, write_dump
 from threadmill.cli import main
 from threadmill.plans.catalog import QUERIES
+from threadmill.sources.models import load_model, save_model
 from threadmill.streaming.totals import LiveHourlyProfile
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -60,6 +61,15 @@ def test_recommending_to_one_author(dump, output, tmp_path):
         main(["recommend", dump, dump, output])
 
 
+def test_refreshing_adds_a_version_and_leaves_the_old_one_usable(spark, dump, output):
+    old = save_model(factor_model(spark, {"ann": [1.0, 0.0]}, {"dogs": [2.0, 2.0]}), output)
+    assert main(["refresh-model", dump, output, output]) == 0
+    new = load_model(spark, output)
+    assert_rows(new.communities.select("subreddit"), [("cats",)])
+    assert_rows(new.author_ids, old.author_ids.collect())
+    assert_rows(old.communities, [("dogs", [2.0, 2.0])])
+
+
 @pytest.mark.parametrize(
     ("command", "n_dumps", "option"),
     [("archive-year", 1, "--year"), ("archive-years", 2, "--years"), ("deliver", 1, "--years")],
@@ -90,3 +100,23 @@ def test_a_named_query_is_written(tables, tables_dir, output):
 def test_a_stream_without_an_interval_drains_its_inbox(spark, dump, output):
     assert main(["stream-hourly-profile", dump, output]) == 0
     assert_rows(LiveHourlyProfile(spark, output).read(), [(21, 3, 1, 3.0)])
+
+
+@pytest.mark.parametrize(
+    ("command", "n_inboxes", "needs_tables"),
+    [
+        ("stream-archive", 1, False),
+        ("stream-keyword-counts", 1, False),
+        ("stream-keyword-depth", 1, False),
+        ("stream-keyword-alerts", 1, True),
+        ("stream-ratings", 2, False),
+        ("stream-first-hour", 2, False),
+        ("stream-model", 2, True),
+        ("stream-requests", 1, True),
+    ],
+)
+def test_streams_start_on_empty_inboxes(tmp_path, tables_dir, command, n_inboxes, needs_tables):
+    (tmp_path / "inbox").mkdir()
+    inputs = [f"{tmp_path}/inbox"] * n_inboxes + [tables_dir] * needs_tables
+    assert main([command, *inputs, f"{tmp_path}/live"]) == 0
+    assert (tmp_path / "live" / "checkpoint").is_dir()

@@ -12,7 +12,9 @@ from threadmill.jobs import archive, ingest
 from threadmill.jobs.hourly_profile import write_hourly_profile
 from threadmill.jobs.keyword_depth import write_keyword_depth
 from threadmill.jobs.merge import StoredComments, StoredRatings
-from threadmill.jobs.recommender import write_recommendations
+from threadmill.jobs.recommender import refresh_model, write_recommendations
+from threadmill.operators.decoding import decode_lines
+from threadmill.operators.ratings import RATING_FIELDS, stored_ratings
 from threadmill.operators.training import AlsSettings
 from threadmill.operators.walks import MAX_DEPTH
 from threadmill.operators.word_lists import WordLists
@@ -117,6 +119,13 @@ def _recommend(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@_command("refresh-model", "dumps", "model", "output")
+def _refresh_model(spark: SparkSession, args: Namespace) -> None:
+    """Train a model on from the dumps, and add it to the output folder, which may be its own."""
+    posts = decode_lines(read_dump(spark, args.dumps), RATING_FIELDS)
+    refresh_model(stored_ratings(posts), _saved_model(spark, args), args.output)
+
+
 @_command("archive-year", "dumps", "output", "--year")
 def _archive_year(spark: SparkSession, args: Namespace) -> None:
     """Extract one year's lines into one gzip file."""

@@ -11,7 +11,7 @@ from threadmill.operators.decoding import decode_lines
 from threadmill.operators.ratings import RATING_FIELDS, is_attributed, pair_totals
 from threadmill.operators.recommendations import request_lists, text_reports
 from threadmill.operators.scoring import match_rows
-from threadmill.operators.training import AlsSettings, train_model
+from threadmill.operators.training import AlsSettings, continue_training, train_model
 from threadmill.sources.dumps import Paths, read_dump
 from threadmill.sources.filesystem import Location
 from threadmill.sources.models import FactorModel, load_model, save_model
@@ -66,6 +66,13 @@ def load_or_train(
     return ModelResult(model, "trained", n_skipped)
 
 
+def refresh_model(ratings: DataFrame, saved: FactorModel, model_path: str) -> FactorModel:
+    """Continue a model's training on stored ratings, and save the result as a new version."""
+    with scratch_scope(ratings.sparkSession):
+        refreshed = continue_training(ratings, saved, AlsSettings(rank=saved.rank()))
+        return save_model(refreshed, model_path)
+
+
 def write_recommendations(
     spark: SparkSession,
     comment_path: Paths,

@@ -18,6 +18,7 @@ from threadmill.sources.scratch import Snapshot, materialize, snapshot
 # Spark's ALS takes 32-bit ids and holds all ratings of an author or community in one task.
 MAX_SPARK_ALS_ID = 2**31 - 1
 MAX_RATINGS_PER_TASK = 5_000_000
+_RATINGS_PER_BLOCK = 1_000_000
 _MIN_BLOCKS = 8
 
 _IDS = ("author_id", "subreddit_id")
@@ -66,7 +67,7 @@ class TrainingSet:
     def fit(self, settings: AlsSettings, task_ratings: int = MAX_RATINGS_PER_TASK) -> FactorModel:
         """Train from a seeded start: with Spark's ALS if the data suits it, else by aggregates."""
         if self._suits_spark_als(task_ratings):
-            return self._fit_spark_als(settings, task_ratings)
+            return self._fit_spark_als(settings)
         seeds = [F.lit([settings.seed, dimension]) for dimension in range(settings.rank)]
         draws = [hash_fraction(seed, "author_id") for seed in seeds]
         start = self.author_ids.select("author_id", F.array(*draws).alias("features"))
@@ -105,9 +106,9 @@ class TrainingSet:
             for key in _IDS
         )
 
-    def _fit_spark_als(self, settings: AlsSettings, task_ratings: int) -> FactorModel:
+    def _fit_spark_als(self, settings: AlsSettings) -> FactorModel:
         # The start depends on the blocks, so their number must follow from the data alone.
-        n_blocks = max(_MIN_BLOCKS, math.ceil(self.triples.n_rows / task_ratings))
+        n_blocks = max(_MIN_BLOCKS, math.ceil(self.triples.n_rows / _RATINGS_PER_BLOCK))
         als = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,

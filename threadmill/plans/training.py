@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.epoch import year_start
 from threadmill.functions.vectors import denoise
-from threadmill.jobs.recommender import write_recommendations
+from threadmill.jobs.recommender import refresh_model, write_recommendations
 from threadmill.operators import evaluation
 from threadmill.operators.dictionaries import join_both_sides, stack_kinds
 from threadmill.operators.ratings import stored_ratings
 from threadmill.operators.tastes import taste_segments
-from threadmill.operators.training import AlsSettings, continue_training, fold_in, train_model
+from threadmill.operators.training import AlsSettings, fold_in, train_model
 from threadmill.plans.sql_parts import RANKED, RATINGS, SCORES
 from threadmill.sources.dumps import as_dump_files
 from threadmill.sources.models import save_model
@@ -82,8 +82,7 @@ def refresh_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Today's ratings beside their prediction by a new version of the model, trained on them."""
     tables = ForumTables(spark, tables_dir)
     ratings = stored_ratings(tables.posts)
-    refreshed = continue_training(ratings, tables.model, SAVED_MODEL_SETTINGS)
-    model = save_model(refreshed, scratch_path(spark, "model"))
+    model = refresh_model(ratings, tables.model, scratch_path(spark, "model"))
     predictions = evaluation.with_predictions(ratings, model)
     return predictions.withColumn("predicted", denoise(F.col("predicted")))
 

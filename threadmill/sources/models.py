@@ -32,7 +32,7 @@ class FactorModel:
 
     def rank(self) -> int:
         """The length of the vectors, read from one of them; 1 for a model without any."""
-        sample = self.community_factors.first()
+        sample = self.author_factors.first() or self.community_factors.first()
         return len(sample.features) if sample else 1
 
     @property
