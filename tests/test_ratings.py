@@ -1,6 +1,6 @@
 import math
 import random
-from itertools import permutations
+from itertools import combinations
 
 import pytest
 
@@ -80,7 +80,7 @@ def test_shared_authors_in_one_block_or_many(strained_spark, block_size):
     rows = [(author, name, r) for name, column in columns.items() for author, r in column.items()]
     expected = [
         (a, b, len(shared), sum(x[u] * y[u] for u in shared), math.hypot(*x.values()), len(y))
-        for (a, x), (b, y) in permutations(columns.items(), 2)
+        for (a, x), (b, y) in combinations(sorted(columns.items()), 2)
         if (shared := x.keys() & y.keys())
     ]
     pairs = shared_authors(frame(strained_spark, RATING_SCHEMA, rows), block_size)

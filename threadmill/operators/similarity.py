@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +24,11 @@ _PRODUCT_SCHEMA = "subreddit string, neighbor string, n_shared bigint, dot doubl
 
 
 def shared_authors(ratings: DataFrame, block_size: int = BLOCK_COMMUNITIES) -> DataFrame:
-    """Statistics of every ordered pair of communities that share an author in stored ratings.
+    """Statistics of every pair of communities that share an author in stored ratings.
 
-    The result has ``subreddit`` and ``neighbor``, their ``n_shared`` authors, the ``dot`` product
-    of their ratings, and each one's ``n_authors`` and ``norm`` in structs ``own`` and ``other``.
+    A pair has one row, with ``subreddit`` sorting before ``neighbor``. It holds their ``n_shared``
+    authors, the ``dot`` product of their ratings, and each one's ``n_authors`` and ``norm`` in the
+    structs ``own`` and ``other``.
 
     Joining the ratings to themselves would emit a row for each pair of an author's communities.
     This is instead a sparse matrix product, in which a task takes one shard of the authors and
@@ -73,7 +75,9 @@ def nearest_communities(ratings: DataFrame, n: int = 10) -> DataFrame:
     cosine = F.col("dot") / (F.col("own.norm") * F.col("other.norm"))
     pairs = shared_authors(ratings.where(F.col("rating") > 0)).withColumn("similarity", cosine)
     best_first = [F.round("similarity", _RANKING_DECIMALS).desc(), "neighbor"]
-    nearest = top_per_group(pairs, ["subreddit"], best_first, n)
+    mirror = "stack(2, subreddit, neighbor, neighbor, subreddit) AS (subreddit, neighbor)"
+    both_ways = pairs.selectExpr(mirror, "similarity", "n_shared")
+    nearest = top_per_group(both_ways, ["subreddit"], best_first, n)
     return nearest.select("subreddit", "position", "neighbor", "similarity", "n_shared")
 
 
@@ -121,7 +125,6 @@ def audience_overlap(
     shared = F.least(F.col("n_shared") * authors_per_sample, size, other_size)
     return (
         shared_authors(sketches)
-        .where(F.col("subreddit") < F.col("neighbor"))
         .join(audiences, "subreddit")
         .join(audiences.toDF("neighbor", "other_size"), "neighbor")
         .select(
@@ -137,8 +140,8 @@ def _multiply_tile(tile: pa.Table) -> pa.Table:
     """A tile's share of the product, one community's row at a time (Gustavson, 1978)."""
     tile = tile.sort_by("author")
     author = np.asarray(tile["author"].combine_chunks().dictionary_encode().indices)
-    encoded = tile["subreddit"].combine_chunks().dictionary_encode()
-    community, names = np.asarray(encoded.indices), encoded.dictionary
+    names = tile["subreddit"].unique().sort()
+    community = np.asarray(pc.index_in(tile["subreddit"], value_set=names))
     rating, partner = np.asarray(tile["rating"], dtype=np.float64), np.asarray(tile["partner"])
     block = np.empty(len(names), dtype=partner.dtype)
     block[community] = tile["block"]
@@ -154,7 +157,7 @@ def _multiply_tile(tile: pa.Table) -> pa.Table:
         n_shared = np.bincount(community[rows], minlength=len(names))
         dot = np.bincount(community[rows], np.repeat(rating[own], counts) * rating[rows])
         this = community[own[0]]
-        n_shared[this] = 0
+        n_shared[: this + 1] = 0
         others = np.flatnonzero((n_shared > 0) & (block == partner[own[0]]))
         sums.append((np.full(len(others), this), others, n_shared[others], dot[others]))
     left, right, n_shared, dot = (np.concatenate(column) for column in zip(*sums))
