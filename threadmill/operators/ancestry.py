@@ -167,11 +167,12 @@ def ancestor_paths(
 
 def _spans_up_to(links: Snapshot, max_length: int) -> Iterator[tuple[int, _Spans]]:
     """Spans of length 1, 2, 4, ... from every comment that has a reply, while there are any."""
-    length, spans = 1, _Spans.single(links)
+    answered = snapshot(_Spans.single(links).reached().select("name", "parent_id"))
+    length, spans = 1, _Spans.single(answered)
     while spans.n_rows and length <= max_length:
         yield length, spans
         if 2 * length <= max_length:
-            spans = spans.doubled(spans.reached() if length == 1 else spans.rows)
+            spans = spans.doubled(spans.rows)
         length *= 2
 
 

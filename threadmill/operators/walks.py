@@ -48,9 +48,14 @@ def exclude_revisits(paths: DataFrame, study: Sequence[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class Walks:
-    """Finished walks. ``trail`` has one row for each comment that each ``seed`` stood on."""
+    """Finished walks.
+
+    ``trail`` has one row for each comment that each ``seed`` stood on, and ``visited`` has each
+    of those comments once per study.
+    """
 
     trail: DataFrame
+    visited: DataFrame
     max_depth: int
     study: tuple[str, ...]
 
@@ -70,7 +75,9 @@ class Walks:
         if max_depth < 1:
             raise ValueError("max_depth must be at least 1")
         paths = ancestor_paths(links, seeds, max_depth, lambda rows: exclude_revisits(rows, study))
-        return cls(exclude_revisits(materialize(paths), study), max_depth, tuple(study))
+        stored = materialize(paths)
+        trail, visited = exclude_revisits(stored, study), first_visits(stored, study)
+        return cls(trail, visited, max_depth, tuple(study))
 
     @classmethod
     def from_matches(cls, links: Snapshot, *labels: str, max_depth: int = MAX_DEPTH) -> "Walks":
@@ -93,7 +100,7 @@ class Walks:
 
     def outcomes(self) -> DataFrame:
         """:meth:`ends` with the reason: ``top`` of the chain, ``visited`` or ``truncated``."""
-        visited = first_visits(self.trail, self.study).withColumnRenamed("name", "last_parent_id")
+        visited = self.visited.withColumnRenamed("name", "last_parent_id")
         ends = materialize(self.ends())
         outcome = (
             F.when(F.isnull("stop_depth"), "truncated")

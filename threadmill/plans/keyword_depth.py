@@ -74,7 +74,7 @@ EXCLUDE_VISITED_SQL = f"WITH RECURSIVE {LINKS}, {WALKS} SELECT seed, step, name
 
 def union_visited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final visited set: every comment that a walk stood on, and at which step."""
-    return walks.first_visits(_walks(spark, tables_dir).trail)
+    return _walks(spark, tables_dir).visited
 
 
 UNION_VISITED_SQL = f"WITH RECURSIVE {LINKS}, {WALKS} SELECT DISTINCT name, step FROM trail"
