@@ -21,7 +21,8 @@ from threadmill.plans.sql_parts import (
     YEAR,
 )
 from threadmill.plans.training import SAVED_MODEL_SETTINGS
-from threadmill.sizing import shuffling_into, task_count
+from threadmill.session import with_settings
+from threadmill.sizing import SHUFFLE_PARTITIONS, task_count
 from threadmill.sources.scratch import scratch_path, scratch_scope
 from threadmill.sources.tables import ForumTables
 from threadmill.streaming.archive import LiveArchive
@@ -159,8 +160,8 @@ def _feed(
 
     def start_sized(*streams: DataFrame) -> StreamingQuery:
         # These streams end with the tables, so their state needs no room to grow.
-        with shuffling_into(spark, task_count(*tables)):
-            return start(*streams)
+        sized = {SHUFFLE_PARTITIONS: str(task_count(*tables))}
+        return start(*[with_settings(stream, sized) for stream in streams])
 
     with scratch_scope(spark):
         backfill(start_sized, {scratch_path(spark, "inbox"): table for table in tables}, order_by)

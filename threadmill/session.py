@@ -1,17 +1,12 @@
-"""The Spark session used by the command line."""
+"""The command line's Spark session, and side sessions for work that needs its own settings."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
-
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these; they only help jobs on large inputs.
-_PREFERRED_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # No stream drops late rows, so state only grows and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-}
+_PREFERRED_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -25,3 +20,22 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         if not configured.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream in a copy of its session that differs by ``settings``.
+
+    The caller's session, which other threads may be using, is left untouched.
+    """
+    spark = rows.sparkSession
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            side.conf.set(key, value)
+    view = f"threadmill_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return side.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

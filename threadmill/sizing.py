@@ -1,16 +1,12 @@
 """Sizes of tables and of the cluster, for the choices that adaptive execution cannot make."""
 
 import math
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STORED_BYTES_PER_TASK = 16 * 2**20
-_settings_lock = threading.RLock()
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -36,7 +32,7 @@ def core_count(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session uses for a shuffle."""
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def task_count(*tables: DataFrame) -> int:
@@ -46,17 +42,5 @@ def task_count(*tables: DataFrame) -> int:
     return min(shuffle_partitions(spark), max(needed, core_count(spark)))
 
 
-@contextmanager
-def shuffling_into(spark: SparkSession, n_partitions: int) -> Iterator[None]:
-    """Change the session's shuffle partitions for a moment. A stream started then keeps them."""
-    with _settings_lock:
-        previous = shuffle_partitions(spark)
-        spark.conf.set(_SHUFFLE_PARTITIONS, n_partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, previous)
-
-
 def _bytes_of(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from threadmill.session import with_settings
 from threadmill.sources.filesystem import Location
 from threadmill.sources.scratch import materialize, scratch_scope
 from threadmill.sources.versions import TableStore
@@ -12,11 +13,25 @@ from threadmill.sources.versions import TableStore
 Changes = Mapping[str, DataFrame]
 
 _CHECKPOINT = "checkpoint"
+# No stream drops late rows, so state only grows and must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def stream_writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
-    """A writer that checks for input at the interval or, without one, drains it and stops."""
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/{_CHECKPOINT}")
+    """A writer that checks for input at the interval or, without one, drains it and stops.
+
+    The stream runs in a session of its own. It keeps its state in RocksDB, unless the caller's
+    session names another store.
+    """
+    on_disk = with_settings(stream, {**_STATE_ON_DISK, **stream.sparkSession.conf.getAll})
+    writer = on_disk.writeStream.option("checkpointLocation", f"{folder}/{_CHECKPOINT}")
     if interval is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=interval)
