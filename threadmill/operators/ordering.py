@@ -32,6 +32,9 @@ def with_position(rows: DataFrame, order_by: SortOrder, group_by: Sequence[str]
     in_order = _in_ranges(rows, order_by, group_by).sortWithinPartitions(*group_by, *order_by)
     ranged = materialize(in_order.withColumn("_serial", F.monotonically_increasing_id()))
     offsets = _range_offsets(ranged, F.count("*"), F.min("_serial").alias("_first"))
+    if not group_by:
+        # One row per shuffle partition.
+        offsets = F.broadcast(offsets)
     position = F.col("_offset") + F.col("_serial") - F.col("_first")
     return ranged.join(offsets, ["_group", "_range"]).select(
         *rows.columns, position.alias("position"), "group_total"
