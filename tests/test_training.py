@@ -15,8 +15,6 @@ from threadmill.plans import training as plans
 from threadmill.plans.sql_parts import DECODED
 from threadmill.plans.timing import predict_submission_score
 
-BOTH_SOLVERS = pytest.mark.parametrize("task_ratings", [1000, 10], ids=["spark", "aggregates"])
-
 
 @pytest.fixture(scope="module")
 def small_ratings():
@@ -43,21 +41,19 @@ def ratings(posts):
     return brute_force.ratings_of(posts)
 
 
-@BOTH_SOLVERS
-def test_training_is_repeatable_and_solves_authors_last(training_set, small_ratings, task_ratings):
+def test_training_is_repeatable_and_solves_authors_last(training_set, small_ratings):
     settings = AlsSettings(rank=2, iterations=2)
-    model = training_set.fit(settings, task_ratings)
+    model = training_set.fit(settings)
     authors, communities = dict(model.authors.collect()), dict(model.communities.collect())
-    again = dict(training_set.fit(settings, task_ratings).authors.collect())
+    again = dict(training_set.fit(settings).authors.collect())
     for author, solution in brute_force.refit(small_ratings, 0, communities).items():
         assert authors[author] == pytest.approx(solution, rel=1e-4, abs=1e-6)
         assert again[author] == pytest.approx(authors[author])
 
 
-@BOTH_SOLVERS
-def test_implicit_feedback_counts_unrated_pairs_too(training_set, small_ratings, task_ratings):
+def test_implicit_feedback_counts_unrated_pairs_too(training_set, small_ratings):
     settings = AlsSettings(rank=2, iterations=1, regularization=0.1, implicit_alpha=3.0)
-    model = training_set.fit(settings, task_ratings)
+    model = training_set.fit(settings)
     names, features = zip(*model.communities.collect())
     matrix = np.array(features)
     for author, vector in model.authors.collect():
@@ -66,6 +62,20 @@ def test_implicit_feedback_counts_unrated_pairs_too(training_set, small_ratings,
         assert gradient == pytest.approx(-0.1 * np.count_nonzero(row) * np.array(vector), abs=1e-4)
 
 
+@pytest.mark.parametrize("rank", [1, 3])
+def test_factors_depend_neither_on_partitioning_nor_on_ids(
+    strained_spark, training_set, small_ratings, rank
+):
+    settings = AlsSettings(rank=rank, iterations=2)
+    rows = [(*pair, rating) for pair, rating in reversed(small_ratings.items())]
+    wide_ids = frame(strained_spark, "author_id bigint, author string", [(2**40, "u7")])
+    other = TrainingSet.prepare(frame(strained_spark, RATING_SCHEMA, rows).repartition(5), wide_ids)
+    assert other.author_ids.where(F.col("author_id") >= 2**40).count()
+    expected = dict(training_set.fit(settings).authors.collect())
+    found = dict(other.fit(settings).authors.collect())
+    assert found == {author: pytest.approx(vector) for author, vector in expected.items()}
+
+
 def test_training_on_nothing_or_on_zeros(spark):
     settings = AlsSettings(iterations=1)
     assert_rows(train_model(frame(spark, RATING_SCHEMA, []), settings).authors, [])

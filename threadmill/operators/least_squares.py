@@ -64,6 +64,10 @@ def add_equations(parts: Sequence[DataFrame], key: str, rank: int) -> DataFrame:
 
 def solve_equations(equations: DataFrame, rank: int, regularization: float) -> DataFrame:
     """Add ``features``, the solution under a penalty that grows with ``n_ratings``."""
+    penalties = regularization * F.col("n_ratings")
+    if rank == 1:
+        square, right = F.col("sums")[0], F.col("sums")[1]
+        return equations.withColumn("features", F.array(right / (square + penalties)))
 
     @F.arrow_udf("array<double>")
     def solve(sums: pa.Array, penalty: pa.Array) -> pa.Array:
@@ -75,7 +79,7 @@ def solve_equations(equations: DataFrame, rank: int, regularization: float) -> D
         solution = np.linalg.solve(gram, terms[:, -rank:, None]).ravel()
         return pa.ListArray.from_arrays(np.arange(0, len(solution) + 1, rank), solution)
 
-    return equations.withColumn("features", solve("sums", regularization * F.col("n_ratings")))
+    return equations.withColumn("features", solve("sums", penalties))
 
 
 def _upper_triangle(rank: int) -> list[tuple[int, int]]:

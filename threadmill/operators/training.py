@@ -1,9 +1,11 @@
-"""Training the recommender by alternating least squares (Zhou et al., 2008)."""
+"""Training the recommender by alternating least squares (Zhou et al., 2008).
+
+There is one solver at every size: normal equations, summed by ordinary aggregates. The start is a
+hash of each author's name, so the factors follow from the ratings and the settings alone.
+"""
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +17,6 @@ from threadmill.operators.skew import Salting
 from threadmill.sources.models import FactorModel
 from threadmill.sources.scratch import Snapshot, materialize, snapshot
 
-# Spark's ALS takes 32-bit ids and holds all ratings of an author or community in one task.
-MAX_SPARK_ALS_ID = 2**31 - 1
-MAX_RATINGS_PER_TASK = 5_000_000
-_RATINGS_PER_BLOCK = 1_000_000
-_MIN_BLOCKS = 8
-
 _IDS = ("author_id", "subreddit_id")
 
 
@@ -62,29 +58,38 @@ class TrainingSet:
             ratings.sparkSession, materialize, [author_ids, build_dictionary(ratings, "subreddit")]
         )
         encoded = encode(ratings, author_ids, community_ids)
-        return cls(author_ids, community_ids, snapshot(encoded, max_id=F.max(F.greatest(*_IDS))))
+        return cls(author_ids, community_ids, snapshot(encoded))
 
-    def fit(self, settings: AlsSettings, task_ratings: int = MAX_RATINGS_PER_TASK) -> FactorModel:
-        """Train from a seeded start: with Spark's ALS if the data suits it, else by aggregates."""
-        if self._suits_spark_als(task_ratings):
-            return self._fit_spark_als(settings)
+    def fit(self, settings: AlsSettings) -> FactorModel:
+        """Train from a seeded start."""
         seeds = [F.lit([settings.seed, dimension]) for dimension in range(settings.rank)]
-        draws = [hash_fraction(seed, "author_id") for seed in seeds]
+        draws = [hash_fraction(seed, "author") for seed in seeds]
         start = self.author_ids.select("author_id", F.array(*draws).alias("features"))
-        return self.resume(start, settings)
+        return self._alternate(start, settings)
 
     def resume(self, author_factors: DataFrame, settings: AlsSettings) -> FactorModel:
         """Train on from given author factors; an author without any starts at zero."""
         zeros = F.lit([0.0] * settings.rank)
-        authors = self.author_ids.join(author_factors, "author_id", "left").select(
+        start = self.author_ids.join(author_factors, "author_id", "left").select(
             "author_id", F.coalesce("features", zeros).alias("features")
         )
+        return self._alternate(start, settings)
+
+    def _alternate(self, authors: DataFrame, settings: AlsSettings) -> FactorModel:
+        """Only the communities are stored in each iteration.
+
+        The ratings stay partitioned by author, so authors are solved where they are next needed.
+        """
         by_author, by_community = (Salting(self.triples.rows, key) for key in _IDS)
         with by_author.pinned() as triples:
-            for _ in range(settings.iterations):
-                communities = self._refit("subreddit_id", triples.join(authors), authors, settings)
+            for n_left in reversed(range(settings.iterations)):
+                rated = triples.join(authors)
+                communities = materialize(self._refit("subreddit_id", rated, authors, settings))
                 rated = by_community.join(triples.rows, communities)
                 authors = self._refit("author_id", rated, communities, settings)
+                # Implicit feedback reads the authors twice.
+                if not n_left or settings.implicit_alpha is not None:
+                    authors = materialize(authors)
         return FactorModel(self.author_ids, self.community_ids, authors, communities)
 
     def _refit(
@@ -95,38 +100,7 @@ class TrainingSet:
             background = background_sums(fixed, settings.rank)
             equations = equations.withColumn("sums", F.zip_with("sums", background, F.try_add))
         solved = solve_equations(equations, settings.rank, settings.regularization)
-        return materialize(solved.select(key, "features"))
-
-    def _suits_spark_als(self, task_ratings: int) -> bool:
-        triples = self.triples
-        if not triples.n_rows or triples.measures["max_id"] > MAX_SPARK_ALS_ID:
-            return False
-        return triples.n_rows <= task_ratings or all(
-            triples.rows.groupBy(key).count().where(F.col("count") > task_ratings).isEmpty()
-            for key in _IDS
-        )
-
-    def _fit_spark_als(self, settings: AlsSettings) -> FactorModel:
-        # The start depends on the blocks, so their number must follow from the data alone.
-        n_blocks = max(_MIN_BLOCKS, math.ceil(self.triples.n_rows / _RATINGS_PER_BLOCK))
-        als = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            implicitPrefs=settings.implicit_alpha is not None,
-            alpha=settings.implicit_alpha or 0.0,
-            seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            userCol="author_id",
-            itemCol="subreddit_id",
-        ).fit(self.triples.rows)
-        return FactorModel(
-            self.author_ids,
-            self.community_ids,
-            als.userFactors.select(F.col("id").cast("long").alias("author_id"), "features"),
-            als.itemFactors.select(F.col("id").cast("long").alias("subreddit_id"), "features"),
-        )
+        return solved.select(key, "features")
 
 
 def train_model(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
