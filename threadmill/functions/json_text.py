@@ -1,5 +1,6 @@
 """Strict decoding of JSON lines and of the numbers in them."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -8,9 +9,13 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "__end_of_line__"
+# Drawn anew by every process, so that no line can forge the mark.
+_END_VALUE = secrets.token_hex(8)
 
 _PLAIN_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"
 _SCIENTIFIC_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?[eE][+-]?[0-9]+\z"
+# In valid JSON: all up to the next number outside a string, and that number.
+_NEXT_BARE_NUMBER = r'\G((?:[^-0-9"]++|"(?:[^"\\]++|\\.)*+")*+)([-+.0-9eE]++)'
 
 
 def parse_line(line: Column, fields: Sequence[str]) -> Column:
@@ -21,16 +26,27 @@ def parse_line(line: Column, fields: Sequence[str]) -> Column:
     mark only comes out in that place if nothing else followed the object.
     """
     record = StructType([StructField(name, StringType()) for name in (*fields, _END_MARK)])
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":""}}]'))
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":"{_END_VALUE}"}}]'))
     return F.from_json(wrapped, ArrayType(record), _STRICT_JSON)
 
 
 def sole_object(parsed: Column) -> Column:
     """The fields of a parsed line as a struct; null unless the line was exactly one JSON object."""
-    is_whole = (F.size(parsed) == 2) & F.get(parsed, 1)[_END_MARK].isNotNull()
+    is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)[_END_MARK] == _END_VALUE)
     return F.when(is_whole, F.get(parsed, 0))
 
 
+def exact_number(text: Column, line: Column, field: str) -> Column:
+    """The parsed ``text`` of a field, or its digits in the line wherever they could truncate lower.
+
+    The parser rounds a bare fraction to a double. That can change the whole part only by landing on
+    a whole number, so just those lines are read again, with their numbers put in quotes.
+    """
+    quoted = F.regexp_replace(line, _NEXT_BARE_NUMBER, '$1"$2"')
+    digits = F.from_json(quoted, StructType([StructField(field, StringType())]))[field]
+    return F.when(text.contains(".") & (text.try_cast("double") % 1 == 0), digits).otherwise(text)
+
+
 def to_integer(text: Column) -> Column:
     """The text of a JSON number, truncated toward zero; null for other text or beyond 64 bits."""
     magnitude = F.abs(text.try_cast("double"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.epoch import utc_hour, utc_year
-from threadmill.functions.json_text import parse_line, sole_object, to_integer
+from threadmill.functions.json_text import exact_number, parse_line, sole_object, to_integer
 from threadmill.functions.numbers import hash_fraction
 from threadmill.functions.posts import post_kind
 from threadmill.sources.tables import COMMENTS
@@ -37,8 +37,10 @@ def decode_lines(lines: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataF
     numeric = [field for field in fields if field in INTEGER_FIELDS]
     if not numeric:
         return texts
-    numbers = _computed_once(*[to_integer(F.col(field)).alias(field) for field in numeric])
-    return texts.select(*texts.drop(*numeric).columns, numbers)
+    others = texts.drop(*numeric).columns
+    digits = [exact_number(F.col(field), F.col("line"), field).alias(field) for field in numeric]
+    numbers = [to_integer(F.col(field)).alias(field) for field in numeric]
+    return texts.select(*others, _computed_once(*digits)).select(*others, _computed_once(*numbers))
 
 
 def date_lines(lines: DataFrame) -> DataFrame:

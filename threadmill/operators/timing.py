@@ -40,13 +40,15 @@ def hourly_profile(posts: DataFrame, *by: str) -> DataFrame:
 def ranked_hours(posts: DataFrame, by: str) -> DataFrame:
     """Each group's hourly profile with ``hour_rank``: 1 for the best mean, earlier hours first."""
     best_first = Window.partitionBy(by).orderBy(F.desc("avg_score"), "hour")
-    return hourly_profile(posts, by).withColumn("hour_rank", F.row_number().over(best_first))
+    profile = hourly_profile(posts.withColumn("score", _wide_score()), by)
+    return profile.withColumn("hour_rank", F.row_number().over(best_first))
 
 
 def best_hours(posts: DataFrame) -> DataFrame:
     """Each community's best hour, beside its mean score over all hours."""
     community = Window.partitionBy("subreddit")
-    overall_mean = F.sum("score_sum").over(community) / F.sum("n_posts").over(community)
+    overall_sum = F.sum("score_sum").over(community).cast("double")
+    overall_mean = overall_sum / F.sum("n_posts").over(community)
     return (
         ranked_hours(posts.where(F.isnotnull("subreddit")), "subreddit")
         .withColumn("community_avg", overall_mean)
@@ -92,7 +94,7 @@ def hourly_lift(posts: DataFrame, min_expected: float = 1e-6) -> DataFrame:
         .groupBy("source", "subreddit", "hour")
         .agg(
             F.count("*").alias("n"),
-            F.sum("score").alias("score_sum"),
+            F.sum(_wide_score()).cast("double").alias("score_sum"),
             F.var_pop("score").alias("variance"),
         )
         .withColumn("baseline", F.sum(score_sum).over(community) / F.sum(n).over(community))
@@ -148,5 +150,10 @@ def first_reply_delays(comments: DataFrame, submissions: DataFrame) -> DataFrame
     return totals.join(medians, "hour", "left")
 
 
+def _wide_score() -> Column:
+    """The score in a type whose sums cannot overflow, for results that hold only means."""
+    return F.col("score").cast("decimal(28,0)")
+
+
 def _with_mean(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("avg_score", F.col("score_sum") / F.col("n_posts"))
+    return totals.withColumn("avg_score", F.col("score_sum").cast("double") / F.col("n_posts"))
