@@ -5,6 +5,7 @@ import re
 import pytest
 
 from threadmill.operators.decoding import faulty_lines, lines_of_years
+from threadmill.operators.related_words import distinct_bodies
 from threadmill.operators.walks import keyword_links
 from threadmill.plans.catalog import QUERIES
 
@@ -22,6 +23,10 @@ def shuffled_columns(plan):
     return re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
 
 
+def sorted_columns(plan):
+    return re.findall(r"\(\d+\) Sort\nInput \[\d+\]: \[(.*)\]", plan)
+
+
 @pytest.mark.parametrize(
     ("name", "n_shuffles", "columns_read"),
     [
@@ -52,12 +57,22 @@ def test_each_line_is_parsed_and_converted_once(tables, explain):
         assert plan.count("from_json(") - plan.count("= 0.0)) THEN from_json(") == 1
 
 
-def test_bodies_are_never_shuffled_to_match_keywords(spark, tables, tables_dir, explain):
+def test_bodies_are_neither_sorted_nor_shuffled_to_match_keywords(spark, tables, tables_dir, explain):
     named = [QUERIES[name] for name in ("keyword_monthly_trend", "keyword_list_matches")]
     for rows in (keyword_links(tables.comments), *(query(spark, tables_dir) for query in named)):
-        shuffles = shuffled_columns(explain(rows))
-        assert shuffles
-        assert not any("body" in columns for columns in shuffles)
+        plan = explain(rows)
+        assert shuffled_columns(plan)
+        assert not any("body" in moved for moved in shuffled_columns(plan) + sorted_columns(plan))
+    assert sorted_columns(explain(keyword_links(tables.comments)))
+
+
+def test_bodies_that_occur_once_are_not_shuffled_to_find_repeats(tables, explain, monkeypatch):
+    expected = sorted(tables.comments.selectExpr("lower(body)").dropna().distinct().collect())
+    bodies = distinct_bodies(tables.comments)
+    assert not shuffled_columns(explain(bodies))
+    assert sorted(bodies.collect()) == expected
+    monkeypatch.setattr("threadmill.operators.related_words._MAX_BROADCAST_HASHES", 0)
+    assert sorted(distinct_bodies(tables.comments).collect()) == expected
 
 
 def test_top_lists_are_cut_before_they_are_shuffled(spark, tables_dir, explain):

@@ -15,12 +15,13 @@ def latest_fetch(
     """One row per ``name``, with the given columns taken from its most recent fetch.
 
     Keyword arguments add aggregates over all of a name's fetches. Expressions are evaluated
-    before the shuffle, so a test on the body moves a flag and not the text. This aggregates
+    before any sort, so a test on the body moves a flag and not the text. This aggregates
     instead of ranking, so that copies of one name already collapse in the tasks that read them.
     """
-    newest = F.max_by(F.struct(*columns), F.struct(*newest_by)).alias("_newest")
+    fetches = posts.withColumn("_state", F.struct(*columns)).groupBy("name")
+    newest = F.max_by("_state", F.struct(*newest_by)).alias("_newest")
     others = [aggregate.alias(name) for name, aggregate in over_all_fetches.items()]
-    return posts.groupBy("name").agg(newest, *others).select("name", "_newest.*", *over_all_fetches)
+    return fetches.agg(newest, *others).select("name", "_newest.*", *over_all_fetches)
 
 
 def newer_fetches(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ _ENTRY = "\ue000"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}\p{{So}}{_ENTRY}]+"
 # Flattening the context counts keeps rare contexts from dominating.
 _CONTEXT_SMOOTHING = 0.75
+_MAX_BROADCAST_HASHES = 4_000_000
 
 
 def related_words(
@@ -29,7 +30,7 @@ def related_words(
     Words that the list already covers, or that occur fewer than ``min_uses`` times, are not
     suggested. Equal bodies count once, so that boilerplate does not define a word.
     """
-    texts = materialize(comments.select(F.lower("body").alias("body")).dropna().distinct())
+    texts = distinct_bodies(comments)
     counts = materialize(_uses(texts, F.col("body")).groupBy("word", "context").count())
     contexts = snapshot(
         counts.groupBy("context").agg(F.pow(F.sum("count"), _CONTEXT_SMOOTHING).alias("mass")),
@@ -60,6 +61,21 @@ def related_words(
     return best.select("list_name", "position", "word", "similarity", "n_uses")
 
 
+def distinct_bodies(comments: DataFrame) -> DataFrame:
+    """Each lower-cased body once. Repeats are found by hash, and only their texts are shuffled.
+
+    If there are too many repeated hashes to broadcast, all bodies are shuffled instead.
+    """
+    bodies = comments.select(F.lower("body").alias("body")).dropna()
+    hashed = bodies.withColumn("hash", F.xxhash64("body"))
+    repeated = snapshot(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    if repeated.n_rows > _MAX_BROADCAST_HASHES:
+        return materialize(bodies.distinct())
+    hashes = F.broadcast(repeated.rows)
+    once_each = materialize(hashed.join(hashes, "hash", "left_semi").select("body").distinct())
+    return hashed.join(hashes, "hash", "left_anti").select("body").union(once_each)
+
+
 def _words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 

@@ -32,8 +32,9 @@ def keyword_links(
     **extra: Column,
 ) -> DataFrame:
     """The link table with ``is_match``: whether any fetch of the comment has a keyword."""
-    is_match = F.bool_or(has_keyword(F.col("body"), words, single_line))
-    return reply_links(comments, is_match=is_match, **extra)
+    # Tested inside the aggregate, the bodies would be sorted along with the names.
+    flagged = comments.withColumn("is_match", has_keyword(F.col("body"), words, single_line))
+    return reply_links(flagged, is_match=F.bool_or("is_match"), **extra)
 
 
 def first_visits(paths: DataFrame, study: Sequence[str] = ()) -> DataFrame:
@@ -167,10 +168,11 @@ def depth_by_match_mode(
 ) -> DataFrame:
     """Two studies side by side: only one-line bodies may match, or any body."""
     modes = {
-        "single_line": F.bool_or(has_keyword(F.col("body"), words, single_line=True)),
-        "whole_body": F.bool_or(has_keyword(F.col("body"), words, single_line=False)),
+        "single_line": has_keyword(F.col("body"), words, single_line=True),
+        "whole_body": has_keyword(F.col("body"), words, single_line=False),
     }
-    links = snapshot(reply_links(comments, **modes))
+    in_any_fetch = {mode: F.bool_or(mode) for mode in modes}
+    links = snapshot(reply_links(comments.withColumns(modes), **in_any_fetch))
     flags = links.rows.unpivot(["name", "parent_id"], list(modes), "mode", "is_match")
     walks = Walks.run(links, flags.where("is_match").drop("is_match"), max_depth, ["mode"])
     every_mode = comments.sparkSession.range(1).select(F.explode(F.lit(list(modes))).alias("mode"))
