@@ -1,7 +1,8 @@
 """Ratings: how active each author is in each community. Votes play no part."""
 
 from collections.abc import Sequence
-from itertools import cycle
+from functools import reduce
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,14 +12,14 @@ from threadmill.functions.numbers import add_totals
 from threadmill.functions.posts import activity_weight, is_comment_name, is_submission_name
 from threadmill.operators.ordering import with_running_total
 from threadmill.operators.skew import Salting
-from threadmill.sizing import is_broadcastable
 from threadmill.sources.scratch import materialize, snapshot
 from threadmill.sources.tables import COMMENTS, SUBMISSIONS
 
 PAIR = ("author", "subreddit")
 RATING_FIELDS = ("name", *PAIR)
 
-_PEELS_PER_REWRITE = 4
+# A peel that removes at most this many authors and communities shuffles none of the other pairs.
+_MAX_BROADCAST_NAMES = 200_000
 
 
 def is_attributed() -> Column:
@@ -90,20 +91,45 @@ def yearly_activity(posts: DataFrame) -> DataFrame:
 def dense_core(ratings: DataFrame, min_pairs: int = 3) -> DataFrame:
     """The most positive ratings in which every author and community has ``min_pairs`` or more.
 
-    Sparse authors and sparse communities are peeled off in turn, until neither side has any. Late
-    peels remove little, so the pairs are rewritten only now and then.
+    Authors and communities are counted once. From then on, each peel takes only the pairs of those
+    it removes, and subtracts them from the degrees at their other ends. The pairs are written anew
+    whenever half of them are gone.
     """
-    core = snapshot(ratings.where(F.col("rating") > 0))
-    remaining, n_peels = core.rows, 0
-    for turn, side in enumerate(cycle(PAIR)):
-        sparse = snapshot(remaining.groupBy(side).count().where(F.col("count") < min_pairs))
-        # The turn before left the other side sound.
-        if turn and not sparse.n_rows:
-            break
-        remaining = Salting(core.rows, side).join(remaining, sparse.rows, "left_anti")
-        n_peels += 1
-        if n_peels == _PEELS_PER_REWRITE or not is_broadcastable(sparse.rows):
-            outdated, core = core, snapshot(remaining)
-            outdated.folder.discard()
-            remaining, n_peels = core.rows, 0
-    return remaining.select(*ratings.columns)
+    pairs = snapshot(ratings.where(F.col("rating") > 0))
+    degree, is_sparse = F.col("degree"), F.col("degree") < min_pairs
+    measures = {"n_sparse": F.count_if(is_sparse), "n_ends": F.sum(degree)}
+    changes = [_ends(pairs.rows, side, 1) for side in PAIR]
+    degrees = snapshot(_summed(changes), **measures)
+
+    def having(rows: DataFrame, side: str, chosen: Column) -> DataFrame:
+        names = degrees.rows.where((F.col("side") == side) & chosen).selectExpr(f"value AS {side}")
+        if chosen is is_sparse and degrees.measures["n_sparse"] <= _MAX_BROADCAST_NAMES:
+            return rows.join(F.broadcast(names), side, "left_semi")
+        return Salting(pairs.rows, side).join(rows, names, "left_semi")
+
+    def surviving() -> DataFrame:
+        return having(having(pairs.rows, "author", ~is_sparse), "subreddit", ~is_sparse)
+
+    while degrees.measures["n_sparse"]:
+        changes = [
+            _ends(having(pairs.rows, side, is_sparse), other, -1)
+            for side, other in permutations(PAIR)
+        ]
+        # Those removed before have nothing to subtract from, and so drop out here again.
+        lowered = _summed([degrees.rows.where(~is_sparse), *changes]).where(degree > 0)
+        outdated = [degrees]
+        if degrees.measures["n_ends"] <= pairs.n_rows:
+            outdated, pairs = [degrees, pairs], snapshot(surviving())
+        degrees = snapshot(lowered, **measures)
+        for table in outdated:
+            table.folder.discard()
+    return surviving().select(*ratings.columns)
+
+
+def _ends(pairs: DataFrame, side: str, change: int) -> DataFrame:
+    return pairs.select(F.lit(side), side, F.lit(change)).toDF("side", "value", "degree")
+
+
+def _summed(changes: Sequence[DataFrame]) -> DataFrame:
+    by_name = reduce(DataFrame.union, changes).groupBy("side", "value")
+    return by_name.agg(F.sum("degree").alias("degree"))
