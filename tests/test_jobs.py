@@ -20,6 +20,8 @@ from threadmill.jobs.ingest import FaultyLinesError, ingest_lines, validate_line
 from threadmill.jobs.keyword_depth import write_keyword_depth
 from threadmill.jobs.merge import StoredComments, StoredRatings
 from threadmill.jobs.recommender import load_or_train, write_recommendations, write_reports
+from threadmill.session import side_session
+from threadmill.sources.dumps import FILE_ORDER, read_dump, read_numbered_dump
 from threadmill.sources.filesystem import Location
 from threadmill.sources.tables import stack_sources
 
@@ -164,10 +166,43 @@ def test_interrupted_and_repeated_deliveries_double_nothing(spark, tmp_path):
     assert file_states(tmp_path / "year=2006") == earlier_year
 
     everything = file_states(tmp_path)
-    merge_delivery(line_table(spark, IN_2006, "2007-02 [é]"), str(tmp_path))
+    merge_delivery(february, str(tmp_path))
+    with pytest.raises(FileExistsError, match="other content"):
+        merge_delivery(line_table(spark, IN_2006, "2007-02 [é]"), str(tmp_path))
     assert file_states(tmp_path) == everything
 
 
+@pytest.mark.usefixtures("stop_at_second_folder")
+def test_a_half_delivered_name_cannot_be_taken_by_another_file(spark, tmp_path):
+    january = write_dump(tmp_path / "jan" / "comments.jsonl", [IN_2006[0], IN_2007])
+    february = write_dump(tmp_path / "feb" / "comments.jsonl", IN_2006[1:3])
+    with pytest.raises(Stop):
+        merge_delivery(read_dump(spark, january), f"{tmp_path}/out")
+    with pytest.raises(FileExistsError, match="comments.jsonl"):
+        merge_delivery(read_dump(spark, february), f"{tmp_path}/out")
+
+
+def test_line_numbers_do_not_depend_on_splits_or_on_other_files(spark, tmp_path):
+    dumps = {"a/x.jsonl": 300, "b/x.jsonl": 7, "c.jsonl.gz": 40}
+    for name, n_lines in dumps.items():
+        write_dump(tmp_path / name, [f"{name} {number}" for number in range(n_lines)])
+    expected = [(n, f"{name} {n}") for name, n_lines in dumps.items() for n in range(n_lines)]
+    for session in (spark, side_session(spark, {"spark.sql.files.maxPartitionBytes": "500"})):
+        assert_rows(read_numbered_dump(session, str(tmp_path)).drop("dump_file"), expected)
+
+
+@pytest.mark.parametrize("larger", ["01", "02"])
+def test_merge_ties_and_set_aside_lines_do_not_depend_on_file_sizes(spark, tmp_path, larger):
+    for month in ("01", "02"):
+        fetch = {"name": "a", "body": month, "retrieved_on": 1, "pad": "x" * 999 * (month == larger)}
+        write_dump(tmp_path / "in" / month / "comments.jsonl", ["junk", fetch])
+    stored = StoredComments(spark, f"{tmp_path}/out")
+    for path in ("in", "in/01"):
+        stored.merge(read_numbered_dump(spark, f"{tmp_path}/{path}"), FILE_ORDER)
+        assert_rows(stored.read().select("body"), [("02",)])
+        assert stored.set_aside().count() == 2
+
+
 def test_ingest_keeps_undated_posts_and_sets_other_lines_aside(spark, tmp_path):
     lines = stack_sources(line_table(spark, UNDATED), line_table(spark, [IN_2007]))
     result = ingest_lines(lines, f"{tmp_path}/out")

@@ -92,13 +92,15 @@ def test_the_newest_whole_model_is_loaded(spark, tmp_path):
 
 @pytest.mark.parametrize("can_concatenate", [True, False])
 def test_one_gzip_file_from_many_partitions(spark, tmp_path, monkeypatch, can_concatenate):
-    assert Location(spark, str(tmp_path)).can_concatenate()
+    assert not Location(spark, str(tmp_path)).can_concatenate()
     monkeypatch.setattr(Location, "can_concatenate", lambda _: can_concatenate)
     archive = Archive(spark, str(tmp_path))
     lines = spark.range(0, 100, numPartitions=4).selectExpr("string(id) AS line")
     archive.add_single_file(lines, "all.gz", year=2006)
     assert [file.name for file in tmp_path.rglob("*.gz")] == ["all.gz"]
     assert gzip_lines(tmp_path) == sorted(map(str, range(100)))
+    # Each of the four tasks compressed a member of its own.
+    assert (tmp_path / "year=2006" / "all.gz").read_bytes().count(b"\x1f\x8b\x08") >= 4
     assert_rows(archive.read(), [(2006, str(n)) for n in range(100)])
 
 

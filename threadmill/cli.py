@@ -20,7 +20,7 @@ from threadmill.operators.walks import MAX_DEPTH
 from threadmill.operators.word_lists import WordLists
 from threadmill.plans.catalog import QUERIES
 from threadmill.session import build_session
-from threadmill.sources.dumps import read_dump, stream_dump
+from threadmill.sources.dumps import FILE_ORDER, read_dump, read_numbered_dump, stream_dump
 from threadmill.sources.filesystem import Location
 from threadmill.sources.models import FactorModel, load_model
 from threadmill.sources.results import RESULT_FORMATS, write_result
@@ -141,7 +141,7 @@ def _archive_years(spark: SparkSession, args: Namespace) -> None:
 
 @_command("deliver", "dumps", "output", "--years")
 def _deliver(spark: SparkSession, args: Namespace) -> None:
-    """Add newly arrived dump files to a yearly archive; files are known by their names."""
+    """Add new dump files to a yearly archive; a known name with new content is refused."""
     archive.merge_delivery(read_dump(spark, args.dumps), args.output, args.years)
 
 
@@ -160,7 +160,7 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 @_command("merge-comments", "dumps", "output")
 def _merge_comments(spark: SparkSession, args: Namespace) -> None:
     """Merge a crawl into stored comments, keeping each one's latest fetch."""
-    StoredComments(spark, args.output).merge(read_dump(spark, args.dumps))
+    StoredComments(spark, args.output).merge(read_numbered_dump(spark, args.dumps), FILE_ORDER)
 
 
 @_command("merge-ratings", "dumps", "output")
@@ -241,7 +241,8 @@ def _stream_requests(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 def _both_dumps(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stack_sources(read_dump(spark, args.comments), read_dump(spark, args.submissions))
+    dumps = (read_numbered_dump(spark, path) for path in (args.comments, args.submissions))
+    return stack_sources(*dumps)
 
 
 def _saved_model(spark: SparkSession, args: Namespace) -> FactorModel:

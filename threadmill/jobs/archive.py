@@ -10,10 +10,12 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions.numbers import hash_bucket
 from threadmill.operators.decoding import date_lines, lines_of_years
+from threadmill.operators.skew import lookup_join
 from threadmill.sources.archives import Archive
 from threadmill.sources.dumps import Paths, read_dump
-from threadmill.sources.scratch import scratch_scope, snapshot
+from threadmill.sources.scratch import Snapshot, scratch_scope, snapshot
 from threadmill.sources.versions import Table, TableStore
 
 log = logging.getLogger(__name__)
@@ -22,7 +24,14 @@ log = logging.getLogger(__name__)
 DEFAULT_YEAR = 2006
 ARCHIVE_YEARS = range(2006, 2016)
 
-_LEDGER = {"files": Table("dump_file string, n_lines bigint")}
+_LEDGER = {
+    "files": Table(
+        "dump_file string, n_lines bigint, checksum decimal(38,0), is_archived boolean",
+        ("dump_file",),
+    )
+}
+# Equal lines compress to almost nothing, so a file is split by its lines and not by shuffled bytes.
+_LINES_PER_TASK = 1_000_000
 
 
 def archive_year(
@@ -74,18 +83,37 @@ def merge_delivery(
 ) -> Archive:
     """Add whole dump files to an archive laid out as ``year=<year>/dump_file=<file>``.
 
-    A ledger, written last, lists the files that are in, and those are passed over from then on.
-    If a delivery is interrupted, the next attempt adds only the folders that it still lacks.
+    A ledger lists each file with a checksum of its lines, before any is archived. A file that is
+    in already is passed over, and after an interruption only the folders that it still lacks are
+    added. If a listed name comes with other content, the whole delivery is refused.
     """
     spark = lines.sparkSession
     archive = Archive(spark, archive_path, "year int, dump_file string")
     ledger = TableStore(spark, f"{archive_path}/_ledger", _LEDGER)
-    fresh = lines.join(ledger.read("files"), "dump_file", "left_anti")
     with scratch_scope(spark):
-        files = snapshot(fresh.groupBy("dump_file").agg(F.count("*").alias("n_lines")))
+        files = _files_to_archive(lines, ledger.read("files"))
         if files.n_rows:
-            # Rebalancing gathers scattered late lines, and splits a large file over many tasks.
-            archive.add(lines_of_years(fresh, years).hint("rebalance", "year", "dump_file"))
-            ledger.commit({"files": files.rows})
+            ledger.commit({"files": files.rows.withColumn("is_archived", F.lit(False))})
+            fresh = lines_of_years(lookup_join(lines, files.rows, "dump_file"), years)
+            n_parts = F.ceil(F.col("n_lines") / _LINES_PER_TASK)
+            parted = fresh.withColumn("part", hash_bucket(n_parts, "line", F.spark_partition_id()))
+            # Rebalancing gathers the scattered late lines.
+            archive.add(parted.hint("rebalance", "year", "dump_file", "part"))
+            ledger.commit({"files": files.rows.withColumn("is_archived", F.lit(True))})
     log.info("took in %d new dump files", files.n_rows)
     return archive
+
+
+def _files_to_archive(lines: DataFrame, listed: DataFrame) -> Snapshot:
+    files = lines.groupBy("dump_file").agg(
+        F.count("*").alias("n_lines"),
+        F.sum(F.xxhash64("line").cast("decimal(28,0)")).alias("checksum"),
+    )
+    known = listed.select("dump_file", "is_archived", F.col("checksum").alias("listed_checksum"))
+    differs = F.col("checksum") != F.col("listed_checksum")
+    is_open = ~F.coalesce("is_archived", F.lit(False))
+    judged = files.join(known, "dump_file", "left").where(differs | is_open)
+    found = snapshot(judged, clash=F.min(F.when(differs, F.col("dump_file"))))
+    if (name := found.measures["clash"]) is not None:
+        raise FileExistsError(f"{name} was delivered before with other content; give it a new name")
+    return found

@@ -4,6 +4,8 @@ A merge writes only the rows that change, and takes effect whole or not at all.
 lines again changes nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,14 +47,14 @@ class StoredComments:
         first = current.withColumns({"action": F.lit("inserted"), "version": F.lit(0)})
         self._store.create({"comments": first})
 
-    def merge(self, lines: DataFrame) -> None:
-        """Insert new comments and replace refetched ones; ties go to the greatest ``line_id``."""
+    def merge(self, lines: DataFrame, line_order: Sequence[str] = ("line_id",)) -> None:
+        """Insert new comments and replace refetched ones; ties go to the last line."""
         is_usable = F.isnotnull("name") & F.isnotnull("retrieved_on")
         decoded = decode_lines(lines, self._fields)
         with scratch_scope(self._store.spark):
             decoded = materialize(decoded.withColumn("line", F.when(~is_usable, F.col("line"))))
             incoming = latest_fetch(
-                decoded.where(is_usable), *self._fields[1:], newest_by=("retrieved_on", "line_id")
+                decoded.where(is_usable), *self._fields[1:], newest_by=("retrieved_on", *line_order)
             )
             changes = newer_fetches(incoming, self._store.read("comments"))
             stamped = changes.withColumn("version", F.lit(self._store.next_version()))

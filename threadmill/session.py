@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these; they only help jobs on large inputs.
 _PREFERRED_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_REJECTS_CORE_SETTINGS = "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -22,17 +23,22 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
-def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same table or stream in a copy of its session that differs by ``settings``.
-
-    The caller's session, which other threads may be using, is left untouched.
-    """
-    spark = rows.sparkSession
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session that differs by ``settings``, so that other threads see no change."""
     side = spark.newSession()
+    # Lets through what the caller has set in the same way, such as spark.checkpoint.dir.
+    side.conf.set(_REJECTS_CORE_SETTINGS, "false")
     inherited = side.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
+        if key != _REJECTS_CORE_SETTINGS and inherited.get(key) != value:
             side.conf.set(key, value)
+    return side
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream in a :func:`side_session`."""
+    spark = rows.sparkSession
+    side = side_session(spark, settings)
     view = f"threadmill_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:

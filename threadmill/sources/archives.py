@@ -1,9 +1,11 @@
 """Archives: dump lines, unchanged, in gzip files under ``column=value`` folders."""
 
+import gzip
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.sources.dumps import LINE_SCHEMA
@@ -13,6 +15,8 @@ from threadmill.sources.filesystem import Location, TemporaryFolder, unique_name
 _STAGING = "_staging"
 _UNFINISHED = "_unfinished"
 _PUBLISHING_THREADS = 8
+# A task that appends parts holds one at a time.
+_LINES_PER_PART = 100_000
 
 
 class Archive:
@@ -58,18 +62,18 @@ class Archive:
     def add_single_file(self, lines: DataFrame, file_name: str, **values: object) -> None:
         """Archive lines as the only file of a new folder.
 
-        Gzip files joined end to end are one gzip file, so all executors compress and the file
-        system joins their parts. Where it cannot, one task has to write the file.
+        Gzip files joined end to end are one gzip file, so all executors compress. The file system
+        joins their parts if it can. Otherwise one task appends them, without unpacking any.
         """
         with self._staging() as staging:
-            text = lines.select("line")
-            if not staging.can_concatenate():
-                text = text.repartition(1)
-            text.write.text(staging.path, compression="gzip")
+            writer = lines.select("line").write.option("maxRecordsPerFile", _LINES_PER_PART)
+            writer.text(staging.path, compression="gzip")
             whole, *more = parts = [staging / name for name in staging.glob("part-*")]
-            if more:
+            if more and staging.can_concatenate():
                 whole = staging / file_name
                 whole.concatenate(parts)
+            elif more:
+                whole = _append_parts(staging)
             finished = staging / "finished"
             whole.move_to(finished / file_name)
             finished.mark_complete()
@@ -99,3 +103,19 @@ class Archive:
         if target.exists():
             target.move_to(self._root / f"{unique_name(_UNFINISHED)}/{folder}")
         return target
+
+
+def _append_parts(folder: Location) -> Location:
+    """One file with the bytes of the folder's gzip parts, written by an executor.
+
+    The text writer must end every row with a separator. So each part is followed by an empty gzip
+    member, whose last byte, a zero, is that separator.
+    """
+    empty = gzip.compress(b"", mtime=0)
+    parts = folder.spark.read.option("pathGlobFilter", "part-*").load(folder.path, "binaryFile")
+    rows = parts.select(F.concat("content", F.lit(empty[:-1])).cast("string"))
+    joined = folder / "joined"
+    writer = rows.coalesce(1).write.option("maxRecordsPerFile", 0)
+    writer.text(joined.path, compression="none", lineSep=empty[-1:].decode())
+    (name,) = joined.glob("part-*")
+    return joined / name

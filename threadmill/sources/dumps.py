@@ -3,30 +3,51 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadmill.sources.scratch import scratch_folder
+from threadmill.operators.skew import lookup_join
+from threadmill.sources.scratch import materialize, scratch_folder
 
 LINE_SCHEMA = "line string"
 # A backlog is worked off in batches, so that a stop loses only the one under way.
 STREAM_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 256 * 2**30}
+# The order of the lines of read_numbered_dump.
+FILE_ORDER = ("dump_file", "line_id")
 
 Paths = str | Sequence[str]
 
 
 def read_dump(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``(line_id, dump_file, line)`` for every line of the given files, folders or globs.
+    """``(dump_file, line)`` for every line of the given files, folders or globs.
 
     Lines are read as text and decoded later, because Spark's JSON source would drop blank lines
-    uncounted and cannot hand back a line unchanged. ``line_id`` is unique within one read.
+    uncounted and cannot hand back a line unchanged. ``dump_file`` is the file's name.
     """
-    reader = spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", True)
-    return reader.text([paths] if isinstance(paths, str) else list(paths)).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("dump_file"),
-        "line",
+    return _read_text(spark, paths).select(F.col("_metadata.file_name").alias("dump_file"), "line")
+
+
+def read_numbered_dump(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``(line_id, dump_file, line)``: each line's number in its file, from 0, and the file's path.
+
+    Both stay the same however the files are split, and whichever are read together. A task cannot
+    know how many lines precede its split, so the lines are stored once and then counted.
+    """
+    stored = materialize(
+        _read_text(spark, paths).select(
+            F.col("_metadata.file_path").alias("dump_file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            "line",
+        )
     )
+    splits = stored.groupBy("dump_file", "split").agg(
+        F.count("*").alias("n_lines"), F.max("serial").alias("last")
+    )
+    n_through = F.sum("n_lines").over(Window.partitionBy("dump_file").orderBy("split"))
+    shifts = materialize(splits.withColumn("shift", n_through - 1 - F.col("last")))
+    numbered = lookup_join(stored, shifts, "dump_file", "split")
+    return numbered.select(F.expr("serial + shift").alias("line_id"), "dump_file", "line")
 
 
 def stream_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -40,3 +61,8 @@ def as_dump_files(lines: DataFrame) -> Iterator[str]:
     with scratch_folder(lines.sparkSession, "dump") as folder:
         lines.select("line").write.text(folder.path)
         yield folder.path
+
+
+def _read_text(spark: SparkSession, paths: Paths) -> DataFrame:
+    reader = spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", True)
+    return reader.text([paths] if isinstance(paths, str) else list(paths))

@@ -62,8 +62,9 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def can_concatenate(self) -> bool:
-        """Whether the file system can join files itself, as HDFS and local disks do."""
-        return self._raw_fs().hasPathCapability(self._hadoop_path, "fs.capability.paths.concat")
+        """Whether files can be joined without passing through this process, as on HDFS."""
+        can = self._fs.hasPathCapability(self._hadoop_path, "fs.capability.paths.concat")
+        return can and self._fs.getScheme() != "file"
 
     def concatenate(self, parts: list["Location"]) -> None:
         """Create this file from the bytes of ``parts``, which lie beside it and are used up."""
