@@ -7,6 +7,7 @@ from tests import brute_force
 from tests.helpers import assert_rows, factor_model, frame, vectors
 from threadmill.operators import scoring
 from threadmill.operators.recommendations import request_lists, request_status, text_reports
+from threadmill.operators.vector_search import CellSearch
 
 BOTH_ROUTES = pytest.mark.parametrize("limit", [1000, 0], ids=["broadcast", "tiled"])
 
@@ -64,6 +65,21 @@ def test_an_empty_side_gives_no_matches(spark, limit, seekers, items):
     assert_rows(best_matches(*sides, 3, max_broadcast_items=limit), [])
 
 
+@pytest.mark.parametrize("tile_rows", [1000, 300])
+def test_approximate_lists_are_the_same_on_both_routes(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(scoring, "TILE_ROWS", tile_rows)
+    rng = random.Random(0)
+    seekers, items = (
+        vectors(spark, key, {f"{key}{n}": [rng.gauss(0, 1) for _ in range(8)] for n in range(count)})
+        for key, count in (("seeker", 300), ("item", 900))
+    )
+    broadcast, tiled = (
+        sorted(best_matches(seekers, items, 10, None, CellSearch, limit).collect())
+        for limit in (1000, 0)
+    )
+    assert broadcast == tiled != sorted(best_matches(seekers, items, 10).collect())
+
+
 def test_requests_from_lookup_to_report(spark):
     model = factor_model(
         spark, {"ann": [2.0], "zoë": [-1.0]}, {"cats": [1.5], "dogs": [1.0], "fish": [-0.5]}

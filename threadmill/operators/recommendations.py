@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.labels import report_entry, report_header
 from threadmill.operators.ordering import with_position
 from threadmill.operators.ratings import memberships
-from threadmill.operators.scoring import best_lists, match_rows
+from threadmill.operators.scoring import Catalog, best_lists, match_rows
 from threadmill.operators.skew import lookup_join
 from threadmill.operators.timing import best_hours
 from threadmill.operators.vector_search import CellSearch, ExactSearch
@@ -58,10 +58,15 @@ def request_status(requests: DataFrame, model: FactorModel) -> DataFrame:
     return resolved.select(*requests.columns, "author_id", status.alias("status"))
 
 
-def request_lists(requests: DataFrame, model: FactorModel) -> DataFrame:
-    """Each answerable request with its ``matches``: communities and their scores, best first."""
+def request_lists(
+    requests: DataFrame, model: FactorModel, communities: Catalog | None = None
+) -> DataFrame:
+    """Each answerable request with its ``matches``: communities and their scores, best first.
+
+    A caller that asks often can prepare the model's ``communities`` once.
+    """
     known = lookup_join(requests, model.authors, "author").select(*requests.columns, "features")
-    return best_lists(known, model.communities, F.col("n"))
+    return best_lists(known, communities or model.communities, F.col("n"))
 
 
 def answer_requests(requests: DataFrame, model: FactorModel) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Pairs never become rows. Tasks multiply blocks of vectors as matrices and emit only the winners.
 A catalog of checked size is broadcast. A larger one is cut into parts, each part names its own
-winners, and those are merged.
+winners, and those are merged. For an approximate search the parts follow from the catalog alone,
+and only a catalog of one part is broadcast, so both routes give the same rows.
 """
 
 import math
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,9 +30,25 @@ MAX_BROADCAST_ITEMS = 100_000
 TILE_ROWS = 50_000
 
 
+@dataclass(frozen=True)
+class Catalog:
+    """Items with a name column and ``features``, broadcast once if they are few enough."""
+
+    rows: DataFrame
+    head: pa.Table
+    shared: Broadcast | None
+
+    @classmethod
+    def prepare(cls, rows: DataFrame, max_broadcast_items: int = MAX_BROADCAST_ITEMS) -> "Catalog":
+        """Check the size, for any number of searches to come."""
+        head = rows.limit(max_broadcast_items + 1).toArrow()
+        is_small = head.num_rows <= max_broadcast_items
+        return cls(rows, head, rows.sparkSession.sparkContext.broadcast(head) if is_small else None)
+
+
 def best_lists(
     seekers: DataFrame,
-    catalog: DataFrame,
+    catalog: DataFrame | Catalog,
     n: int | Column,
     exclude: DataFrame | None = None,
     search: type[ExactSearch] = ExactSearch,
@@ -45,18 +63,19 @@ def best_lists(
     In the result, ``matches`` replaces the features: an array of each item's name and ``score``,
     best first, with equal scores ordered by name. Seekers who want less than one have no row.
     """
-    (item,) = catalog.drop("features").columns
-    match = catalog.select(item).schema.toNullable().add("score", "double")
+    if not isinstance(catalog, Catalog):
+        catalog = Catalog.prepare(catalog, max_broadcast_items)
+    (item,) = catalog.rows.drop("features").columns
+    match = catalog.rows.select(item).schema.toNullable().add("score", "double")
     schema = seekers.drop("features").schema.toNullable().add("matches", ArrayType(match))
     ranker = _Ranker(item, search, schema)
     asking = seekers.withColumn("_n", F.lit(n).cast("long")).where(F.col("_n") > 0)
 
-    head = catalog.limit(max_broadcast_items + 1).toArrow()
-    if not head.num_rows:
+    if not catalog.head.num_rows:
         return asking.withColumn("matches", F.array()).to(schema)
-    if head.num_rows <= max_broadcast_items:
-        return _rank_against_broadcast(asking, head, exclude, ranker)
-    partial_lists = _rank_in_tiles(asking, catalog, exclude, ranker)
+    if catalog.shared and (search.IS_EXACT or catalog.head.num_rows <= TILE_ROWS):
+        return _rank_against_broadcast(asking, catalog, exclude, ranker)
+    partial_lists = _rank_in_tiles(asking, catalog.rows, exclude, ranker)
     return _merge_lists(partial_lists, item, n)
 
 
@@ -94,16 +113,16 @@ class _Ranker:
 
 
 def _rank_against_broadcast(
-    seekers: DataFrame, catalog: pa.Table, exclude: DataFrame | None, ranker: _Ranker
+    seekers: DataFrame, catalog: Catalog, exclude: DataFrame | None, ranker: _Ranker
 ) -> DataFrame:
     spark, item = seekers.sparkSession, ranker.item
     # Scoring a row costs far more than reading it, so splits by size would be too coarse.
     seekers = seekers.repartition(task_count(seekers), *seekers.drop("features", "_n").columns)
     if exclude is not None:
         # Keeping only items of the catalog bounds every seeker's list by its checked size.
-        names = spark.createDataFrame(catalog.select([item]))
+        names = spark.createDataFrame(catalog.head.select([item]))
         seekers = _with_excluded(seekers, exclude.join(F.broadcast(names), item), item)
-    shared = spark.sparkContext.broadcast(catalog)
+    shared = catalog.shared
     return seekers.mapInArrow(lambda batches: ranker.rank(batches, shared.value), ranker.schema)
 
 
@@ -113,8 +132,10 @@ def _rank_in_tiles(
     """One list per seeker and part of the catalog. A task holds one group and one part."""
     stored_seekers, stored_items = snapshot(seekers), snapshot(catalog)
     n_groups = max(1, math.ceil(stored_seekers.n_rows / TILE_ROWS))
-    n_tasks = min(core_count(seekers.sparkSession), stored_items.n_rows)
-    n_parts = max(math.ceil(stored_items.n_rows / TILE_ROWS), math.ceil(n_tasks / n_groups))
+    n_parts = math.ceil(stored_items.n_rows / TILE_ROWS)
+    if ranker.search.IS_EXACT:
+        n_tasks = min(core_count(seekers.sparkSession), stored_items.n_rows)
+        n_parts = max(n_parts, math.ceil(n_tasks / n_groups))
 
     def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

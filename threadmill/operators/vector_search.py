@@ -17,6 +17,8 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 class ExactSearch:
     """Scores the whole catalog with one matrix product."""
 
+    IS_EXACT = True
+
     def __init__(self, items: np.ndarray):
         self.items = items
         self.batch_rows = max(1, _SCORES_PER_BATCH // len(items))
@@ -40,8 +42,10 @@ class CellSearch(ExactSearch):
     length. Few come close to that bound, so only part of the radius is counted.
     """
 
+    IS_EXACT = False
     CELL_SIZE = 32
-    RADIUS_SHARE = 0.7
+    RADIUS_SHARE = 0.55
+    FIRST_CELLS = 3
 
     def __init__(self, items: np.ndarray):
         super().__init__(items)
@@ -49,26 +53,41 @@ class CellSearch(ExactSearch):
         self._centers = np.array([items[cell].mean(axis=0) for cell in self._cells])
         offsets = (items[cell] - center for cell, center in zip(self._cells, self._centers))
         self._radii = np.array([np.linalg.norm(offset, axis=1).max() for offset in offsets])
-        self.batch_rows *= self.CELL_SIZE
+        scores_per_seeker = len(self._cells) + self.FIRST_CELLS * self.CELL_SIZE
+        self.batch_rows = max(1, _SCORES_PER_BATCH // scores_per_seeker)
 
     def shortlist(self, seekers: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Open each seeker's most promising cell, then those that might beat what it has."""
-        reach = self.RADIUS_SHARE * np.outer(np.linalg.norm(seekers, axis=1), self._radii)
-        promise = seekers @ self._centers.T + reach
-        favorite, slack = promise.argmax(axis=1), self._slack(seekers)
-        best = np.full((len(seekers), wanted.max()), -np.inf)
-        found = []
-        for favorites_turn in (True, False):
-            for index, cell in enumerate(self._cells):
-                is_due = (favorite == index) == favorites_turn
-                who = np.flatnonzero(is_due & (promise[:, index] >= best[:, 0]))
-                scores = seekers[who] @ self.items[cell].T
-                best[who] = np.sort(np.hstack([best[who], scores]), axis=1)[:, len(cell) :]
-                row, column = np.nonzero(scores >= (best[who, 0] - slack[who])[:, None])
-                found.append((who[row], cell[column], scores[row, column]))
-        seeker, item, score = (np.concatenate(part) for part in zip(*found))
-        still_good = score >= (best[:, 0] - slack)[seeker]
-        return seeker[still_good], item[still_good]
+        """The most promising cells set a floor; others are opened only if they might beat it."""
+        n = wanted.max()
+        n_first = max(self.FIRST_CELLS, -(-n // min(map(len, self._cells))))
+        if n_first >= len(self._cells):
+            return super().shortlist(seekers, wanted)
+        reach = self.RADIUS_SHARE * np.outer(self._radii, np.linalg.norm(seekers, axis=1))
+        promise = self._centers @ seekers.T + reach
+        everyone, favorites = np.arange(len(seekers)), []
+        for _ in range(n_first):
+            favorites.append(promise.argmax(axis=0))
+            promise[favorites[-1], everyone] = -np.inf
+        favorites = np.stack(favorites, axis=1).ravel()
+
+        first_scores = np.full((len(favorites), self.CELL_SIZE), -np.inf)
+        members = np.zeros((len(self._cells), self.CELL_SIZE), np.int64)
+        for index, cell in enumerate(self._cells):
+            turns = np.flatnonzero(favorites == index)
+            first_scores[turns, : len(cell)] = seekers[turns // n_first] @ self.items[cell].T
+            members[index, : len(cell)] = cell
+        by_seeker = first_scores.reshape(len(seekers), -1)
+        floor = np.partition(by_seeker, -n, axis=1)[:, -n] - self._slack(seekers)
+        turn, place = np.divmod(np.flatnonzero(by_seeker >= floor[:, None]), self.CELL_SIZE)
+
+        found = [(turn // n_first, members[favorites[turn], place])]
+        for cell, promised in zip(self._cells, promise):
+            who = np.flatnonzero(promised > floor)
+            beats = seekers[who] @ self.items[cell].T >= floor[who, None]
+            row, place = np.divmod(np.flatnonzero(beats), len(cell))
+            found.append((who[row], cell[place]))
+        seeker, item = (np.concatenate(part) for part in zip(*found))
+        return seeker, item
 
     def _split(self, members: np.ndarray) -> list[np.ndarray]:
         """Halve a set of items across its principal axis until the parts are small."""
