@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +12,10 @@ from tests import brute_force
 from tests.helpers import arrow_table, assert_rows, factor_model, frame, gzip_lines, write_dump
 from threadmill.operators.training import AlsSettings
 from threadmill.operators.word_lists import WordLists
+from threadmill.session import side_session
 from threadmill.sources.dumps import stream_dump
 from threadmill.sources.tables import SCHEMAS, stream_table
-from threadmill.sources.versions import TableStore
+from threadmill.sources.versions import BUCKET_BYTES_SETTING, TableStore
 from threadmill.streaming.archive import LiveArchive
 from threadmill.streaming.events import FirstHourReplies, KeywordAlerts
 from threadmill.streaming.keyword_depth import LiveKeywordDepth
@@ -130,6 +132,73 @@ def test_late_parents_matches_and_fetches_correct_the_histogram(spark, folder, c
     assert histogram_after(("e", "c", "x")) == {1: 1, 2: 3}
 
 
+def stored_files(folder, *tables):
+    return [file for table in tables for file in Path(folder).glob(f"v*/{table}/*/*.parquet")]
+
+
+def last_written(folder, table):
+    files = max(Path(folder).glob("v*")).glob(f"{table}/*/*.parquet")
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
+
+def spoil_other_partitions(files, *values):
+    """Make unreadable every partition without one of the values, which must be most of them."""
+    needed = {
+        file.parent
+        for file in files
+        if any(value in values for row in pq.ParquetFile(file).read().to_pylist() for value in row.values())
+    }
+    assert len(needed) <= len({file.parent for file in files}) / 4
+    for file in files:
+        if file.parent not in needed:
+            # Deliberately corrupted, so that opening it fails the batch.
+            file.write_bytes(bytes(file.stat().st_size))
+
+
+@pytest.fixture
+def partitioning_spark(spark):
+    return side_session(spark, {BUCKET_BYTES_SETTING: "1000"})
+
+
+def test_a_small_batch_opens_few_trees_and_writes_only_changed_links(
+    partitioning_spark, folder, comments
+):
+    live = LiveKeywordDepth(partitioning_spark, folder, words=["x"])
+    # Every tree is a loop of two.
+    pairs = [(f"{a}{n}", f"{b}{n}") for n in range(1000) for a, b in ("ab", "ba")]
+    loops = [post(name, parent_id=parent, body="") for name, parent in pairs]
+    live.start(comments.deliver(*loops)).awaitTermination()
+    spoil_other_partitions(stored_files(folder, "links", "names"), "a7", "b7")
+    live.start(comments.deliver(post("b7", parent_id="a7", body="x"))).awaitTermination()
+    assert_rows(live.read(), [(2, 1)])
+    assert [(row["tree"], row["name"]) for row in last_written(folder, "links")] == [("a7", "b7")]
+
+
+def test_a_small_batch_opens_few_authors_and_writes_only_changed_ratings(
+    partitioning_spark, folder, comments, submissions
+):
+    authors = {f"u{n}": [1.0] for n in range(1000)}
+    saved = factor_model(partitioning_spark, authors, {"cats": [1.0]})
+    live = LiveModel(partitioning_spark, folder, saved, AlsSettings())
+    history = [post("t1_", author, place) for author in authors for place in ("cats", "dogs")]
+    live.start(comments.deliver(*history), submissions.stream).awaitTermination()
+    spoil_other_partitions(stored_files(folder, "ratings", "author", "saved_author"), "u7")
+    live.start(comments.deliver(post("t1_", "u7")), submissions.stream).awaitTermination()
+    assert last_written(folder, "ratings") == [{"author": "u7", "subreddit": "cats", "rating": 2}]
+    assert len(last_written(folder, "author")) == 1
+
+
+def test_a_small_batch_opens_little_of_the_outbox(spark, partitioning_spark, tmp_path, folder):
+    requests = Inbox(spark, tmp_path, "recommendation_requests")
+    model = factor_model(partitioning_spark, {"ann": [1.0]}, {"cats": [1.0]})
+    live = RequestOutbox(partitioning_spark, folder, model)
+    history = [(n, "ann", f"{n}@mail.example", 1, 0) for n in range(3000)]
+    live.start(requests.deliver(*history)).awaitTermination()
+    spoil_other_partitions(stored_files(folder, "outbox"), "7@mail.example")
+    live.start(requests.deliver(history[7])).awaitTermination()
+    assert last_written(folder, "outbox") == []
+
+
 @pytest.mark.parametrize("max_inline", [100, 0], ids=["searched", "joined"])
 def test_an_alert_is_raised_once(spark, folder, comments, max_inline):
     entries = frame(spark, SCHEMAS["keyword_lists"], [("pets", "CAT"), ("pets", "dog"), ("d", "d")])

@@ -121,8 +121,29 @@ class ReplyForest:
         ``depth`` counts the comments from ``name`` up to the topmost one, both included. The
         three are null for a comment on or below a loop.
         """
-        nowhere = ["string(NULL) AS top_name", "string(NULL) AS parent_id", "bigint(NULL) AS depth"]
-        whole = _Spans(self._loops.rows.selectExpr("name", *nowhere), self._loops.n_rows)
+        return self._down_from(self._loops.rows.selectExpr("name", "string(NULL) AS top_name"))
+
+    def trees(self) -> DataFrame:
+        """Like :meth:`tops`, but the least name on a loop is the ``top_name`` of its whole tree."""
+        steps = self._levels[0].rows.join(self._loops.rows, "name", "left_semi")
+        spans = steps.selectExpr("name", "name AS top_name", "parent_id")
+        # Each comment learns the least name over twice the stretch, until that tells nothing new.
+        n_lowered = self._loops.n_rows
+        while n_lowered:
+            above = spans.selectExpr("name AS parent_id", "struct(top_name, parent_id) AS _up")
+            longer = spans.join(above, "parent_id").selectExpr(
+                "name",
+                "least(top_name, _up.top_name) AS top_name",
+                "_up.parent_id",
+                "_up.top_name < top_name AS is_lowered",
+            )
+            stored = snapshot(longer, n_lowered=F.count_if("is_lowered"))
+            spans, n_lowered = stored.rows, stored.measures["n_lowered"]
+        return self._down_from(spans if self._loops.n_rows else self._loops.rows)
+
+    def _down_from(self, loops: DataFrame) -> DataFrame:
+        endless = ["name", "top_name", "string(NULL) AS parent_id", "bigint(NULL) AS depth"]
+        whole = _Spans(loops.selectExpr(*endless), self._loops.n_rows)
         for spans in reversed(self._levels):
             whole = _Spans(spans.continued(spans.rows, whole, "left"), spans.n_rows)
         tops = whole.rows.withColumn("depth", F.col("depth").cast("int"))

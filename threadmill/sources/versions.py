@@ -9,16 +9,25 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.concurrency import map_concurrently
+from threadmill.functions.numbers import hash_bucket
+from threadmill.operators.skew import lookup_join
+from threadmill.sizing import input_bytes
 from threadmill.sources.filesystem import Location, unique_name
 from threadmill.sources.scratch import materialize, scratch_scope
 
 # A version whose number divides by a power of this holds that many commits, its own being the last.
 # It is part of the stored layout.
 _FAN_IN = 8
+# The size of the partitions of a table that is looked up.
+BUCKET_BYTES_SETTING = "spark.threadmill.bucketBytes"
+_DEFAULT_BUCKET_BYTES = 16 * 2**20
+# A version has a power of two of partitions, n, which are numbered from n to 2n - 1.
+_BUCKET_COUNTS = [2**bits for bits in range(17)]
+_BUCKET = "bucket"
 
 
 def complete_versions(root: Location) -> dict[int, str]:
@@ -42,10 +51,14 @@ def new_version(root: Location) -> Iterator[str]:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's schema and key. New rows replace those with their key; without one they append."""
+    """A table's schema and key. New rows replace those with their key; without one they append.
+
+    A table that is looked up by some columns is stored in partitions, by a hash of these.
+    """
 
     schema: str
     key: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
 
 
 class TableStore:
@@ -70,6 +83,19 @@ class TableStore:
         """The current rows of a table. Later commits do not change the returned DataFrame."""
         return self._combine(name, self._folders_since(0))
 
+    def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a stored ``wanted`` row in the table's lookup columns.
+
+        Only the partitions that can hold them are opened.
+        """
+        on, folders = list(self._tables[name].looked_up_by), self._folders_since(0)
+        rows = self._combine(name, folders)
+        if self._bucket_count(rows) > 1:
+            hashes = wanted.select(hash_bucket(_BUCKET_COUNTS[-1], *on)).distinct().collect()
+            buckets = {0, *(n + value % n for (value,) in hashes for n in _BUCKET_COUNTS)}
+            rows = self._combine(name, folders, f"{_BUCKET} IN ({', '.join(map(str, buckets))})")
+        return lookup_join(rows, wanted.select(on).distinct(), *on, how="left_semi").to(rows.schema)
+
     def create(self, rows: Mapping[str, DataFrame]) -> None:
         """Make the first commit, and fail if there has been one."""
         if self.next_version():
@@ -87,7 +113,7 @@ class TableStore:
                 if taken_in:
                     rows = materialize(rows, reader=self.spark)
                     rows = self._outlasting(name, self._combine(name, taken_in), rows).union(rows)
-                rows.write.parquet(f"{folder}/{name}")
+                self._writer(name, rows).parquet(f"{folder}/{name}")
 
             map_concurrently(self.spark, write, list(self._tables))
 
@@ -100,12 +126,27 @@ class TableStore:
             number = _first_commit_in(number) - 1
         return folders
 
-    def _combine(self, name: str, folders: Sequence[str]) -> DataFrame:
+    def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
+        if not (on := self._tables[name].looked_up_by):
+            return rows.write
+        n_buckets = self._bucket_count(rows)
+        if n_buckets == 1:
+            return rows.withColumn(_BUCKET, F.lit(1)).write.partitionBy(_BUCKET)
+        placed = rows.withColumn(_BUCKET, n_buckets + hash_bucket(n_buckets, *on))
+        return placed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+
+    def _bucket_count(self, rows: DataFrame) -> int:
+        size = int(self.spark.conf.get(BUCKET_BYTES_SETTING, None) or _DEFAULT_BUCKET_BYTES)
+        needed = input_bytes(rows) / size
+        return next((n for n in _BUCKET_COUNTS if n >= needed), _BUCKET_COUNTS[-1])
+
+    def _combine(self, name: str, folders: Sequence[str], where: str = "true") -> DataFrame:
+        scans = [self._scan(name, [folder], where) for folder in folders] or [self._scan(name, [])]
         earlier = [
-            self._outlasting(name, self._scan(name, [folder]), self._scan(name, folders[after:]))
-            for after, folder in enumerate(folders[:-1], start=1)
+            self._outlasting(name, scan, reduce(DataFrame.union, scans[after:]))
+            for after, scan in enumerate(scans[:-1], start=1)
         ]
-        return reduce(DataFrame.union, earlier, self._scan(name, folders[-1:]))
+        return reduce(DataFrame.union, earlier, scans[-1])
 
     def _outlasting(self, name: str, rows: DataFrame, later: DataFrame) -> DataFrame:
         """The rows that no later row replaces."""
@@ -113,9 +154,10 @@ class TableStore:
         same_key = [F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in key]
         return rows.alias("old").join(later.alias("new"), same_key, "left_anti") if key else rows
 
-    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{folder}/{name}" for folder in folders]
-        return self.spark.read.schema(self._tables[name].schema).parquet(*paths)
+    def _scan(self, name: str, folders: Sequence[str], where: str = "true") -> DataFrame:
+        reader = self.spark.read.schema(f"{self._tables[name].schema}, {_BUCKET} int")
+        rows = reader.parquet(*[f"{folder}/{name}" for folder in folders])
+        return rows.where(where).drop(_BUCKET)
 
 
 def _first_commit_in(version: int) -> int:

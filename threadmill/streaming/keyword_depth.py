@@ -2,7 +2,8 @@
 
 Walks in different reply trees never meet, so the histogram is a sum over trees. Each stored link
 remembers its tree and, if it is a match, its depth. A batch walks again only the trees that it
-touches, and exchanges their old depths in the histogram for the new ones.
+touches, and exchanges their old depths in the histogram for the new ones. It opens only the stored
+partitions that hold those trees, and writes only the links that change.
 """
 
 from collections.abc import Sequence
@@ -20,14 +21,19 @@ from threadmill.sources.scratch import Snapshot, materialize, snapshot
 from threadmill.sources.versions import Table, TableStore
 from threadmill.streaming.sinks import Changes, derive_stream
 
+# A tree is known by its topmost comment, or by the least name on its loop.
 _TABLES = {
+    # A link that has moved to another tree leaves a row of nulls behind.
     "links": Table(
-        "name string, parent_id string, is_match boolean, tree string, stop_depth int", ("name",)
+        "tree string, name string, parent_id string, is_match boolean, stop_depth int",
+        key=("tree", "name"),
+        looked_up_by=("tree",),
     ),
+    # The names that a tree holds, and the missing parent that it awaits. An outdated row only
+    # causes a tree to be walked needlessly, so none is ever removed.
+    "names": Table("name string, tree string, is_awaited boolean", looked_up_by=("name",)),
     "histogram": Table("depth int, n bigint", ("depth",)),
 }
-# A tree is known by its topmost comment. Loops have none and are kept together under this label.
-_LOOPS = ""
 
 
 class LiveKeywordDepth:
@@ -71,27 +77,36 @@ class LiveKeywordDepth:
             .groupBy("depth")
             .agg(F.sum("n").alias("n"))
         )
-        return {"links": trees.join(depths, "name", "left"), "histogram": histogram}
+        after = materialize(trees.join(depths, "name", "left").select(before.columns))
+        moved = before.select("tree", "name").subtract(after.select("tree", "name"))
+        return {
+            "links": after.subtract(before).unionByName(moved, allowMissingColumns=True),
+            "names": _names(after).subtract(_names(before)),
+            "histogram": histogram,
+        }
 
     def _touched_links(self, fetches: DataFrame) -> DataFrame:
         """The stored trees that hold a fetched comment, its parent or one of its replies."""
-        stored = self._store.read("links")
         if not self._store.next_version():
-            return stored
-        mentioned = fetches.select(F.explode(F.array("name", "parent_id")).alias("name")).distinct()
-        holding = stored.join(mentioned, "name", "left_semi")
-        # A stored reply to a comment that was missing until now is the top of its tree.
-        tops = stored.where(F.col("name") == F.col("tree"))
-        fetched = fetches.select(F.col("name").alias("parent_id")).distinct()
-        waiting = lookup_join(tops, fetched, "parent_id", how="left_semi")
-        trees = materialize(holding.select("tree").union(waiting.select("tree")).distinct())
-        return materialize(lookup_join(stored, trees, "tree", how="left_semi"))
+            return self._store.read("links")
+        mentioned = fetches.select(F.explode(F.array("name", "parent_id")).alias("name"))
+        found = materialize(self._store.lookup("names", mentioned))
+        # Awaiting the same parent as a fetched comment does not connect a tree to it.
+        arrived = fetches.select("name").distinct()
+        completed = lookup_join(found.where("is_awaited"), arrived, "name", how="left_semi")
+        trees = materialize(found.where("NOT is_awaited").unionByName(completed).select("tree"))
+        return materialize(self._store.lookup("links", trees).where(F.isnotnull("is_match")))
 
     def _trees(self, links: Snapshot) -> DataFrame:
-        tops = ReplyForest(links, carry=["answers", "is_match"]).tops()
-        tree = F.coalesce("top_name", F.lit(_LOOPS)).alias("tree")
-        return tops.select("name", F.col("answers").alias("parent_id"), "is_match", tree)
+        trees = ReplyForest(links, carry=["answers", "is_match"]).trees()
+        return trees.selectExpr("top_name AS tree", "name", "answers AS parent_id", "is_match")
 
     def _depths(self, links: Snapshot) -> DataFrame:
         ends = Walks.from_matches(links, max_depth=self._max_depth).ends()
         return materialize(ends.select(F.col("seed").alias("name"), "stop_depth"))
+
+
+def _names(links: DataFrame) -> DataFrame:
+    tops = links.where("name = tree AND parent_id IS NOT NULL")
+    held = links.selectExpr("name", "tree", "false AS is_awaited")
+    return held.union(tops.selectExpr("parent_id", "tree", "true"))

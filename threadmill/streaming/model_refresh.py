@@ -5,7 +5,8 @@ to the saved vector, so a few posts adjust what the model knew instead of replac
 
 A large community is touched by every batch, and reading all its ratings again would cost as much
 as training. So each community keeps its normal equations, and a batch exchanges only the terms of
-the authors that changed.
+the authors that changed. It opens only the stored partitions that hold its authors and their
+communities. For that, the first batch copies the saved vectors into the stream's own tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,13 @@ from threadmill.streaming.sinks import Changes, derive_stream
 ANCHOR_STRENGTH = 1.0
 
 _FIT = "n_ratings bigint, features array<double>"
+_AUTHOR, _COMMUNITY = ("author",), ("subreddit",)
 _TABLES = {
-    "ratings": Table("author string, subreddit string, rating bigint", PAIR),
-    "author": Table(f"author string, {_FIT}", ("author",)),
-    "subreddit": Table(f"subreddit string, {_FIT}, sums array<double>", ("subreddit",)),
+    "ratings": Table("author string, subreddit string, rating bigint", PAIR, _AUTHOR),
+    "author": Table(f"author string, {_FIT}", _AUTHOR, _AUTHOR),
+    "subreddit": Table(f"subreddit string, {_FIT}, sums array<double>", _COMMUNITY, _COMMUNITY),
+    "saved_author": Table("author string, features array<double>", (), _AUTHOR),
+    "saved_subreddit": Table("subreddit string, features array<double>", (), _COMMUNITY),
 }
 
 
@@ -65,8 +69,8 @@ class LiveModel:
     def _absorb(self, posts: DataFrame) -> Changes:
         gains = materialize(activity_ratings(posts))
         author_starts = self._starts(gains, "author")
-        stored = self._store.read("ratings")
-        before = materialize(stored.join(author_starts, "author", "left_semi"))
+        before = materialize(self._store.lookup("ratings", author_starts))
+        earlier_fits = self._store.lookup("author", author_starts)
         after = materialize(
             before.unionByName(gains).groupBy(*PAIR).agg(F.sum("rating").alias("rating"))
         )
@@ -77,23 +81,30 @@ class LiveModel:
         communities = self._solve(
             "subreddit",
             standing,
-            negate_equations(self._terms(before, "subreddit", self._store.read("author"))),
+            negate_equations(self._terms(before, "subreddit", earlier_fits)),
             self._terms(after, "subreddit", authors),
         )
-        return {"ratings": after, "author": authors, "subreddit": communities}
+        changed = after.join(gains, list(PAIR), "left_semi")
+        changes = {"ratings": changed, "author": authors, "subreddit": communities}
+        if not self._store.next_version():
+            changes |= {f"saved_{key}": vectors for key, vectors in self._saved.items()}
+        return changes
 
     def _starts(self, ratings: DataFrame, key: str) -> DataFrame:
         """The saved vector of each key. Newcomers get one that predicts a rating of 1."""
-        rank = self._settings.rank
-        found = ratings.select(key).distinct().join(self._saved[key], key, "left")
+        rank, saved = self._settings.rank, self._saved[key]
+        if self._store.next_version():
+            saved = self._store.lookup(f"saved_{key}", ratings)
+        found = ratings.select(key).distinct().join(saved, key, "left")
         start = F.coalesce("features", F.lit([rank**-0.5] * rank))
         return materialize(found.withColumn("features", start))
 
     def _standing_communities(self, ratings: DataFrame) -> DataFrame:
         """The vector and equations that each rated community had before this batch."""
-        starts, stored = self._starts(ratings, "subreddit"), self._store.read("subreddit")
+        starts = self._starts(ratings, "subreddit")
+        stored = self._store.lookup("subreddit", starts)
         unseen = self._anchors(starts.join(stored, "subreddit", "left_anti"), "subreddit")
-        return materialize(stored.join(starts, "subreddit", "left_semi").unionByName(unseen))
+        return materialize(stored.unionByName(unseen))
 
     def _anchors(self, starts: DataFrame, key: str) -> DataFrame:
         return anchor_equations(starts, key, self._settings.rank, ANCHOR_STRENGTH)

@@ -1,21 +1,25 @@
 """Answering requests for recommendations as they arrive. Nothing here sends mail."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.operators.recommendations import request_lists, request_status
+from threadmill.operators.scoring import Catalog
 from threadmill.sources.models import FactorModel
-from threadmill.sources.scratch import materialize
+from threadmill.sources.scratch import materialize, scratch_path
 from threadmill.sources.tables import SCHEMAS
 from threadmill.sources.versions import Table, TableStore
 from threadmill.streaming.sinks import Changes, derive_stream
 
-_CONTENT = ["author", "email", "n"]
+_CONTENT = ("author", "email", "n")
 _TABLES = {
-    "outbox": Table("author string, email string, n int, communities string"),
+    "outbox": Table("author string, email string, n int, communities string", (), _CONTENT),
     "set_aside": Table(f"{SCHEMAS['recommendation_requests']}, status string"),
 }
+_AUTHORS = Table("author string, author_id bigint, features array<double>", (), ("author",))
 
 
 class RequestOutbox:
@@ -26,8 +30,23 @@ class RequestOutbox:
         self._model = model
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of requests."""
-        return derive_stream(requests, self._store, self._answer, interval)
+        """Follow a stream of requests.
+
+        The model is prepared once, so that a batch reads only the partitions of its own authors.
+        """
+        spark, model = self._store.spark, self._model
+        communities = Catalog.prepare(model.communities)
+        directory = TableStore(spark, scratch_path(spark, "authors"), {"authors": _AUTHORS})
+        authors = model.author_ids.join(model.author_factors, "author_id", "left")
+        directory.create({"authors": authors})
+
+        def answer(batch: DataFrame) -> Changes:
+            asking = materialize(directory.lookup("authors", batch))
+            ids, factors = asking.drop("features"), asking.drop("author").dropna()
+            excerpt = replace(model, author_ids=ids, author_factors=factors)
+            return self._answer(batch, excerpt, communities)
+
+        return derive_stream(requests, self._store, answer, interval)
 
     def read(self) -> DataFrame:
         """The messages, with the communities best first and separated by commas."""
@@ -37,13 +56,14 @@ class RequestOutbox:
         """The requests that could not be answered, with the reason as ``status``."""
         return self._store.read("set_aside")
 
-    def _answer(self, requests: DataFrame) -> Changes:
+    def _answer(self, requests: DataFrame, model: FactorModel, communities: Catalog) -> Changes:
         is_ok = F.col("status") == "ok"
         has_address = F.col("email").contains("@")
         status = F.when(~is_ok | has_address, F.col("status")).otherwise("bad_email")
-        judged = materialize(request_status(requests, self._model).withColumn("status", status))
+        judged = materialize(request_status(requests, model).withColumn("status", status))
         asked = judged.where(is_ok).select(*_CONTENT).distinct()
-        unanswered = materialize(asked.join(self.read(), _CONTENT, "left_anti"))
+        answered = self._store.lookup("outbox", asked)
+        unanswered = materialize(asked.join(answered, list(_CONTENT), "left_anti"))
         names = F.array_join("matches.subreddit", ",").alias("communities")
-        messages = request_lists(unanswered, self._model).select(*_CONTENT, names)
+        messages = request_lists(unanswered, model, communities).select(*_CONTENT, names)
         return {"outbox": messages, "set_aside": judged.where(~is_ok)}
