@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests import brute_force
+from tests import brute_force, tangled_forum
 from tests.helpers import arrow_table, assert_rows, factor_model, frame, gzip_lines, write_dump
 from threadmill.operators.training import AlsSettings
 from threadmill.operators.word_lists import WordLists
+from threadmill.plans import streams
 from threadmill.session import side_session
 from threadmill.sources.dumps import stream_dump
-from threadmill.sources.tables import SCHEMAS, stream_table
+from threadmill.sources.tables import SCHEMAS, ForumTables, stream_table
 from threadmill.sources.versions import BUCKET_BYTES_SETTING, TableStore
 from threadmill.streaming.archive import LiveArchive
 from threadmill.streaming.events import FirstHourReplies, KeywordAlerts
@@ -77,6 +78,15 @@ def test_a_batch_counts_once_wherever_the_stream_dies(
     assert_rows(live.read(), [("ann", "cats", 4, 3, 9)])
 
 
+def test_state_is_kept_on_disk_and_the_callers_settings_stay(spark, folder, comments, submissions):
+    settings = spark.conf.getAll
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = LiveRatings(spark, folder).start(comments.deliver(post("t1_a")), submissions.stream)
+    assert spark.conf.getAll == settings
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, folder):
     live = LiveHourlyProfile(spark, folder)
     write_dump(tmp_path / "in" / "1", [{"created_utc": -1, "score": 4}, "not json"])
@@ -210,7 +220,7 @@ def test_an_alert_is_raised_once(spark, folder, comments, max_inline):
 
 
 def test_first_hour_pairs_whichever_side_comes_first(spark, folder, comments, submissions):
-    live, start = FirstHourReplies(spark, folder), 3000
+    live, start = FirstHourReplies(spark, folder, n_shards=7), 3000
 
     def replies(*delays):
         return [post(f"r{delay}", link_id="s", created_utc=start + delay) for delay in delays]
@@ -218,6 +228,9 @@ def test_first_hour_pairs_whichever_side_comes_first(spark, folder, comments, su
     live.start(comments.deliver(*replies(-1, 0, 3601)), submissions.stream).awaitTermination()
     submissions.deliver(*[post("s", created_utc=start)] * 2)
     live.start(comments.stream, submissions.stream).awaitTermination()
+    with pytest.raises(ValueError, match="started with"):
+        FirstHourReplies(spark, folder, n_shards=2)
+    live = FirstHourReplies(spark, folder)
     live.start(comments.deliver(*replies(0, 3600)), submissions.stream).awaitTermination()
     assert_rows(live.read(), [("s", "r0", 0), ("s", "r3600", 3600)])
 
@@ -252,3 +265,31 @@ def test_the_live_model_equals_refits_from_all_ratings(spark, folder, comments,
     for found, expected in ((live.authors(), authors), (live.communities(), communities)):
         vectors = dict(found.drop("n_ratings").collect())
         assert vectors == {key: pytest.approx(list(vector)) for key, vector in expected.items()}
+
+
+def test_the_alert_query_raises_one_alert_per_list_and_matching_comment(spark, tmp_path):
+    tables = ForumTables(spark, tangled_forum.write_tables(tmp_path))
+    entries = [(name, word.lower()) for name, word in tables.keyword_lists.collect() if word]
+    matching = {
+        (name, row.name, row.retrieved_on, row.body)
+        for row in tables.comments.where("body IS NOT NULL").collect()
+        for name, word in entries
+        if word in row.body.lower() and "\n" not in row.body[:-1]
+    }
+    alerts = streams.stream_keyword_alerts(spark, tables.folder).collect()
+    assert alerts and set(alerts) <= matching
+    assert_rows([alert[:2] for alert in alerts], {match[:2] for match in matching})
+
+
+def test_the_refresh_query_gives_the_same_factors_under_another_file_layout(spark, tmp_path):
+    tables = ForumTables(spark, tangled_forum.write_tables(tmp_path))
+    for file in list(tmp_path.glob("*.parquet")):
+        rows, parts = pq.read_table(file), tmp_path / "scattered" / file.name
+        parts.mkdir(parents=True)
+        for part in range(3):
+            pq.write_table(rows[::-1][part::3], parts / f"{part}.parquet")
+    expected = streams.stream_model_refresh(spark, tables.folder).collect()
+    assert sum(row.n_ratings for row in expected if row.dim == 0) == 2 * len(
+        brute_force.ratings_of(tables.posts.collect())
+    )
+    assert_rows(streams.stream_model_refresh(spark, f"{tmp_path}/scattered"), expected, 1e-6)

@@ -67,6 +67,7 @@ _ARGUMENTS = {
     "--year": {"type": int, "default": archive.DEFAULT_YEAR},
     "--years": {"type": int, "nargs": "+", "default": archive.ARCHIVE_YEARS},
     "--strict": {"action": "store_true", "help": "fail if any line is faulty"},
+    "--shards": {"type": int, "help": "keys over which an hour of one thread is split"},
     "--interval": {"help": "such as '1 minute'; without it, take in what is there and stop"},
 }
 
@@ -218,10 +219,13 @@ def _stream_ratings(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return LiveRatings(spark, args.output).start(*_post_streams(spark, args), args.interval)
 
 
-@_command("stream-first-hour", "comment_inbox", "submission_inbox", "output", "--interval")
+@_command(
+    "stream-first-hour", "comment_inbox", "submission_inbox", "output", "--shards", "--interval"
+)
 def _stream_first_hour(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Collect the comments that follow their submission within an hour."""
-    return FirstHourReplies(spark, args.output).start(*_post_streams(spark, args), args.interval)
+    live = FirstHourReplies(spark, args.output, args.shards)
+    return live.start(*_post_streams(spark, args), args.interval)
 
 
 @_command("stream-model", "comment_inbox", "submission_inbox", "model", "output", "--interval")

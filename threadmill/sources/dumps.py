@@ -5,13 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from threadmill.operators.skew import lookup_join
 from threadmill.sources.scratch import materialize, scratch_folder
 
 LINE_SCHEMA = "line string"
 # A backlog is worked off in batches, so that a stop loses only the one under way.
-STREAM_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 256 * 2**30}
+BATCH_BYTES = 256 * 2**30
 # The order of the lines of read_numbered_dump.
 FILE_ORDER = ("dump_file", "line_id")
 
@@ -50,9 +52,17 @@ def read_numbered_dump(spark: SparkSession, paths: Paths) -> DataFrame:
     return numbered.select(F.expr("serial + shift").alias("line_id"), "dump_file", "line")
 
 
-def stream_dump(spark: SparkSession, path: str) -> DataFrame:
+def stream_reader(
+    spark: SparkSession, schema: str | StructType, batch_bytes: int | None
+) -> DataStreamReader:
+    """A reader of the files that arrive below a folder, at most ``batch_bytes`` at a time."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
+def stream_dump(spark: SparkSession, path: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """``(line)`` for the files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(LINE_SCHEMA).options(**STREAM_OPTIONS).text(path)
+    return stream_reader(spark, LINE_SCHEMA, batch_bytes).text(path)
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmill.sources.dumps import STREAM_OPTIONS
+from threadmill.sources.dumps import BATCH_BYTES, stream_reader
 from threadmill.sources.models import FactorModel
 
 COMMENTS = "comments"
@@ -44,9 +44,11 @@ def stack_sources(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     )
 
 
-def stream_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def stream_table(
+    spark: SparkSession, path: str, schema: str | StructType, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).options(**STREAM_OPTIONS).parquet(path)
+    return stream_reader(spark, schema, batch_bytes).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threadmill.functions.numbers import floor_div
+from threadmill.operators.ordering import order_statistics
 from threadmill.sources.dumps import stream_dump
 from threadmill.sources.filesystem import Location, TemporaryFolder, unique_name
 from threadmill.sources.tables import stream_table
@@ -20,8 +22,9 @@ def backfill(
 ) -> None:
     """Deliver every row of each table to its inbox folder, and run a stream after each batch.
 
-    Batches are about equal in size and follow the numeric column ``order_by``. A table with a
-    ``line`` column is delivered as dump files, any other as Parquet.
+    Batches are about equal in size and follow the numeric column ``order_by``. They are cut at its
+    exact quantiles and taken in whole, so they depend on the rows alone. A table with a ``line``
+    column is delivered as dump files, any other as Parquet.
 
     ``start`` gets one stream per inbox, and returns a query that stops when its input is drained.
     Each run resumes from the checkpoint of the one before, as it would under a scheduler.
@@ -36,8 +39,12 @@ def backfill(
 
 
 def _batch_number(table: DataFrame, order_by: str, n_batches: int) -> Column:
-    shares = [batch / n_batches for batch in range(1, n_batches)]
-    bounds = table.approxQuantile(order_by, shares, relativeError=0.01)
+    places = {
+        f"cut_{batch}": lambda size, batch=batch: floor_div(size * batch, n_batches)
+        for batch in range(1, n_batches)
+    }
+    cuts = order_statistics(table, order_by, [], places).drop("n_values").first()
+    bounds = [bound for bound in cuts if bound is not None]
     return sum((F.when(F.col(order_by) > bound, 1).otherwise(0) for bound in bounds), F.lit(0))
 
 
@@ -55,7 +62,7 @@ def _feed(inbox: str, table: DataFrame, batch: Column) -> Iterator[Callable[[int
             if files.exists():
                 files.move_to(Location(spark, inbox) / unique_name("backfill"))
             if is_dump:
-                return stream_dump(spark, inbox)
-            return stream_table(spark, inbox, table.schema)
+                return stream_dump(spark, inbox, batch_bytes=None)
+            return stream_table(spark, inbox, table.schema, batch_bytes=None)
 
         yield deliver

@@ -11,8 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from threadmill.functions.epoch import SECONDS_PER_HOUR
 from threadmill.functions.numbers import floor_div, hash_bucket
 from threadmill.operators.word_lists import WordLists
+from threadmill.sources.filesystem import Location
 from threadmill.streaming.sinks import stream_writer
 
+DEFAULT_SHARDS = 4
+
 
 class _LiveEvents:
     schema: str
@@ -46,24 +49,35 @@ class KeywordAlerts(_LiveEvents):
 
 
 class FirstHourReplies(_LiveEvents):
-    """The comments written within an hour of their thread's submission."""
+    """The comments written within an hour of their thread's submission.
+
+    Stream joins are not rebalanced at run time, so a thread's comments are split by their hour and
+    then over ``n_shards`` keys. The folder remembers that number, because its state depends on it.
+    """
 
     schema = "link_id string, name string, delay_seconds bigint"
 
-    # Stream joins are not rebalanced at run time, so a thread's comments are split by their hour
-    # and then over this many keys. A folder must keep the value that it was started with.
-    SHARDS_PER_HOUR = 4
+    def __init__(self, spark: SparkSession, folder: str, n_shards: int | None = None):
+        super().__init__(spark, folder)
+        marks = Location(spark, folder).complete_folders("shards-*")
+        stored = [int(mark.removeprefix("shards-")) for mark in marks]
+        self._n_shards = (stored or [DEFAULT_SHARDS])[0] if n_shards is None else n_shards
+        if self._n_shards < 1 or stored not in ([], [self._n_shards]):
+            raise ValueError(f"n_shards must be positive, and what {folder} was started with")
 
     def start(
         self, comments: DataFrame, submissions: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Follow both streams. Either side of a pair may arrive first, by any margin."""
         created, started = F.col("created_utc"), F.col("started_utc")
-        own_slot = self._first_slot(created) + hash_bucket(self.SHARDS_PER_HOUR, "name")
-        replies = _first_seen(comments.select("link_id", "name", created).dropna())
+        if not (root := Location(self._spark, self._folder)).complete_folders("shards-*"):
+            (root / f"shards-{self._n_shards}").mark_complete()
+        own_slot = self._first_slot(created) + hash_bucket(self._n_shards, "name")
+        # The join holds every comment anyway, so repeats get no state of their own.
+        replies = _thinned(comments.select("link_id", "name", created).dropna())
         # A submission waits in all slots of its own hour and of the next.
         first_slot = self._first_slot(started)
-        open_slots = F.explode(F.sequence(first_slot, first_slot + 2 * self.SHARDS_PER_HOUR - 1))
+        open_slots = F.explode(F.sequence(first_slot, first_slot + 2 * self._n_shards - 1))
         starts = submissions.select("name", created).toDF("link_id", "started_utc")
         waiting = _first_seen(starts.dropna()).withColumn("slot", open_slots)
         pairs = (
@@ -75,15 +89,20 @@ class FirstHourReplies(_LiveEvents):
         return self._append(pairs.dropDuplicates(), interval)
 
     def _first_slot(self, epoch: Column) -> Column:
-        return floor_div(epoch, SECONDS_PER_HOUR) * self.SHARDS_PER_HOUR
+        return floor_div(epoch, SECONDS_PER_HOUR) * self._n_shards
 
 
 def _first_seen(stream: DataFrame, *key: str) -> DataFrame:
     """One row per key, by default the whole row, over the life of the stream.
 
     On a stream, ``dropDuplicates`` shuffles every copy of a key to one task. So copies are first
-    thinned out within each Arrow batch, where they are read.
+    thinned out where they are read.
     """
+    return _thinned(stream, *key).dropDuplicates(list(key or stream.columns))
+
+
+def _thinned(stream: DataFrame, *key: str) -> DataFrame:
+    """One row per key, by default the whole row, within each Arrow batch."""
     columns = list(key or stream.columns)
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,4 +111,4 @@ def _first_seen(stream: DataFrame, *key: str) -> DataFrame:
             firsts = numbered.group_by(columns, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(columns)
+    return stream.mapInArrow(thin_out, stream.schema)
