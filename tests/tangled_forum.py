@@ -91,6 +91,7 @@ def _tables(rng):
         "saved_community_factors": community_factors,
         "recommendation_requests": requests,
         "keyword_lists": WORD_LISTS,
+        "topical_comments": list(enumerate(_BODIES)),
     }
 
 

@@ -61,6 +61,26 @@ def test_recommending_to_one_author(dump, output, tmp_path):
         main(["recommend", dump, dump, output])
 
 
+def test_named_queries_run_on_ingested_dumps(dump, output, tmp_path):
+    assert main(["ingest", dump, dump, f"{tmp_path}/tables"]) == 0
+    assert main(["query", "thread_shape_summary", f"{tmp_path}/tables", output]) == 0
+    (shape,) = pq.read_table(output).to_pylist()
+    assert (shape["root"], shape["n_comments"]) == ("t3_a", 1)
+    assert pq.read_table(tmp_path / "tables" / "set_aside")["line"].to_pylist() == ["junk"] * 2
+
+
+@pytest.mark.parametrize("trainer", ["recommend", "train"])
+def test_named_queries_run_on_a_newly_trained_model(dump, output, tmp_path, trainer):
+    tables, model = f"{tmp_path}/tables", f"{tmp_path}/trained"
+    assert main(["ingest", dump, dump, tables]) == 0
+    assert main(["query", "top_n_by_factors", tables, output, "--model", model]) == 1
+    inputs = {"recommend": [dump, dump, model, "ann"], "train": [tables, model]}
+    assert main([trainer, *inputs[trainer], "--rank", "2"]) == 0
+    assert main(["query", "top_n_by_factors", tables, output, "--model", model]) == 0
+    (best,) = pq.read_table(output).to_pylist()
+    assert (best["author"], best["subreddit"]) == ("ann", "cats")
+
+
 def test_refreshing_adds_a_version_and_leaves_the_old_one_usable(spark, dump, output):
     old = save_model(factor_model(spark, {"ann": [1.0, 0.0]}, {"dogs": [2.0, 2.0]}), output)
     assert main(["refresh-model", dump, output, output]) == 0

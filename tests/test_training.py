@@ -96,6 +96,21 @@ def test_published_factors_fit_the_ratings(spark, tables_dir, ratings):
     assert error < sum(rating**2 for rating in ratings.values())
 
 
+def test_a_published_model_is_compared_with_the_one_it_replaces(spark, tables, tables_dir, ratings):
+    rows = plans.publish_retrained_model(spark, tables_dir).collect()
+    assert_rows([row[:3] for row in rows], [(*pair, rating) for pair, rating in ratings.items()])
+    new = [{row[side]: [row[3 + side]] for row in rows} for side in (0, 1)]
+    old = [dict(side.collect()) for side in (tables.model.authors, tables.model.communities)]
+    for name, (authors, communities) in {"new": new, "old": old}.items():
+        best = brute_force.best_matches(authors, communities, 10)
+        places = {(author, community): place for author, place, community, _ in best}
+        for row in rows:
+            is_known = row.author in authors and row.subreddit in communities
+            score = np.dot(authors[row.author], communities[row.subreddit]) if is_known else None
+            assert row[f"{name}_score"] == pytest.approx(score)
+            assert row[f"{name}_position"] == places.get(row[:2])
+
+
 def test_the_whole_recommender_answers_every_rated_requester(spark, tables, tables_dir):
     rated = "SELECT author, subreddit FROM decoded WHERE author || subreddit IS NOT NULL"
     authors, communities = map(set, zip(*run_sql(tables_dir, f"WITH {DECODED} {rated}")[1]))

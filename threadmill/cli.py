@@ -12,14 +12,14 @@ from threadmill.jobs import archive, ingest
 from threadmill.jobs.hourly_profile import write_hourly_profile
 from threadmill.jobs.keyword_depth import write_keyword_depth
 from threadmill.jobs.merge import StoredComments, StoredRatings
-from threadmill.jobs.recommender import refresh_model, write_recommendations
+from threadmill.jobs.recommender import publish_model, refresh_model, write_recommendations
 from threadmill.operators.decoding import decode_lines
 from threadmill.operators.ratings import RATING_FIELDS, stored_ratings
 from threadmill.operators.training import AlsSettings
 from threadmill.operators.walks import MAX_DEPTH
 from threadmill.operators.word_lists import WordLists
 from threadmill.plans.catalog import QUERIES
-from threadmill.session import build_session
+from threadmill.session import build_session, side_session
 from threadmill.sources.dumps import FILE_ORDER, read_dump, read_numbered_dump, stream_dump
 from threadmill.sources.filesystem import Location
 from threadmill.sources.models import FactorModel, load_model
@@ -27,6 +27,7 @@ from threadmill.sources.results import RESULT_FORMATS, write_result
 from threadmill.sources.scratch import scratch_scope
 from threadmill.sources.tables import (
     COMMENTS,
+    MODEL_SETTING,
     SCHEMAS,
     SUBMISSIONS,
     ForumTables,
@@ -58,6 +59,8 @@ _ARGUMENTS = {
     "submission_inbox": {"help": "folder in which Parquet files of submissions arrive"},
     "request_inbox": {"help": "folder in which Parquet files of requests arrive"},
     "--format": {"choices": RESULT_FORMATS, "default": "parquet"},
+    "--layout": {"choices": ("tables", "years"), "default": "tables"},
+    "--model": {"help": "a folder written by recommend or train, in place of the saved tables"},
     "--words": {"nargs": "+", "default": DEFAULT_KEYWORDS, "help": "literal words to look for"},
     "--max-depth": {"type": int, "default": MAX_DEPTH, "help": "steps before a walk is given up"},
     "--whole-body": {"action": "store_true", "help": "let comments of several lines match too"},
@@ -120,6 +123,13 @@ def _recommend(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@_command("train", "tables", "output", "--rank")
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train a model on forum tables, and publish it as the output folder's newest version."""
+    ratings = stored_ratings(ForumTables(spark, args.tables).posts)
+    publish_model(ratings, args.output, AlsSettings(rank=args.rank))
+
+
 @_command("refresh-model", "dumps", "model", "output")
 def _refresh_model(spark: SparkSession, args: Namespace) -> None:
     """Train a model on from the dumps, and add it to the output folder, which may be its own."""
@@ -146,10 +156,13 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
     archive.merge_delivery(read_dump(spark, args.dumps), args.output, args.years)
 
 
-@_command("ingest", "comments", "submissions", "output")
+@_command("ingest", "comments", "submissions", "output", "--layout")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Decode both dumps into one typed table, partitioned by year."""
-    ingest.ingest_lines(_both_dumps(spark, args), args.output)
+    """Decode both dumps into the tables that queries read, or into one table laid out by year."""
+    if args.layout == "tables":
+        ingest.store_forum_tables(_both_dumps(spark, args), args.output, FILE_ORDER)
+    else:
+        ingest.ingest_lines(_both_dumps(spark, args), args.output)
 
 
 @_command("validate", "comments", "submissions", "output", "--strict")
@@ -170,10 +183,12 @@ def _merge_ratings(spark: SparkSession, args: Namespace) -> None:
     StoredRatings(spark, args.output).merge(read_dump(spark, args.dumps))
 
 
-@_command("query", "query", "tables", "output", "--format")
+@_command("query", "query", "tables", "output", "--format", "--model")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of forum tables and write its result."""
     Location(spark, args.output).require_absent()
+    if args.model:
+        spark = side_session(spark, {MODEL_SETTING: args.model})
     write_result(QUERIES[args.query](spark, args.tables), args.output, args.format)
 
 
@@ -292,7 +307,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         with scratch_scope(spark):
             if stream := args.run(spark, args):
                 stream.awaitTermination()
-    except (FileExistsError, ingest.FaultyLinesError) as refusal:
+    except (FileExistsError, FileNotFoundError, ingest.FaultyLinesError) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

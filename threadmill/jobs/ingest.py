@@ -1,17 +1,23 @@
-"""Turning dump lines into a typed table, and finding the lines that would break a job.
+"""Turning dump lines into typed tables, and finding the lines that would break a job.
 
-Both jobs take ``(source, line_id, dump_file, line)`` rows.
+All jobs here take ``(source, line_id, dump_file, line)`` rows.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from threadmill.operators.decoding import FETCH_FIELDS, faulty_lines, typed_posts
+from threadmill.concurrency import map_concurrently
+from threadmill.operators.decoding import FETCH_FIELDS, decode_lines, faulty_lines, typed_posts
+from threadmill.operators.skew import lookup_join
 from threadmill.sources.filesystem import Location
 from threadmill.sources.results import write_result
+from threadmill.sources.scratch import materialize, scratch_scope
+from threadmill.sources.tables import COMMENTS, SCHEMAS, SUBMISSIONS, ForumTables
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +78,38 @@ def ingest_lines(lines: DataFrame, output_path: str) -> IngestResult:
     return IngestResult(posts, set_aside)
 
 
+def store_forum_tables(
+    lines: DataFrame, tables_path: str, line_order: Sequence[str] = ("line_id",)
+) -> ForumTables:
+    """Decode both dumps once, into the tables that the named queries read.
+
+    Of the lines that agree in name and fetch time, the last is stored. Every line that is not
+    stored goes under ``set_aside``, with the ``reason`` unusable or superseded.
+    """
+    spark = lines.sparkSession
+    Location(spark, tables_path).require_absent()
+    fetch = ["name", "retrieved_on"]
+    is_usable = F.isnotnull("name") & F.isnotnull("retrieved_on")
+
+    def store(source: str) -> None:
+        fields = StructType.fromDDL(SCHEMAS[f"forum_{source}"]).fieldNames()
+        decoded = materialize(decode_lines(lines.where(F.col("source") == source), fields))
+        # Repeats are found on the keys alone. If they are few, no text is shuffled.
+        counted = decoded.where(is_usable).groupBy(fetch)
+        lasts = counted.agg(F.max(F.struct(*line_order)).alias("last"), F.count("*").alias("n"))
+        judged = lookup_join(decoded, materialize(lasts.where("n > 1")), *fetch, how="left")
+        is_superseded = F.col("last") != F.struct(*line_order)
+        reason = F.when(~is_usable, "unusable").when(is_superseded, "superseded").alias("reason")
+        stored = judged.where(reason.isNull()).select(fields)
+        stored.write.parquet(f"{tables_path}/forum_{source}.parquet")
+        set_aside = judged.where(reason.isNotNull()).select("line_id", "dump_file", "line", reason)
+        set_aside.write.parquet(f"{tables_path}/set_aside/source={source}")
+
+    with scratch_scope(spark):
+        map_concurrently(spark, store, [COMMENTS, SUBMISSIONS])
+    return ForumTables(spark, tables_path)
+
+
 def validate_lines(lines: DataFrame, output_path: str, strict: bool = False) -> ValidationResult:
     """Write the folders ``quarantine`` and ``counts``. With ``strict``, then fail on any fault."""
     Location(lines.sparkSession, output_path).require_absent()

@@ -66,6 +66,14 @@ def load_or_train(
     return ModelResult(model, "trained", n_skipped)
 
 
+def publish_model(
+    ratings: DataFrame, model_path: str, settings: AlsSettings = AlsSettings()
+) -> FactorModel:
+    """Train anew on stored ratings, add the model to a folder as its newest version, and load it."""
+    with scratch_scope(ratings.sparkSession):
+        return save_model(train_model(ratings, settings), model_path)
+
+
 def refresh_model(ratings: DataFrame, saved: FactorModel, model_path: str) -> FactorModel:
     """Continue a model's training on stored ratings, and save the result as a new version."""
     with scratch_scope(ratings.sparkSession):

@@ -149,3 +149,16 @@ def _predict(pairs: DataFrame, authors: DataFrame, communities: DataFrame, rank:
 
 def _error() -> Column:
     return F.col("predicted") - F.col("rating")
+
+
+def compare_models(ratings: DataFrame, n: int = 10, **models: FactorModel) -> DataFrame:
+    """Stored ratings with each model's ``<name>_score``, and ``<name>_position`` in its top ``n``.
+
+    Both are null where a model lacks the author or the community.
+    """
+    compared = ratings
+    for name, model in models.items():
+        scores = with_predictions(ratings, model).selectExpr(*PAIR, f"predicted AS {name}_score")
+        places = top_communities(model, n).selectExpr(*PAIR, f"position AS {name}_position")
+        compared = compared.join(scores, list(PAIR), "left").join(places, list(PAIR), "left")
+    return compared

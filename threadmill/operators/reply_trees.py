@@ -1,8 +1,11 @@
 """The shape of reply trees, and what is wrong with their links."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.keywords import DEFAULT_KEYWORDS, has_keyword
 from threadmill.functions.posts import is_submission_name
 from threadmill.operators.ancestry import ReplyForest, reply_links, subtree_sums
 from threadmill.operators.fetches import latest_fetch
@@ -87,6 +90,23 @@ def thread_shapes(comments: DataFrame) -> DataFrame:
     )
 
 
+def thread_report(
+    comments: DataFrame, submissions: DataFrame, words: Sequence[str] = DEFAULT_KEYWORDS
+) -> DataFrame:
+    """Each reply tree's size and depth, its submission, and its thread's keyword comments."""
+    is_match = has_keyword(F.col("body"), words).alias("is_match")
+    matching = latest_fetch(comments, F.col("link_id").alias("root"), is_match).where("is_match")
+    matches = matching.groupBy("root").agg(F.count("*").alias("n_matches"))
+    starts = latest_fetch(submissions, "title", "score").withColumnRenamed("name", "root")
+    return (
+        thread_shapes(comments)
+        .join(starts, "root", "left")
+        .join(matches, "root", "left")
+        .fillna(0, ["n_matches"])
+        .select("root", "title", "score", "n_comments", "max_depth", "n_matches")
+    )
+
+
 def link_problems(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """``(name, problem)`` for everything that is wrong with a comment's link to its parent."""
     thread = F.when(F.col("is_comment"), F.col("link_id")).otherwise(F.col("name"))

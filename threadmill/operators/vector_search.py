@@ -44,7 +44,7 @@ class CellSearch(ExactSearch):
 
     IS_EXACT = False
     CELL_SIZE = 32
-    RADIUS_SHARE = 0.55
+    RADIUS_SHARE = 0.7
     FIRST_CELLS = 3
 
     def __init__(self, items: np.ndarray):

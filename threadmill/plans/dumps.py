@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.jobs.ingest import ingest_lines, validate_lines
+from threadmill.jobs.ingest import ingest_lines, store_forum_tables, validate_lines
 from threadmill.jobs.merge import StoredComments
 from threadmill.operators.decoding import FETCH_FIELDS, POST_FIELDS, decode_lines, extract_fields
-from threadmill.plans.sql_parts import DECODED, HOUR, YEAR, latest
+from threadmill.operators.reply_trees import thread_report
+from threadmill.plans.sql_parts import DECODED, HOUR, IS_MATCH, LINKS, TOPS, YEAR, latest
 from threadmill.sources.dumps import as_dump_files, read_dump
+from threadmill.sources.results import write_result
 from threadmill.sources.scratch import materialize, scratch_path
 from threadmill.sources.tables import ForumTables
 
@@ -112,3 +114,34 @@ QUALIFY row_number() OVER (
     PARTITION BY name ORDER BY retrieved_on DESC, line_id DESC NULLS FIRST
 ) = 1
 """
+
+
+def thread_report_from_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each thread's shape and keyword comments, from dumps that are first stored as forum tables."""
+    lines = ForumTables(spark, tables_dir).lines
+    stored = store_forum_tables(lines, scratch_path(spark, "tables"))
+    report = thread_report(stored.comments, stored.submissions)
+    return write_result(report, scratch_path(spark, "report"))
+
+
+THREAD_REPORT_FROM_DUMPS_SQL = f"""
+WITH RECURSIVE {DECODED},
+stored AS (
+    SELECT *, doc ->> 'link_id' AS link_id, doc ->> 'title' AS title FROM decoded
+    WHERE name IS NOT NULL AND retrieved_on IS NOT NULL
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY source, name, retrieved_on)
+),
+forum_comments AS (FROM stored WHERE source = 'comments'),
+starts AS (FROM stored WHERE source = 'submissions'),
+{LINKS}, {TOPS},
+shapes AS (
+    SELECT root, count(*) AS n_comments, max(depth) AS max_depth
+    FROM tops WHERE starts_with(root, 't3_') GROUP BY root
+),
+matches AS (
+    SELECT link_id AS root, count(*) AS n FROM {latest("forum_comments")}
+    WHERE {IS_MATCH} GROUP BY ALL
+)
+SELECT root, title, score, n_comments, max_depth, coalesce(n, 0) AS n_matches
+FROM shapes LEFT JOIN matches USING (root) LEFT JOIN {latest("starts")} ON name = root
+"""

@@ -68,6 +68,12 @@ def suggest_related_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return related_words(tables.comments, WordLists.prepare(tables.keyword_lists))
 
 
+def suggest_topical_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same suggestions, learned from the comment texts that have no thread or author."""
+    tables = ForumTables(spark, tables_dir)
+    return related_words(tables.read("topical_comments"), WordLists.prepare(tables.keyword_lists))
+
+
 def keyword_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The share of keyword comments month by month, with a trailing twelve-month rate."""
     return keyword_rates.monthly_trend(ForumTables(spark, tables_dir).comments)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.operators.dictionaries import stack_kinds
+from threadmill.operators.training import AlsSettings
 from threadmill.operators.word_lists import WordLists
 from threadmill.plans.sql_parts import (
     DECODED,
@@ -20,7 +21,6 @@ from threadmill.plans.sql_parts import (
     WEIGHT,
     YEAR,
 )
-from threadmill.plans.training import SAVED_MODEL_SETTINGS
 from threadmill.session import with_settings
 from threadmill.sizing import SHUFFLE_PARTITIONS, task_count
 from threadmill.sources.scratch import scratch_path, scratch_scope
@@ -146,7 +146,8 @@ FROM answers WHERE contains(email, '@') GROUP BY request_id, author, email, n
 def stream_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every factor of the saved model after it has been refitted to the arriving posts."""
     tables = ForumTables(spark, tables_dir)
-    live = LiveModel(spark, scratch_path(spark, "stream"), tables.model, SAVED_MODEL_SETTINGS)
+    settings = AlsSettings(rank=tables.model.rank())
+    live = LiveModel(spark, scratch_path(spark, "stream"), tables.model, settings)
     _feed(live.start, *_without_text(tables))
     factors = F.posexplode("features").alias("dim", "factor")
     both = stack_kinds(live.authors(), live.communities())

@@ -5,27 +5,28 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.epoch import year_start
 from threadmill.functions.vectors import denoise
-from threadmill.jobs.recommender import refresh_model, write_recommendations
+from threadmill.jobs.recommender import publish_model, refresh_model, write_recommendations
 from threadmill.operators import evaluation
 from threadmill.operators.dictionaries import join_both_sides, stack_kinds
 from threadmill.operators.ratings import stored_ratings
 from threadmill.operators.tastes import taste_segments
-from threadmill.operators.training import AlsSettings, fold_in, train_model
+from threadmill.operators.training import AlsSettings, fold_in
 from threadmill.plans.sql_parts import RANKED, RATINGS, SCORES
 from threadmill.sources.dumps import as_dump_files
 from threadmill.sources.models import save_model
-from threadmill.sources.scratch import scratch_path
+from threadmill.sources.scratch import materialize, scratch_path
 from threadmill.sources.tables import ForumTables
 
 # Models that are tested on later posts learn only from those before this time.
 HOLDOUT_UTC = year_start(2015)
-SAVED_MODEL_SETTINGS = AlsSettings(rank=8)
 TUNING_GRID = [
     AlsSettings(rank=rank, regularization=regularization)
     for rank in (1, 4, 8)
     for regularization in (0.01, 0.1)
 ]
 
+_FACTORS = ("author_factor", "community_factor")
+
 
 def recommend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request answered by a rank-1 model that is trained on the raw dumps and saved."""
@@ -37,20 +38,14 @@ def recommend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
         as_dump_files(tables.submission_lines) as submissions,
     ):
         result = write_recommendations(spark, comments, submissions, output, requests)
-    model, factor = result.source.model, F.col("features")[0]
-    explained = join_both_sides(
-        result.answers,
-        model.authors.select("author", factor.alias("author_factor")),
-        model.stored_communities().select("subreddit", factor.alias("community_factor")),
-    )
     answer = ["request_id", "position", "author", "subreddit", "score"]
-    return explained.select(*answer, "author_factor", "community_factor")
+    return _with_factors(result.answers, result.source.model).select(*answer, *_FACTORS)
 
 
 def train_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The factor of every author and community in a newly trained and saved rank-1 model."""
     ratings = stored_ratings(ForumTables(spark, tables_dir).posts)
-    model = save_model(train_model(ratings), scratch_path(spark, "model"))
+    model = publish_model(ratings, scratch_path(spark, "model"))
 
     def published(factors: DataFrame, key: str) -> DataFrame:
         counts = ratings.groupBy(key).agg(F.count("*").alias("n_ratings"))
@@ -60,6 +55,17 @@ def train_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stack_kinds(authors, published(model.communities, "subreddit"))
 
 
+def publish_retrained_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating with its score and top-ten place in a newly published model and in the old."""
+    tables = ForumTables(spark, tables_dir)
+    ratings = stored_ratings(tables.posts)
+    model = publish_model(ratings, scratch_path(spark, "model"))
+    explained = materialize(_with_factors(ratings, model))
+    compared = evaluation.compare_models(explained, new=model, old=tables.model)
+    measures = ["new_score", "old_score", "new_position", "old_position"]
+    return compared.select(*ratings.columns, *_FACTORS, *measures)
+
+
 def save_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four saved tables moved into a model folder: every factor as it is read back."""
     model = save_model(ForumTables(spark, tables_dir).model, scratch_path(spark, "model"))
@@ -90,7 +96,8 @@ def refresh_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fold_in_new_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Factors for the authors whom the saved model lacks, without retraining it."""
     tables = ForumTables(spark, tables_dir)
-    fitted = fold_in(stored_ratings(tables.posts), tables.model, SAVED_MODEL_SETTINGS)
+    settings = AlsSettings(rank=tables.model.rank())
+    fitted = fold_in(stored_ratings(tables.posts), tables.model, settings)
     factors = F.posexplode(F.transform("features", denoise)).alias("dim", "factor")
     return fitted.select("author", factors, "n_ratings")
 
@@ -155,3 +162,10 @@ SELECT subreddit, count(position) AS n_listed, count(*) FILTER (position = 0) AS
     avg(position) AS avg_position
 FROM communities LEFT JOIN (FROM ranked WHERE position < 10) USING (subreddit) GROUP BY subreddit
 """
+
+
+def _with_factors(pairs: DataFrame, model: FactorModel) -> DataFrame:
+    """Stored pairs with both factors of a rank-1 model."""
+    author, community = (F.col("features")[0].alias(name) for name in _FACTORS)
+    communities = model.stored_communities().select("subreddit", community)
+    return join_both_sides(pairs, model.authors.select("author", author), communities)

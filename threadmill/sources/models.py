@@ -75,6 +75,14 @@ def load_model(spark: SparkSession, path: str) -> FactorModel | None:
     return None
 
 
+def require_model(spark: SparkSession, path: str) -> FactorModel:
+    """The model in a folder, or in its ``model`` folder, where the recommender job saves it."""
+    model = load_model(spark, path) or load_model(spark, f"{path}/model")
+    if model is None:
+        raise FileNotFoundError(f"{path} holds no complete model")
+    return model
+
+
 def _read_parts(spark: SparkSession, folder: str) -> FactorModel:
     parts = {
         part: spark.read.schema(schema).parquet(f"{folder}/{part}")

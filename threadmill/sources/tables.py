@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.sources.dumps import BATCH_BYTES, stream_reader
-from threadmill.sources.models import FactorModel
+from threadmill.sources.models import FactorModel, require_model
 
 COMMENTS = "comments"
 SUBMISSIONS = "submissions"
+# A model folder that queries use in place of the four saved tables.
+MODEL_SETTING = "spark.threadmill.model"
 
 _LINES_SCHEMA = "line_id bigint, dump_file string, line string"
 
@@ -33,6 +35,7 @@ SCHEMAS = {
         "request_id bigint, author string, email string, n int, requested_utc bigint"
     ),
     "keyword_lists": "list_name string, word string",
+    "topical_comments": "comment_id bigint, body string",
 }
 
 
@@ -104,7 +107,9 @@ class ForumTables:
 
     @property
     def model(self) -> FactorModel:
-        """The saved recommender."""
+        """The saved recommender: that of :data:`MODEL_SETTING`, or else the folder's own."""
+        if path := self.spark.conf.get(MODEL_SETTING, None):
+            return require_model(self.spark, path)
         return FactorModel(
             author_ids=self.read("saved_author_ids"),
             community_ids=self.read("saved_community_ids"),

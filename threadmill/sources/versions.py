@@ -92,6 +92,7 @@ class TableStore:
         rows = self._combine(name, folders)
         if self._bucket_count(rows) > 1:
             hashes = wanted.select(hash_bucket(_BUCKET_COUNTS[-1], *on)).distinct().collect()
+            # No partition has the number 0, which only keeps the list from being empty.
             buckets = {0, *(n + value % n for (value,) in hashes for n in _BUCKET_COUNTS)}
             rows = self._combine(name, folders, f"{_BUCKET} IN ({', '.join(map(str, buckets))})")
         return lookup_join(rows, wanted.select(on).distinct(), *on, how="left_semi").to(rows.schema)
