@@ -13,7 +13,7 @@ from threadmill.operators.tastes import taste_segments
 from threadmill.operators.training import AlsSettings, fold_in
 from threadmill.plans.sql_parts import RANKED, RATINGS, SCORES
 from threadmill.sources.dumps import as_dump_files
-from threadmill.sources.models import save_model
+from threadmill.sources.models import FactorModel, save_model
 from threadmill.sources.scratch import materialize, scratch_path
 from threadmill.sources.tables import ForumTables
 
