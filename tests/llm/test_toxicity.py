@@ -82,6 +82,21 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert sorted(indicative_terms(chosen)) == sorted(INSULTS)
 
 
+def test_a_few_long_toxic_texts_do_not_taint_the_rare_words_they_share(spark):
+    long = [(1000 + n, f"{prose(20_000, n + 10)} grobnik {prose(30, 5)}") for n in range(8)]
+    marks = MARKS + [(id_, 1) for id_, _ in long]
+    chosen = labeled_examples(documents(spark, TRAINING + long), frame(spark, LABELS, marks))
+    assert sorted(indicative_terms(chosen)) == sorted(INSULTS)
+
+
+def test_terms_at_their_chance_rate_leave_a_text_clean(spark):
+    strays = [(1000 + n, f"{prose(600, n + 10)} {INSULTS[n % 4]}") for n in range(12)]
+    marks = MARKS + [(id_, 0) for id_, _ in strays]
+    chosen = labeled_examples(documents(spark, TRAINING + strays), frame(spark, LABELS, marks))
+    rows = [(n, " ".join([prose(n, 1), *INSULTS * 2])) for n in (100, 50_000)]
+    assert_rows(drop_toxic(documents(spark, rows), chosen).select("doc_id"), [(50_000,)])
+
+
 def test_evidence_equals_brute_force_and_odd_rows_get_scores(spark, examples):
     buried = f"{prose(100_000, 1)} Zarflox, MUDWUMP!"
     rows = [*enumerate(ODD_TEXTS), (50, buried), (51, "skreeb"), (51, "skreeb"), (None, "skreeb")]

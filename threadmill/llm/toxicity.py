@@ -6,12 +6,13 @@
    (on selecting terms for this method see Yang and Pedersen, 1997).
 3. Each document is a TF-IDF vector over that vocabulary, with frequencies from the whole corpus.
    A block-max index finds its nearest examples by exact cosine.
-4. These vote with their closeness as weight. A sigmoid, fitted to the votes that the examples get
-   from one another, turns a vote into a probability (Platt, 1999).
+4. These vote with their closeness as weight, against a presumption that the text is clean. A
+   sigmoid, fitted to the votes that the examples get from one another, turns a vote into a
+   probability (Platt, 1999).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -35,7 +36,11 @@ _SHINGLE_WORDS = 5
 _SKETCH_SIZE = 10
 _SHARED_SKETCH = 0.8
 
-_VOTES = "key struct<doc_id: bigint, text_hash: bigint>, vote double"
+# An example with more distinct words than this says less about each of them.
+_FULL_WEIGHT_WORDS = 2000
+# Weights are multiples of this, so that their sums are exact in any order.
+_WEIGHT_UNIT = 2**-20
+
 _EVIDENCE = "array<struct<doc_id: bigint, toxic: int, cosine: double>>"
 
 
@@ -49,7 +54,11 @@ class ToxicitySettings:
     max_terms: int = 5_000
     # How many times commoner in toxic than in clean examples a term must be.
     min_lift: float = 4.0
+    # Testing many words finds some by chance, so the bar is this times the log of their number.
+    significance: float = 1.4
     n_neighbors: int = 15
+    # The weight of the presumption that a text is clean, per unit of the log of its length.
+    presumption: float = 2.0
 
 
 def labeled_examples(
@@ -93,14 +102,22 @@ def indicative_terms(
 ) -> list[str]:
     """The words that mark toxic examples, strongest first, by a likelihood-ratio test.
 
-    Testing many words finds some by chance, so the bar is twice the log of their number.
+    Long examples count for less, or a few of them would make all their rare words look toxic.
     """
-    counts = F.count_if("toxic_one").alias("toxic"), F.count_if(~F.col("toxic_one")).alias("clean")
-    flagged = examples.select((F.col("toxic") == 1).alias("toxic_one"), "words")
-    n_toxic, n_clean = flagged.agg(*counts).first()
+    share = F.least(F.lit(1), _FULL_WEIGHT_WORDS / F.greatest(F.size("words"), F.lit(1)))
+    weighted = examples.select("toxic", F.array_distinct("words").alias("words")).select(
+        (F.col("toxic") == 1).alias("is_toxic"),
+        (F.ceil(share / _WEIGHT_UNIT) * _WEIGHT_UNIT).alias("weight"),
+        "words",
+    )
+    counts = (
+        F.expr("sum(if(is_toxic, weight, 0))").alias("toxic"),
+        F.expr("sum(if(is_toxic, 0, weight))").alias("clean"),
+    )
+    n_toxic, n_clean = weighted.agg(*counts).first()
     if not n_toxic or not n_clean:
         return []
-    uses = flagged.select("toxic_one", F.explode(F.array_distinct("words")).alias("term"))
+    uses = weighted.withColumn("term", F.explode("words"))
     terms = snapshot(uses.groupBy("term").agg(*counts).where("toxic > 1"))
     toxic, clean = F.col("toxic"), F.col("clean")
     evidence = 2 * (
@@ -109,7 +126,7 @@ def indicative_terms(
         - _log_likelihood(F.lit(n_toxic), F.lit(n_clean))
     )
     lifted = toxic * n_clean >= settings.min_lift * clean * n_toxic
-    significant = evidence >= 2 * math.log(max(terms.n_rows, 2))
+    significant = evidence >= settings.significance * math.log(max(terms.n_rows, 2))
     best = terms.rows.where(lifted & significant).orderBy(evidence.desc(), "term")
     return [row.term for row in best.take(settings.max_terms)]
 
@@ -129,27 +146,32 @@ def score_toxicity(
     spark = documents.sparkSession
     vocabulary = indicative_terms(examples, settings)
     terms = F.filter("words", lambda word: word.isin(vocabulary)).alias("terms")
+    n_words = F.size("words").alias("n_words")
     tokenized = _plain(documents).withColumn("words", words(whole_text()))
-    corpus = snapshot(tokenized.select(document_key().alias("key"), terms))
+    corpus = snapshot(tokenized.select(document_key().alias("key"), n_words, terms))
     uses = corpus.rows.select(F.explode(F.array_distinct("terms")).alias("term"))
     frequency = dict(uses.groupBy("term").count().collect())
     idf = [1 + math.log((1 + corpus.n_rows) / (1 + frequency.get(term, 0))) for term in vocabulary]
 
-    indexed = _within_budget(materialize(examples.select("key", "toxic", terms)), settings)
+    reduced = materialize(examples.select("key", "toxic", n_words, terms))
+    indexed = _within_budget(reduced, settings)
     source = {"vocabulary": vocabulary, "idf": idf, "examples": _vectors(indexed, vocabulary, idf)}
-    voters = PerWorker(spark, source, _Voters)
+    index = PerWorker(spark, source, _ExampleIndex)
 
-    def poll(rows: DataFrame, leave_out_self: bool) -> DataFrame:
-        def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_evidence(rows: DataFrame, leave_out_self: bool) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield voters.get().vote(batch, settings.n_neighbors, leave_out_self)
+                evidence = index.get().nearest(batch, settings.n_neighbors, leave_out_self)
+                yield batch.append_column("evidence", evidence)
 
-        return rows.select("key", "terms").mapInArrow(vote, f"{_VOTES}, evidence {_EVIDENCE}")
+        return rows.mapInArrow(search, f"{rows.schema.toDDL()}, evidence {_EVIDENCE}")
 
-    trial = poll(indexed, True).join(indexed, "key").select("vote", "toxic").toArrow()
+    rate = F.try_divide(F.sum(F.size("terms")), F.sum("n_words"))
+    vote = _vote(indexed.where("toxic = 0").agg(rate).first()[0] or 0.0, settings.presumption)
+    trial = with_evidence(indexed, True).select(vote.alias("vote"), "toxic").toArrow()
     slope, intercept = fit_sigmoid(trial["vote"].to_numpy(), trial["toxic"].to_numpy())
-    score = 1 / (1 + F.exp(-(slope * F.col("vote") + intercept)))
-    return poll(corpus.rows, False).select("key.doc_id", score.alias("score"), "evidence", "key")
+    score = (1 / (1 + F.exp(-(slope * vote + intercept)))).alias("score")
+    return with_evidence(corpus.rows, False).select("key.doc_id", score, "evidence", "key")
 
 
 def drop_toxic(
@@ -190,6 +212,22 @@ def _plain(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text")
 
 
+def _vote(clean_rate: float, presumption: float) -> Column:
+    """The weight of a row's toxic neighbors, over that of all its neighbors and the presumption.
+
+    A cosine cannot tell one stray term from many. So the neighbors vote once for every use of a
+    term beyond what chance explains, which is taken as twice their rate in clean examples.
+    """
+
+    def total(weight: Callable[[Column], Column]) -> Column:
+        return F.aggregate("evidence", F.lit(0.0), lambda so_far, near: so_far + weight(near))
+
+    n_uses = F.greatest(F.size("terms") - 2 * clean_rate * F.col("n_words"), F.lit(0))
+    toxic = total(lambda near: near["cosine"] * near["toxic"])
+    everyone = total(lambda near: near["cosine"])
+    return n_uses * toxic / (n_uses * everyone + presumption * F.log(F.col("n_words") + 2.0))
+
+
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
     return sum(F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
 
@@ -216,7 +254,8 @@ def _vectors(examples: DataFrame, vocabulary: list[str], idf: list[float]) -> pa
 
     having = examples.where(F.size("terms") > 0)
     head = having.select("key", "toxic").schema.toDDL()
-    return having.mapInArrow(vectorize, f"{head}, terms array<int>, weights array<double>").toArrow()
+    vectors = having.mapInArrow(vectorize, f"{head}, terms array<int>, weights array<double>")
+    return vectors.toArrow()
 
 
 class _TfIdf:
@@ -237,7 +276,7 @@ class _TfIdf:
             yield terms, weights / np.linalg.norm(weights)
 
 
-class _Voters:
+class _ExampleIndex:
     """The indexed examples, as a task holds them."""
 
     def __init__(self, source: dict):
@@ -260,26 +299,20 @@ class _Voters:
             }
         )
 
-    def vote(self, batch: pa.RecordBatch, k: int, leave_out_self: bool) -> pa.RecordBatch:
-        """Each row's vote: the weight of its toxic neighbors over that of all, plus one.
-
-        The added one is a clean neighbor, so that few or distant neighbors make a weak vote.
-        """
+    def nearest(self, batch: pa.RecordBatch, k: int, leave_out_self: bool) -> pa.ListArray:
+        """For each row, its ``k`` nearest examples as ``(doc_id, toxic, cosine)``."""
         own_rows = [-1] * len(batch)
         if leave_out_self:
-            own_rows = [self._row_of.get(tuple(key.values()), -1) for key in batch["key"].to_pylist()]
+            keys = batch["key"].to_pylist()
+            own_rows = [self._row_of.get(tuple(key.values()), -1) for key in keys]
         nothing = np.empty(0, np.int64), np.empty(0)
         found = [
             self._index.nearest(terms, weights, k, own_row) if len(terms) else nothing
             for (terms, weights), own_row in zip(self._weigh(batch["terms"]), own_rows)
         ]
         rows, cosines = (np.concatenate(column) for column in zip(nothing, *found))
-        sizes = [len(neighbors) for neighbors, _ in found]
-        voter = np.arange(len(batch)).repeat(sizes)
-        toxic = np.bincount(voter, cosines * self._labels[rows], len(batch))
-        votes = toxic / (1 + np.bincount(voter, cosines, len(batch)))
+        offsets = np.cumsum([0, *(len(neighbors) for neighbors, _ in found)], dtype=np.int32)
         neighbors = pa.StructArray.from_arrays(
             [self._ids[rows], self._labels[rows], cosines], ["doc_id", "toxic", "cosine"]
         )
-        evidence = pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), neighbors)
-        return pa.record_batch([batch["key"], votes, evidence], ["key", "vote", "evidence"])
+        return pa.ListArray.from_arrays(offsets, neighbors)
