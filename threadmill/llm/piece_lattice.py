@@ -2,8 +2,11 @@
 
 import heapq
 import math
+from collections.abc import Iterable
 from itertools import count, pairwise
+from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
@@ -16,8 +19,9 @@ NO_RIVAL = 2**60
 
 # As in SentencePiece, a character without a piece scores this far below the rarest piece.
 _UNKNOWN_PENALTY = 10
+_UNREACHED = -2 * NO_RIVAL
 
-# An edge's start, its score and its ids.
+# An edge's length in characters, its score and its ids.
 Edge = tuple[int, int, bytes]
 
 
@@ -46,9 +50,12 @@ class PieceLattice:
     def __init__(self, source: bytes):
         self.model = model = SentencePieceProcessor(model_proto=source)
         scores = {id_: round(score / SCORE_UNIT) for id_, score in piece_scores(model).items()}
-        pieces = {model.id_to_piece(id_): (score, id_bytes([id_])) for id_, score in scores.items()}
-        # What is only the start of a piece maps to an empty tuple.
-        self._pieces = {piece[:end]: () for piece in pieces for end in range(1, len(piece))} | pieces
+        pieces = {model.id_to_piece(id_): id_ for id_ in scores}
+        self._matcher = ahocorasick.Automaton()
+        for piece, id_ in pieces.items():
+            self._matcher.add_word(piece, (len(piece), scores[id_], id_bytes([id_])))
+        self._matcher.make_automaton()
+        self._characters = {piece for piece in pieces if len(piece) == 1}
         self._unknown_score = min(scores.values()) - round(_UNKNOWN_PENALTY / SCORE_UNIT)
         self._byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._spanned = np.zeros((256, 256), bool)
@@ -65,20 +72,22 @@ class PieceLattice:
 
     def best(self, unit: str) -> tuple[int, int, bytes]:
         """Viterbi: the best path's score, its lead over the second best, and its ids."""
-        arriving = self._arriving(unit)
-        forward = _forward_scores(arriving)
+        forward = [0] + [_UNREACHED] * len(unit)
+        runner_up, taken = forward.copy(), {}
+        for last, edge in self._edges(unit):
+            node = last + 1
+            score = forward[node - edge[0]] + edge[1]
+            if score > forward[node]:
+                forward[node], runner_up[node], taken[node] = score, forward[node], edge
+            elif score > runner_up[node]:
+                runner_up[node] = score
         node, lead, path = len(unit), NO_RIVAL, []
         while node:
             # The second best path leaves the best one, going backward, by exactly one other edge.
-            taken = None
-            for edge in arriving[node]:
-                loss = forward[node] - forward[edge[0]] - edge[1]
-                if taken is None and not loss:
-                    taken = edge
-                elif loss < lead:
-                    lead = loss
-            node = taken[0]
-            path.append(taken[2])
+            lead = min(lead, forward[node] - runner_up[node])
+            length, _, ids = taken[node]
+            path.append(ids)
+            node -= length
         return forward[-1], lead, b"".join(reversed(path))
 
     def n_best(self, units: list[str], n: int) -> list[tuple[int, list[bytes]]]:
@@ -90,7 +99,7 @@ class PieceLattice:
         arriving: list[list[Edge]] = [[]]
         unit_at = [0]
         for number, unit in enumerate(units):
-            arriving += self._arriving(unit, first_node=len(arriving) - 1)[1:]
+            arriving += self._arriving(unit)
             unit_at += [number] * len(unit)
         forward = _forward_scores(arriving)
         # Of equal estimates the one nearest the start goes first, so ties do not widen the search.
@@ -98,9 +107,10 @@ class PieceLattice:
         queue, found = [(-forward[-1], len(arriving) - 1, next(ticket), 0, None)], []
         while queue and len(found) < n:
             _, node, _, behind, onward = heapq.heappop(queue)
-            for start, score, ids in arriving[node]:
-                walked, trail = behind + score, (unit_at[node], ids, onward)
-                heapq.heappush(queue, (-forward[start] - walked, start, next(ticket), walked, trail))
+            for length, score, ids in arriving[node]:
+                start, walked, trail = node - length, behind + score, (unit_at[node], ids, onward)
+                estimate = forward[start] + walked
+                heapq.heappush(queue, (-estimate, start, next(ticket), walked, trail))
             if not node:
                 by_unit: list[list[bytes]] = [[] for _ in units]
                 while onward:
@@ -109,22 +119,25 @@ class PieceLattice:
                 found.append((behind, [b"".join(ids) for ids in by_unit]))
         return found
 
-    def _arriving(self, unit: str, first_node: int = 0) -> list[list[Edge]]:
-        """For each node of the unit, the edges that end there, longest first."""
-        arriving: list[list[Edge]] = [[] for _ in range(len(unit) + 1)]
-        find = self._pieces.get
-        for start, character in enumerate(unit):
-            node = first_node + start
-            if not find(character):
-                arriving[start + 1].append((node, self._unknown_score, self._unknown(character)))
-            for end in range(start + 1, len(arriving)):
-                piece = find(unit[start:end])
-                if piece:
-                    arriving[end].append((node, *piece))
-                elif piece is None:
-                    break
+    def _arriving(self, unit: str) -> list[list[Edge]]:
+        """For each character of the unit, the edges that end with it."""
+        arriving: list[list[Edge]] = [[] for _ in unit]
+        for last, edge in self._edges(unit):
+            arriving[last].append(edge)
         return arriving
 
+    def _edges(self, unit: str) -> Iterable[tuple[int, Edge]]:
+        """Each edge after the index of its last character, in that order and then longest first."""
+        matches = self._matcher.iter(unit)
+        if self._characters.issuperset(unit):
+            return matches
+        unknown = [
+            (index, (1, self._unknown_score, self._unknown(character)))
+            for index, character in enumerate(unit)
+            if character not in self._characters
+        ]
+        return heapq.merge(matches, unknown, key=itemgetter(0))
+
     def _unknown(self, character: str) -> bytes:
         if self.model.is_byte(self._byte_ids[0]):
             return id_bytes([self._byte_ids[byte] for byte in character.encode()])
@@ -135,5 +148,5 @@ def _forward_scores(arriving: list[list[Edge]]) -> list[int]:
     """The score of the best path from the first node to each node."""
     forward = [0]
     for edges in arriving[1:]:
-        forward.append(max([forward[start] + score for start, score, _ in edges]))
+        forward.append(max([forward[-length] + score for length, score, _ in edges]))
     return forward
