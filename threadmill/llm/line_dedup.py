@@ -51,20 +51,20 @@ def drop_repeated_lines(
     that share an id are ordered by a hash of their text. Repeated rows count as one document and
     each get its result. Other columns pass through, unless they have the name of an added one.
     """
-    lines = materialize(_signed_lines(documents))
-    grouped = lines.groupBy("fingerprint", "digest").agg(
-        F.min("place").alias("first"), (F.count("*") > 1).alias("repeats")
-    )
-    variants = snapshot(grouped.withColumn("node", F.monotonically_increasing_id()))
-    masks = block_masks(max_bits, variants.n_rows)
-    suspects = _with_symbols(_having_candidates(variants.rows, masks, max_bits), documents)
+    lines = snapshot(_signed_lines(documents))
+    masks = block_masks(max_bits, lines.n_rows)
+    # Most lines resemble no other, and take no further part.
+    shared = materialize(_shared_fingerprints(lines.rows, masks, max_bits))
+    repeats = materialize(lookup_join(lines.rows, shared, "fingerprint"))
+    variant = "fingerprint", "digest"
+    firsts = repeats.groupBy(*variant, "has_candidates").agg(F.min("place").alias("first"))
+    variants = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
+    suspects = _with_symbols(variants.where("has_candidates"), documents)
     components = _link_up(suspects, masks, max_bits, min_similarity)
-    keepers = (
-        variants.rows.join(least_reachable(suspects, components, "first"), "node", "left")
-        .where(F.col("repeats") | F.isnotnull("least"))
-        .select("fingerprint", "digest", F.coalesce("least", "first").alias("keeper"))
+    keepers = variants.join(least_reachable(suspects, components, "first"), "node", "left").select(
+        *variant, F.coalesce("least", "first").alias("keeper")
     )
-    surplus = lookup_join(lines, keepers, "fingerprint", "digest").where("place != keeper")
+    surplus = lookup_join(repeats, keepers, *variant).where("place != keeper")
     return _without(documents, surplus.select("place.*"))
 
 
@@ -87,9 +87,9 @@ def _lines(text: Column | str) -> Column:
 
 def _signed_lines(documents: DataFrame) -> DataFrame:
     """``(place, digest, fingerprint)`` of each line that has words. No text leaves this step."""
-    lines = documents.select(
-        document_key().alias("key"), F.posexplode(_lines("text")).alias("line_no", "line")
-    )
+    # The key comes first, because beside the explode it would hash the text again for every line.
+    keyed = documents.select(document_key().alias("key"), "text")
+    lines = keyed.select("key", F.posexplode(_lines("text")).alias("line_no", "line"))
     hashed = lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select(
         F.struct("key", "line_no").alias("place"), _word_hashes(F.col("line")).alias("hashes")
     )
@@ -108,16 +108,24 @@ def _in_buckets(rows: DataFrame, masks: list[int]) -> DataFrame:
     return rows.withColumn("bucket", F.explode(F.array(*buckets)))
 
 
-def _having_candidates(variants: DataFrame, masks: list[int], max_bits: int) -> DataFrame:
-    """The lines whose fingerprint is close to another's. A semi join stops at the first one."""
-    counted = materialize(variants.groupBy("fingerprint").count())
+def _shared_fingerprints(lines: DataFrame, masks: list[int], max_bits: int) -> DataFrame:
+    """``(fingerprint, has_candidates)`` for those that several lines have or come close to.
+
+    One has candidates unless all those lines are equal. A semi join stops at the first close one.
+    """
+    counted = materialize(
+        lines.groupBy("fingerprint").agg(
+            (F.count("*") > 1).alias("repeats"),
+            (F.min("digest") < F.max("digest")).alias("has_candidates"),
+        )
+    )
     bucketed = _in_buckets(counted.select("fingerprint"), masks)
     is_close = bit_distance("a.fingerprint", "b.fingerprint").between(1, max_bits)
     near = bucketed.alias("a").join(
         bucketed.alias("b"), F.expr("a.bucket = b.bucket") & is_close, "left_semi"
     )
-    shared = counted.where("count > 1").select("fingerprint")
-    return variants.join(near.select("fingerprint").union(shared), "fingerprint", "left_semi")
+    both = counted.where("repeats").drop("repeats").union(near.select("fingerprint", F.lit(True)))
+    return both.groupBy("fingerprint").agg(F.bool_or("has_candidates").alias("has_candidates"))
 
 
 def _with_symbols(suspects: DataFrame, documents: DataFrame) -> DataFrame:
@@ -177,7 +185,7 @@ def _across_groups(labeled: DataFrame) -> DataFrame:
     group_sizes = labeled.groupBy("bucket", "root").count()
     largest = group_sizes.groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("largest"))
     outsiders = labeled.join(largest, "bucket").where("root != largest.root")
-    in_all_parts = outsiders.withColumn("part", F.explode(F.sequence(F.lit(0), F.expr("n_parts - 1"))))
+    in_all_parts = outsiders.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
     meet = F.expr("a.bucket = b.bucket AND a.part = b.part AND a.root != b.root")
     return in_all_parts.alias("a").join(labeled.alias("b"), meet)
 

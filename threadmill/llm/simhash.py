@@ -13,23 +13,15 @@ BITS = 64
 _LANES = 0x0101010101010101
 # The most that a byte may count before the highest one would overflow a signed integer.
 _LANE_CAPACITY = 127
+# The top bit of every byte but the highest, in which the sign stands in for it.
+_GUARDS = 0x0080808080808080
+_SIGN = -(2**63)
 
 
 def simhash(hashes: str) -> Column:
     """The 64-bit word whose bits are set in over half of a column's array of hashes; 0 for none."""
-    n_hashes = F.size(hashes)
-    starts = F.sequence(F.lit(1), F.greatest(n_hashes, F.lit(1)), F.lit(_LANE_CAPACITY))
-    tallies = F.transform(starts, lambda start: _tally(F.slice(hashes, start, _LANE_CAPACITY)))
-
-    def add(votes: Column, tally: Column) -> Column:
-        counts = [F.shiftright(tally[bit % 8], bit // 8 * 8).bitwiseAND(255) for bit in range(BITS)]
-        return F.array(*[votes[bit] + count for bit, count in enumerate(counts)])
-
-    def majority(votes: Column) -> Column:
-        digits = F.transform(votes, lambda n: F.when(2 * n > n_hashes, "1").otherwise("0"))
-        return F.conv(F.array_join(F.reverse(digits), ""), 2, -10).cast("long")
-
-    return F.aggregate(tallies, _zeros(BITS), add, majority)
+    fits_lanes = F.size(hashes) <= _LANE_CAPACITY
+    return F.when(fits_lanes, _majority_in_lanes(hashes)).otherwise(_majority_by_bit(hashes))
 
 
 def bit_distance(a: str, b: str) -> Column:
@@ -43,13 +35,40 @@ def bit_mask(places: Iterable[int]) -> int:
     return mask - (mask >> (BITS - 1) << BITS)
 
 
-def _tally(hashes: Column) -> Column:
-    """Eight words. Byte ``j`` of word ``i`` counts the hashes that have bit ``8 * j + i`` set."""
+def _majority_in_lanes(hashes: str) -> Column:
+    """Subtracting the votes needed from all bytes at once leaves the guards of the winners set."""
+    needed = (F.shiftright(F.size(hashes), 1) + 1) * _LANES
+
+    def decide(words: Column) -> Column:
+        guards = [(words[i].bitwiseOR(_GUARDS) - needed).bitwiseXOR(_SIGN) for i in range(8)]
+        bits = [F.shiftleft(F.shiftright(guards[i], 7).bitwiseAND(_LANES), i) for i in range(8)]
+        return reduce(lambda low, high: low.bitwiseOR(high), bits)
+
+    return F.aggregate(hashes, _zeros(8), _tally, decide)
+
+
+def _majority_by_bit(hashes: str) -> Column:
+    """For any number of hashes: tally them in stretches, and add those up for each bit."""
+    n_hashes = F.size(hashes)
+    tallies = F.transform(
+        F.sequence(F.lit(1), n_hashes, F.lit(_LANE_CAPACITY)),
+        lambda start: F.aggregate(F.slice(hashes, start, _LANE_CAPACITY), _zeros(8), _tally),
+    )
+
+    def add(votes: Column, tally: Column) -> Column:
+        counts = [F.shiftright(tally[bit % 8], bit // 8 * 8).bitwiseAND(255) for bit in range(BITS)]
+        return F.array(*[votes[bit] + count for bit, count in enumerate(counts)])
+
+    def decide(votes: Column) -> Column:
+        digits = F.transform(votes, lambda n: F.when(2 * n > n_hashes, "1").otherwise("0"))
+        return F.conv(F.array_join(F.reverse(digits), ""), 2, -10).cast("long")
+
+    return F.aggregate(tallies, _zeros(BITS), add, decide)
 
-    def add(words: Column, value: Column) -> Column:
-        return F.array(*[words[i] + F.shiftright(value, i).bitwiseAND(_LANES) for i in range(8)])
 
-    return F.aggregate(hashes, _zeros(8), add)
+def _tally(words: Column, value: Column) -> Column:
+    """Count a hash into eight words. Byte ``j`` of word ``i`` counts its bit ``8 * j + i``."""
+    return F.array(*[words[i] + F.shiftright(value, i).bitwiseAND(_LANES) for i in range(8)])
 
 
 def _zeros(n: int) -> Column:
