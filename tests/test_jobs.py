@@ -14,13 +14,14 @@ from tests.helpers import (
     line_table,
     write_dump,
 )
-from threadmill.jobs.archive import archive_year, archive_years, merge_delivery
+from threadmill.jobs.archive import archive_year, archive_years, compact_archive, merge_delivery
 from threadmill.jobs.hourly_profile import write_hourly_profile
 from threadmill.jobs.ingest import FaultyLinesError, ingest_lines, validate_lines
 from threadmill.jobs.keyword_depth import write_keyword_depth
 from threadmill.jobs.merge import StoredComments, StoredRatings
 from threadmill.jobs.recommender import load_or_train, write_recommendations, write_reports
 from threadmill.session import side_session
+from threadmill.sources.archives import Archive
 from threadmill.sources.dumps import FILE_ORDER, read_dump, read_numbered_dump
 from threadmill.sources.filesystem import Location
 from threadmill.sources.tables import stack_sources
@@ -252,3 +253,40 @@ def test_a_dump_adds_to_stored_ratings_only_once(spark, tmp_path):
     assert_rows(stored.read(), [("ann", "cats", 1, 2, 5), ("cy", "cats", None, 1, 0)])
     stored.merge(line_table(spark, new))
     assert_rows(stored.read(), [("ann", "cats", 5, 0, 5), ("cy", "cats", 0, 0, 0)])
+
+
+def scattered_archive(spark, folder):
+    first, second = line_table(spark, [*IN_2006, IN_2007], "a"), line_table(spark, IN_2006, "b [é]")
+    return merge_delivery(first.union(second), str(folder))
+
+
+def test_compaction_survives_a_stop_and_later_deliveries(spark, tmp_path):
+    archive = scattered_archive(spark, tmp_path)
+    single = file_states(tmp_path / "year=2007")
+    archive.merge_year(2006)
+    assert_rows(archive.read([2006]).select("line"), [(line,) for line in IN_2006 * 2])
+
+    merge_delivery(line_table(spark, IN_2006[:1], "c"), str(tmp_path))
+    compact_archive(spark, str(tmp_path))
+    assert len(list(tmp_path.glob("year=2006/**/*.gz"))) == 1
+    assert gzip_lines(tmp_path / "year=2006") == sorted(IN_2006 * 2 + IN_2006[:1])
+    assert read_dump(spark, str(tmp_path)).count() == archive.read().count() == 10
+    assert file_states(tmp_path / "year=2007") == single
+
+    everything = file_states(tmp_path)
+    compact_archive(spark, str(tmp_path))
+    archive.add(frame(spark, "year int, dump_file string, line string", [(2006, "a", IN_2006[0])]))
+    assert file_states(tmp_path) == everything
+
+
+def test_a_merged_file_that_lacks_a_repeat_replaces_nothing(spark, tmp_path, monkeypatch):
+    scattered_archive(spark, tmp_path)
+    everything, write = file_states(tmp_path), Archive.add_single_file
+
+    def write_faultily(archive, lines, file_name, **values):
+        write(archive, lines.dropDuplicates(["line"]), file_name, **values)
+
+    monkeypatch.setattr(Archive, "add_single_file", write_faultily)
+    with pytest.raises(OSError, match="differs"):
+        compact_archive(spark, str(tmp_path))
+    assert file_states(tmp_path) == everything

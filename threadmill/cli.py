@@ -49,6 +49,7 @@ _ARGUMENTS = {
     "comments": {"help": _DUMP},
     "submissions": {"help": _DUMP},
     "output": {"help": "folder to write to"},
+    "archive": {"help": "a folder written by deliver"},
     "tables": {"help": "folder of forum tables"},
     "model": {"help": "a model folder written by recommend, or a folder of forum tables"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name shown by the list command"},
@@ -156,6 +157,12 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
     archive.merge_delivery(read_dump(spark, args.dumps), args.output, args.years)
 
 
+@_command("compact", "archive", "--years")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the files that deliveries have left in an archive into one per year."""
+    archive.compact_archive(spark, args.archive, args.years)
+
+
 @_command("ingest", "comments", "submissions", "output", "--layout")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Decode both dumps into the tables that queries read, or into one table laid out by year."""

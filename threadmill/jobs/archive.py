@@ -10,10 +10,11 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.concurrency import map_concurrently
 from threadmill.functions.numbers import hash_bucket
 from threadmill.operators.decoding import date_lines, lines_of_years
 from threadmill.operators.skew import lookup_join
-from threadmill.sources.archives import Archive
+from threadmill.sources.archives import Archive, line_checksum
 from threadmill.sources.dumps import Paths, read_dump
 from threadmill.sources.scratch import Snapshot, scratch_scope, snapshot
 from threadmill.sources.versions import Table, TableStore
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 # The year that is extracted, and the years that are archived, unless others are asked for.
 DEFAULT_YEAR = 2006
 ARCHIVE_YEARS = range(2006, 2016)
+DELIVERY_LAYOUT = "year int, dump_file string"
 
 _LEDGER = {
     "files": Table(
@@ -88,7 +90,7 @@ def merge_delivery(
     added. If a listed name comes with other content, the whole delivery is refused.
     """
     spark = lines.sparkSession
-    archive = Archive(spark, archive_path, "year int, dump_file string")
+    archive = Archive(spark, archive_path, DELIVERY_LAYOUT)
     ledger = TableStore(spark, f"{archive_path}/_ledger", _LEDGER)
     with scratch_scope(spark):
         files = _files_to_archive(lines, ledger.read("files"))
@@ -104,11 +106,29 @@ def merge_delivery(
     return archive
 
 
+def compact_archive(
+    spark: SparkSession, archive_path: str, years: Collection[int] = ARCHIVE_YEARS
+) -> Archive:
+    """Turn the many files that deliveries have left in each year into one, with the same lines.
+
+    A year with one file stays untouched. The old files go to ``_replaced/``, which no job reads.
+    After a stop, run it again before reading the archive as a plain dump: until then, a year may
+    hold both its old files and the new one.
+    """
+    archive = Archive(spark, archive_path, DELIVERY_LAYOUT)
+
+    def compact(year: int) -> None:
+        if (n_files := len(archive.data_files(year))) > 1:
+            archive.merge_year(year)
+            log.info("%d: merged %d files", year, n_files)
+        archive.retire_replaced(year)
+
+    map_concurrently(spark, compact, sorted(set(years)))
+    return archive
+
+
 def _files_to_archive(lines: DataFrame, listed: DataFrame) -> Snapshot:
-    files = lines.groupBy("dump_file").agg(
-        F.count("*").alias("n_lines"),
-        F.sum(F.xxhash64("line").cast("decimal(28,0)")).alias("checksum"),
-    )
+    files = lines.groupBy("dump_file").agg(F.count("*").alias("n_lines"), line_checksum())
     known = listed.select("dump_file", "is_archived", F.col("checksum").alias("listed_checksum"))
     differs = F.col("checksum") != F.col("listed_checksum")
     is_open = ~F.coalesce("is_archived", F.lit(False))

@@ -1,10 +1,11 @@
 """Archives: dump lines, unchanged, in gzip files under ``column=value`` folders."""
 
 import gzip
-from collections.abc import Collection
+import posixpath
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,11 +15,19 @@ from threadmill.sources.filesystem import Location, TemporaryFolder, unique_name
 # Spark's readers skip folders whose names start with an underscore.
 _STAGING = "_staging"
 _UNFINISHED = "_unfinished"
+_RETIRED = "_replaced"
+# Inside a merged folder: one marked folder for each neighbor whose lines it holds.
+_REPLACES = "_replaces"
 _PUBLISHING_THREADS = 8
 # A task that appends parts holds one at a time.
 _LINES_PER_PART = 100_000
 
 
+def line_checksum() -> Column:
+    """An aggregate of the ``line`` column that does not depend on the order of the rows."""
+    return F.sum(F.xxhash64("line").cast("decimal(28,0)")).alias("checksum")
+
+
 class Archive:
     """An archive whose folders are each written once and then marked complete.
 
@@ -48,9 +57,10 @@ class Archive:
         with self._staging() as staging:
             writer = lines.select(*self._levels, "line").write.partitionBy(*self._levels)
             writer.text(staging.path, compression="gzip")
+            replaced = self._replaced(self._folder())
 
             def publish(folder: str) -> None:
-                if not self._root.complete_folders(folder):
+                if folder not in replaced and not self._root.complete_folders(folder):
                     target = self._vacate(folder)
                     (staging / folder).move_to(target)
                     target.mark_complete()
@@ -82,7 +92,48 @@ class Archive:
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """The lines of complete folders, with their folder values; other years are not opened."""
         patterns = [self._folder(year=year) for year in (["*"] if years is None else set(years))]
-        folders = [found for pattern in patterns for found in self._root.complete_folders(pattern)]
+        return self._read([found for pattern in patterns for found in self._current(pattern)])
+
+    def data_files(self, year: int) -> list[str]:
+        """The gzip files from which a year is read, relative to the archive."""
+        pattern = self._folder(year=year)
+        current, files = set(self._current(pattern)), self._root.glob(f"{pattern}/*.gz")
+        return [file for file in files if posixpath.dirname(file) in current]
+
+    def merge_year(self, year: int) -> None:
+        """Add one file with all lines of a year, in a layout that has one level below the year.
+
+        The file is read back and compared with the old ones. Its folder names those that it
+        replaces, so the one rename that adds it also makes :meth:`read` pass them over.
+        """
+        if self._levels[:-1] != ["year"]:
+            raise ValueError(f"cannot merge the folders of the layout {self._layout!r}")
+        folders = self._current(self._folder(year=year))
+        lines, values = self._read(folders), {"year": year, self._levels[-1]: unique_name("merged")}
+        with self._staging() as staging:
+            trial = Archive(staging.spark, staging.path, self._layout)
+            trial.add_single_file(lines, f"{year}.jsonl.gz", **values)
+            if _checksum(trial.read()) != _checksum(lines):
+                raise OSError(f"the merged file of {year} differs from the files it should replace")
+            merged = staging / self._folder(**values)
+            for folder in {*folders, *self._replaced(self._folder(year=year))}:
+                (merged / _REPLACES / posixpath.basename(folder)).mark_complete()
+            merged.move_to(self._root / self._folder(**values))
+
+    def retire_replaced(self, year: int) -> None:
+        """Move the folders that were merged out of a year. Deleting them is left to the owner."""
+        pattern = self._folder(year=year)
+        for folder in self._replaced(pattern).intersection(self._root.glob(pattern)):
+            (self._root / folder).move_to(self._root / _RETIRED / folder)
+
+    def _current(self, pattern: str) -> list[str]:
+        return sorted(set(self._root.complete_folders(pattern)) - self._replaced(pattern))
+
+    def _replaced(self, pattern: str) -> set[str]:
+        marks = self._root.complete_folders(f"{pattern}/{_REPLACES}/*")
+        return {f"{parent}/{name}" for parent, _, _, name in (at.rsplit("/", 3) for at in marks)}
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         spark, schema = self._root.spark, f"{self._layout}, {LINE_SCHEMA}"
         if not any(self._root.has(f"{folder}/*.gz") for folder in folders):
             return spark.createDataFrame([], schema)
@@ -105,6 +156,11 @@ class Archive:
         return target
 
 
+def _checksum(lines: DataFrame) -> Row:
+    """Equal for tables that hold the same lines equally often, in any order."""
+    return lines.agg(F.count("*"), F.sum(F.octet_length("line")), line_checksum()).first()
+
+
 def _append_parts(folder: Location) -> Location:
     """One file with the bytes of the folder's gzip parts, written by an executor.
 
