@@ -104,7 +104,7 @@ def test_archiving_commands(dump, output, command, n_dumps, option):
 )
 def test_commands_that_write_tables(dump, output, tmp_path, command, n_dumps):
     assert main([command, *[dump] * n_dumps, output]) == 0
-    written = [pq.ParquetFile(file).read() for file in tmp_path.rglob("*.parquet")]
+    written = [pq.ParquetFile(file).read() for file in tmp_path.rglob("part-*.parquet")]
     assert any(row.get("author") == "ann" for table in written for row in table.to_pylist())
 
 
