@@ -16,7 +16,7 @@ from tests.llm.corpus import (
 )
 from threadmill.llm import queries
 from threadmill.llm.components import connected_components
-from threadmill.llm.simhash import simhash
+from threadmill.llm.simhash import simhash, with_simhash
 from threadmill.llm.simhash_dedup import close_pairs, drop_near_copies, simhash_groups
 
 BASE = prose(500, 1)
@@ -46,10 +46,12 @@ def brute_force(rows):
 
 def test_votes_are_counted_exactly_at_every_length(spark):
     draw = random.Random(0)
-    arrays = [[draw.getrandbits(64) for _ in range(n)] for n in (0, 1, 2, 126, 127, 128, 254, 700)]
-    arrays += [[2**64 - 1] * 400, [2**64 - 1] * 200 + [0] * 200]
+    arrays = [[draw.getrandbits(64) for _ in range(n)] for n in (*range(130), 254, 700)]
+    arrays += [[2**64 - 1] * n for n in (63, 127, 400)] + [[2**64 - 1] * 200 + [0] * 200, [0] * 127]
     table = frame(spark, "hashes array<bigint>", [([*map(signed, hashes)],) for hashes in arrays])
-    assert_rows(table.select(simhash("hashes")), [(signed(majority_bits(h)),) for h in arrays])
+    wanted = [(signed(majority_bits(hashes)),) for hashes in arrays]
+    assert_rows(table.select(simhash("hashes")), wanted)
+    assert_rows(with_simhash(table, "hashes", "fingerprint"), wanted)
 
 
 @pytest.mark.parametrize(("max_bits", "code_order"), [(0, 5), (1, 3), (2, 5), (2, 6), (3, 5)])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.numbers import hash_bucket
 from threadmill.llm.components import connected_components, least_reachable
 from threadmill.llm.selection import document_key, select_by_key, with_lookup
-from threadmill.llm.simhash import BITS, bit_distance, bit_mask, simhash
+from threadmill.llm.simhash import BITS, bit_distance, bit_mask, with_simhash
 from threadmill.llm.text import words
 from threadmill.operators.skew import lookup_join
 from threadmill.sizing import task_count
@@ -93,9 +93,10 @@ def _signed_lines(documents: DataFrame) -> DataFrame:
     hashed = lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select(
         F.struct("key", "line_no").alias("place"), _word_hashes(F.col("line")).alias("hashes")
     )
-    return hashed.select(
+    described = hashed.select(
         "place", F.xxhash64("hashes").alias("digest"), F.array_distinct("hashes").alias("features")
-    ).select("place", "digest", simhash("features").alias("fingerprint"))
+    )
+    return with_simhash(described, "features", "fingerprint")
 
 
 def _word_hashes(line: Column) -> Column:

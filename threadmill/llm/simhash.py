@@ -3,8 +3,9 @@
 import operator
 from collections.abc import Iterable
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
@@ -16,12 +17,40 @@ _LANE_CAPACITY = 127
 # The top bit of every byte but the highest, in which the sign stands in for it.
 _GUARDS = 0x0080808080808080
 _SIGN = -(2**63)
+# Counts of up to 63 take six binary digits.
+_DIGITS = 6
 
 
 def simhash(hashes: str) -> Column:
     """The 64-bit word whose bits are set in over half of a column's array of hashes; 0 for none."""
-    fits_lanes = F.size(hashes) <= _LANE_CAPACITY
-    return F.when(fits_lanes, _majority_in_lanes(hashes)).otherwise(_majority_by_bit(hashes))
+    return _majority(hashes, _zeros(8), F.col(hashes))
+
+
+def with_simhash(rows: DataFrame, hashes: str, name: str) -> DataFrame:
+    """Replace a column of hashes by its :func:`simhash`. This is quicker where most are short.
+
+    Spark interprets lambdas, but compiles plain expressions. So the first 63 hashes go through a
+    tree of full adders, which leaves one word for each binary digit of the 64 counts.
+    """
+    n_first = 2**_DIGITS - 1
+    first = [f"coalesce(get({hashes}, {index}), 0L)" for index in range(n_first)]
+    by_digit, added = [first] + [[] for _ in range(_DIGITS - 1)], rows
+
+    def step(words: Iterable[str], names: Iterable[str]) -> DataFrame:
+        # A generator ends the compiled method, which would otherwise be too long for the JIT.
+        named = [f"{word} AS {name}" for word, name in zip(words, names)]
+        return added.selectExpr(*rows.columns, *named).selectExpr("*", "explode(array(0))")
+
+    while any(len(words) > 1 for words in by_digit):
+        names = [[f"_{d}_{n}" for n in range(len(words))] for d, words in enumerate(by_digit)]
+        added, by_digit = step(chain(*by_digit), chain(*names)), _add_in_threes(names)
+    lanes = [
+        " + ".join(f"(({word}) >> {i} & {_LANES}) * {2**d}" for d, (word,) in enumerate(by_digit))
+        for i in range(8)
+    ]
+    tally = [f"_lanes_{i}" for i in range(8)]
+    value = _majority(hashes, F.array(*tally), F.slice(hashes, n_first + 1, _LANE_CAPACITY))
+    return step(lanes, tally).select(*rows.drop(hashes).columns, value.alias(name))
 
 
 def bit_distance(a: str, b: str) -> Column:
@@ -35,7 +64,19 @@ def bit_mask(places: Iterable[int]) -> int:
     return mask - (mask >> (BITS - 1) << BITS)
 
 
-def _majority_in_lanes(hashes: str) -> Column:
+def _add_in_threes(by_digit: list[list[str]]) -> list[list[str]]:
+    """SQL that turns every three words of a digit into one, and a carry for the next digit."""
+    fewer: list[list[str]] = [[] for _ in by_digit]
+    for digit, words in enumerate(by_digit):
+        while len(words) >= 3:
+            a, b, c, *words = words
+            fewer[digit].append(f"{a} ^ {b} ^ {c}")
+            fewer[digit + 1].append(f"({a} & {b}) | (({a} | {b}) & {c})")
+        fewer[digit] += words
+    return fewer
+
+
+def _majority(hashes: str, tally: Column, uncounted: Column) -> Column:
     """Subtracting the votes needed from all bytes at once leaves the guards of the winners set."""
     needed = (F.shiftright(F.size(hashes), 1) + 1) * _LANES
 
@@ -44,7 +85,8 @@ def _majority_in_lanes(hashes: str) -> Column:
         bits = [F.shiftleft(F.shiftright(guards[i], 7).bitwiseAND(_LANES), i) for i in range(8)]
         return reduce(lambda low, high: low.bitwiseOR(high), bits)
 
-    return F.aggregate(hashes, _zeros(8), _tally, decide)
+    in_lanes = F.aggregate(uncounted, tally, _tally, decide)
+    return F.when(F.size(hashes) <= _LANE_CAPACITY, in_lanes).otherwise(_majority_by_bit(hashes))
 
 
 def _majority_by_bit(hashes: str) -> Column:
