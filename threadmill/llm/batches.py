@@ -1,5 +1,6 @@
 """Helpers for tasks that work on the bytes of many texts at once."""
 
+import gc
 import os
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -33,6 +34,8 @@ class PerWorker(Generic[Built]):
         """This worker's copy."""
         held = self._shared.value
         if "built" not in held:
+            # What earlier jobs built refers to itself through its caches, and would pile up.
+            gc.collect()
             held["built"] = self._build(held["source"])
         return held["built"]
 
