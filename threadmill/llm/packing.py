@@ -19,11 +19,15 @@ from threadmill.llm.byte_level import is_plain_byte_level
 from threadmill.llm.text import whole_text
 from threadmill.llm.token_ids import ID_BYTES, TextEncoder, WordEncoder, id_bytes
 from threadmill.operators.ordering import with_position, with_running_total
+from threadmill.session import with_settings
 from threadmill.sources.scratch import materialize, snapshot
 
 # Larger pools pack no tighter, and need more tries to find their number of windows.
 POOL_PIECES = 1024
 
+# The JVM and the worker each hold a whole batch of texts outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _PLACES = "serial bigint, pool bigint, window bigint, offset bigint"
 
@@ -49,6 +53,7 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
             encoded, offsets = flatten(encoder.get().encode(batch["text"]))
+            pa.default_memory_pool().release_unused()
             ids = np.insert(encoded.view("<u4"), offsets[1:] // ID_BYTES, end_id)
             doc_tokens = np.diff(offsets) // ID_BYTES + 1
             row = np.arange(len(batch)).repeat(-(-doc_tokens // capacity))
@@ -66,7 +71,8 @@ def cut_into_pieces(
             )
 
     text = F.make_valid_utf8(whole_text()).alias("text")
-    return documents.select(F.col("doc_id").cast("long"), text).mapInArrow(cut, _PIECES)
+    texts = with_settings(documents.select(F.col("doc_id").cast("long"), text), _SMALL_BATCHES)
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES) -> DataFrame:

@@ -2,17 +2,18 @@
 
 import struct
 from collections.abc import Sequence
-from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from threadmill.llm.batches import distinct_spans, flatten, spans
+from threadmill.llm.batches import flatten, spans
 from threadmill.llm.byte_level import WordSplitter, spell
 
 ID_BYTES = 4
 
-# A word takes about 200 bytes.
+# In Arrow arrays, a word and its ids take about 45 bytes.
 _REMEMBERED_WORDS = 400_000
 
 
@@ -45,16 +46,28 @@ class WordEncoder(TextEncoder):
         self._splitter = WordSplitter([token.content for token in specials.values()])
         self._special_ids = {token.content.encode(): id_ for id_, token in specials.items()}
         self._model = self._tokenizer.model
-        self._ids_of = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = flatten(texts)
         bounds = self._splitter.bounds(data, offsets)
-        words, which = distinct_spans(data, bounds)
-        by_word = pa.array(list(map(self._ids_of, words)), pa.large_binary())
-        ids, word_offsets = flatten(by_word.take(which))
+        words = spans(data, bounds).dictionary_encode()
+        ids, word_offsets = flatten(self._ids_of(words.dictionary).take(words.indices))
         return spans(ids, word_offsets[bounds.searchsorted(offsets)])
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, which then move to the front of those that are remembered."""
+        places = pc.index_in(self._words, words)
+        is_used, known = places.is_valid(), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        fresh = pa.array(map(self._encode_word, words.take(new).to_pylist()), pa.large_binary())
+        ids = pa.concat_arrays([self._ids.filter(is_used), fresh])
+        ids = ids.take(np.concatenate([known, new]).argsort())
+        older = pc.indices_nonzero(places.is_null())[:_REMEMBERED_WORDS]
+        self._words = pa.concat_arrays([words, self._words.take(older)])
+        self._ids = pa.concat_arrays([ids, self._ids.take(older)])
+        return ids
+
     def _encode_word(self, word: bytes) -> bytes:
         if word in self._special_ids:
             return id_bytes([self._special_ids[word]])
