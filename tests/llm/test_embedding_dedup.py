@@ -49,6 +49,15 @@ def test_pairs_right_at_the_threshold_share_a_bucket_as_often_as_promised():
     assert (buckets(first) == buckets(across)).sum() <= 1
 
 
+def test_buckets_do_not_depend_on_the_batch_or_on_the_tables_asked_for():
+    vectors = np.random.default_rng(2).standard_normal((200, 48))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    buckets = StableHashing().buckets
+    one_by_one = np.concatenate([buckets(unit[None], slice(5, 17)) for unit in units])
+    assert (one_by_one == buckets(units)[:, 5:17]).all()
+    assert buckets(units, slice(0)).shape == (200, 0)
+
+
 def test_odd_vectors_link_with_nothing_and_repeats_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

@@ -4,13 +4,15 @@ On unit vectors a high cosine is a short distance. Each hash table cuts a few ra
 projections into intervals, and close vectors are likely to share all intervals in some table. Only
 vectors that share such a bucket are compared.
 
-Equal vectors are merged beforehand. A large bucket is cut into tiles, which are multiplied in
-separate tasks. These return counts of links and a spanning forest, never the pairs.
+Equal vectors are merged beforehand. The tables are filled a few at a time and with ids alone, and
+only buckets with several members are kept. A large bucket is cut into tiles, which are multiplied
+in separate tasks. These return counts of links and a spanning forest, never the pairs.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -22,12 +24,19 @@ from pyspark.sql import functions as F
 from threadmill.functions.numbers import hash_bucket
 from threadmill.llm.components import connected_components, least_reachable
 from threadmill.operators.skew import lookup_join
-from threadmill.sources.scratch import materialize
+from threadmill.session import with_settings
+from threadmill.sources.scratch import materialize, snapshot
 
 MIN_COSINE = 0.98
 
 # The width of an interval, in units of the greatest distance that links.
 _WIDTH = 5.0
+# Projections multiply numbers on this grid, so their sums are exact and equal in every task.
+_GRID = 2.0**-22
+# The seats of a vector in all tables together can take more room than the vector itself.
+_TABLES_PER_PASS = 12
+# Every step is stored, so nothing needs its shuffle files afterwards.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -55,15 +64,11 @@ class StableHashing:
         together = math.erf(_WIDTH / math.sqrt(2)) - spill
         return math.ceil(math.log1p(-self.recall) / math.log1p(-(together**self.n_projections)))
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """For each unit vector, a 64-bit name of its bucket in every table."""
-        random = np.random.default_rng(self.seed)
-        shape = self.n_tables, self.n_projections
-        shifts = random.random(shape)
-        mixers = random.integers(-(2**63), 2**63, shape) | 1
-        directions = random.standard_normal((units.shape[1], *shape))
+    def buckets(self, units: np.ndarray, tables: slice = slice(None)) -> np.ndarray:
+        """For each unit vector, a 64-bit name of its bucket in each of the tables."""
+        shifts, mixers, directions = (part[tables] for part in _draw_tables(self, units.shape[1]))
         width = _WIDTH * math.sqrt(2 - 2 * self.min_cosine)
-        intervals = np.floor(np.tensordot(units, directions, 1) / width + shifts)
+        intervals = np.floor(np.tensordot(_on_grid(units), directions, (1, 2)) / width + shifts)
         return (intervals.astype(np.int64) * mixers).sum(axis=2)
 
 
@@ -89,8 +94,11 @@ def embedding_groups(
     rows = vectors.select(
         "vec_id", "embedding", F.when(_can_link(embedding, within), identity).alias("identity")
     )
-    nodes = materialize(_hashed_nodes(rows.where(F.isnotnull("identity")), hashing))
-    found = materialize(_compare(_tile_pairs(nodes, hashing.tile_rows), hashing.min_cosine))
+    nodes = _distinct_vectors(with_settings(rows.where(F.isnotnull("identity")), _FREE_SHUFFLES))
+    firsts = range(0, hashing.n_tables, _TABLES_PER_PASS)
+    passes = [_shared_seats(nodes, hashing, first) for first in firsts]
+    seats = _without_repeated_buckets(reduce(DataFrame.union, passes), hashing.tile_rows)
+    found = materialize(_compare(_tile_pairs(seats, nodes, hashing.tile_rows), hashing))
     components = connected_components(found.select("node", "leader").toDF("a", "b"))
     results = (
         nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
@@ -118,81 +126,109 @@ def _can_link(embedding: Column, within: Sequence[str]) -> Column:
     return usable
 
 
-def _hashed_nodes(rows: DataFrame, hashing: StableHashing) -> DataFrame:
-    """One row per distinct vector, with its ``buckets``. ``node`` is stable once it is stored."""
+@lru_cache(maxsize=4)
+def _draw_tables(hashing: StableHashing, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By table and projection: a shift, an odd factor for the bucket's name, and a direction."""
+    random = np.random.default_rng(hashing.seed)
+    shape = hashing.n_tables, hashing.n_projections
+    shifts = random.random(shape)
+    mixers = random.integers(-(2**63), 2**63, shape) | 1
+    directions = np.moveaxis(random.standard_normal((length, *shape)), 0, -1)
+    return shifts, mixers, np.ascontiguousarray(_on_grid(directions))
+
+
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _GRID) * _GRID
+
+
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    """One row per distinct vector. It is stored, which makes its number ``node`` stable."""
+    distinct = rows.groupBy("identity", "embedding").agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("n_rows")
+    )
+    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _shared_seats(nodes: DataFrame, hashing: StableHashing, first: int) -> DataFrame:
+    """``(bucket, table, node, n_seats)`` for the buckets with several nodes, in one pass."""
+    n_tables = min(_TABLES_PER_PASS, hashing.n_tables - first)
 
     @F.arrow_udf("array<bigint>")
     def buckets(embeddings: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(embeddings).to_numpy()
-        names = np.empty((len(lengths), hashing.n_tables), np.int64)
+        names = np.empty((len(lengths), n_tables), np.int64)
         for length in np.unique(lengths):
             values = embeddings.filter(lengths == length).flatten().to_numpy()
-            names[lengths == length] = hashing.buckets(_unit_rows(values.reshape(-1, length)))
-        offsets = np.arange(len(lengths) + 1, dtype=np.int32) * hashing.n_tables
+            units = _unit_rows(values.reshape(-1, length))
+            names[lengths == length] = hashing.buckets(units, slice(first, first + n_tables))
+        offsets = np.arange(len(lengths) + 1, dtype=np.int32) * n_tables
         return pa.ListArray.from_arrays(offsets, names.ravel())
 
-    distinct = rows.groupBy("identity", "embedding").agg(
-        F.min("vec_id").alias("first_id"), F.count("*").alias("n_rows")
+    hashed = snapshot(nodes.select("node", "identity.scope", buckets("embedding").alias("names")))
+    named = hashed.rows.select("node", "scope", F.posexplode("names").alias("place", "name"))
+    seats = named.select(
+        F.xxhash64("scope", "name").alias("bucket"), (F.col("place") + first).alias("table"), "node"
+    )
+    sizes = seats.groupBy("bucket").agg(F.count("*").alias("n_seats"))
+    shared = materialize(lookup_join(seats, materialize(sizes.where("n_seats > 1")), "bucket"))
+    hashed.folder.discard()
+    return shared
+
+
+def _without_repeated_buckets(seats: DataFrame, tile_rows: int) -> DataFrame:
+    """Leave out the small buckets whose very members have met in an earlier table."""
+    is_small = F.col("n_seats") <= tile_rows
+    members = F.sort_array(F.collect_list("node")).alias("members")
+    small = seats.where(is_small).groupBy("table", "bucket", "n_seats").agg(members)
+    firsts = small.groupBy("members").agg(F.min(F.struct("table", "bucket", "n_seats")).alias("at"))
+    return seats.where(~is_small).unionByName(
+        firsts.select("at.*", F.explode("members").alias("node"))
     )
-    hashed = distinct.withColumn("buckets", buckets("embedding"))
-    return hashed.withColumn("node", F.monotonically_increasing_id())
-
 
-def _tile_pairs(nodes: DataFrame, tile_rows: int) -> DataFrame:
-    """One row per pair of tiles of a bucket, with their members.
 
-    Buckets are counted on ids alone, and a vector travels only to those that it shares.
-    """
-    seats = nodes.select("node", "identity.scope", F.posexplode("buckets").alias("table", "bucket"))
-    bucket = ["scope", "table", "bucket"]
-    shared = seats.groupBy(*bucket).count().where("count > 1")
-    n_tiles = F.ceil(F.col("count") / tile_rows).cast("int")
-    tiled = seats.join(shared, bucket).select(
-        *bucket,
-        "node",
+def _tile_pairs(seats: DataFrame, nodes: DataFrame, tile_rows: int) -> DataFrame:
+    """One row per pair of tiles of a bucket, with the vectors of their members."""
+    n_tiles = F.ceil(F.col("n_seats") / tile_rows).cast("int")
+    loaded = seats.join(nodes.select("node", "identity.scope", "n_rows", "embedding"), "node")
+    copies = loaded.select(
+        "*",
         hash_bucket(n_tiles, "node").alias("own"),
-        F.sequence(F.lit(0), n_tiles - 1).alias("tiles"),
-    )
-    loaded = tiled.join(nodes.select("node", "n_rows", "embedding", "buckets"), "node")
-    member = F.struct(
-        "node",
-        "n_rows",
-        (F.col("own") <= F.col("other")).alias("is_left"),
-        "embedding",
-        F.slice("buckets", 1, F.col("table")).alias("earlier"),
+        F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("other"),
     )
+    member = F.struct("node", "n_rows", F.expr("own <= other").alias("is_left"), "embedding")
     pair = F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")
     return (
-        loaded.withColumn("other", F.explode("tiles"))
-        .groupBy(*bucket, *pair)
+        copies.groupBy("scope", "table", "bucket", *pair)
         .agg(F.collect_list(member).alias("members"))
-        .select(F.expr("left = right").alias("is_one_tile"), "members")
+        .select("table", F.expr("left = right").alias("is_one_tile"), "members")
     )
 
 
-def _compare(tile_pairs: DataFrame, min_cosine: float) -> DataFrame:
+def _compare(tile_pairs: DataFrame, hashing: StableHashing) -> DataFrame:
     """``(node, n_links, leader)`` per pair of tiles, where nodes with one leader are connected."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = batch["members"].values
-            node, n_rows, is_left, embedding, earlier = (
+            node, n_rows, is_left, embedding = (
                 field.to_numpy(zero_copy_only=False) for field in members.flatten()
             )
             n_links, leader = np.zeros(len(node), np.int64), node.copy()
             limits = pairwise(batch["members"].offsets.to_pylist())
-            for (start, end), is_one_tile in zip(limits, batch["is_one_tile"].to_pylist()):
+            tiles = zip(limits, batch["table"].to_pylist(), batch["is_one_tile"].to_pylist())
+            for (start, end), table, is_one_tile in tiles:
                 here = slice(start, end)
-                a, b = _close(np.stack(embedding[here]), is_left[here], is_one_tile, min_cosine)
+                units = _unit_rows(np.stack(embedding[here]))
+                a, b = _close(units, is_left[here], is_one_tile, hashing.min_cosine)
+                if not len(a):
+                    continue
                 # A pair counts only in the first table in which it shares a bucket.
-                for names in np.stack(earlier[here]).T:
-                    if len(a):
-                        is_new = names[a] != names[b]
-                        a, b = a[is_new], b[is_new]
-                if len(a):
-                    ends, partners = np.concatenate([a, b]), np.concatenate([b, a])
-                    np.add.at(n_links[here], ends, n_rows[here][partners])
-                    leader[here] = node[here][_leaders(ends, partners, end - start)]
+                for names in hashing.buckets(units, slice(table)).T:
+                    is_new = names[a] != names[b]
+                    a, b = a[is_new], b[is_new]
+                ends, partners = np.concatenate([a, b]), np.concatenate([b, a])
+                np.add.at(n_links[here], ends, n_rows[here][partners])
+                leader[here] = node[here][_leaders(ends, partners, end - start)]
             results = pa.record_batch({"node": node, "n_links": n_links, "leader": leader})
             yield results.filter(n_links > 0)
 
@@ -200,9 +236,8 @@ def _compare(tile_pairs: DataFrame, min_cosine: float) -> DataFrame:
 
 
 def _close(
-    vectors: np.ndarray, is_left: np.ndarray, is_one_tile: bool, min_cosine: float
+    units: np.ndarray, is_left: np.ndarray, is_one_tile: bool, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    units = _unit_rows(vectors)
     if is_one_tile:
         return np.triu(units @ units.T >= min_cosine, 1).nonzero()
     left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
