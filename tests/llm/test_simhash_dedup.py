@@ -50,7 +50,7 @@ def test_votes_are_counted_exactly_at_every_length(spark):
     arrays += [[2**64 - 1] * n for n in (63, 127, 400)] + [[2**64 - 1] * 200 + [0] * 200, [0] * 127]
     table = frame(spark, "hashes array<bigint>", [([*map(signed, hashes)],) for hashes in arrays])
     wanted = [(signed(majority_bits(hashes)),) for hashes in arrays]
-    assert_rows(table.select(simhash("hashes")), wanted)
+    assert [(simhash(hashes),) for hashes in arrays] == wanted
     assert_rows(with_simhash(table, "hashes", "fingerprint"), wanted)
 
 

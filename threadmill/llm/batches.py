@@ -10,7 +10,9 @@ from typing import Any, Generic, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from threadmill.session import with_settings
 
 Built = TypeVar("Built")
 
@@ -40,6 +42,11 @@ class PerWorker(Generic[Built]):
         return held["built"]
 
 
+def with_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows, sent to Python a few megabytes at a time, as both sides hold a whole batch."""
+    return with_settings(texts, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_SLICE_BYTES)})
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows in slices that hold few megabytes of ``column``, apart from their last row."""
     for batch in filter(len, batches):

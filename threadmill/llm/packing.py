@@ -14,20 +14,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.batches import PerWorker, flatten, in_slices, read_tokenizer, spans
+from threadmill.llm.batches import (
+    PerWorker,
+    flatten,
+    in_slices,
+    read_tokenizer,
+    spans,
+    with_small_batches,
+)
 from threadmill.llm.byte_level import is_plain_byte_level
 from threadmill.llm.text import whole_text
 from threadmill.llm.token_ids import ID_BYTES, TextEncoder, WordEncoder, id_bytes
 from threadmill.operators.ordering import with_position, with_running_total
-from threadmill.session import with_settings
 from threadmill.sources.scratch import materialize, snapshot
 
 # Larger pools pack no tighter, and need more tries to find their number of windows.
 POOL_PIECES = 1024
 
-# The JVM and the worker each hold a whole batch of texts outside the heap.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
-
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _PLACES = "serial bigint, pool bigint, window bigint, offset bigint"
 
@@ -71,7 +74,7 @@ def cut_into_pieces(
             )
 
     text = F.make_valid_utf8(whole_text()).alias("text")
-    texts = with_settings(documents.select(F.col("doc_id").cast("long"), text), _SMALL_BATCHES)
+    texts = with_small_batches(documents.select(F.col("doc_id").cast("long"), text))
     return texts.mapInArrow(cut, _PIECES)
 
 

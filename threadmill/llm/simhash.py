@@ -1,10 +1,11 @@
-"""SimHash fingerprints (Charikar, 2002) as column expressions."""
+"""SimHash fingerprints (Charikar, 2002), inside a task or as column expressions."""
 
 import operator
 from collections.abc import Iterable
 from functools import reduce
 from itertools import chain
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +22,14 @@ _SIGN = -(2**63)
 _DIGITS = 6
 
 
-def simhash(hashes: str) -> Column:
-    """The 64-bit word whose bits are set in over half of a column's array of hashes; 0 for none."""
-    return _majority(hashes, _zeros(8), F.col(hashes))
+def simhash(hashes: Iterable[int]) -> int:
+    """The signed 64-bit word with the bits set in over half of the unsigned hashes; 0 for none."""
+    bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, BITS)
+    return np.packbits(bits.sum(axis=0, dtype=np.int32) > len(bits) // 2).view(np.int64).item()
 
 
 def with_simhash(rows: DataFrame, hashes: str, name: str) -> DataFrame:
-    """Replace a column of hashes by its :func:`simhash`. This is quicker where most are short.
+    """Replace a column of hashes by its :func:`simhash`, in the JVM. This suits short arrays.
 
     Spark interprets lambdas, but compiles plain expressions. So the first 63 hashes go through a
     tree of full adders, which leaves one word for each binary digit of the 64 counts.

@@ -10,16 +10,18 @@ there finds every close pair (Afrati et al., "Fuzzy Joins Using MapReduce", 2012
 import math
 import operator
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, islice, repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from threadmill.llm.batches import with_small_batches
 from threadmill.llm.components import connected_components, least_reachable
 from threadmill.llm.selection import document_key, keep_one_each
 from threadmill.llm.simhash import bit_distance, bit_mask, simhash
-from threadmill.llm.text import ascii_lower, shingle_hashes, whole_text
+from threadmill.llm.text import whole_text
 from threadmill.operators.skew import lookup_join
 from threadmill.sizing import shuffle_partitions
 from threadmill.sources.scratch import materialize, snapshot
@@ -27,7 +29,7 @@ from threadmill.sources.scratch import materialize, snapshot
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_HASH_SEED = 42
 _COVERING_RADIUS = 1
 # The table of bit flips that lead to anchors is broadcast, at 16 bytes a row.
 _MAX_FLIPS = 1_000_000
@@ -76,7 +78,7 @@ def close_pairs(fingerprints: DataFrame, max_bits: int, code_order: int) -> Data
 
 
 def _verdicts(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    signed = materialize(_fingerprints(documents, shingle_words))
+    signed = materialize(_fingerprints(documents, shingle_words), reader=documents.sparkSession)
     rank = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
     # Copies share a fingerprint, so however many they are, they become one node.
     nodes = snapshot(signed.groupBy("node").agg(F.min(rank).alias("first")))
@@ -93,12 +95,22 @@ def _verdicts(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFr
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(_WORD), 0)
-    return (
-        documents.select(document_key().alias("key"), words.alias("words"))
-        .select("key", shingle_hashes("words", shingle_words).alias("hashes"))
-        .select("key", simhash("hashes").alias("node"))
-    )
+    """Hashed in Python, because the JVM would interpret several lambdas for every word."""
+
+    @F.arrow_udf("bigint")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
+
+    utf8 = whole_text().cast("binary").alias("text")
+    texts = with_small_batches(documents.select(document_key().alias("key"), utf8))
+    return texts.select("key", fingerprints("text").alias("node"))
+
+
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    # On bytes, these two know only A to Z and ASCII white space.
+    words = text.lower().split()
+    shifted = [islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]
+    return simhash(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_HASH_SEED)))
 
 
 def _at_anchors(fingerprints: DataFrame, code_order: int, radius: int) -> DataFrame:
