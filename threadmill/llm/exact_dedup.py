@@ -24,6 +24,7 @@ from threadmill.sources.tables import stream_table
 from threadmill.sources.versions import Table, TableStore
 from threadmill.streaming.sinks import derive_stream
 
+_UNLOAD_STATE = "spark.sql.streaming.stateStore.unloadOnCommit"
 _DOCUMENTS = "doc_id bigint, text string"
 _LOCATOR = "struct<file: string, row: bigint>"
 _SEEN = Table(
@@ -146,9 +147,10 @@ def exact_groups(spark: SparkSession, path: str) -> DataFrame:
     of any length are compared whole. Repeated rows are copies of one another. Other columns are not
     read, and no rows give no rows.
     """
-    # This stream ends with the table, so its state needs no room to grow.
+    # This stream ends with the table, so its state needs no room to grow and need not stay open.
     n_partitions = task_count(spark.read.schema(_DOCUMENTS).parquet(_as_pattern(path)))
-    stream = with_settings(stream_documents(spark, path), {SHUFFLE_PARTITIONS: str(n_partitions)})
+    settings = {SHUFFLE_PARTITIONS: str(n_partitions), _UNLOAD_STATE: "true"}
+    stream = with_settings(stream_documents(spark, path), settings)
     live = LiveExactDedup(spark, scratch_path(spark, "stream"))
     live.start(stream).awaitTermination()
     return live.read()
