@@ -89,3 +89,13 @@ def test_the_query_encodes_and_decodes_every_document(spark, tables_dir):
     totals = F.count_distinct("doc_id"), F.max("rank"), F.bool_and("round_trip")
     n_documents = queries.read_table(spark, smallest, "documents").count()
     assert_rows(queries.piece_segmentations(spark, smallest).agg(*totals), [(n_documents, 3, True)])
+
+
+def test_verifying_flags_just_the_texts_that_normalization_changes(spark):
+    rows = [*enumerate(ODD_TEXTS), (50, prose(20_000, 3)), (51, "a▁b"), (None, " lead")]
+    table = with_columns_named(documents(spark, rows), "round_trip", "row")
+    encoded = encode_n_best(table, PIECES, verify=True).withColumn("text", decode("ids", PIECES))
+    results = encoded.select("doc_id", "round_trip", "text").collect()
+    assert {row.doc_id for row in results} == {id_ for id_, _ in rows}
+    assert {row.doc_id for row in results if not row.round_trip} == {51}
+    assert all(row.round_trip == (row.text == (dict(rows)[row.doc_id] or "")) for row in results)

@@ -10,7 +10,7 @@ from threadmill.llm.embedding_dedup import embedding_groups
 from threadmill.llm.exact_dedup import exact_groups
 from threadmill.llm.line_dedup import drop_repeated_lines
 from threadmill.llm.packing import cut_into_pieces, pack_pieces
-from threadmill.llm.sentence_pieces import decode, encode_n_best
+from threadmill.llm.sentence_pieces import encode_n_best
 from threadmill.llm.sharding import hilbert_shards
 from threadmill.llm.simhash_dedup import simhash_groups
 from threadmill.llm.text import whole_text
@@ -166,13 +166,6 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best SentencePiece encodings of every document, and whether each decodes to its text."""
     documents = read_table(spark, tables_dir, "documents")
-    hashed = documents.withColumn("text_hash", F.xxhash64(whole_text()))
-    encodings = encode_n_best(hashed, PIECE_MODEL, carry=["doc_id", "text_hash"])
-    return encodings.select(
-        "doc_id",
-        "rank",
-        "score",
-        F.size("ids").cast("long").alias("n_pieces"),
-        "ids",
-        (F.xxhash64(decode("ids", PIECE_MODEL)) == F.col("text_hash")).alias("round_trip"),
-    )
+    n_pieces = F.size("ids").cast("long").alias("n_pieces")
+    encodings = encode_n_best(documents, PIECE_MODEL, verify=True)
+    return encodings.select("doc_id", "rank", "score", n_pieces, "ids", "round_trip")

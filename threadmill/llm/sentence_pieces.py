@@ -5,8 +5,6 @@ loses at least that unit's lead, so the n best paths differ only in the n - 1 un
 leads. The A* search runs over those, and costs the same for a text of any length.
 """
 
-import base64
-import json
 import struct
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -19,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from threadmill.llm.batches import PerWorker, distinct_spans, flatten, in_slices, read_tokenizer
+from threadmill.llm.batches import (
+    PerWorker,
+    distinct_spans,
+    flatten,
+    in_slices,
+    read_tokenizer,
+    with_small_batches,
+)
 from threadmill.llm.piece_lattice import SCORE_UNIT, PieceLattice
 from threadmill.llm.text import whole_text
 from threadmill.llm.token_ids import ID_BYTES
@@ -36,7 +41,11 @@ _HEAD_BYTES = 16
 
 
 def encode_n_best(
-    documents: DataFrame, model_file: str, n: int = N_BEST, carry: Sequence[str] = ("doc_id",)
+    documents: DataFrame,
+    model_file: str,
+    n: int = N_BEST,
+    carry: Sequence[str] = ("doc_id",),
+    verify: bool = False,
 ) -> DataFrame:
     """The ``carry`` columns with ``(rank, score, ids)``, for the ``n`` best encodings of each row.
 
@@ -46,11 +55,16 @@ def encode_n_best(
     them, and invalid UTF-8 is read as U+FFFD. Repeated rows get repeated results, other columns are
     ignored, and no rows give no rows.
 
+    ``verify`` adds ``round_trip``: whether the ids decode to the very bytes that were read. That
+    costs far less here than a later :func:`decode`, as the ids are still at hand.
+
     With a BPE model, the best path need not be what the model's own greedy merging gives.
     """
-    if n < 1 or {"rank", "score", "ids"} & set(carry):
-        raise ValueError("n must be positive, and rank, score and ids cannot be carried")
-    encoder = PerWorker(documents.sparkSession, read_tokenizer(model_file), _Encoder)
+    if n < 1 or {"rank", "score", "ids", "round_trip"} & set(carry):
+        raise ValueError("n must be positive, and rank, score, ids and round_trip cannot be carried")
+    source = read_tokenizer(model_file)
+    encoder = PerWorker(documents.sparkSession, source, _Encoder)
+    decoder = PerWorker(documents.sparkSession, source, _Decoder)
     texts = documents.select(
         F.struct(*carry).alias("row"), F.make_valid_utf8(whole_text()).alias("text")
     )
@@ -61,30 +75,51 @@ def encode_n_best(
             ids, offsets = flatten(pa.array(paths, pa.large_binary()))
             lists = pa.ListArray.from_arrays((offsets // ID_BYTES).astype(np.int32), ids.view("<i4"))
             columns = [batch["row"].take(list(rows)), pa.array(ranks, pa.int32()), pa.array(scores)]
-            yield pa.record_batch([*columns, lists], ["row", "rank", "score", "ids"])
+            encoded = pa.record_batch([*columns, lists], ["row", "rank", "score", "ids"])
+            if verify:
+                read = batch["text"].take(list(rows)).cast(pa.binary())
+                encoded = encoded.append_column("round_trip", pc.equal(decoder.get()(lists), read))
+            yield encoded
 
-    schema = f"{texts.select('row').schema.toDDL()}, rank int, score double, ids array<int>"
-    return texts.mapInArrow(encode, schema).select("row.*", "rank", "score", "ids")
+    added = "rank int, score double, ids array<int>" + (", round_trip boolean" if verify else "")
+    schema = f"{texts.select('row').schema.toDDL()}, {added}"
+    encodings = with_small_batches(texts).mapInArrow(encode, schema)
+    return encodings.select("row.*", *encodings.columns[1:])
 
 
 def decode(ids: Column | str, model_file: str) -> Column:
-    """The text of an array of ids, without leaving the JVM.
+    """The text of an array of ids.
 
     This undoes every encoding, up to the model's normalization: a U+2581 comes back as a space.
     Control pieces are skipped, and stray bytes become U+FFFD. The result is null if the array is
     null or holds anything but ids of the model.
     """
-    model = SentencePieceProcessor(model_proto=read_tokenizer(model_file))
-    surfaces = [base64.b64encode(_surface(model, id_)).decode() for id_ in range(len(model))]
-    # One literal that is folded into an array, as a literal for each piece would be slow to plan.
-    table = F.from_json(F.lit(json.dumps(surfaces)), "array<binary>").cast("array<string>")
-    parts = F.transform(ids, lambda id_: F.get(table, id_))
-    text = F.make_valid_utf8(F.array_join(parts, ""))
-    if model.normalize("a").startswith(_SPACE):
-        text = F.regexp_replace(text, r"\A ", "")
-    in_range = (F.array_min(ids) >= 0) & (F.array_max(ids) < len(model))
-    # Looking for an absent value gives null exactly if the array holds a null.
-    return F.when((F.size(ids) == 0) | (in_range & ~F.array_contains(ids, -1)), text)
+    decoder = _Decoder(read_tokenizer(model_file))
+
+    @F.arrow_udf("binary")
+    def utf8(lists: pa.Array) -> pa.Array:
+        return decoder(lists)
+
+    return F.make_valid_utf8(utf8(ids).cast("string"))
+
+
+class _Decoder:
+    """Turns lists of ids into the bytes of their texts, all at once."""
+
+    def __init__(self, source: bytes):
+        model = SentencePieceProcessor(model_proto=source)
+        self._surfaces = pa.array([_surface(model, id_) for id_ in range(len(model))])
+        self._adds_space = model.normalize("a").startswith(_SPACE)
+
+    def __call__(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.values
+        in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._surfaces)))
+        surfaces = self._surfaces.take(pc.if_else(in_range, ids, None))
+        texts = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, surfaces), b"")
+        if self._adds_space:
+            unspaced = pc.binary_replace_slice(texts, 0, 1, b"")
+            texts = pc.if_else(pc.starts_with(texts, " "), unspaced, texts)
+        return pc.if_else(lists.is_null(), None, texts)
 
 
 def _surface(model: SentencePieceProcessor, id_: int) -> bytes:
