@@ -4,6 +4,7 @@
 - Filtering: ``toxicity``, ``url_filter``.
 - Removing copies: ``exact_dedup``, ``simhash_dedup``, ``embedding_dedup``, ``line_dedup``.
 - Laying out: ``packing``, ``sharding``.
+- ``cli``: each operator as a command of ``python -m threadmill.llm``.
 - ``queries``: each operator applied to a folder of corpus tables.
 
 Documents are rows with an integer ``doc_id`` and a string ``text``. Nothing else in the library
