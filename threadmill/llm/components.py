@@ -8,6 +8,7 @@ and even a long chain takes only a logarithmic number of steps.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.llm.selection import join_groups
 from threadmill.operators.skew import Salting, lookup_join
 from threadmill.sizing import task_count
 from threadmill.sources.scratch import snapshot
@@ -38,7 +39,7 @@ def least_reachable(nodes: DataFrame, components: DataFrame, value: str) -> Data
     """``(node, least)``: the least ``value`` in the component, for the nodes in ``components``."""
     members = components.join(nodes.select("node", value), "node")
     least = members.groupBy("root").agg(F.min(value).alias("least"))
-    return lookup_join(components, least, "root").select("node", "least")
+    return join_groups(components, least, "root").select("node", "least")
 
 
 def _neighborhoods(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadmill.llm.selection import document_key, keep_one_each, select_by_key
+from threadmill.llm.selection import document_key, join_groups, keep_one_each, select_by_key
 from threadmill.llm.text import ascii_lower, whole_text
 from threadmill.operators.skew import Salting, lookup_join
 from threadmill.session import with_settings
@@ -97,11 +97,13 @@ class LiveExactDedup:
         groups = seen.groupBy("content").agg(
             F.max(rank).alias("keeper"), F.count("*").alias("group_size")
         )
-        return lookup_join(seen, groups, "content").select(
+        # Most rows have no copy, and need no lookup to be their own keeper.
+        keeper = F.coalesce("keeper", rank)
+        return join_groups(seen, groups.where("group_size > 1"), "content", "left").select(
             "key.doc_id",
-            F.col("keeper.key.doc_id").alias("keep_id"),
-            "group_size",
-            (F.col("keeper") == rank).alias("kept"),
+            keeper["key"]["doc_id"].alias("keep_id"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+            (keeper == rank).alias("kept"),
             "digest",
             "key",
         )

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.skew import lookup_join
-from threadmill.sources.scratch import Snapshot, snapshot
+from threadmill.sizing import task_count
+from threadmill.sources.scratch import Snapshot, materialize, snapshot
 
 # The number of keys up to which a key list is broadcast, so that the texts need no shuffle.
 BROADCAST_KEYS_SETTING = "spark.threadmill.maxBroadcastKeys"
@@ -19,6 +20,15 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def join_groups(members: DataFrame, groups: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join the rows of a stored table to what was aggregated for their groups.
+
+    Straight from its aggregate, that side would tie each group to one task. Once it is stored,
+    Spark knows its size, and either broadcasts it or splits the large groups by their bytes.
+    """
+    return lookup_join(members, materialize(groups.coalesce(task_count(members))), on, how=how)
+
+
 def with_lookup(rows: DataFrame, key: Column, lookup: DataFrame, how: str) -> DataFrame:
     """Join rows, packed into one ``row`` column, to a table with one row per ``key``.
 

@@ -19,10 +19,9 @@ from xxhash import xxh64_intdigest
 
 from threadmill.llm.batches import with_small_batches
 from threadmill.llm.components import connected_components, least_reachable
-from threadmill.llm.selection import document_key, keep_one_each
+from threadmill.llm.selection import document_key, join_groups, keep_one_each
 from threadmill.llm.simhash import bit_distance, bit_mask, simhash
 from threadmill.llm.text import whole_text
-from threadmill.operators.skew import lookup_join
 from threadmill.sizing import shuffle_partitions
 from threadmill.sources.scratch import materialize, snapshot
 
@@ -81,12 +80,16 @@ def _verdicts(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFr
     signed = materialize(_fingerprints(documents, shingle_words), reader=documents.sparkSession)
     rank = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
     # Copies share a fingerprint, so however many they are, they become one node.
-    nodes = snapshot(signed.groupBy("node").agg(F.min(rank).alias("first")))
+    nodes = snapshot(signed.groupBy("node").agg(F.min(rank).alias("first"), F.count("*").alias("n")))
     code_order = 5 if nodes.n_rows <= _MOST_FOR_SHORT_CODE else 6
     components = connected_components(close_pairs(nodes.rows.select("node"), max_bits, code_order))
-    keepers = nodes.rows.join(least_reachable(nodes.rows, components, "first"), "node", "left")
-    keeper = F.coalesce("least", "first")["key"]
-    return lookup_join(signed, keepers, "node").select(
+    reached = nodes.rows.join(least_reachable(nodes.rows, components, "first"), "node", "left")
+    # Most rows have no copy, and need no lookup to be their own keeper.
+    keepers = reached.where("n > 1 OR least IS NOT NULL").select(
+        "node", F.coalesce("least", "first")["key"].alias("keeper")
+    )
+    keeper = F.coalesce("keeper", "key")
+    return join_groups(signed, keepers, "node", "left").select(
         "key",
         F.col("node").alias("fingerprint"),
         keeper["doc_id"].alias("component_id"),
