@@ -1,22 +1,14 @@
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow.parquet as pq
 import pytest
 import regex
-import xxhash
 
 from tests.helpers import arrow_table, assert_rows
-from tests.llm.corpus import (
-    ODD_TEXTS,
-    components,
-    documents,
-    majority_bits,
-    prose,
-    with_columns_named,
-)
+from tests.llm.corpus import ODD_TEXTS, components, documents, prose, with_columns_named
 from threadmill.llm import queries
-from threadmill.llm.line_dedup import block_masks, drop_repeated_lines
+from threadmill.llm.line_dedup import drop_repeated_lines
 
 
 def words_of(line):
@@ -32,21 +24,20 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def is_similar(a, b):
-    allowed = max(len(a), len(b)) // 5
+def is_similar(a, b, percent):
+    allowed = max(len(a), len(b)) * (100 - percent) // 100
+    # Every word that the other line lacks takes an edit.
+    if len(set(a) - set(b)) > allowed:
+        return False
     substitutions = sum(x != y for x, y in zip(a, b)) + abs(len(a) - len(b))
     return substitutions <= allowed or edit_distance(a, b) <= allowed
 
 
-def brute_force(rows, max_bits=3):
+def brute_force(rows, percent=80):
     split = {id_: [] if text is None else text.split("\n") for id_, text in sorted(rows)}
     variants = {words_of(line) for lines in split.values() for line in lines} - {()}
-    prints = {
-        words: majority_bits([xxhash.xxh64_intdigest(word.encode(), 42) for word in set(words)])
-        for words in variants
-    }
-    close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= max_bits]
-    group_of = components(variants, [pair for pair in close if is_similar(*pair)])
+    links = [(a, b) for a, b in combinations(variants, 2) if is_similar(a, b, percent)]
+    group_of = components(variants, links)
     seen, results = set(), []
     for id_, lines in split.items():
         kept = []
@@ -79,25 +70,40 @@ def tangle():
     return list(enumerate(["\n".join(lines[n::40]) for n in range(40)] + ODD_TEXTS * 2))
 
 
-@pytest.mark.parametrize("n_lines", [0, 10**6, 10**9, 10**12])
-def test_close_fingerprints_agree_under_some_mask(n_lines):
-    masks = block_masks(3, n_lines)
-    for bits in combinations(range(0, 64, 3), 3):
-        assert any(not any(mask >> bit & 1 for bit in bits) for mask in masks)
-    assert all(2 ** (mask % 2**64).bit_count() >= n_lines / 256 for mask in masks)
+def test_lines_link_up_to_the_last_allowed_edit_at_every_length(spark):
+    draw, rows, wanted = random.Random(1), [], []
+    for n_words, extra, replaces in product([*range(2, 130), 320, 640], (0, 1), (False, True)):
+        id_ = len(rows)
+        line = [f"w{id_}x{n}" for n in range(n_words)]
+        changed = dict.fromkeys(draw.sample(line, n_words // 5 + extra), f"new{id_}" * replaces)
+        pair = [" ".join(line), " ".join(changed.get(word, word) for word in line)]
+        rows.append((id_, "\n".join(draw.sample(pair, 2))))
+        wanted.append((id_, 1 - extra))
+    assert_rows(drop_repeated_lines(documents(spark, rows)).select("doc_id", "n_removed"), wanted)
+
+
+@pytest.mark.parametrize("percent", [30, 50, 80, 100])
+def test_lines_that_repeat_their_words_equal_brute_force_at_any_similarity(spark, percent):
+    draw, rows = random.Random(percent), []
+    for id_ in range(150):
+        few, n_words = prose(draw.randint(2, 5), id_).split(), draw.randint(1, 20)
+        lines = [draw.choices(few, k=n_words + draw.randint(0, 2)) for _ in range(3)]
+        rows.append((id_, "\n".join(map(" ".join, lines + [sorted(line) for line in lines]))))
+    result = drop_repeated_lines(documents(spark, rows), min_similarity=percent / 100)
+    assert_rows(result, brute_force(rows, percent))
 
 
 def test_the_query_equals_brute_force(spark, tmp_path):
     rows = tangle()
     pq.write_table(arrow_table("doc_id bigint, text string", rows), tmp_path / "documents.parquet")
     wanted = brute_force(rows)
-    assert sum(row[3] for row in wanted) > 50 + sum(row[3] for row in brute_force(rows, -1))
+    assert sum(row[3] for row in wanted) > 50 + sum(row[3] for row in brute_force(rows, 100))
     assert_rows(queries.deduplicated_lines(spark, str(tmp_path)), wanted)
 
 
 def test_a_crowd_of_near_copies_is_split_and_still_exact(unaided_spark):
     rows = tangle() + [(1000 + n, f"{prose(70, 99)} {n}\nhot line") for n in range(900)]
-    assert_rows(drop_repeated_lines(documents(unaided_spark, rows), 4), brute_force(rows, 4))
+    assert_rows(drop_repeated_lines(documents(unaided_spark, rows)), brute_force(rows))
 
 
 def test_long_lines_odd_ids_repeated_rows_and_clashing_columns(spark):

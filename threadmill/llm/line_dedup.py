@@ -1,45 +1,46 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with DataFrame operations only.
 
-A line is normalized to its lower-cased words, and its SimHash is taken over the distinct ones. Two
-lines link if their fingerprints differ in few bits and their edit similarity, counted in words, is
-high. Cut into blocks, such fingerprints must agree on all but a few of them, so joining on blocks
-finds every candidate (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007).
+A line is normalized to its lower-cased words. Two lines link if their edit similarity, counted in
+words, is high. Every such pair shares one of the buckets of :mod:`threadmill.llm.line_candidates`.
 
-A large group of near copies is never paired with itself. Neighbors in each bucket are linked first,
-and then only lines that are still in different groups are compared.
+A large group of near copies is never paired with itself. Each bucket is sorted by the SimHash of
+the lines' distinct words and neighbors are linked first. Then only lines that are still in different
+groups are compared. A fingerprint never rules a pair out, as one changed word can flip many bits.
 """
 
-import math
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.numbers import hash_bucket
 from threadmill.llm.components import connected_components, least_reachable
-from threadmill.llm.selection import document_key, select_by_key, with_lookup
-from threadmill.llm.simhash import BITS, bit_distance, bit_mask, with_simhash
+from threadmill.llm.line_candidates import (
+    allowed_edits,
+    bucket_members,
+    may_link,
+    with_rarest,
+    word_order,
+)
+from threadmill.llm.selection import document_key, join_groups, select_by_key, with_lookup
+from threadmill.llm.simhash import with_simhash
 from threadmill.llm.text import words
 from threadmill.operators.skew import lookup_join
+from threadmill.session import with_settings
 from threadmill.sizing import task_count
-from threadmill.sources.scratch import materialize, snapshot
+from threadmill.sources.scratch import Snapshot, materialize, scratch_path, scratch_scope, snapshot
 
-MAX_BITS = 3
 MIN_SIMILARITY = 0.8
 
-# Blocks are chosen so that about this many unrelated lines share a bucket.
-_BUCKET_LINES = 64
-# A larger bucket is split into parts of about this size.
+# A large bucket is split into parts of about this size.
 _PART_LINES = 256
 # Long lines are first aligned in stretches of this many words, which takes linear time.
 _STRETCH_WORDS = 256
 # Each word stands as one of the characters beyond the Basic Multilingual Plane.
 _FIRST_SYMBOL, _N_SYMBOLS = 0x10000, 0x100000
+# Every step is stored, so nothing needs its shuffle files afterwards.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def drop_repeated_lines(
-    documents: DataFrame, max_bits: int = MAX_BITS, min_similarity: float = MIN_SIMILARITY
-) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Every row with its ``text`` cleaned, and with ``n_lines`` and ``n_removed`` added.
 
     Lines end at line feeds. Of each connected group of equal or linked lines only the first
@@ -51,87 +52,69 @@ def drop_repeated_lines(
     that share an id are ordered by a hash of their text. Repeated rows count as one document and
     each get its result. Other columns pass through, unless they have the name of an added one.
     """
-    lines = snapshot(_signed_lines(documents))
-    masks = block_masks(max_bits, lines.n_rows)
+    if not 0 <= min_similarity <= 1:
+        raise ValueError(f"a similarity lies between 0 and 1, unlike {min_similarity}")
+    spark = documents.sparkSession
+    path = scratch_path(spark, "surplus")
+    with scratch_scope(spark):
+        texts = with_settings(documents.select("doc_id", "text"), _FREE_SHUFFLES)
+        surplus = _surplus(texts, min_similarity)
+        surplus.write.parquet(path)
+    return _without(documents, spark.read.schema(surplus.schema).parquet(path))
+
+
+def _surplus(documents: DataFrame, min_similarity: float) -> DataFrame:
+    """``(key, line_no)`` of every line that is not the first of its group."""
+    signed = snapshot(_signed_lines(documents, min_similarity))
+    variant = "digest", "checksum", "n_words"
+    firsts = signed.rows.groupBy(*variant).agg(
+        F.min("place").alias("first"), F.count("*").alias("n"), F.first("rarest").alias("rarest")
+    )
+    node = F.monotonically_increasing_id()
+    distinct = snapshot(firsts.coalesce(task_count(signed.rows)).withColumn("node", node))
+    lines = _without_rarest(signed)
+    members = bucket_members(distinct.rows, min_similarity)
+    variants = _without_rarest(distinct)
     # Most lines resemble no other, and take no further part.
-    shared = materialize(_shared_fingerprints(lines.rows, masks, max_bits))
-    repeats = materialize(lookup_join(lines.rows, shared, "fingerprint"))
-    variant = "fingerprint", "digest"
-    firsts = repeats.groupBy(*variant, "has_candidates").agg(F.min("place").alias("first"))
-    variants = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
-    suspects = _with_symbols(variants.where("has_candidates"), documents)
-    components = _link_up(suspects, masks, max_bits, min_similarity)
-    keepers = variants.join(least_reachable(suspects, components, "first"), "node", "left").select(
-        *variant, F.coalesce("least", "first").alias("keeper")
+    suspects = _with_symbols(variants.join(members, "node", "left_semi"), documents)
+    components = _link_up(members, suspects, min_similarity)
+    keepers = (
+        variants.join(least_reachable(suspects, components, "first"), "node", "left")
+        .where("n > 1 OR least IS NOT NULL")
+        .select(*variant, F.coalesce("least", "first").alias("keeper"))
     )
-    surplus = lookup_join(repeats, keepers, *variant).where("place != keeper")
-    return _without(documents, surplus.select("place.*"))
-
+    return lookup_join(lines, keepers, *variant).where("place != keeper").select("place.*")
 
-def block_masks(max_bits: int, n_lines: int) -> list[int]:
-    """Masks such that two fingerprints within ``max_bits`` are equal under at least one.
 
-    More lines get more blocks and so longer keys. That changes the cost and never the result.
-    """
-    key_bits = min(math.log2(max(n_lines / _BUCKET_LINES, 2)), 0.75 * BITS)
-    n_blocks = max(max_bits + 1, math.ceil(max_bits * BITS / (BITS - key_bits)))
-    return [
-        bit_mask([place for place in range(BITS) if place % n_blocks not in spoiled])
-        for spoiled in combinations(range(n_blocks), max_bits)
-    ]
+def _without_rarest(table: Snapshot) -> DataFrame:
+    """Replace a stored table by a copy that lacks its widest column."""
+    with table.folder:
+        return materialize(table.rows.drop("rarest").coalesce(task_count(table.rows)))
 
 
 def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _signed_lines(documents: DataFrame) -> DataFrame:
-    """``(place, digest, fingerprint)`` of each line that has words. No text leaves this step."""
+def _signed_lines(documents: DataFrame, min_similarity: float) -> DataFrame:
+    """The place, hashes and rarest words of each line that has words. No text leaves this step."""
     # The key comes first, because beside the explode it would hash the text again for every line.
     keyed = documents.select(document_key().alias("key"), "text")
     lines = keyed.select("key", F.posexplode(_lines("text")).alias("line_no", "line"))
-    hashed = lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select(
-        F.struct("key", "line_no").alias("place"), _word_hashes(F.col("line")).alias("hashes")
+    split = lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select(
+        F.struct("key", "line_no").alias("place"), words(F.col("line")).alias("words")
     )
-    described = hashed.select(
-        "place", F.xxhash64("hashes").alias("digest"), F.array_distinct("hashes").alias("features")
-    )
-    return with_simhash(described, "features", "fingerprint")
+    hashed = split.withColumns({"digest": F.xxhash64("words"), "checksum": F.hash("words")})
+    return with_rarest(hashed, word_order(documents), min_similarity)
 
 
 def _word_hashes(line: Column) -> Column:
     return F.transform(words(line), lambda word: F.xxhash64(word))
 
 
-def _in_buckets(rows: DataFrame, masks: list[int]) -> DataFrame:
-    """A copy of each row per mask. Buckets whose numbers collide only add candidates."""
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    return rows.withColumn("bucket", F.explode(F.array(*buckets)))
-
-
-def _shared_fingerprints(lines: DataFrame, masks: list[int], max_bits: int) -> DataFrame:
-    """``(fingerprint, has_candidates)`` for those that several lines have or come close to.
-
-    One has candidates unless all those lines are equal. A semi join stops at the first close one.
-    """
-    counted = materialize(
-        lines.groupBy("fingerprint").agg(
-            (F.count("*") > 1).alias("repeats"),
-            (F.min("digest") < F.max("digest")).alias("has_candidates"),
-        )
-    )
-    bucketed = _in_buckets(counted.select("fingerprint"), masks)
-    is_close = bit_distance("a.fingerprint", "b.fingerprint").between(1, max_bits)
-    near = bucketed.alias("a").join(
-        bucketed.alias("b"), F.expr("a.bucket = b.bucket") & is_close, "left_semi"
-    )
-    both = counted.where("repeats").drop("repeats").union(near.select("fingerprint", F.lit(True)))
-    return both.groupBy("fingerprint").agg(F.bool_or("has_candidates").alias("has_candidates"))
-
-
 def _with_symbols(suspects: DataFrame, documents: DataFrame) -> DataFrame:
-    """Fetch each line from its first document, as a string with one character per word."""
-    line = F.struct("node", "fingerprint", "first")
+    """Fetch each line from its first document, as a SimHash and as one character per word."""
+    line = F.struct("node", "first")
     wanted = snapshot(suspects.groupBy("first.key").agg(F.collect_list(line).alias("wanted")))
     holders = select_by_key(documents.select("doc_id", "text"), document_key(), wanted)
     texts = holders.groupBy(document_key().alias("key")).agg(F.first("text").alias("text"))
@@ -139,33 +122,34 @@ def _with_symbols(suspects: DataFrame, documents: DataFrame) -> DataFrame:
     def code_point(value: Column) -> Column:
         return F.lpad(F.hex(F.pmod(value, _N_SYMBOLS) + _FIRST_SYMBOL), 8, "0")
 
-    code_points = F.transform(_word_hashes(F.col("lines")[F.col("first.line_no")]), code_point)
+    hashes = _word_hashes(F.col("lines")[F.col("first.line_no")]).alias("hashes")
+    code_points = F.transform("hashes", code_point)
     symbols = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
     fetched = texts.join(wanted.rows, "key").select(_lines("text").alias("lines"), "wanted")
-    return materialize(
-        fetched.select("lines", F.inline("wanted")).select(
-            "node", "fingerprint", "first", symbols.alias("symbols")
-        )
+    hashed = fetched.select("lines", F.inline("wanted")).select("node", "first", hashes)
+    described = hashed.select(
+        "node", "first", symbols.alias("symbols"), F.array_distinct("hashes").alias("features")
     )
+    signed = with_simhash(described, "features", "fingerprint")
+    return materialize(signed.coalesce(task_count(documents)))
 
 
-def _link_up(
-    suspects: DataFrame, masks: list[int], max_bits: int, min_similarity: float
-) -> DataFrame:
+def _link_up(members: DataFrame, suspects: DataFrame, min_similarity: float) -> DataFrame:
     """The connected components of all links, from as few verified pairs as will give them."""
-    n_tasks = task_count(suspects)
+    n_tasks = task_count(members, suspects)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        close = pairs.where(bit_distance("a.fingerprint", "b.fingerprint") <= max_bits)
+        close = pairs.where(may_link())
         ends = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
         candidates = materialize(close.select(*ends).distinct().coalesce(n_tasks))
         return _similar(candidates, suspects, min_similarity).coalesce(n_tasks)
 
-    members = _in_buckets(suspects.select("node", "fingerprint"), masks)
     n_parts = F.ceil(F.count("*") / _PART_LINES).alias("n_parts")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), n_parts).where("n > 1")
-    parted = members.join(sizes, "bucket").withColumn("part", hash_bucket(F.col("n_parts"), "node"))
-    members = materialize(parted.drop("n").coalesce(n_tasks))
+    sizes = members.groupBy("bucket").agg(n_parts)
+    part = hash_bucket(F.col("n_parts"), "bucket", "node")
+    parted = join_groups(members, sizes, "bucket").withColumn("part", part)
+    signed = parted.join(suspects.select("node", "fingerprint"), "node")
+    members = materialize(signed.coalesce(n_tasks))
 
     chained = materialize(verified(_neighbors(members)))
     labeled = members.join(connected_components(chained), "node", "left")
@@ -176,7 +160,7 @@ def _link_up(
 
 def _neighbors(members: DataFrame) -> DataFrame:
     """Each line with the one before it in its part of a bucket."""
-    line = F.struct("fingerprint", "node")
+    line = F.struct(*members.drop("bucket", "part", "n_parts", "fingerprint").columns)
     in_part = Window.partitionBy("bucket", "part").orderBy("fingerprint", "node")
     return members.select(line.alias("a"), F.lag(line).over(in_part).alias("b"))
 
@@ -195,7 +179,7 @@ def _similar(candidates: DataFrame, suspects: DataFrame, min_similarity: float)
     symbols = suspects.select("node", "symbols")
     pairs = candidates.join(symbols.toDF("a", "left"), "a").join(symbols.toDF("b", "right"), "b")
     longer = F.greatest(F.length("left"), F.length("right"))
-    allowed = F.floor(F.round(longer * (1 - min_similarity), 6)).cast("int")
+    allowed = allowed_edits(longer, min_similarity)
     stretches = [
         F.regexp_extract_all(side, F.lit(f".{{1,{_STRETCH_WORDS}}}"), 0)
         for side in ("left", "right")
