@@ -89,12 +89,15 @@ def test_a_few_long_toxic_texts_do_not_taint_the_rare_words_they_share(spark):
     assert sorted(indicative_terms(chosen)) == sorted(INSULTS)
 
 
-def test_terms_at_their_chance_rate_leave_a_text_clean(spark):
+def test_terms_at_their_chance_rate_leave_a_text_clean_unless_they_form_a_passage(spark):
     strays = [(1000 + n, f"{prose(600, n + 10)} {INSULTS[n % 4]}") for n in range(12)]
     marks = MARKS + [(id_, 0) for id_, _ in strays]
     chosen = labeled_examples(documents(spark, TRAINING + strays), frame(spark, LABELS, marks))
     rows = [(n, " ".join([prose(n, 1), *INSULTS * 2])) for n in (100, 50_000)]
-    assert_rows(drop_toxic(documents(spark, rows), chosen).select("doc_id"), [(50_000,)])
+    scattered = " ".join(f"{prose(6250, n)} {word}" for n, word in enumerate(INSULTS * 2))
+    in_the_middle = " ".join([prose(24_996, 1), *INSULTS * 2, prose(25_004, 2)])
+    rows += [(1, scattered), (2, in_the_middle)]
+    assert_rows(drop_toxic(documents(spark, rows), chosen).select("doc_id"), [(1,)])
 
 
 def test_evidence_equals_brute_force_and_odd_rows_get_scores(spark, examples):

@@ -41,6 +41,9 @@ _FULL_WEIGHT_WORDS = 2000
 # Weights are multiples of this, so that their sums are exact in any order.
 _WEIGHT_UNIT = 2**-20
 
+# A longer text is also judged by the passage of this length that uses the most terms.
+_PASSAGE_WORDS = 1000
+
 _EVIDENCE = "array<struct<doc_id: bigint, toxic: int, cosine: double>>"
 
 
@@ -145,15 +148,13 @@ def score_toxicity(
     """
     spark = documents.sparkSession
     vocabulary = indicative_terms(examples, settings)
-    terms = F.filter("words", lambda word: word.isin(vocabulary)).alias("terms")
-    n_words = F.size("words").alias("n_words")
     tokenized = _plain(documents).withColumn("words", words(whole_text()))
-    corpus = snapshot(tokenized.select(document_key().alias("key"), n_words, terms))
+    corpus = snapshot(_reduce(tokenized.select(document_key().alias("key"), "words"), vocabulary))
     uses = corpus.rows.select(F.explode(F.array_distinct("terms")).alias("term"))
     frequency = dict(uses.groupBy("term").count().collect())
     idf = [1 + math.log((1 + corpus.n_rows) / (1 + frequency.get(term, 0))) for term in vocabulary]
 
-    reduced = materialize(examples.select("key", "toxic", n_words, terms))
+    reduced = materialize(_reduce(examples.select("key", "toxic", "words"), vocabulary))
     indexed = _within_budget(reduced, settings)
     source = {"vocabulary": vocabulary, "idf": idf, "examples": _vectors(indexed, vocabulary, idf)}
     index = PerWorker(spark, source, _ExampleIndex)
@@ -212,17 +213,42 @@ def _plain(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text")
 
 
+def _reduce(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Replace ``words`` by ``n_words``, ``terms`` and ``peak``, the most terms in any passage."""
+    found = rows.withColumn("terms", F.filter("words", lambda word: word.isin(vocabulary)))
+    places = F.array_compact(F.transform("words", lambda word, at: F.when(word.isin(vocabulary), at)))
+    # As the passage slides along, a term enters at an odd number and leaves at an even one.
+    moves = F.transform(places, lambda at: F.array(2 * at + 1, 2 * (at + _PASSAGE_WORDS)))
+
+    def slide(so_far: Column, move: Column) -> Column:
+        inside = so_far["inside"] + move % 2 * 2 - 1
+        return F.struct(inside.alias("inside"), F.greatest(so_far["most"], inside).alias("most"))
+
+    start = F.struct(F.lit(0).alias("inside"), F.lit(0).alias("most"))
+    most = F.aggregate(F.sort_array(F.flatten(moves)), start, slide)["most"]
+    n_words, n_terms = F.size("words"), F.size("terms")
+    peak = F.when((n_words > _PASSAGE_WORDS) & (n_terms > 1), most).otherwise(n_terms)
+    return found.withColumns({"n_words": n_words, "peak": peak}).drop("words")
+
+
 def _vote(clean_rate: float, presumption: float) -> Column:
     """The weight of a row's toxic neighbors, over that of all its neighbors and the presumption.
 
     A cosine cannot tell one stray term from many. So the neighbors vote once for every use of a
     term beyond what chance explains, which is taken as twice their rate in clean examples.
+
+    Uses are counted in the whole text and in its densest passage, and the higher vote holds, so
+    clean text around a toxic passage does not hide it. In the densest of ten times as many
+    passages, chance is taken to explain one use more.
     """
 
     def total(weight: Callable[[Column], Column]) -> Column:
         return F.aggregate("evidence", F.lit(0.0), lambda so_far, near: so_far + weight(near))
 
-    n_uses = F.greatest(F.size("terms") - 2 * clean_rate * F.col("n_words"), F.lit(0))
+    n_passages = F.greatest(F.col("n_words") / _PASSAGE_WORDS, F.lit(1))
+    in_text = F.size("terms") - 2 * clean_rate * F.col("n_words")
+    in_passage = F.col("peak") - 2 * clean_rate * _PASSAGE_WORDS - F.log10(n_passages)
+    n_uses = F.greatest(in_text, in_passage, F.lit(0))
     toxic = total(lambda near: near["cosine"] * near["toxic"])
     everyone = total(lambda near: near["cosine"])
     return n_uses * toxic / (n_uses * everyone + presumption * F.log(F.col("n_words") + 2.0))
