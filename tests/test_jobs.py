@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import (
     assert_rows,
@@ -21,6 +22,7 @@ from threadmill.jobs.keyword_depth import write_keyword_depth
 from threadmill.jobs.merge import StoredComments, StoredRatings
 from threadmill.jobs.recommender import load_or_train, write_recommendations, write_reports
 from threadmill.session import side_session
+from threadmill.sources import archives
 from threadmill.sources.archives import Archive
 from threadmill.sources.dumps import FILE_ORDER, read_dump, read_numbered_dump
 from threadmill.sources.filesystem import Location
@@ -290,3 +292,23 @@ def test_a_merged_file_that_lacks_a_repeat_replaces_nothing(spark, tmp_path, mon
     with pytest.raises(OSError, match="differs"):
         compact_archive(spark, str(tmp_path))
     assert file_states(tmp_path) == everything
+
+
+@pytest.mark.parametrize("can_concatenate", [True, False])
+def test_a_merged_file_is_verified_by_many_tasks(spark, tmp_path, monkeypatch, can_concatenate):
+    spark = side_session(spark, {"spark.sql.files.maxPartitionBytes": "16k"})
+    archive = Archive(spark, str(tmp_path), "year int, dump_file string")
+    columns = "2006 AS year", "string(id % 8) AS dump_file", "md5(string(id)) || ' é' AS line"
+    lines = spark.range(0, 4000, 1, 1).selectExpr(*columns)
+    archive.add(lines)
+    loads, checksum = [], archives._checksum
+
+    def watch(rows):
+        loads.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return checksum(rows)
+
+    monkeypatch.setattr(Location, "can_concatenate", lambda _: can_concatenate)
+    monkeypatch.setattr(archives, "_checksum", watch)
+    archive.merge_year(2006)
+    assert max(loads) <= 2000 and len(archive.data_files(2006)) == 1
+    assert_rows(archive.read().select("line"), [(row.line,) for row in lines.collect()])

@@ -1,10 +1,12 @@
 """Archives: dump lines, unchanged, in gzip files under ``column=value`` folders."""
 
 import gzip
+import io
 import posixpath
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +23,9 @@ _REPLACES = "_replaces"
 _PUBLISHING_THREADS = 8
 # A task that appends parts holds one at a time.
 _LINES_PER_PART = 100_000
+# How every part begins: gzip's signature and method, without flags or a time.
+_PART_START = b"\x1f\x8b\x08\x00\x00\x00\x00\x00"
+_UNPACKED_BATCH_BYTES = 2 * 2**20
 
 
 def line_checksum() -> Column:
@@ -103,8 +108,8 @@ class Archive:
     def merge_year(self, year: int) -> None:
         """Add one file with all lines of a year, in a layout that has one level below the year.
 
-        The file is read back and compared with the old ones. Its folder names those that it
-        replaces, so the one rename that adds it also makes :meth:`read` pass them over.
+        The file is read back in parallel and compared with the old ones. Its folder names those that
+        it replaces, so the one rename that adds it also makes :meth:`read` pass them over.
         """
         if self._levels[:-1] != ["year"]:
             raise ValueError(f"cannot merge the folders of the layout {self._layout!r}")
@@ -112,10 +117,11 @@ class Archive:
         lines, values = self._read(folders), {"year": year, self._levels[-1]: unique_name("merged")}
         with self._staging() as staging:
             trial = Archive(staging.spark, staging.path, self._layout)
-            trial.add_single_file(lines, f"{year}.jsonl.gz", **values)
-            if _checksum(trial.read()) != _checksum(lines):
-                raise OSError(f"the merged file of {year} differs from the files it should replace")
+            trial.add_single_file(lines, "unverified", **values)
             merged = staging / self._folder(**values)
+            if not _holds(merged / "unverified", lines):
+                raise OSError(f"the merged file of {year} differs from the files it should replace")
+            (merged / "unverified").move_to(merged / f"{year}.jsonl.gz")
             for folder in {*folders, *self._replaced(self._folder(year=year))}:
                 (merged / _REPLACES / posixpath.basename(folder)).mark_complete()
             merged.move_to(self._root / self._folder(**values))
@@ -161,6 +167,30 @@ def _checksum(lines: DataFrame) -> Row:
     return lines.agg(F.count("*"), F.sum(F.octet_length("line")), line_checksum()).first()
 
 
+def _holds(file: Location, lines: DataFrame) -> bool:
+    """Whether a file of joined gzip parts, whose name must not end in ``.gz``, has just these lines.
+
+    Spark splits such a file into byte ranges, and each task unpacks the parts that begin in its
+    range. A part that is damaged or cut short fails the job.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rest in (value.as_py() for batch in batches for value in batch["value"]):
+            if not rest:
+                yield pa.record_batch({"line": pa.nulls(1, pa.binary())})
+                continue
+            with gzip.open(io.BytesIO(_PART_START + rest)) as part:
+                while text := part.read(_UNPACKED_BATCH_BYTES) + part.readline():
+                    yield pa.record_batch({"line": pa.array(text.splitlines(), pa.binary())})
+
+    reader = file.spark.read.option("encoding", "ISO-8859-1")
+    parts = reader.text(file.path, lineSep=_PART_START.decode("ISO-8859-1"))
+    unpacked = parts.select(F.col("value").cast("binary")).mapInArrow(unpack, "line binary")
+    # The only empty stretch of a sound file is the one before its first part.
+    wanted = lines.select("line").union(file.spark.sql("SELECT string(NULL)"))
+    return _checksum(unpacked.select(F.col("line").cast("string"))) == _checksum(wanted)
+
+
 def _append_parts(folder: Location) -> Location:
     """One file with the bytes of the folder's gzip parts, written by an executor.
 
