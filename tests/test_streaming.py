@@ -235,6 +235,23 @@ def test_first_hour_pairs_whichever_side_comes_first(spark, folder, comments, su
     assert_rows(live.read(), [("s", "r0", 0), ("s", "r3600", 3600)])
 
 
+def test_a_late_submission_opens_few_replies_and_appends_only_new_pairs(
+    partitioning_spark, folder, comments, submissions
+):
+    live = FirstHourReplies(partitioning_spark, folder, n_shards=1)
+    history = [post(f"r{n}", link_id=f"s{n}", created_utc=100) for n in range(3000)]
+    history.append(post("far", link_id="s7", created_utc=-(2**63)))
+    submissions.deliver(post("s7", created_utc=90))
+    query = live.start(comments.deliver(*history), submissions.stream)
+    query.awaitTermination()
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 0
+    spoil_other_partitions(stored_files(folder, "replies"), "s7")
+    submissions.deliver(post("s7", created_utc=90), post("s7", created_utc=40))
+    live.start(comments.deliver(history[7]), submissions.stream).awaitTermination()
+    assert last_written(folder, "pairs") == [{"link_id": "s7", "name": "r7", "delay_seconds": 60}]
+    assert_rows(live.read(), [("s7", "r7", 10), ("s7", "r7", 60)])
+
+
 def test_the_outbox_answers_each_distinct_request_once(spark, tmp_path, folder):
     requests = Inbox(spark, tmp_path, "recommendation_requests")
     model = factor_model(spark, {"ann": [1.0]}, {"a": [1.0], "b": [2.0]})

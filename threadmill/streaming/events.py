@@ -4,62 +4,67 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.functions.epoch import SECONDS_PER_HOUR
-from threadmill.functions.numbers import floor_div, hash_bucket
+from threadmill.functions.numbers import hash_bucket
+from threadmill.operators.skew import lookup_join
 from threadmill.operators.word_lists import WordLists
 from threadmill.sources.filesystem import Location
-from threadmill.streaming.sinks import stream_writer
+from threadmill.sources.scratch import materialize
+from threadmill.sources.versions import Table, TableStore
+from threadmill.streaming.sinks import Changes, derive_stream, stream_writer
 
 DEFAULT_SHARDS = 4
 
+_FIRST_HOUR_TABLES = {
+    "replies": Table(
+        "link_id string, shard int, name string, created_utc bigint",
+        looked_up_by=("link_id", "shard"),
+    ),
+    "starts": Table("link_id string, started_utc bigint", looked_up_by=("link_id",)),
+    "pairs": Table("link_id string, name string, delay_seconds bigint", looked_up_by=("name",)),
+}
 
-class _LiveEvents:
-    schema: str
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-
-    def read(self) -> DataFrame:
-        """All rows appended by finished batches."""
-        return self._spark.read.schema(self.schema).parquet(f"{self._folder}/events")
-
-    def _append(self, events: DataFrame, interval: str | None) -> StreamingQuery:
-        writer = stream_writer(events, self._folder, interval)
-        return writer.start(f"{self._folder}/events", "parquet")
-
-
-class KeywordAlerts(_LiveEvents):
+class KeywordAlerts:
     """One alert per word list and comment, raised by the first fetch that matches."""
 
     schema = "list_name string, name string, retrieved_on bigint, body string"
 
     def __init__(self, spark: SparkSession, folder: str, lists: WordLists):
-        super().__init__(spark, folder)
+        self._spark = spark
+        self._folder = folder
         self._lists = lists
 
     def start(self, comments: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of decoded comments. Only the keys of alerts are kept as state."""
         hits = self._lists.single_line_hits(comments.select("name", "retrieved_on", "body"))
-        return self._append(_first_seen(hits.drop("word"), "list_name", "name"), interval)
+        alerts = _first_seen(hits.drop("word"), "list_name", "name")
+        writer = stream_writer(alerts, self._folder, interval)
+        return writer.start(f"{self._folder}/events", "parquet")
+
+    def read(self) -> DataFrame:
+        """All rows appended by finished batches."""
+        return self._spark.read.schema(self.schema).parquet(f"{self._folder}/events")
 
 
-class FirstHourReplies(_LiveEvents):
+class FirstHourReplies:
     """The comments written within an hour of their thread's submission.
 
-    Stream joins are not rebalanced at run time, so a thread's comments are split by their hour and
-    then over ``n_shards`` keys. The folder remembers that number, because its state depends on it.
-    """
+    No post may ever be forgotten, and a stream join would search its growing state row by row. So
+    posts are appended to tables, and each batch is joined to the partitions that hold its threads.
 
-    schema = "link_id string, name string, delay_seconds bigint"
+    A thread's comments are stored under ``n_shards`` keys, so that a huge thread does not fill one
+    partition. The folder remembers that number, because its tables depend on it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, n_shards: int | None = None):
-        super().__init__(spark, folder)
-        marks = Location(spark, folder).complete_folders("shards-*")
+        self._store = TableStore(spark, folder, _FIRST_HOUR_TABLES)
+        self._root = Location(spark, folder)
+        marks = self._root.complete_folders("shards-*")
         stored = [int(mark.removeprefix("shards-")) for mark in marks]
         self._n_shards = (stored or [DEFAULT_SHARDS])[0] if n_shards is None else n_shards
         if self._n_shards < 1 or stored not in ([], [self._n_shards]):
@@ -69,27 +74,40 @@ class FirstHourReplies(_LiveEvents):
         self, comments: DataFrame, submissions: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Follow both streams. Either side of a pair may arrive first, by any margin."""
-        created, started = F.col("created_utc"), F.col("started_utc")
-        if not (root := Location(self._spark, self._folder)).complete_folders("shards-*"):
-            (root / f"shards-{self._n_shards}").mark_complete()
-        own_slot = self._first_slot(created) + hash_bucket(self._n_shards, "name")
-        # The join holds every comment anyway, so repeats get no state of their own.
-        replies = _thinned(comments.select("link_id", "name", created).dropna())
-        # A submission waits in all slots of its own hour and of the next.
-        first_slot = self._first_slot(started)
-        open_slots = F.explode(F.sequence(first_slot, first_slot + 2 * self._n_shards - 1))
-        starts = submissions.select("name", created).toDF("link_id", "started_utc")
-        waiting = _first_seen(starts.dropna()).withColumn("slot", open_slots)
-        pairs = (
-            replies.withColumn("slot", own_slot)
-            .join(waiting, ["link_id", "slot"])
-            .select("link_id", "name", (created - started).alias("delay_seconds"))
-            .where(F.col("delay_seconds").between(0, SECONDS_PER_HOUR))
-        )
-        return self._append(pairs.dropDuplicates(), interval)
-
-    def _first_slot(self, epoch: Column) -> Column:
-        return floor_div(epoch, SECONDS_PER_HOUR) * self._n_shards
+        if not self._root.complete_folders("shards-*"):
+            (self._root / f"shards-{self._n_shards}").mark_complete()
+        replies = comments.select("link_id", "name", "created_utc").dropna()
+        starts = submissions.selectExpr("name AS link_id", "created_utc").dropna()
+        posts = replies.unionByName(starts, allowMissingColumns=True)
+        return derive_stream(posts, self._store, self._absorb, interval)
+
+    def read(self) -> DataFrame:
+        """``(link_id, name, delay_seconds)`` of all pairs appended by finished batches."""
+        return self._store.read("pairs")
+
+    def _absorb(self, posts: DataFrame) -> Changes:
+        """Take in a batch, in which a row without a ``name`` is the start of its thread."""
+        shard = hash_bucket(self._n_shards, "name")
+        replies = materialize(posts.dropna().distinct().withColumn("shard", shard))
+        known = materialize(self._store.lookup("starts", posts))
+        fetched = posts.where("name IS NULL").selectExpr("link_id", "created_utc AS started_utc")
+        starts = materialize(fetched.distinct().join(known, known.columns, "left_anti"))
+
+        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self._n_shards - 1)))
+        opened = starts.withColumn("shard", every_shard)
+        waiting = materialize(self._store.lookup("replies", opened))
+        met = _within_hour(replies, known.union(starts)).union(_within_hour(waiting, starts))
+        pairs = materialize(met.distinct())
+        new_pairs = pairs.join(self._store.lookup("pairs", pairs), pairs.columns, "left_anti")
+        return {"replies": replies, "starts": starts, "pairs": new_pairs}
+
+
+def _within_hour(replies: DataFrame, starts: DataFrame) -> DataFrame:
+    return (
+        lookup_join(replies, starts, "link_id")
+        .selectExpr("link_id", "name", "try_subtract(created_utc, started_utc) AS delay_seconds")
+        .where(F.col("delay_seconds").between(0, SECONDS_PER_HOUR))
+    )
 
 
 def _first_seen(stream: DataFrame, *key: str) -> DataFrame:
