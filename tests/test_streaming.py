@@ -184,6 +184,30 @@ def test_a_small_batch_opens_few_trees_and_writes_only_changed_links(
     assert [(row["tree"], row["name"]) for row in last_written(folder, "links")] == [("a7", "b7")]
 
 
+def test_changed_links_are_committed_without_comparing_the_trees_again(
+    spark, folder, comments, monkeypatch, capsys
+):
+    live, commit = LiveKeywordDepth(spark, folder, words=["x"]), TableStore.commit
+
+    def explained(store, changes):
+        changes["links"].explain()
+        changes["names"].explain()
+        commit(store, changes)
+
+    first = [post("b", parent_id="a", body=""), post("c", parent_id="b", body="x")]
+    apart = post("apart", parent_id="t3", body="")
+    live.start(comments.deliver(*first, apart)).awaitTermination()
+    monkeypatch.setattr(TableStore, "commit", explained)
+    live.start(comments.deliver(post("a", parent_id="t3", body=""), apart)).awaitTermination()
+    plans = capsys.readouterr().out
+    assert "Scan" in plans and "Join" not in plans and "Aggregate" not in plans
+    assert_rows(live.read(), [(3, 1)])
+    assert_rows(
+        [row.values() for row in last_written(folder, "names")],
+        [("a", "a", False), ("b", "a", False), ("c", "a", False), ("t3", "a", True)],
+    )
+
+
 def test_a_small_batch_opens_few_authors_and_writes_only_changed_ratings(
     partitioning_spark, folder, comments, submissions
 ):

@@ -4,6 +4,7 @@ Every change goes into a new numbered folder, which counts only once it is marke
 Nothing is overwritten or deleted. Each path takes one writer at a time.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from threadmill.concurrency import map_concurrently
 from threadmill.functions.numbers import hash_bucket
-from threadmill.operators.skew import lookup_join
+from threadmill.operators.skew import Salting
 from threadmill.sizing import input_bytes
 from threadmill.sources.filesystem import Location, unique_name
 from threadmill.sources.scratch import materialize, scratch_scope
@@ -81,21 +82,25 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later commits do not change the returned DataFrame."""
-        return self._combine(name, self._folders_since(0))
+        return self._combine(name, self._scans(name, self._folders_since(0)))
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a stored ``wanted`` row in the table's lookup columns.
 
-        Only the partitions that can hold them are opened.
+        Only the partitions that can hold them are opened, and only the wanted rows are compared
+        with later versions.
         """
-        on, folders = list(self._tables[name].looked_up_by), self._folders_since(0)
-        rows = self._combine(name, folders)
-        if self._bucket_count(rows) > 1:
-            hashes = wanted.select(hash_bucket(_BUCKET_COUNTS[-1], *on)).distinct().collect()
-            # No partition has the number 0, which only keeps the list from being empty.
-            buckets = {0, *(n + value % n for (value,) in hashes for n in _BUCKET_COUNTS)}
-            rows = self._combine(name, folders, f"{_BUCKET} IN ({', '.join(map(str, buckets))})")
-        return lookup_join(rows, wanted.select(on).distinct(), *on, how="left_semi").to(rows.schema)
+        on, scans = self._tables[name].looked_up_by, self._scans_for(name, wanted)
+        salting, keys = Salting(reduce(DataFrame.union, scans), *on), wanted.select(*on).distinct()
+        found = [salting.join(scan, keys, "left_semi").to(scan.schema) for scan in scans]
+        return self._combine(name, found)
+
+    def partitions_for(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows that :meth:`lookup` chooses from, for callers that join them anyway.
+
+        For a table with a key, rows that are not wanted may be outdated.
+        """
+        return self._combine(name, self._scans_for(name, wanted))
 
     def create(self, rows: Mapping[str, DataFrame]) -> None:
         """Make the first commit, and fail if there has been one."""
@@ -113,7 +118,8 @@ class TableStore:
                 rows = changes.get(name, empty).to(empty.schema)
                 if taken_in:
                     rows = materialize(rows, reader=self.spark)
-                    rows = self._outlasting(name, self._combine(name, taken_in), rows).union(rows)
+                    earlier = self._combine(name, self._scans(name, taken_in))
+                    rows = self._outlasting(name, earlier, rows).union(rows)
                 self._writer(name, rows).parquet(f"{folder}/{name}")
 
             map_concurrently(self.spark, write, list(self._tables))
@@ -141,8 +147,24 @@ class TableStore:
         needed = input_bytes(rows) / size
         return next((n for n in _BUCKET_COUNTS if n >= needed), _BUCKET_COUNTS[-1])
 
-    def _combine(self, name: str, folders: Sequence[str], where: str = "true") -> DataFrame:
-        scans = [self._scan(name, [folder], where) for folder in folders] or [self._scan(name, [])]
+    def _scans_for(self, name: str, wanted: DataFrame) -> list[DataFrame]:
+        """Of each version, the partitions that can hold the wanted rows."""
+        on, folders = self._tables[name].looked_up_by, self._folders_since(0)
+        scans = self._scans(name, folders)
+        if self._bucket_count(reduce(DataFrame.union, scans)) == 1:
+            return scans
+        hashes = wanted.select(hash_bucket(_BUCKET_COUNTS[-1], *on)).distinct().collect()
+        # No partition has the number 0, which only keeps the list from being empty.
+        buckets = {0, *(n + value % n for (value,) in hashes for n in _BUCKET_COUNTS)}
+        # A long list is slow to plan, so it leaves out the partitions that no version has.
+        files = "\n".join(file for scan in scans for file in scan.inputFiles())
+        buckets &= {0, *map(int, re.findall(rf"/{_BUCKET}=(\d+)/", files))}
+        return self._scans(name, folders, f"{_BUCKET} IN ({', '.join(map(str, buckets))})")
+
+    def _scans(self, name: str, folders: Sequence[str], where: str = "true") -> list[DataFrame]:
+        return [self._scan(name, [folder], where) for folder in folders] or [self._scan(name, [])]
+
+    def _combine(self, name: str, scans: Sequence[DataFrame]) -> DataFrame:
         earlier = [
             self._outlasting(name, scan, reduce(DataFrame.union, scans[after:]))
             for after, scan in enumerate(scans[:-1], start=1)

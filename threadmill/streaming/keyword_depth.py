@@ -77,11 +77,17 @@ class LiveKeywordDepth:
             .groupBy("depth")
             .agg(F.sum("n").alias("n"))
         )
-        after = materialize(trees.join(depths, "name", "left").select(before.columns))
-        moved = before.select("tree", "name").subtract(after.select("tree", "name"))
+        # Beside its stored row, a link shows by itself what has changed.
+        link = F.struct(*before.drop("name").columns)
+        changed = materialize(
+            trees.join(depths, "name", "left")
+            .join(before.select("name", link.alias("was")), "name", "left")
+            .where(~link.eqNullSafe(F.col("was")))
+        )
+        moved = changed.where("was.tree != tree").select("was.tree", "name")
         return {
-            "links": after.subtract(before).unionByName(moved, allowMissingColumns=True),
-            "names": _names(after).subtract(_names(before)),
+            "links": changed.drop("was").unionByName(moved, allowMissingColumns=True),
+            "names": _new_names(changed),
             "histogram": histogram,
         }
 
@@ -89,12 +95,11 @@ class LiveKeywordDepth:
         """The stored trees that hold a fetched comment, its parent or one of its replies."""
         if not self._store.next_version():
             return self._store.read("links")
-        mentioned = fetches.select(F.explode(F.array("name", "parent_id")).alias("name"))
-        found = materialize(self._store.lookup("names", mentioned))
+        mentions = fetches.selectExpr("stack(2, name, true, parent_id, false) AS (name, arrived)")
+        mentioned = mentions.groupBy("name").agg(F.bool_or("arrived").alias("arrived"))
+        found = lookup_join(self._store.partitions_for("names", mentions), mentioned, "name")
         # Awaiting the same parent as a fetched comment does not connect a tree to it.
-        arrived = fetches.select("name").distinct()
-        completed = lookup_join(found.where("is_awaited"), arrived, "name", how="left_semi")
-        trees = materialize(found.where("NOT is_awaited").unionByName(completed).select("tree"))
+        trees = materialize(found.where("arrived OR NOT is_awaited").select("tree").distinct())
         return materialize(self._store.lookup("links", trees).where(F.isnotnull("is_match")))
 
     def _trees(self, links: Snapshot) -> DataFrame:
@@ -106,7 +111,9 @@ class LiveKeywordDepth:
         return materialize(ends.select(F.col("seed").alias("name"), "stop_depth"))
 
 
-def _names(links: DataFrame) -> DataFrame:
-    tops = links.where("name = tree AND parent_id IS NOT NULL")
-    held = links.selectExpr("name", "tree", "false AS is_awaited")
-    return held.union(tops.selectExpr("parent_id", "tree", "true"))
+def _new_names(changed: DataFrame) -> DataFrame:
+    stays = F.expr("was.tree <=> tree")
+    held = changed.where(~stays).selectExpr("name", "tree", "false AS is_awaited")
+    tops = changed.where("name = tree AND parent_id IS NOT NULL")
+    new_tops = tops.where(~(stays & F.expr("was.parent_id <=> parent_id")))
+    return held.union(new_tops.selectExpr("parent_id", "tree", "true"))
