@@ -1,14 +1,17 @@
 import math
 import random
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.helpers import RATING_SCHEMA, assert_rows, frame, run_sql
 from threadmill.operators.dictionaries import build_dictionary, extend_dictionary
 from threadmill.operators.ratings import dense_core
-from threadmill.operators.similarity import shared_authors
+from threadmill.operators.similarity import _multiply_tiles, shared_authors
 from threadmill.plans.ratings import (
     ACTIVITY_TOTALS_SQL,
     DISTINCT_KEYS_SQL,
@@ -86,3 +89,24 @@ def test_shared_authors_in_one_block_or_many(strained_spark, block_size):
     pairs = shared_authors(frame(strained_spark, RATING_SCHEMA, rows), block_size)
     found = pairs.select("subreddit", "neighbor", "n_shared", "dot", "own.norm", "other.n_authors")
     assert_rows(found, expected)
+
+
+def test_the_memory_of_a_product_task_does_not_grow_with_its_authors():
+    def batches(n_authors):
+        # Every author rates three communities, so most batches end within an author.
+        for start in range(0, 3 * n_authors, 1000):
+            author, position = np.divmod(np.arange(start, start + 1000), 3)
+            tile = dict.fromkeys(["low", "high"], np.zeros(1000, int))
+            columns = {"author": author.astype(str), "position": position, "rating": position + 1}
+            yield pa.RecordBatch.from_pydict(tile | columns)
+
+    def peak_bytes(n):
+        tracemalloc.start()
+        sums = pa.Table.from_batches(_multiply_tiles(3, batches(n))).to_pylist()
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        expected = [(0, 1, n, 2 * n), (0, 2, n, 3 * n), (1, 2, n, 6 * n)]
+        assert_rows([row.values() for row in sums], expected)
+        return peak
+
+    assert 2 * peak_bytes(2_000) > peak_bytes(100_000)

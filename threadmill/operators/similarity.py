@@ -1,6 +1,9 @@
 """Communities compared by the authors they share."""
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.numbers import hash_bucket, hash_fraction
-from threadmill.operators.ordering import top_per_group
+from threadmill.functions.numbers import floor_div, hash_bucket, hash_fraction
+from threadmill.operators.ordering import top_per_group, with_position
 from threadmill.operators.ratings import PAIR, memberships
 from threadmill.operators.skew import Salting, lookup_join
 from threadmill.sizing import core_count, is_broadcastable, shuffle_partitions
@@ -20,7 +23,9 @@ SHARD_RATINGS = 1_000_000
 
 # Sums of doubles differ in their last digits, which must not decide a ranking.
 _RANKING_DECIMALS = 9
-_PRODUCT_SCHEMA = "subreddit string, neighbor string, n_shared bigint, dot double"
+_PRODUCT_SCHEMA = "left bigint, right bigint, n_shared bigint, dot double"
+# A task lists about this many pairs of ratings, or sums, at a time.
+_PAIRS_AT_ONCE = 2**16
 
 
 def shared_authors(ratings: DataFrame, block_size: int = BLOCK_COMMUNITIES) -> DataFrame:
@@ -33,23 +38,26 @@ def shared_authors(ratings: DataFrame, block_size: int = BLOCK_COMMUNITIES) -> D
     Joining the ratings to themselves would emit a row for each pair of an author's communities.
     This is instead a sparse matrix product, in which a task takes one shard of the authors and
     two blocks of the communities and emits only sums. An author who posts everywhere is spread
-    over all pairs of blocks, and counts in full.
+    over all pairs of blocks, and counts in full. Authors pass through a task a few at a time, so
+    its memory depends on ``block_size`` and not on the number of ratings.
     """
-    communities = snapshot(
-        ratings.groupBy("subreddit").agg(
-            F.count("*").alias("n_authors"), F.sqrt(F.sum(F.pow("rating", 2))).alias("norm")
-        ),
-        n_ratings=F.sum("n_authors"),
+    sizes = ratings.groupBy("subreddit").agg(
+        F.count("*").alias("n_authors"), F.sqrt(F.sum(F.pow("rating", 2))).alias("norm")
     )
+    communities = snapshot(with_position(sizes, ["subreddit"]), n_ratings=F.sum("n_authors"))
     n_blocks = max(1, math.ceil(communities.n_rows / block_size))
     n_shards = max(
         math.ceil((communities.measures["n_ratings"] or 0) / SHARD_RATINGS),
         math.ceil(core_count(ratings.sparkSession) / n_blocks**2),
     )
-    blocked = ratings.select(*PAIR, "rating", hash_bucket(n_blocks, "subreddit").alias("block"))
+    positions = communities.rows.select("subreddit", "position")
+    numbered = lookup_join(ratings.select(*PAIR, "rating"), positions, "subreddit")
+    block = floor_div(F.col("position"), block_size).cast("int").alias("block")
+    blocked = numbered.select("author", "position", "rating", block)
     if n_blocks == 1:
         routed = blocked.withColumn("partner", F.col("block"))
     else:
+        blocked = materialize(blocked)
         active_blocks = blocked.select("author", F.col("block").alias("partner")).distinct()
         routed = lookup_join(blocked, active_blocks, "author")
     shard = hash_bucket(n_shards, "author")
@@ -57,17 +65,22 @@ def shared_authors(ratings: DataFrame, block_size: int = BLOCK_COMMUNITIES) -> D
     # Tiles are few and heavy, so they are dealt out in turn; hashing would pile some up.
     n_tasks = min(n_shards * n_blocks**2, shuffle_partitions(ratings.sparkSession))
     task = (shard + hash_bucket(n_tasks, low, high)) % n_tasks
-    tile = {"task": task, "shard": shard, "low": low, "high": high}
+    order = "low", "high", "author", "position"
     products = (
-        routed.withColumns(tile)
+        routed.withColumns({"task": task, "low": low, "high": high})
         .repartitionById(n_tasks, "task")
-        .groupBy(*tile)
-        .applyInArrow(_multiply_tile, _PRODUCT_SCHEMA)
-        .groupBy("subreddit", "neighbor")
+        .select(*order, "rating")
+        .sortWithinPartitions(*order)
+        .mapInArrow(partial(_multiply_tiles, min(block_size, communities.n_rows)), _PRODUCT_SCHEMA)
+        .groupBy("left", "right")
         .agg(F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot"))
     )
-    totals = communities.rows.select("subreddit", F.struct("n_authors", "norm").alias("own"))
-    return products.join(totals, "subreddit").join(totals.toDF("neighbor", "other"), "neighbor")
+    totals = communities.rows.select("position", "subreddit", F.struct("n_authors", "norm"))
+    return (
+        products.join(totals.toDF("left", "subreddit", "own"), "left")
+        .join(totals.toDF("right", "neighbor", "other"), "right")
+        .select("neighbor", "subreddit", "n_shared", "dot", "own", "other")
+    )
 
 
 def nearest_communities(ratings: DataFrame, n: int = 10) -> DataFrame:
@@ -136,30 +149,55 @@ def audience_overlap(
     )
 
 
-def _multiply_tile(tile: pa.Table) -> pa.Table:
-    """A tile's share of the product, one community's row at a time (Gustavson, 1978)."""
-    tile = tile.sort_by("author")
-    author = np.asarray(tile["author"].combine_chunks().dictionary_encode().indices)
-    names = tile["subreddit"].unique().sort()
-    community = np.asarray(pc.index_in(tile["subreddit"], value_set=names))
-    rating, partner = np.asarray(tile["rating"], dtype=np.float64), np.asarray(tile["partner"])
-    block = np.empty(len(names), dtype=partner.dtype)
-    block[community] = tile["block"]
-    degree = np.bincount(author)
-    author_end = np.cumsum(degree)
-
-    sums = []
-    for own in np.split(np.argsort(community), np.cumsum(np.bincount(community))[:-1]):
-        # The rows of all this community's authors, each author's being adjacent.
-        counts = degree[author[own]]
-        shifts = author_end[author[own]] - counts.cumsum()
-        rows = np.arange(counts.sum()) + np.repeat(shifts, counts)
-        n_shared = np.bincount(community[rows], minlength=len(names))
-        dot = np.bincount(community[rows], np.repeat(rating[own], counts) * rating[rows])
-        this = community[own[0]]
-        n_shared[: this + 1] = 0
-        others = np.flatnonzero((n_shared > 0) & (block == partner[own[0]]))
-        sums.append((np.full(len(others), this), others, n_shared[others], dot[others]))
-    left, right, n_shared, dot = (np.concatenate(column) for column in zip(*sums))
-    columns = [names.take(left), names.take(right), n_shared, dot]
-    return pa.table(columns, names=["subreddit", "neighbor", "n_shared", "dot"])
+def _multiply_tiles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's share of the product, from ratings sorted by tile, author and position."""
+    for (low, high), slices in groupby(_whole_authors(batches), _tile_of):
+        n_shared, dot = np.zeros(width**2, np.int64), np.zeros(width**2)
+        for rows in slices:
+            block, place = np.divmod(np.asarray(rows["position"]), width)
+            rating = np.asarray(rows["rating"], dtype=np.float64)
+            for own, other in _rating_pairs(_ends(rows, "author"), block == low, block == high):
+                cells = place[own] * width + place[other]
+                np.add.at(n_shared, cells, 1)
+                np.add.at(dot, cells, rating[own] * rating[other])
+        for start in range(0, width**2, _PAIRS_AT_ONCE):
+            cells = start + np.flatnonzero(n_shared[start : start + _PAIRS_AT_ONCE])
+            left, right = low * width + cells // width, high * width + cells % width
+            sums = {"left": left, "right": right, "n_shared": n_shared[cells], "dot": dot[cells]}
+            yield pa.RecordBatch.from_pydict(sums).filter(left < right)
+
+
+def _tile_of(rows: pa.Table) -> tuple[int, int]:
+    return rows["low"][0].as_py(), rows["high"][0].as_py()
+
+
+def _whole_authors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same sorted rows, in slices that lie in one tile and never end within an author."""
+    held: list[pa.Table] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_tables([*held, pa.table(batch)])
+        last = [0, *_ends(rows, "low", "high", "author")][-2]
+        for start, end in pairwise([0, *_ends(rows, "low", "high")[:-1], last]):
+            if start < end:
+                yield rows[start:end]
+        held = [rows[last:]]
+    yield from held
+
+
+def _ends(rows: pa.Table, *columns: str) -> np.ndarray:
+    """The index after each run of rows that are equal in the columns."""
+    differs = [np.asarray(pc.not_equal(rows[name][1:], rows[name][:-1])) for name in columns]
+    return np.append(np.flatnonzero(np.any(differs, axis=0)) + 1, len(rows))
+
+
+def _rating_pairs(
+    author_ends: np.ndarray, is_low: np.ndarray, is_high: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indices that pair each row of the low block with its author's later rows of the high one."""
+    lows, highs = np.flatnonzero(is_low), np.flatnonzero(is_high)
+    ends = author_ends[np.searchsorted(author_ends, lows, "right")]
+    firsts = np.searchsorted(highs, lows, "right")
+    counts = np.searchsorted(highs, ends) - firsts
+    cuts = np.flatnonzero(np.diff(counts.cumsum() // _PAIRS_AT_ONCE)) + 1
+    for own, first, n in zip(*(np.split(column, cuts) for column in (lows, firsts, counts))):
+        yield np.repeat(own, n), highs[np.arange(n.sum()) + np.repeat(first + n - n.cumsum(), n)]
