@@ -7,7 +7,7 @@ import regex
 
 from tests.helpers import arrow_table, assert_rows
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, with_columns_named
-from threadmill.llm import queries
+from threadmill.llm import line_dedup, queries
 from threadmill.llm.line_dedup import drop_repeated_lines
 
 
@@ -106,6 +106,28 @@ def test_a_crowd_of_near_copies_is_split_and_still_exact(unaided_spark):
     assert_rows(drop_repeated_lines(documents(unaided_spark, rows)), brute_force(rows))
 
 
+def test_crowds_that_share_a_passage_are_not_paired_line_by_line(spark, monkeypatch):
+    n_pairs, across_groups = [], line_dedup._across_groups
+
+    def counted(*tables):
+        pairs = across_groups(*tables)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    def run(name, n_words):
+        return " ".join(f"{name}{n}" for n in range(n_words))
+
+    # Made-up lines of 50 words. Crowd b is far from the others. Crowds a and c are 11 edits apart,
+    # except for the two lines that end in 0.
+    lines = [f"{run('s', 25)} {run(own, 24)} {n}" for own in "ab" for n in range(200)]
+    lines += [f"{run('s', 25)} {run('a', 14)} {run('c', 10)} {n * 1000}" for n in range(4)]
+    rows = list(enumerate(lines))
+    monkeypatch.setattr(line_dedup, "_across_groups", counted)
+    result = drop_repeated_lines(documents(spark, rows))
+    assert_rows(result.where("n_removed = 0").select("doc_id"), [(0,), (200,)])
+    assert sum(n_pairs) <= 2 * len(rows)
+
+
 def test_long_lines_odd_ids_repeated_rows_and_clashing_columns(spark):
     long = prose(100_000, 1)
     rows = [(1, f"a\n{long}"), (2, f"new {long}\nb"), (3, "c\nC\nb"), (3, "c\nC\nb"), (None, "A.")]

@@ -1,31 +1,34 @@
 """Buckets in which any two similar lines are sure to meet, with DataFrame operations only.
 
-All lines list their words in one order, rarest first, with the repeats of a word numbered. If a
-line's length allows ``k`` edits, a similar line lacks at most ``k`` of its words. So the first
-``c + 1`` words that the two share are among its first ``k + c + 1``, and when words are hashed into
-``c`` classes, two of those fall into the same one. Each pair within a class names a bucket (Wang et
-al., "Local Similarity Search for Unstructured Text", 2016).
-
-``c`` is a power of two near the ``k`` of the shorter line, which makes about one bucket for every
-two words. Hashes that collide only add candidates.
+A gram is ``q`` words in a row, with padding beyond the ends of the line. An edit changes at most
+``q`` grams. So if all lines list their grams in one order, two lines that are ``k`` edits apart
+share one of their first ``q * k + 1``, and each of those names a bucket (Xiao et al., "Ed-Join",
+2008). Grams of rare words come first, so that unrelated lines seldom meet.
+
+Words stand as numbers in the column ``codes``. Hashes that collide only add candidates.
 """
 
-from collections.abc import Callable
+import math
+import operator
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.llm.text import words
 from threadmill.sizing import task_count
-from threadmill.sources.scratch import materialize, snapshot
+from threadmill.sources.scratch import Snapshot, materialize
+
+# A line's words are also kept as a set of bits, 64 in each of these columns.
+BITMAP = [f"bits_{n}" for n in range(8)]
+PROFILE = ["n_words", "n_edits", *BITMAP]
 
-# Words are counted in a sample, by hash. Their order changes the cost and never the result.
-_SAMPLED_DOCUMENTS = 10_000
+# Words are counted in a sample, by hash. Their weights change the cost and never the result.
+_SAMPLED_LINES = 100_000
 _COUNTERS = 2**16
-_TOKEN_BITS = 31
-# A line's rarest words are also kept as a set of bits, 64 in each of these columns.
-_BITMAP = [f"bits_{n}" for n in range(4)]
+_WEIGHT_PER_DOUBLING = 256
+# Longer grams are rarer, but a line must then use more of them. It uses at most this share.
+_MAX_USED_SHARE = 0.8
 # All buckets together take more room than the text, so they are filled a share at a time.
 _PASSES = 3
 
@@ -35,127 +38,130 @@ def allowed_edits(n_words: Column, min_similarity: float) -> Column:
     return F.floor(F.round(n_words * (1 - min_similarity), 6)).cast("int")
 
 
-def word_order(documents: DataFrame) -> Callable[[Column], Column]:
-    """A function that gives a word a number, which is lower for rarer words."""
-    share = min(_SAMPLED_DOCUMENTS / max(documents.count(), 1), 1.0)
-    sample = documents.select("text").sample(share, seed=0)
-    used = sample.select(F.explode(words(F.col("text"))).alias("word"))
-    counts = dict(used.groupBy(F.hash("word").bitwiseAND(_COUNTERS - 1)).count().collect())
-    # One string reaches the JVM much sooner than a list, and Spark splits it only once.
-    listed = ",".join(str(counts.get(counter, 0)) for counter in range(_COUNTERS))
-    table = F.split(F.lit(listed), ",").cast("array<bigint>")
-
-    def number(word: Column) -> Column:
-        count = table[F.hash(word).bitwiseAND(_COUNTERS - 1)]
-        # Arrays that cannot hold nulls are sorted as plain integers.
-        return F.coalesce(F.shiftleft(count, 32) + F.hash(word), F.lit(0))
-
-    return number
-
-
-def with_rarest(
-    lines: DataFrame, order: Callable[[Column], Column], min_similarity: float
-) -> DataFrame:
-    """Replace ``words`` by ``n_words`` and ``rarest``, the sorted hashes of the first in order."""
-    others, n_words = lines.drop("words").columns, F.size("words")
-    n_rarest = allowed_edits(n_words, min_similarity) + _n_classes(n_words, min_similarity) + 1
-    # Two fillers end every line, so that even similar lines with one word in common share a pair.
-    filled = F.concat(F.sort_array(F.transform("words", order)), F.lit([2**63 - 1] * 2))
-    first = lines.select(
-        *others, n_words.alias("n_words"), F.slice(filled, 1, n_rarest).alias("numbers")
-    )
-
-    def numbered(repeats: Column) -> Column:
-        return F.transform(repeats, lambda word, n: F.hash(word, n).bitwiseAND(2**_TOKEN_BITS - 1))
-
-    tokens = F.flatten(F.transform(_runs("numbers", lambda number: number), numbered))
-    return first.select(*others, "n_words", F.sort_array(tokens).alias("rarest"))
-
-
-def bucket_members(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """``bucket``, ``node`` and what :func:`may_link` reads, wherever a line meets a candidate.
-
-    ``lines`` is a stored table of distinct lines from :func:`with_rarest`, each with a ``node``.
+@dataclass(frozen=True)
+class GramOrder:
+    """Ranks grams by the sum of their words' weights, which are lower for rarer words."""
+
+    weights: Column
+    padding: Column
+    min_similarity: float
+
+    @classmethod
+    def fit(cls, lines: Snapshot, min_similarity: float) -> "GramOrder":
+        """Weigh each word by the logarithm of its count in a sample of the lines."""
+        sample = lines.rows.sample(min(_SAMPLED_LINES / max(lines.n_rows, 1), 1.0), seed=0)
+        used = sample.select(F.explode("codes").alias("code"))
+        counts = dict(used.groupBy(F.col("code").bitwiseAND(_COUNTERS - 1)).count().collect())
+
+        def weight(count: int) -> int:
+            return round(math.log2(1 + count) * _WEIGHT_PER_DOUBLING)
+
+        # One string reaches the JVM much sooner than a list, and Spark splits it only once.
+        listed = ",".join(str(weight(counts.get(counter, 0))) for counter in range(_COUNTERS))
+        weights = F.split(F.lit(listed), ",").cast("array<int>")
+        return cls(weights, F.lit(weight(sum(counts.values()))), min_similarity)
+
+    def with_cutoff(self, lines: DataFrame) -> DataFrame:
+        """Add ``cutoff``, the weight up to which a line uses its grams."""
+        length, n_words = self._length, F.col("n_words")
+        # A gram of padding alone ends every line, for similar lines without a word in common.
+        before, after = (F.array_repeat(self.padding, n) for n in (length - 1, length))
+        sums = lines.withColumn("sums", F.concat(before, F.transform("codes", self._weight), after))
+        for half in (2**bits for bits in range(length.bit_length() - 1)):
+            halves = [F.slice("sums", start, F.size("sums") - half) for start in (1, 1 + half)]
+            # Arrays that cannot hold nulls are sorted as plain integers.
+            added = F.zip_with(*halves, lambda x, y: F.coalesce(x + y, F.lit(0)))
+            sums = sums.withColumn("sums", added)
+        # This also holds against a longer line, whose further words make up for its further edits.
+        n_lost = F.floor(n_words * (length * (1 - self.min_similarity)) + 1e-5).cast("int")
+        return sums.select(*lines.columns, F.sort_array("sums")[n_lost].alias("cutoff"))
+
+    def in_buckets(self, lines: DataFrame, share: int) -> DataFrame:
+        """``(bucket, node, n_words)`` for one share of the grams up to each line's cutoff."""
+        n_words = F.col("n_words")
+        editable = lines.where(allowed_edits(n_words + 1, self.min_similarity) > 0)
+        ends = F.explode(F.sequence(F.lit(0), n_words + self._length - 1))
+        gram = [F.get("codes", F.col("end") - n) for n in range(self._length)]
+        return (
+            editable.withColumn("end", ends)
+            .where(F.pmod(F.xxhash64(*gram), _PASSES) == share)
+            .where(reduce(operator.add, map(self._weight, gram)) <= F.col("cutoff"))
+            .select(F.xxhash64(*gram).alias("bucket"), "node", "n_words")
+        )
+
+    @property
+    def _length(self) -> int:
+        """A power of two, so that a gram's weight is the sum of its halves'."""
+        return next((n for n in (4, 2) if n * (1 - self.min_similarity) <= _MAX_USED_SHARE), 1)
+
+    def _weight(self, code: Column) -> Column:
+        return F.coalesce(F.get(self.weights, code.bitwiseAND(_COUNTERS - 1)), self.padding)
+
+
+def shared_buckets(lines: DataFrame, order: GramOrder) -> DataFrame:
+    """``(bucket, node)`` wherever lines of similar length meet. Equal buckets become one.
+
+    ``lines`` is a stored table of distinct lines, each with a ``node`` and a ``cutoff``.
     """
-    n_tasks = task_count(lines)
-    profiles = materialize(_profiles(lines, min_similarity).coalesce(n_tasks))
-    size = F.count("*").over(Window.partitionBy("bucket"))
-    meet = F.expr("a.bucket = b.bucket") & may_link()
+    bucket, n_tasks, n_words = Window.partitionBy("bucket"), task_count(lines), F.col("n_words")
+    by_length = bucket.orderBy(n_words)
+    shorter, longer = F.lag(n_words).over(by_length), F.lead(n_words).over(by_length)
+    # Halved hashes leave room for their sum.
+    checksum = F.sum(F.shiftrightunsigned(F.xxhash64("node"), 32))
+    contents = F.xxhash64(F.min("node").over(bucket), checksum.over(bucket))
 
-    def in_pass(number: int) -> DataFrame:
-        share = _in_buckets(lines, min_similarity).where(F.pmod("bucket", _PASSES) == number)
-        shared = share.withColumn("n", size).where("n > 1").drop("n")
-        members = snapshot(shared.join(profiles, "node").coalesce(n_tasks))
-        # A semi join stops at the first candidate.
-        near = members.rows.alias("a").join(members.rows.alias("b"), meet, "left_semi")
-        with members.folder:
-            return materialize(near.coalesce(n_tasks))
-
-    return reduce(DataFrame.union, map(in_pass, range(_PASSES)))
-
-
-def may_link() -> Column:
-    """False only if the lengths or the rarest words prove members ``a`` and ``b`` dissimilar."""
-    tests = ["a.node != b.node", "abs(a.n_words - b.n_words) <= greatest(a.n_edits, b.n_edits)"]
-    for own, other in ("ab", "ba"):
-        missing = " + ".join(f"bit_count({own}.{bits} & ~{other}.{bits})" for bits in _BITMAP)
-        spare = f"{own}.n_edits + greatest({own}.n_classes - {other}.n_classes, 0)"
-        tests.append(f"{missing} <= {spare}")
-    return F.expr(" AND ".join(tests))
-
-
-def _class_bits(n_words: Column, min_similarity: float) -> Column:
-    """There are never more classes than words in common, and never fewer for a longer line."""
-    n_edits = allowed_edits(n_words, min_similarity)
-    return F.floor(F.log2(F.greatest(F.least(n_edits, n_words - n_edits), F.lit(1)))).cast("int")
+    def fits(short: Column, long: Column) -> Column:
+        return long - short <= allowed_edits(long, order.min_similarity)
 
+    def in_pass(number: int) -> DataFrame:
+        shared = (
+            order.in_buckets(lines, number)
+            .withColumn("is_shared", F.count("*").over(bucket) > 1)
+            .where("is_shared")
+            .withColumn("has_fit", fits(shorter, n_words) | fits(n_words, longer))
+            .where("has_fit")
+            .select(contents.alias("bucket"), "node")
+        )
+        return materialize(shared.distinct().coalesce(n_tasks))
 
-def _n_classes(n_words: Column, min_similarity: float) -> Column:
-    return F.pow(2, _class_bits(n_words, min_similarity)).cast("int")
+    shares = reduce(DataFrame.union, map(in_pass, range(_PASSES)))
+    return materialize(shares.distinct().coalesce(n_tasks))
 
 
-def _runs(values: str, key: Callable[[Column], Column]) -> Column:
-    """A non-empty array, cut wherever the key changes."""
-    array, size = F.col(values), F.size(values)
-    ends = F.filter(
-        F.sequence(F.lit(1), size),
-        lambda at: (at == size) | (key(F.get(array, at - 1)) != key(F.get(array, at))),
-    )
+def bucket_members(shared: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """``bucket``, ``node`` and the :data:`PROFILE`, wherever a line meets one that it may link."""
+    n_tasks = task_count(shared, lines)
+    members = materialize(shared.join(_profiles(lines, min_similarity), "node").coalesce(n_tasks))
+    meet = F.expr("a.bucket = b.bucket AND a.node != b.node") & may_link()
+    # A semi join stops at the first candidate.
+    near = members.alias("a").join(members.alias("b"), meet, "left_semi")
+    return materialize(near.coalesce(n_tasks))
 
-    def cut(known: Column) -> Column:
-        def run(end: Column, n: Column) -> Column:
-            start = F.coalesce(F.get(known, n - 1), F.lit(0))
-            return F.slice(array, start + 1, end - start)
 
-        return F.transform(known, run)
+def n_missing(own: str, other: str) -> Column:
+    """The bits of one bitmap that the other lacks. Each stands for at least one word."""
+    return F.expr(" + ".join(f"bit_count({own}.{bits} & ~{other}.{bits})" for bits in BITMAP))
 
-    # As the argument of a lambda, the ends are computed once and not again for every run.
-    return F.transform(F.array(ends), cut)[0]
 
+def may_link(slack: Column | int = 0) -> Column:
+    """False only if the lengths or the words prove the profiles ``a`` and ``b`` dissimilar.
 
-def _in_buckets(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """A line takes the classes of its shortest possible partner, which contain all finer ones."""
-    n_words = F.col("n_words")
-    shortest = n_words - allowed_edits(n_words, min_similarity)
-    editable = lines.where(allowed_edits(n_words + 1, min_similarity) > 0)
-    shifted = editable.withColumn("shift", _TOKEN_BITS - _class_bits(shortest, min_similarity))
-    classes = _runs("rarest", lambda token: F.call_function("shiftright", token, F.col("shift")))
+    ``slack`` is the number of missing bits that do not count.
+    """
+    n_edits, longer_by = F.greatest("a.n_edits", "b.n_edits"), F.expr("a.n_words - b.n_words")
+    # The shorter line spends some of the edits on growing, which costs it no word.
     return (
-        shifted.select("node", F.explode(classes).alias("tokens"))
-        .select("node", "tokens", F.posexplode("tokens").alias("n_before", "token"))
-        .select("node", "token", F.explode(F.slice("tokens", 1, "n_before")).alias("partner"))
-        .select(F.xxhash64("partner", "token").alias("bucket"), "node")
+        (F.abs(longer_by) <= n_edits)
+        & (n_missing("a", "b") + F.greatest(-longer_by, F.lit(0)) <= n_edits + slack)
+        & (n_missing("b", "a") + F.greatest(longer_by, F.lit(0)) <= n_edits + slack)
     )
 
 
 def _profiles(lines: DataFrame, min_similarity: float) -> DataFrame:
     bitmap = [
-        F.expr(f"bit_or(if(token div 64 % {len(_BITMAP)} = {n}, 1L << token % 64, 0)) AS {name}")
-        for n, name in enumerate(_BITMAP)
+        F.expr(f"bit_or(if((code >> 6 & {len(BITMAP) - 1}) = {n}, 1L << (code & 63), 0)) AS {name}")
+        for n, name in enumerate(BITMAP)
     ]
-    tokens = lines.select("node", "n_words", F.explode("rarest").alias("token"))
-    limits = {
-        "n_edits": allowed_edits(F.col("n_words"), min_similarity),
-        "n_classes": _n_classes(F.col("n_words"), min_similarity),
-    }
-    return tokens.groupBy("node", "n_words").agg(*bitmap).withColumns(limits)
+    codes = lines.select("node", "n_words", F.explode("codes").alias("code"))
+    n_edits = allowed_edits(F.col("n_words"), min_similarity)
+    return codes.groupBy("node", "n_words").agg(*bitmap).withColumn("n_edits", n_edits)

@@ -6,6 +6,10 @@ words, is high. Every such pair shares one of the buckets of :mod:`threadmill.ll
 A large group of near copies is never paired with itself. Each bucket is sorted by the SimHash of
 the lines' distinct words and neighbors are linked first. Then only lines that are still in different
 groups are compared. A fingerprint never rules a pair out, as one changed word can flip many bits.
+
+For that comparison, the lines close to the center of their group form a few cells, by length and
+distance. The triangle inequality rules out whole cells, and the lines of the others are paired
+once, however many buckets they share.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,11 +18,14 @@ from pyspark.sql import functions as F
 from threadmill.functions.numbers import hash_bucket
 from threadmill.llm.components import connected_components, least_reachable
 from threadmill.llm.line_candidates import (
+    BITMAP,
+    PROFILE,
+    GramOrder,
     allowed_edits,
     bucket_members,
     may_link,
-    with_rarest,
-    word_order,
+    n_missing,
+    shared_buckets,
 )
 from threadmill.llm.selection import document_key, join_groups, select_by_key, with_lookup
 from threadmill.llm.simhash import with_simhash
@@ -30,14 +37,17 @@ from threadmill.sources.scratch import Snapshot, materialize, scratch_path, scra
 
 MIN_SIMILARITY = 0.8
 
-# A large bucket is split into parts of about this size.
+# A large bucket or cell is split into parts of about this size.
 _PART_LINES = 256
 # Long lines are first aligned in stretches of this many words, which takes linear time.
 _STRETCH_WORDS = 256
 # Each word stands as one of the characters beyond the Basic Multilingual Plane.
 _FIRST_SYMBOL, _N_SYMBOLS = 0x10000, 0x100000
-# Every step is stored, so nothing needs its shuffle files afterwards.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPARE_DISK = {
+    # Every step is stored, so nothing needs its shuffle files afterwards.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def drop_repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -57,7 +67,7 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILA
     spark = documents.sparkSession
     path = scratch_path(spark, "surplus")
     with scratch_scope(spark):
-        texts = with_settings(documents.select("doc_id", "text"), _FREE_SHUFFLES)
+        texts = with_settings(documents.select("doc_id", "text"), _SPARE_DISK)
         surplus = _surplus(texts, min_similarity)
         surplus.write.parquet(path)
     return _without(documents, spark.read.schema(surplus.schema).parquet(path))
@@ -65,18 +75,21 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILA
 
 def _surplus(documents: DataFrame, min_similarity: float) -> DataFrame:
     """``(key, line_no)`` of every line that is not the first of its group."""
-    signed = snapshot(_signed_lines(documents, min_similarity))
+    signed = snapshot(_signed_lines(documents))
+    order = GramOrder.fit(signed, min_similarity)
     variant = "digest", "checksum", "n_words"
     firsts = signed.rows.groupBy(*variant).agg(
-        F.min("place").alias("first"), F.count("*").alias("n"), F.first("rarest").alias("rarest")
+        F.min("place").alias("first"), F.count("*").alias("n"), F.first("codes").alias("codes")
     )
-    node = F.monotonically_increasing_id()
-    distinct = snapshot(firsts.coalesce(task_count(signed.rows)).withColumn("node", node))
-    lines = _without_rarest(signed)
-    members = bucket_members(distinct.rows, min_similarity)
-    variants = _without_rarest(distinct)
+    node, n_tasks = F.monotonically_increasing_id(), task_count(documents, signed.rows)
+    distinct = snapshot(order.with_cutoff(firsts).coalesce(n_tasks).withColumn("node", node))
+    lines = _without_codes(signed)
+    shared = shared_buckets(distinct.rows, order)
     # Most lines resemble no other, and take no further part.
-    suspects = _with_symbols(variants.join(members, "node", "left_semi"), documents)
+    met = materialize(_among(distinct.rows.select("node", "first", "n_words", "codes"), shared))
+    variants = _without_codes(distinct)
+    members = bucket_members(shared, met, min_similarity)
+    suspects = materialize(_with_symbols(_among(met, members)))
     components = _link_up(members, suspects, min_similarity)
     keepers = (
         variants.join(least_reachable(suspects, components, "first"), "node", "left")
@@ -86,52 +99,59 @@ def _surplus(documents: DataFrame, min_similarity: float) -> DataFrame:
     return lookup_join(lines, keepers, *variant).where("place != keeper").select("place.*")
 
 
-def _without_rarest(table: Snapshot) -> DataFrame:
+def _without_codes(table: Snapshot) -> DataFrame:
     """Replace a stored table by a copy that lacks its widest column."""
     with table.folder:
-        return materialize(table.rows.drop("rarest").coalesce(task_count(table.rows)))
+        return materialize(table.rows.drop("codes").coalesce(task_count(table.rows)))
+
+
+def _among(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """The stored lines that are a member of some bucket."""
+    nodes = members.select(F.col("node").alias("key")).distinct()
+    listed = snapshot(nodes.coalesce(task_count(members)))
+    return select_by_key(lines, F.col("node"), listed).coalesce(task_count(lines))
 
 
 def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _signed_lines(documents: DataFrame, min_similarity: float) -> DataFrame:
-    """The place, hashes and rarest words of each line that has words. No text leaves this step."""
+def _signed_lines(documents: DataFrame) -> DataFrame:
+    """The place, hashes and word codes of each line that has words. No text leaves this step."""
     # The key comes first, because beside the explode it would hash the text again for every line.
     keyed = documents.select(document_key().alias("key"), "text")
     lines = keyed.select("key", F.posexplode(_lines("text")).alias("line_no", "line"))
     split = lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select(
         F.struct("key", "line_no").alias("place"), words(F.col("line")).alias("words")
     )
-    hashed = split.withColumns({"digest": F.xxhash64("words"), "checksum": F.hash("words")})
-    return with_rarest(hashed, word_order(documents), min_similarity)
-
-
-def _word_hashes(line: Column) -> Column:
-    return F.transform(words(line), lambda word: F.xxhash64(word))
 
+    def code(word: Column) -> Column:
+        return F.xxhash64(word).bitwiseAND(_N_SYMBOLS - 1).cast("int")
 
-def _with_symbols(suspects: DataFrame, documents: DataFrame) -> DataFrame:
-    """Fetch each line from its first document, as a SimHash and as one character per word."""
-    line = F.struct("node", "first")
-    wanted = snapshot(suspects.groupBy("first.key").agg(F.collect_list(line).alias("wanted")))
-    holders = select_by_key(documents.select("doc_id", "text"), document_key(), wanted)
-    texts = holders.groupBy(document_key().alias("key")).agg(F.first("text").alias("text"))
+    return split.select(
+        "place",
+        F.xxhash64("words").alias("digest"),
+        F.hash("words").alias("checksum"),
+        F.size("words").alias("n_words"),
+        F.transform("words", code).alias("codes"),
+    )
 
-    def code_point(value: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(value, _N_SYMBOLS) + _FIRST_SYMBOL), 8, "0")
 
-    hashes = _word_hashes(F.col("lines")[F.col("first.line_no")]).alias("hashes")
-    code_points = F.transform("hashes", code_point)
+def _with_symbols(lines: DataFrame) -> DataFrame:
+    """Each line as a SimHash, as one character per word, and as sets of words and word pairs."""
+    code_points = F.transform("codes", lambda code: F.lpad(F.hex(code + _FIRST_SYMBOL), 8, "0"))
     symbols = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-    fetched = texts.join(wanted.rows, "key").select(_lines("text").alias("lines"), "wanted")
-    hashed = fetched.select("lines", F.inline("wanted")).select("node", "first", hashes)
-    described = hashed.select(
-        "node", "first", symbols.alias("symbols"), F.array_distinct("hashes").alias("features")
+    following = F.slice("codes", 2, F.col("n_words"))
+    sets = lines.withColumn("singles", F.array_distinct("codes"))
+    described = sets.select(
+        "node",
+        "first",
+        symbols.alias("symbols"),
+        "singles",
+        F.zip_with("codes", following, lambda x, y: F.hash(x, y)).alias("doubles"),
+        F.transform("singles", lambda code: F.xxhash64(code)).alias("features"),
     )
-    signed = with_simhash(described, "features", "fingerprint")
-    return materialize(signed.coalesce(task_count(documents)))
+    return with_simhash(described, "features", "fingerprint")
 
 
 def _link_up(members: DataFrame, suspects: DataFrame, min_similarity: float) -> DataFrame:
@@ -139,46 +159,100 @@ def _link_up(members: DataFrame, suspects: DataFrame, min_similarity: float) ->
     n_tasks = task_count(members, suspects)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        close = pairs.where(may_link())
-        ends = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
-        candidates = materialize(close.select(*ends).distinct().coalesce(n_tasks))
-        return _similar(candidates, suspects, min_similarity).coalesce(n_tasks)
-
-    n_parts = F.ceil(F.count("*") / _PART_LINES).alias("n_parts")
-    sizes = members.groupBy("bucket").agg(n_parts)
-    part = hash_bucket(F.col("n_parts"), "bucket", "node")
-    parted = join_groups(members, sizes, "bucket").withColumn("part", part)
-    signed = parted.join(suspects.select("node", "fingerprint"), "node")
+        candidates = materialize(_unordered(pairs.where(may_link()), "node").coalesce(n_tasks))
+        return materialize(_similar(candidates, suspects, min_similarity))
+
+    signed = _in_parts(members, "bucket").join(suspects.select("node", "fingerprint"), "node")
     members = materialize(signed.coalesce(n_tasks))
+    chains = connected_components(verified(_neighbors(members)))
+    bridges = verified(_across_groups(members, _in_cells(members, chains)))
+    return connected_components(chains.toDF("a", "b").union(bridges))
+
+
+def _unordered(pairs: DataFrame, column: str) -> DataFrame:
+    """The distinct ``(a, b)`` of one column of both sides, the lesser first."""
+    ends = f"a.{column}", f"b.{column}"
+    return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
-    chained = materialize(verified(_neighbors(members)))
-    labeled = members.join(connected_components(chained), "node", "left")
-    labeled = materialize(labeled.withColumn("root", F.coalesce("root", "node")).coalesce(n_tasks))
-    known = labeled.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    return connected_components(known.union(verified(_across_groups(labeled))))
+
+def _in_parts(rows: DataFrame, key: str) -> DataFrame:
+    """Add to stored rows the ``size`` and ``n_parts`` of their key, and their own ``part``."""
+    n_parts = F.ceil(F.count("*") / _PART_LINES).cast("int")
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size"), n_parts.alias("n_parts"))
+    part = hash_bucket(F.col("n_parts"), key, "node")
+    return join_groups(rows, sizes, key).withColumn("part", part)
 
 
 def _neighbors(members: DataFrame) -> DataFrame:
     """Each line with the one before it in its part of a bucket."""
-    line = F.struct(*members.drop("bucket", "part", "n_parts", "fingerprint").columns)
+    line = F.struct("node", *PROFILE)
     in_part = Window.partitionBy("bucket", "part").orderBy("fingerprint", "node")
     return members.select(line.alias("a"), F.lag(line).over(in_part).alias("b"))
 
 
-def _across_groups(labeled: DataFrame) -> DataFrame:
-    """The pairs of a bucket from different groups. One of the two is outside its largest group."""
-    group_sizes = labeled.groupBy("bucket", "root").count()
-    largest = group_sizes.groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("largest"))
-    outsiders = labeled.join(largest, "bucket").where("root != largest.root")
+def _in_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each line's profile, ``root`` and ``cell``, and the ``outline`` that its whole cell has.
+
+    An outline is a profile from whose bitmap the lines differ by at most ``slack`` bits either way.
+    A line that is far from the center of its group is a cell of its own.
+    """
+    n_tasks = task_count(members)
+    lines = members.groupBy("node", *PROFILE).agg(F.sum("size").alias("n_met"))
+    line = F.struct("n_met", "node", *PROFILE).alias("line")
+    root = F.coalesce("root", "node").alias("root")
+    labeled = materialize(lines.join(groups, "node", "left").select(line, root).coalesce(n_tasks))
+    # The most typical line of a group meets the most others.
+    centers = labeled.groupBy("root").agg(F.max("line").alias("center"))
+    apart = F.greatest(n_missing("line", "center"), n_missing("center", "line"))
+    anchored = (
+        join_groups(labeled, centers, "root")
+        .withColumn("apart", apart)
+        .withColumn("anchor", F.expr("if(apart <= line.n_edits, center, line)"))
+        .withColumn("slack", F.expr("if(apart <= line.n_edits, apart, 0)"))
+    )
+    cell = F.xxhash64("anchor.node", "line.n_words", "slack").alias("cell")
+    bitmap = [f"anchor.{bits}" for bits in BITMAP]
+    outline = F.struct("slack", "line.n_words", "line.n_edits", *bitmap).alias("outline")
+    return materialize(anchored.select("line.*", "root", cell, outline).coalesce(n_tasks))
+
+
+def _close_cells(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(a, b)``: the cells of different groups that share a bucket and whose lines may link."""
+    n_tasks = task_count(members)
+    placed = members.select("bucket", "node").join(lines.select("node", "root", "cell"), "node")
+    cells = placed.groupBy("bucket", "root", "cell").agg(F.min("node").alias("node"))
+    cells = materialize(cells.coalesce(n_tasks))
+    group_sizes = cells.groupBy("bucket", "root").count()
+    buckets = group_sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("n_groups")
+    )
+    contested = join_groups(cells, buckets.where("n_groups > 1"), "bucket")
+    outlined = contested.join(lines.select("node", "outline.*"), "node")
+    parted = _in_parts(materialize(outlined.coalesce(n_tasks)), "bucket")
+    # Of two cells from different groups, at least one is outside the bucket's largest group.
+    outsiders = parted.where("root != largest")
     in_all_parts = outsiders.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
     meet = F.expr("a.bucket = b.bucket AND a.part = b.part AND a.root != b.root")
-    return in_all_parts.alias("a").join(labeled.alias("b"), meet)
+    pairs = in_all_parts.alias("a").join(parted.alias("b"), meet)
+    close = pairs.where(may_link(F.expr("a.slack + b.slack")))
+    return materialize(_unordered(close, "cell").coalesce(n_tasks))
+
+
+def _across_groups(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs of lines from :func:`_close_cells`, each once."""
+    line = F.struct("node", *PROFILE)
+    left = lines.select(F.col("cell").alias("left"), line.alias("a"))
+    right = _in_parts(lines, "cell").select(F.col("cell").alias("right"), "part", line.alias("b"))
+    close = _close_cells(members, lines).toDF("left", "right")
+    tiles = close.join(right.select("right", "part").distinct(), "right")
+    return tiles.join(left, "left").repartition("right", "part").join(right, ["right", "part"])
 
 
 def _similar(candidates: DataFrame, suspects: DataFrame, min_similarity: float) -> DataFrame:
-    symbols = suspects.select("node", "symbols")
-    pairs = candidates.join(symbols.toDF("a", "left"), "a").join(symbols.toDF("b", "right"), "b")
-    longer = F.greatest(F.length("left"), F.length("right"))
+    lines = suspects.select("node", "symbols", F.struct("singles", "doubles"))
+    lefts, rights = lines.toDF("a", "left", "x"), lines.toDF("b", "right", "y")
+    pairs = candidates.join(lefts, "a").join(rights, "b")
+    longer = F.greatest(F.size("x.doubles"), F.size("y.doubles"))
     allowed = allowed_edits(longer, min_similarity)
     stretches = [
         F.regexp_extract_all(side, F.lit(f".{{1,{_STRETCH_WORDS}}}"), 0)
@@ -190,7 +264,15 @@ def _similar(candidates: DataFrame, suspects: DataFrame, min_similarity: float)
     # Aligning stretch by stretch can only overstate the distance, so passing that test is final.
     at_most = F.aggregate(edits, F.lit(0), lambda total, n: total + n)
     exact = F.call_function("levenshtein", F.col("left"), F.col("right"), allowed)
-    return pairs.where((at_most <= allowed) | (exact >= 0)).select("a", "b")
+    surely = (longer > 2 * _STRETCH_WORDS) & (at_most <= allowed)
+
+    def lacks_at_most(n: Column, field: str) -> Column:
+        x, y = F.col("x")[field], F.col("y")[field]
+        return (F.size(F.array_except(x, y)) <= n) & (F.size(F.array_except(y, x)) <= n)
+
+    # An edit costs a line at most one word and two word pairs, which takes linear time to test.
+    possibly = lacks_at_most(2 * allowed, "doubles") & lacks_at_most(allowed, "singles")
+    return pairs.where(possibly & (surely | (exact >= 0))).select("a", "b")
 
 
 def _without(documents: DataFrame, places: DataFrame) -> DataFrame:
