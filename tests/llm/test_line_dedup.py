@@ -9,6 +9,7 @@ from tests.helpers import arrow_table, assert_rows
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, with_columns_named
 from threadmill.llm import line_dedup, queries
 from threadmill.llm.line_dedup import drop_repeated_lines
+from threadmill.sources import scratch
 
 
 def words_of(line):
@@ -128,6 +129,38 @@ def test_crowds_that_share_a_passage_are_not_paired_line_by_line(spark, monkeypa
     assert sum(n_pairs) <= 2 * len(rows)
 
 
+def test_lines_that_share_only_some_of_their_few_words_are_not_paired(spark, monkeypatch):
+    n_pairs, similar = [], line_dedup._similar
+
+    def counted(candidates, *others):
+        n_pairs.append(candidates.count())
+        return similar(candidates, *others)
+
+    # Made-up lines of 100 words. Losing the words d and e takes exactly the 20 allowed edits.
+    common = "a " * 30 + "b " * 30
+    lines = [common + f"c{n} " * 20 + f"d{n} " * 12 + f"e{n} " * 8 for n in range(60)]
+    lines.append(lines[0].replace("d0", "x").replace("e0", "y"))
+    rows = list(enumerate(lines))
+    monkeypatch.setattr(line_dedup, "_similar", counted)
+    result = drop_repeated_lines(documents(spark, rows))
+    assert_rows(result.where("n_removed = 1").select("doc_id"), [(60,)])
+    assert sum(n_pairs) <= 2 * len(rows)
+
+
+def test_word_weights_are_copied_into_neither_plans_nor_rows(spark, monkeypatch):
+    plans, store = [], scratch._store
+
+    def recorded(rows, folder):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return store(rows, folder)
+
+    rows = [(1, prose(30, 1)), (2, f"{prose(30, 1)} more")]
+    monkeypatch.setattr(scratch, "_store", recorded)
+    assert_rows(drop_repeated_lines(documents(spark, rows)), brute_force(rows))
+    assert max(map(len, plans)) < 100_000
+    assert not regex.search(r"subquery#\d+ \[\] AS ", "".join(plans))
+
+
 def test_long_lines_odd_ids_repeated_rows_and_clashing_columns(spark):
     long = prose(100_000, 1)
     rows = [(1, f"a\n{long}"), (2, f"new {long}\nb"), (3, "c\nC\nb"), (3, "c\nC\nb"), (None, "A.")]

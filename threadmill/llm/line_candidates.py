@@ -8,7 +8,6 @@ share one of their first ``q * k + 1``, and each of those names a bucket (Xiao e
 Words stand as numbers in the column ``codes``. Hashes that collide only add candidates.
 """
 
-import math
 import operator
 from dataclasses import dataclass
 from functools import reduce
@@ -17,11 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.sizing import task_count
-from threadmill.sources.scratch import Snapshot, materialize
+from threadmill.sources.scratch import Snapshot, materialize, snapshot
 
 # A line's words are also kept as a set of bits, 64 in each of these columns.
 BITMAP = [f"bits_{n}" for n in range(8)]
-PROFILE = ["n_words", "n_edits", *BITMAP]
+PROFILE = ["n_words", "n_edits", "n_spare", *BITMAP]
 
 # Words are counted in a sample, by hash. Their weights change the cost and never the result.
 _SAMPLED_LINES = 100_000
@@ -51,22 +50,30 @@ class GramOrder:
         """Weigh each word by the logarithm of its count in a sample of the lines."""
         sample = lines.rows.sample(min(_SAMPLED_LINES / max(lines.n_rows, 1), 1.0), seed=0)
         used = sample.select(F.explode("codes").alias("code"))
-        counts = dict(used.groupBy(F.col("code").bitwiseAND(_COUNTERS - 1)).count().collect())
-
-        def weight(count: int) -> int:
-            return round(math.log2(1 + count) * _WEIGHT_PER_DOUBLING)
-
-        # One string reaches the JVM much sooner than a list, and Spark splits it only once.
-        listed = ",".join(str(weight(counts.get(counter, 0))) for counter in range(_COUNTERS))
-        weights = F.split(F.lit(listed), ",").cast("array<int>")
-        return cls(weights, F.lit(weight(sum(counts.values()))), min_similarity)
-
-    def with_cutoff(self, lines: DataFrame) -> DataFrame:
-        """Add ``cutoff``, the weight up to which a line uses its grams."""
+        # Each counter starts at one, so that none is missing from the list.
+        codes = used.union(used.sparkSession.range(_COUNTERS, numPartitions=1))
+        counts = codes.groupBy(F.col("code").bitwiseAND(_COUNTERS - 1).alias("counter")).count()
+
+        def weight(count: Column | str) -> Column:
+            return F.round(F.log2(count) * _WEIGHT_PER_DOUBLING).cast("short")
+
+        listed = F.collect_list(F.struct("counter", weight("count").alias("weight")))
+        row = counts.agg(F.sort_array(listed)["weight"].alias("weights"), F.sum("count").alias("n"))
+        stored = snapshot(row, padding=weight(F.sum("n")))
+        # As a literal, the list would be spelled out in each plan description that Spark keeps.
+        weights = stored.rows.select("weights").scalar()
+        return cls(weights, F.lit(stored.measures["padding"]), min_similarity)
+
+    def with_cutoff(self, lines: DataFrame, n_tasks: int) -> DataFrame:
+        """Add ``cutoff``, the weight up to which a line uses its grams, in at most ``n_tasks``."""
         length, n_words = self._length, F.col("n_words")
         # A gram of padding alone ends every line, for similar lines without a word in common.
         before, after = (F.array_repeat(self.padding, n) for n in (length - 1, length))
-        sums = lines.withColumn("sums", F.concat(before, F.transform("codes", self._weight), after))
+        # A lambda takes a subquery only by way of a column. Spark inlines that column, instead of
+        # filling it in every row, as long as the coalesce keeps it out of the step before.
+        weighed = lines.coalesce(n_tasks).withColumn("weights", self.weights)
+        singles = F.transform("codes", lambda code: self._weight(F.col("weights"), code))
+        sums = weighed.select(*lines.columns, F.concat(before, singles, after).alias("sums"))
         for half in (2**bits for bits in range(length.bit_length() - 1)):
             halves = [F.slice("sums", start, F.size("sums") - half) for start in (1, 1 + half)]
             # Arrays that cannot hold nulls are sorted as plain integers.
@@ -82,10 +89,11 @@ class GramOrder:
         editable = lines.where(allowed_edits(n_words + 1, self.min_similarity) > 0)
         ends = F.explode(F.sequence(F.lit(0), n_words + self._length - 1))
         gram = [F.get("codes", F.col("end") - n) for n in range(self._length)]
+        weight = reduce(operator.add, (self._weight(self.weights, code) for code in gram))
         return (
             editable.withColumn("end", ends)
             .where(F.pmod(F.xxhash64(*gram), _PASSES) == share)
-            .where(reduce(operator.add, map(self._weight, gram)) <= F.col("cutoff"))
+            .where(weight <= F.col("cutoff"))
             .select(F.xxhash64(*gram).alias("bucket"), "node", "n_words")
         )
 
@@ -94,8 +102,8 @@ class GramOrder:
         """A power of two, so that a gram's weight is the sum of its halves'."""
         return next((n for n in (4, 2) if n * (1 - self.min_similarity) <= _MAX_USED_SHARE), 1)
 
-    def _weight(self, code: Column) -> Column:
-        return F.coalesce(F.get(self.weights, code.bitwiseAND(_COUNTERS - 1)), self.padding)
+    def _weight(self, weights: Column, code: Column) -> Column:
+        return F.coalesce(F.get(weights, code.bitwiseAND(_COUNTERS - 1)), self.padding)
 
 
 def shared_buckets(lines: DataFrame, order: GramOrder) -> DataFrame:
@@ -152,8 +160,8 @@ def may_link(slack: Column | int = 0) -> Column:
     # The shorter line spends some of the edits on growing, which costs it no word.
     return (
         (F.abs(longer_by) <= n_edits)
-        & (n_missing("a", "b") + F.greatest(-longer_by, F.lit(0)) <= n_edits + slack)
-        & (n_missing("b", "a") + F.greatest(longer_by, F.lit(0)) <= n_edits + slack)
+        & (n_missing("a", "b") <= F.least("a.n_spare", n_edits + longer_by) + slack)
+        & (n_missing("b", "a") <= F.least("b.n_spare", n_edits - longer_by) + slack)
     )
 
 
@@ -162,6 +170,28 @@ def _profiles(lines: DataFrame, min_similarity: float) -> DataFrame:
         F.expr(f"bit_or(if((code >> 6 & {len(BITMAP) - 1}) = {n}, 1L << (code & 63), 0)) AS {name}")
         for n, name in enumerate(BITMAP)
     ]
-    codes = lines.select("node", "n_words", F.explode("codes").alias("code"))
     n_edits = allowed_edits(F.col("n_words"), min_similarity)
-    return codes.groupBy("node", "n_words").agg(*bitmap).withColumn("n_edits", n_edits)
+    codes = _with_spare(lines.withColumn("n_edits", n_edits)).withColumn("code", F.explode("codes"))
+    return codes.groupBy("node", "n_words", "n_edits", "n_spare").agg(*bitmap)
+
+
+def _with_spare(lines: DataFrame) -> DataFrame:
+    """Add ``n_spare``, the most distinct words of a line that any similar line can lack.
+
+    A word is gone only after one edit for each of its uses, so the least used ones go first.
+    """
+    # A line with enough words that occur once can lose one with every edit, and needs no counting.
+    is_repetitive = F.expr("2 * size(array_distinct(codes)) - n_words < n_edits")
+    bounds = "filter(sequence(0, array_size(runs)), n -> NOT get(runs, n) <=> get(runs, n - 1))"
+    uses = F.expr("sort_array(transform(slice(bounds, 2, n_words), (stop, n) -> stop - bounds[n]))")
+
+    def lose(so_far: Column, n_uses: Column) -> Column:
+        edits_left = so_far[0] - n_uses
+        return F.array(edits_left, so_far[1] + (edits_left >= 0).cast("int"))
+
+    n_lost = F.aggregate(uses, F.array("n_edits", F.lit(0)), lose)[1]
+    return (
+        lines.withColumn("runs", F.when(is_repetitive, F.sort_array("codes")))
+        .withColumn("bounds", F.expr(bounds))
+        .select(*lines.columns, F.coalesce(n_lost, "n_edits").alias("n_spare"))
+    )

@@ -27,7 +27,7 @@ from threadmill.llm.line_candidates import (
     n_missing,
     shared_buckets,
 )
-from threadmill.llm.selection import document_key, join_groups, select_by_key, with_lookup
+from threadmill.llm.selection import document_key, has_few_keys, join_groups, with_lookup
 from threadmill.llm.simhash import with_simhash
 from threadmill.llm.text import words
 from threadmill.operators.skew import lookup_join
@@ -82,7 +82,7 @@ def _surplus(documents: DataFrame, min_similarity: float) -> DataFrame:
         F.min("place").alias("first"), F.count("*").alias("n"), F.first("codes").alias("codes")
     )
     node, n_tasks = F.monotonically_increasing_id(), task_count(documents, signed.rows)
-    distinct = snapshot(order.with_cutoff(firsts).coalesce(n_tasks).withColumn("node", node))
+    distinct = snapshot(order.with_cutoff(firsts, n_tasks).withColumn("node", node))
     lines = _without_codes(signed)
     shared = shared_buckets(distinct.rows, order)
     # Most lines resemble no other, and take no further part.
@@ -107,9 +107,13 @@ def _without_codes(table: Snapshot) -> DataFrame:
 
 def _among(lines: DataFrame, members: DataFrame) -> DataFrame:
     """The stored lines that are a member of some bucket."""
-    nodes = members.select(F.col("node").alias("key")).distinct()
-    listed = snapshot(nodes.coalesce(task_count(members)))
-    return select_by_key(lines, F.col("node"), listed).coalesce(task_count(lines))
+    # Nodes are numbered in runs, so a bit for each takes far less room than a list of them.
+    block, bit = F.shiftright("node", 6).alias("block"), F.expr("1L << (node & 63)")
+    by_block = members.groupBy(block).agg(F.bit_or(bit).alias("mask"))
+    stored = snapshot(by_block.coalesce(task_count(members)))
+    masks = F.broadcast(stored.rows) if has_few_keys(stored) else stored.rows
+    marked = lines.select("*", block).join(masks, "block").where(bit.bitwiseAND(F.col("mask")) != 0)
+    return marked.select(*lines.columns).coalesce(task_count(lines))
 
 
 def _lines(text: Column | str) -> Column:
@@ -207,12 +211,13 @@ def _in_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
     anchored = (
         join_groups(labeled, centers, "root")
         .withColumn("apart", apart)
-        .withColumn("anchor", F.expr("if(apart <= line.n_edits, center, line)"))
-        .withColumn("slack", F.expr("if(apart <= line.n_edits, apart, 0)"))
+        .withColumn("anchor", F.expr("if(apart <= line.n_spare, center, line)"))
+        .withColumn("slack", F.expr("if(apart <= line.n_spare, apart, 0)"))
     )
-    cell = F.xxhash64("anchor.node", "line.n_words", "slack").alias("cell")
+    cell = F.xxhash64("anchor.node", "line.n_words", "line.n_spare", "slack").alias("cell")
     bitmap = [f"anchor.{bits}" for bits in BITMAP]
-    outline = F.struct("slack", "line.n_words", "line.n_edits", *bitmap).alias("outline")
+    counts = "line.n_words", "line.n_edits", "line.n_spare"
+    outline = F.struct("slack", *counts, *bitmap).alias("outline")
     return materialize(anchored.select("line.*", "root", cell, outline).coalesce(n_tasks))
 
 

@@ -37,11 +37,16 @@ def with_lookup(rows: DataFrame, key: Column, lookup: DataFrame, how: str) -> Da
     return lookup_join(_packed(rows, key), lookup, "key", how=how)
 
 
+def has_few_keys(listed: Snapshot) -> bool:
+    """Whether a table with one fixed-width row for each key is short enough to broadcast."""
+    limit = listed.rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, None)
+    return listed.n_rows <= int(limit or _DEFAULT_BROADCAST_KEYS)
+
+
 def select_by_key(rows: DataFrame, key: Column, listed: Snapshot, keep: bool = True) -> DataFrame:
     """The rows whose fixed-width key is in the ``key`` column of ``listed``, or else the others."""
     how, keys = "left_semi" if keep else "left_anti", listed.rows.select("key")
-    limit = rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, None) or _DEFAULT_BROADCAST_KEYS
-    if listed.n_rows <= int(limit):
+    if has_few_keys(listed):
         return _packed(rows, key).join(F.broadcast(keys), "key", how).select("row.*")
     return with_lookup(rows, key, keys, how).select("row.*")
 
