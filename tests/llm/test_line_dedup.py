@@ -129,6 +129,25 @@ def test_crowds_that_share_a_passage_are_not_paired_line_by_line(spark, monkeypa
     assert sum(n_pairs) <= 2 * len(rows)
 
 
+def test_cells_do_not_meet_again_in_every_bucket_of_a_shared_passage(spark, monkeypatch):
+    counts, unordered = {}, line_dedup._unordered
+
+    def counted(pairs, column):
+        distinct = unordered(pairs, column)
+        if column == "cell":
+            counts.update(meetings=pairs.count(), pairs=distinct.count())
+        return distinct
+
+    # Made-up lines: most of one passage, then the same 40 words in an order of their own.
+    draw = random.Random(2)
+    passage, others = ([f"{name}{n}" for n in range(40)] for name in "po")
+    rows = [(n, " ".join(passage[n % 12 :] + draw.sample(others, 40))) for n in range(36)]
+    monkeypatch.setattr(line_dedup, "_unordered", counted)
+    assert_rows(drop_repeated_lines(documents(spark, rows)), brute_force(rows))
+    assert counts["pairs"] == 36 * 35 // 2
+    assert counts["meetings"] <= 2 * counts["pairs"]
+
+
 def test_lines_that_share_only_some_of_their_few_words_are_not_paired(spark, monkeypatch):
     n_pairs, similar = [], line_dedup._similar
 

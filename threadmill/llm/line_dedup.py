@@ -221,24 +221,51 @@ def _in_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
     return materialize(anchored.select("line.*", "root", cell, outline).coalesce(n_tasks))
 
 
-def _close_cells(members: DataFrame, lines: DataFrame) -> DataFrame:
-    """``(a, b)``: the cells of different groups that share a bucket and whose lines may link."""
+def _contested(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """The cells of each bucket that holds several groups, each with its ``previous`` such bucket.
+
+    All cells go through their buckets in one order. So two cells never have the same previous
+    bucket in the first one that they share, and where they do, they have met before.
+    """
     n_tasks = task_count(members)
     placed = members.select("bucket", "node").join(lines.select("node", "root", "cell"), "node")
     cells = placed.groupBy("bucket", "root", "cell").agg(F.min("node").alias("node"))
     cells = materialize(cells.coalesce(n_tasks))
-    group_sizes = cells.groupBy("bucket", "root").count()
-    buckets = group_sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("n_groups")
+    buckets = cells.groupBy("bucket").agg(
+        F.count("*").alias("n_cells"), (F.min("root") != F.max("root")).alias("is_mixed")
     )
-    contested = join_groups(cells, buckets.where("n_groups > 1"), "bucket")
-    outlined = contested.join(lines.select("node", "outline.*"), "node")
+    # The buckets of one passage hold nearly the same cells, so by size they follow each other.
+    previous = F.lag("bucket").over(Window.partitionBy("cell").orderBy(F.desc("n_cells"), "bucket"))
+    mixed = join_groups(cells, buckets.where("is_mixed"), "bucket")
+    return materialize(mixed.select(*cells.columns, previous.alias("previous")).coalesce(n_tasks))
+
+
+def _with_outsiders(cells: DataFrame) -> DataFrame:
+    """Add ``is_outsider``, which holds for at least one of any two cells that have yet to meet.
+
+    It is false for a bucket's largest set of cells with one ``root`` or one ``previous`` bucket.
+    """
+    by_root = cells.groupBy("bucket", "root").count()
+    by_previous = cells.where("previous IS NOT NULL").groupBy("bucket", "previous").count()
+    sets = by_root.unionByName(by_previous, allowMissingColumns=True)
+    largest = F.max(F.struct("count", "root", "previous")).alias("largest")
+    is_outsider = F.expr("(root = largest.root OR previous = largest.previous) IS NOT TRUE")
+    joined = join_groups(cells, sets.groupBy("bucket").agg(largest), "bucket")
+    return joined.select(*cells.columns, is_outsider.alias("is_outsider"))
+
+
+def _close_cells(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(a, b)``: the cells of different groups that share a bucket and whose lines may link."""
+    n_tasks = task_count(members)
+    cells = _with_outsiders(_contested(members, lines))
+    outlined = cells.join(lines.select("node", "outline.*"), "node")
     parted = _in_parts(materialize(outlined.coalesce(n_tasks)), "bucket")
-    # Of two cells from different groups, at least one is outside the bucket's largest group.
-    outsiders = parted.where("root != largest")
+    outsiders = parted.where("is_outsider")
     in_all_parts = outsiders.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
     meet = F.expr("a.bucket = b.bucket AND a.part = b.part AND a.root != b.root")
-    pairs = in_all_parts.alias("a").join(parted.alias("b"), meet)
+    anew = F.expr("(a.previous = b.previous) IS NOT TRUE")
+    one_way = F.expr("a.root < b.root OR NOT b.is_outsider")
+    pairs = in_all_parts.alias("a").join(parted.alias("b"), meet & anew & one_way)
     close = pairs.where(may_link(F.expr("a.slack + b.slack")))
     return materialize(_unordered(close, "cell").coalesce(n_tasks))
 
