@@ -166,6 +166,21 @@ def test_lines_that_share_only_some_of_their_few_words_are_not_paired(spark, mon
     assert sum(n_pairs) <= 2 * len(rows)
 
 
+def test_lines_that_resemble_no_other_are_not_put_into_buckets(spark, monkeypatch):
+    n_lines, shared_buckets = [], line_dedup.shared_buckets
+
+    def counted(lines, *others):
+        n_lines.append(lines.count())
+        return shared_buckets(lines, *others)
+
+    # Made-up lines that all begin with the same five words. Only the last repeats another.
+    lines = [f"{prose(5, 'start')} {prose(60, n)}" for n in range(200)]
+    rows = list(enumerate([*lines, f"{lines[7]} more"]))
+    monkeypatch.setattr(line_dedup, "shared_buckets", counted)
+    assert_rows(drop_repeated_lines(documents(spark, rows)), brute_force(rows))
+    assert n_lines == [2]
+
+
 def test_word_weights_are_copied_into_neither_plans_nor_rows(spark, monkeypatch):
     plans, store = [], scratch._store
 

@@ -8,6 +8,7 @@ share one of their first ``q * k + 1``, and each of those names a bucket (Xiao e
 Words stand as numbers in the column ``codes``. Hashes that collide only add candidates.
 """
 
+import math
 import operator
 from dataclasses import dataclass
 from functools import reduce
@@ -28,7 +29,7 @@ _COUNTERS = 2**16
 _WEIGHT_PER_DOUBLING = 256
 # Longer grams are rarer, but a line must then use more of them. It uses at most this share.
 _MAX_USED_SHARE = 0.8
-# All buckets together take more room than the text, so they are filled a share at a time.
+# The buckets of all lines take more room than the text, so they are filled a share at a time.
 _PASSES = 3
 
 
@@ -37,6 +38,28 @@ def allowed_edits(n_words: Column, min_similarity: float) -> Column:
     return F.floor(F.round(n_words * (1 - min_similarity), 6)).cast("int")
 
 
+def is_editable(min_similarity: float) -> Column:
+    """Whether a line of ``n_words`` is long enough to be similar to any but itself."""
+    return allowed_edits(F.col("n_words") + 1, min_similarity) > 0
+
+
+def gram_length(min_similarity: float) -> int:
+    """A power of two, so that a gram's weight is the sum of its halves'."""
+    return next((n for n in (4, 2) if n * (1 - min_similarity) <= _MAX_USED_SHARE), 1)
+
+
+def gram_at(end: str, length: int) -> list[Column]:
+    """The ``codes`` of the gram that ends at an index, with null as padding."""
+    return [F.get("codes", F.col(end) - n) for n in range(length)]
+
+
+def most_grams_lost(min_similarity: float) -> Column:
+    """The most grams of a line of ``n_words`` that a similar line can lack."""
+    # This also holds against a longer line, whose further words make up for its further edits.
+    share = gram_length(min_similarity) * (1 - min_similarity)
+    return F.floor(F.col("n_words") * share + 1e-5).cast("int")
+
+
 @dataclass(frozen=True)
 class GramOrder:
     """Ranks grams by the sum of their words' weights, which are lower for rarer words."""
@@ -66,7 +89,7 @@ class GramOrder:
 
     def with_cutoff(self, lines: DataFrame, n_tasks: int) -> DataFrame:
         """Add ``cutoff``, the weight up to which a line uses its grams, in at most ``n_tasks``."""
-        length, n_words = self._length, F.col("n_words")
+        length = gram_length(self.min_similarity)
         # A gram of padding alone ends every line, for similar lines without a word in common.
         before, after = (F.array_repeat(self.padding, n) for n in (length - 1, length))
         # A lambda takes a subquery only by way of a column. Spark inlines that column, instead of
@@ -79,38 +102,34 @@ class GramOrder:
             # Arrays that cannot hold nulls are sorted as plain integers.
             added = F.zip_with(*halves, lambda x, y: F.coalesce(x + y, F.lit(0)))
             sums = sums.withColumn("sums", added)
-        # This also holds against a longer line, whose further words make up for its further edits.
-        n_lost = F.floor(n_words * (length * (1 - self.min_similarity)) + 1e-5).cast("int")
+        n_lost = most_grams_lost(self.min_similarity)
         return sums.select(*lines.columns, F.sort_array("sums")[n_lost].alias("cutoff"))
 
-    def in_buckets(self, lines: DataFrame, share: int) -> DataFrame:
+    def in_buckets(self, lines: DataFrame, share: int, n_shares: int) -> DataFrame:
         """``(bucket, node, n_words)`` for one share of the grams up to each line's cutoff."""
-        n_words = F.col("n_words")
-        editable = lines.where(allowed_edits(n_words + 1, self.min_similarity) > 0)
-        ends = F.explode(F.sequence(F.lit(0), n_words + self._length - 1))
-        gram = [F.get("codes", F.col("end") - n) for n in range(self._length)]
+        length = gram_length(self.min_similarity)
+        editable = lines.where(is_editable(self.min_similarity))
+        ends = F.explode(F.sequence(F.lit(0), F.col("n_words") + length - 1))
+        gram = gram_at("end", length)
         weight = reduce(operator.add, (self._weight(self.weights, code) for code in gram))
         return (
             editable.withColumn("end", ends)
-            .where(F.pmod(F.xxhash64(*gram), _PASSES) == share)
+            .where(F.pmod(F.xxhash64(*gram), n_shares) == share)
             .where(weight <= F.col("cutoff"))
             .select(F.xxhash64(*gram).alias("bucket"), "node", "n_words")
         )
 
-    @property
-    def _length(self) -> int:
-        """A power of two, so that a gram's weight is the sum of its halves'."""
-        return next((n for n in (4, 2) if n * (1 - self.min_similarity) <= _MAX_USED_SHARE), 1)
-
     def _weight(self, weights: Column, code: Column) -> Column:
         return F.coalesce(F.get(weights, code.bitwiseAND(_COUNTERS - 1)), self.padding)
 
 
-def shared_buckets(lines: DataFrame, order: GramOrder) -> DataFrame:
+def shared_buckets(lines: DataFrame, order: GramOrder, corpus_share: float) -> DataFrame:
     """``(bucket, node)`` wherever lines of similar length meet. Equal buckets become one.
 
-    ``lines`` is a stored table of distinct lines, each with a ``node`` and a ``cutoff``.
+    ``lines`` is a stored table of distinct lines, each with a ``node`` and a ``cutoff``. They
+    hold ``corpus_share`` of all words.
     """
+    n_passes = max(math.ceil(_PASSES * corpus_share), 1)
     bucket, n_tasks, n_words = Window.partitionBy("bucket"), task_count(lines), F.col("n_words")
     by_length = bucket.orderBy(n_words)
     shorter, longer = F.lag(n_words).over(by_length), F.lead(n_words).over(by_length)
@@ -123,17 +142,15 @@ def shared_buckets(lines: DataFrame, order: GramOrder) -> DataFrame:
 
     def in_pass(number: int) -> DataFrame:
         shared = (
-            order.in_buckets(lines, number)
-            .withColumn("is_shared", F.count("*").over(bucket) > 1)
-            .where("is_shared")
+            order.in_buckets(lines, number, n_passes)
             .withColumn("has_fit", fits(shorter, n_words) | fits(n_words, longer))
             .where("has_fit")
             .select(contents.alias("bucket"), "node")
         )
         return materialize(shared.distinct().coalesce(n_tasks))
 
-    shares = reduce(DataFrame.union, map(in_pass, range(_PASSES)))
-    return materialize(shares.distinct().coalesce(n_tasks))
+    shares = reduce(DataFrame.union, map(in_pass, range(n_passes)))
+    return shares if n_passes == 1 else materialize(shares.distinct().coalesce(n_tasks))
 
 
 def bucket_members(shared: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:

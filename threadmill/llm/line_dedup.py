@@ -2,6 +2,7 @@
 
 A line is normalized to its lower-cased words. Two lines link if their edit similarity, counted in
 words, is high. Every such pair shares one of the buckets of :mod:`threadmill.llm.line_candidates`.
+Only the lines that :mod:`threadmill.llm.line_sieve` cannot rule out are put into buckets.
 
 A large group of near copies is never paired with itself. Each bucket is sorted by the SimHash of
 the lines' distinct words and neighbors are linked first. Then only lines that are still in different
@@ -27,6 +28,7 @@ from threadmill.llm.line_candidates import (
     n_missing,
     shared_buckets,
 )
+from threadmill.llm.line_sieve import with_repeated_grams
 from threadmill.llm.selection import document_key, has_few_keys, join_groups, with_lookup
 from threadmill.llm.simhash import with_simhash
 from threadmill.llm.text import words
@@ -48,6 +50,8 @@ _SPARE_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+# Stored word codes are read a few million to a task, which the sieve takes without a shuffle.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "12m", "parquet.block.size": str(4 * 2**20)}
 
 
 def drop_repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -67,7 +71,7 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILA
     spark = documents.sparkSession
     path = scratch_path(spark, "surplus")
     with scratch_scope(spark):
-        texts = with_settings(documents.select("doc_id", "text"), _SPARE_DISK)
+        texts = with_settings(documents.select("doc_id", "text"), _SPARE_DISK | _SMALL_SPLITS)
         surplus = _surplus(texts, min_similarity)
         surplus.write.parquet(path)
     return _without(documents, spark.read.schema(surplus.schema).parquet(path))
@@ -75,45 +79,66 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = MIN_SIMILA
 
 def _surplus(documents: DataFrame, min_similarity: float) -> DataFrame:
     """``(key, line_no)`` of every line that is not the first of its group."""
-    signed = snapshot(_signed_lines(documents))
-    order = GramOrder.fit(signed, min_similarity)
+    n_words = F.coalesce(F.sum("n_words"), F.lit(0))
+    numbered = _signed_lines(documents).withColumn("node", F.monotonically_increasing_id())
+    signed = snapshot(numbered, n_words=n_words)
     variant = "digest", "checksum", "n_words"
     firsts = signed.rows.groupBy(*variant).agg(
-        F.min("place").alias("first"), F.count("*").alias("n"), F.first("codes").alias("codes")
+        F.min("place").alias("first"), F.count("*").alias("n"), F.min("node").alias("node")
     )
-    node, n_tasks = F.monotonically_increasing_id(), task_count(documents, signed.rows)
-    distinct = snapshot(order.with_cutoff(firsts, n_tasks).withColumn("node", node))
-    lines = _without_codes(signed)
-    shared = shared_buckets(distinct.rows, order)
+    variants = materialize(firsts.coalesce(task_count(signed.rows)))
+    lines, distinct = _with_and_without_copies(signed, _masks(variants))
     # Most lines resemble no other, and take no further part.
-    met = materialize(_among(distinct.rows.select("node", "first", "n_words", "codes"), shared))
-    variants = _without_codes(distinct)
-    members = bucket_members(shared, met, min_similarity)
-    suspects = materialize(_with_symbols(_among(met, members)))
+    passed = _among(distinct, _masks(with_repeated_grams(distinct, min_similarity)))
+    sieved = snapshot(passed.coalesce(task_count(distinct)), n_words=n_words)
+    order = GramOrder.fit(sieved, min_similarity)
+    with sieved.folder:
+        weighed = materialize(order.with_cutoff(sieved.rows, task_count(sieved.rows)))
+    corpus_share = sieved.measures["n_words"] / max(signed.measures["n_words"], 1)
+    shared = shared_buckets(weighed, order, corpus_share)
+    members = bucket_members(shared, _among(weighed, _masks(shared)), min_similarity)
+    in_members = _masks(members)
+    suspects = materialize(_with_symbols(_among(weighed, in_members).coalesce(task_count(weighed))))
     components = _link_up(members, suspects, min_similarity)
+    least = least_reachable(_among(variants, in_members), components, "first")
     keepers = (
-        variants.join(least_reachable(suspects, components, "first"), "node", "left")
+        variants.join(least, "node", "left")
         .where("n > 1 OR least IS NOT NULL")
         .select(*variant, F.coalesce("least", "first").alias("keeper"))
     )
     return lookup_join(lines, keepers, *variant).where("place != keeper").select("place.*")
 
 
-def _without_codes(table: Snapshot) -> DataFrame:
-    """Replace a stored table by a copy that lacks its widest column."""
-    with table.folder:
-        return materialize(table.rows.drop("codes").coalesce(task_count(table.rows)))
+def _with_and_without_copies(signed: Snapshot, one_each: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """All lines without their ``codes``, and the distinct ones with them."""
+    lines = signed.rows.drop("codes")
+    distinct = _among(signed.rows.select("node", "n_words", "codes"), one_each)
+    if has_few_keys(one_each):
+        return lines, distinct
+    # This join shuffles the codes, so it runs only once, and its result takes their place on disk.
+    with signed.folder:
+        n_tasks = task_count(signed.rows)
+        return materialize(lines.coalesce(n_tasks)), materialize(distinct.coalesce(n_tasks))
 
 
-def _among(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """The stored lines that are a member of some bucket."""
+def _block_and_bit() -> tuple[Column, Column]:
+    return F.shiftright("node", 6).alias("block"), F.expr("1L << (node & 63)")
+
+
+def _masks(members: DataFrame) -> Snapshot:
+    """The set of a stored table's nodes."""
     # Nodes are numbered in runs, so a bit for each takes far less room than a list of them.
-    block, bit = F.shiftright("node", 6).alias("block"), F.expr("1L << (node & 63)")
+    block, bit = _block_and_bit()
     by_block = members.groupBy(block).agg(F.bit_or(bit).alias("mask"))
-    stored = snapshot(by_block.coalesce(task_count(members)))
-    masks = F.broadcast(stored.rows) if has_few_keys(stored) else stored.rows
+    return snapshot(by_block.coalesce(task_count(members)))
+
+
+def _among(lines: DataFrame, nodes: Snapshot) -> DataFrame:
+    """The stored lines that are in a set of :func:`_masks`."""
+    block, bit = _block_and_bit()
+    masks = F.broadcast(nodes.rows) if has_few_keys(nodes) else nodes.rows
     marked = lines.select("*", block).join(masks, "block").where(bit.bitwiseAND(F.col("mask")) != 0)
-    return marked.select(*lines.columns).coalesce(task_count(lines))
+    return marked.select(*lines.columns)
 
 
 def _lines(text: Column | str) -> Column:
@@ -149,7 +174,6 @@ def _with_symbols(lines: DataFrame) -> DataFrame:
     sets = lines.withColumn("singles", F.array_distinct("codes"))
     described = sets.select(
         "node",
-        "first",
         symbols.alias("symbols"),
         "singles",
         F.zip_with("codes", following, lambda x, y: F.hash(x, y)).alias("doubles"),
